@@ -1,0 +1,49 @@
+"""A sort key under which places that follow each other lie close together."""
+
+from __future__ import annotations
+
+from itertools import product
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_STEP_BITS = 3
+_STEPS = 9
+
+
+def _walk(orientation: int, x: int, y: int) -> int:
+    """The Hilbert position in one small square, followed by two bits for the next orientation."""
+    swapped, flipped = orientation & 1, orientation >> 1
+    position = 0
+    for bit in reversed(range(_STEP_BITS)):
+        across, up = (x >> bit & 1) ^ flipped, (y >> bit & 1) ^ flipped
+        if swapped:
+            across, up = up, across
+        position = 4 * position + (3 * across ^ up)
+        if not up:
+            swapped, flipped = swapped ^ 1, flipped ^ across
+    return 4 * position + 2 * flipped + swapped
+
+
+def hilbert_position(x: str, y: str, steps: int) -> Column:
+    """The position of a cell along the Hilbert curve through a grid of side ``8 ** steps``."""
+    side = 2**_STEP_BITS
+    table = ",".join(str(_walk(*case)) for case in product(range(4), range(side), range(side)))
+    digits = f"(shiftright({x}, bits) & {side - 1}) * {side} + (shiftright({y}, bits) & {side - 1})"
+    return F.expr(
+        f"""aggregate(
+                sequence({(steps - 1) * _STEP_BITS}, 0, -{_STEP_BITS}),
+                0L,
+                (state, bits) -> shiftright(state, 2) * {4 * side * side} + get(
+                    cast(split('{table}', ',') AS array<int>),
+                    int((state & 3) * {side * side} + {digits})),
+                state -> shiftright(state, 2))"""
+    )
+
+
+def hilbert_key() -> Column:
+    """The position of ``latitude`` and ``longitude`` along a Hilbert curve, to within a meter."""
+    last = 2 ** (_STEP_BITS * _STEPS) - 1
+    return hilbert_position(
+        f"floor((longitude + 180) / 360 * {last})", f"floor((latitude + 90) / 360 * {last})", _STEPS
+    )

@@ -1,0 +1,58 @@
+"""The two routines that run in Python workers, each on a piece of data of bounded size.
+
+They are pickled by value, so executors need NumPy and Arrow but not this package.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def local_components(batches: Iterable[pa.RecordBatch], max_edges: int) -> Iterator[pa.RecordBatch]:
+    """For each run of about ``max_edges`` edges, its nodes with the lowest node each reaches."""
+    held: list[np.ndarray] = []
+    size = 0
+    for batch in batches:
+        held.append(np.stack([column.to_numpy() for column in batch.columns]))
+        size += batch.num_rows
+        if size >= max_edges:
+            yield _lowest_reached(np.hstack(held))
+            held, size = [], 0
+    if size:
+        yield _lowest_reached(np.hstack(held))
+
+
+def _lowest_reached(edges: np.ndarray) -> pa.RecordBatch:
+    nodes, ends = np.unique(edges, return_inverse=True)
+    ends = ends.reshape(edges.shape)
+    root = np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(root, higher := root[root]):
+            root = higher
+        ends = root[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return pa.record_batch({"node": nodes, "root": nodes[root]})
+
+
+def chain_rings(segments: pa.Table) -> pa.Table:
+    """Add ``ring_no`` and ``step`` to segments that form closed loops from ``tail`` to ``head``."""
+    segments = segments.sort_by("tail")
+    following = np.searchsorted(segments["tail"].to_numpy(), segments["head"].to_numpy())
+    ring_no = np.zeros(segments.num_rows, np.int32)
+    step = np.zeros(segments.num_rows, np.int32)
+    rings = 0
+    for start in range(segments.num_rows):
+        rings += not ring_no[start]
+        at, walked = start, 0
+        while not ring_no[at]:
+            ring_no[at], step[at] = rings, walked
+            at, walked = following[at], walked + 1
+    return segments.append_column("ring_no", [ring_no]).append_column("step", [step])
