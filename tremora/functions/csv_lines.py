@@ -15,11 +15,9 @@ _FIELD = '"(?:[^"]++|"")*+"|[^",]*+'
 
 def raw_fields(line: str) -> Column:
     """The line's fields, quotes still on; null if the line is null or badly quoted."""
-    return F.expr(
-        rf"""CASE WHEN NOT contains(`{line}`, '"') THEN split(`{line}`, ',')
-                  WHEN `{line}` RLIKE r'^(?:{_FIELD})(?:,(?:{_FIELD}))*+\z'
-                  THEN regexp_extract_all(concat(',', `{line}`), r',({_FIELD})', 1) END"""
-    )
+    fields = f"regexp_extract_all(concat(',', `{line}`), r',({_FIELD})', 1)"
+    # The fields of a badly quoted line leave some of its text out.
+    return F.expr(f"if(concat_ws(',', {fields}) = `{line}`, {fields}, NULL)")
 
 
 def unquoted(field: Column) -> Column:

@@ -24,8 +24,7 @@ def number_fault(column: str) -> Column:
 
 def day_fault(column: str) -> Column:
     """``missing``, or ``malformed`` unless the text is a real day written ``dd/MM/yyyy``."""
-    day = F.when(parsing.has_day_form(column), parsing.calendar_day(column))
-    return F.coalesce(text_fault(column), F.when(F.isnull(day), "malformed"))
+    return F.coalesce(text_fault(column), F.when(~parsing.is_real_day(column), "malformed"))
 
 
 def list_faults(**checks: Callable[[str], Column]) -> Column:

@@ -14,25 +14,28 @@ from pyspark.sql import functions as F
 DAY_FIRST = "dd/MM/yyyy"
 SECONDS_PER_DAY = 86_400
 
-_DATE_FIELDS = {"yyyy": r"(?!0000)\d{4}", "MM": r"\d\d", "dd": r"\d\d"}
+_YEAR = r"(?!0000)\d{4}"
+_MULTIPLE_OF_4 = "(?:0[48]|[2468][048]|[13579][26])"
+# The Gregorian calendar as patterns. Matching them is cheaper than a cast that may have to fail.
+_REAL_DAYS = (
+    {"yyyy": _YEAR, "MM": "0[1-9]|1[0-2]", "dd": r"0[1-9]|1\d|2[0-8]"},
+    {"yyyy": _YEAR, "MM": "0[13-9]|1[0-2]", "dd": "29|30"},
+    {"yyyy": _YEAR, "MM": "0[13578]|1[02]", "dd": "31"},
+    {"yyyy": rf"\d\d{_MULTIPLE_OF_4}|{_MULTIPLE_OF_4}00", "MM": "02", "dd": "29"},
+)
+_DATE_FIELDS = ("yyyy", "MM", "dd")
 _CLOCK = r"([01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 _INSTANT = rf"(?!0000)\d{{4}}-\d\d-\d\dT{_CLOCK}\.\d{{3}}Z"
 
 
-def _number_sql(text: str) -> str:
-    # Spark's cast would also accept hexadecimal floats such as 0x1p3.
-    hexadecimal = f"contains(`{text}`, 'x') OR contains(`{text}`, 'X')"
-    return f"try_cast(if({hexadecimal}, NULL, `{text}`) AS double)"
-
-
 def number(text: str) -> Column:
-    """The decimal number in ``text``; padding, exponents, NaN and infinities are accepted."""
-    return F.expr(_number_sql(text))
+    """The number that Spark's cast reads in ``text``: padding, exponents, NaN and infinities pass."""
+    return F.expr(f"try_cast(`{text}` AS double)")
 
 
 def finite_number(text: str) -> Column:
     """Like :func:`number`, but null for NaN and the infinities as well."""
-    value = _number_sql(text)
+    value = f"try_cast(`{text}` AS double)"
     return F.expr(f"if(abs({value}) < double('inf'), {value}, NULL)")
 
 
@@ -42,17 +45,20 @@ def all_finite(*numbers: str) -> Column:
     return F.expr(" AND ".join(f"abs(`{name}`) < double('inf')" for name in numbers))
 
 
-def has_day_form(text: str, pattern: str = DAY_FIRST) -> Column:
-    """Whether ``text`` is exactly ``pattern`` with digits in place of dd, MM and yyyy."""
+def is_real_day(text: str, pattern: str = DAY_FIRST) -> Column:
+    """Whether ``text`` is a day of the calendar, written exactly as ``pattern`` says."""
     parts = re.split("(yyyy|MM|dd)", pattern)
     if sorted(parts[1::2]) != sorted(_DATE_FIELDS) or re.search(r"[\w']", "".join(parts[::2])):
         raise ValueError(f"a date pattern is dd, MM and yyyy with separators, not {pattern!r}")
-    form = "".join(_DATE_FIELDS.get(part, re.escape(part)) for part in parts)
-    return F.expr(rf"`{text}` RLIKE r'^{form}\z'")
+    forms = "|".join(
+        "".join(f"(?:{fields[part]})" if part in fields else re.escape(part) for part in parts)
+        for fields in _REAL_DAYS
+    )
+    return F.expr(rf"`{text}` RLIKE r'^(?:{forms})\z'")
 
 
 def calendar_day(text: str, pattern: str = DAY_FIRST) -> Column:
-    """The day named by text that passed :func:`has_day_form`; null if the calendar lacks it."""
+    """The day named by text that has passed :func:`is_real_day`."""
     fields = (f"substr(`{text}`, {pattern.index(name) + 1}, {len(name)})" for name in _DATE_FIELDS)
     return F.expr(f"try_cast(concat_ws('-', {', '.join(fields)}) AS date)")
 

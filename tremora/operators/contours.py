@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremora.functions.kernels import chain_rings
+from tremora.kernels.graphs import chain_rings
 from tremora.operators.shapes import join_polygons
 from tremora.sources.scratch import materialize
 

@@ -11,7 +11,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremora.functions.kernels import local_components
+from tremora.kernels.graphs import local_components
 from tremora.operators.joins import join_lookup
 from tremora.sources.scratch import materialize
 

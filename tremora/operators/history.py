@@ -35,14 +35,9 @@ UNUSED_COLUMNS = (
 
 def dated_records(history: DataFrame, date_pattern: str = parsing.DAY_FIRST) -> DataFrame:
     """Records whose date is a real day, with the measures as numbers and a ``year``."""
-    return (
-        history.where(parsing.has_day_form("date", date_pattern))
-        .where(F.isnotnull(parsing.calendar_day("date", date_pattern)))
-        .withColumns(
-            {name: parsing.number(name) for name in MEASURES}
-            | {"year": F.substring("date", date_pattern.index("yyyy") + 1, 4).try_cast("int")}
-        )
-    )
+    real = history.where(parsing.is_real_day("date", date_pattern))
+    year = F.expr(f"try_cast(substr(date, {date_pattern.index('yyyy') + 1}, 4) AS int)")
+    return real.withColumns({name: parsing.number(name) for name in MEASURES} | {"year": year})
 
 
 def drop_incomplete(records: DataFrame) -> DataFrame:

@@ -33,15 +33,22 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    no_larger_than: DataFrame | None = None,
+    split_lookup: bool = False,
 ) -> DataFrame:
     """Broadcast ``lookup`` if it is measured to be small, and use :func:`spread_join` if not.
 
-    Measuring reads ``lookup`` once more, so materialize it first if it is costly to compute.
+    Measuring reads ``lookup`` once more. If it is costly to compute, materialize it first, or name
+    a stored table that it is ``no_larger_than``.
     """
-    if fits_broadcast(lookup):
+    if fits_broadcast(lookup if no_larger_than is None else no_larger_than):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return spread_join(rows, lookup, keys, how)
+    return spread_join(rows, lookup, keys, how, split_right=split_lookup)
 
 
 def spread_join(

@@ -9,7 +9,7 @@ from tremora.operators import spacetime
 from tremora.operators.graph import connected_components, relabel
 from tremora.operators.joins import join_lookup
 from tremora.operators.ordered import top_per_group
-from tremora.operators.spacetime import AXES, CELL, CLIQUE, Reach
+from tremora.operators.spacetime import AXES, CLIQUE, Reach
 from tremora.sources.scratch import materialize
 
 # How many points of a node in one clique cell take part in the first, pairwise search.
@@ -60,12 +60,12 @@ def _missed_links(
     crowds = crowds.withColumnsRenamed(target).select(*AXES, *target.values())
     extents = (
         spacetime.in_own_cell(crowds, reach)
-        .groupBy(*CELL, *target.values())
+        .groupBy("cell", *target.values())
         .agg(*(F.expr(f"{end}({a}) AS {end}_{a}") for a in AXES for end in ("min", "max")))
     )
     nearby = spacetime.in_cells_within_reach(placed.select(*AXES, *target), reach)
     probes = materialize(
-        join_lookup(nearby, extents, CELL)
+        join_lookup(nearby, extents, ["cell"])
         .where(" AND ".join(f"{own} <> {other}" for own, other in target.items()))
         .where(reach.touches("min_", "max_"))
         .select("component", *AXES, *target.values())

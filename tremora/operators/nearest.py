@@ -1,160 +1,180 @@
 """Exact nearest neighbors on the globe, however far away they are.
 
-Points are sorted along a Hilbert curve and packed into leaves of equal size, and those into a
-tree of bounding boxes (Kamel and Faloutsos, 1993), so a dense area just gets more and smaller
-leaves. A query takes a first search radius from the leaf beside it on the curve. It then descends
-with one join per level, keeping only the boxes that its shrinking radius touches.
+Points and queries are range-partitioned together along a Z-order curve and cut into blocks of equal
+size, so a dense area just gets more and smaller blocks. Each block is searched for its own queries.
+That settles a query if the cube around its k-th neighbor lies on the block's own stretch of the
+curve (Connor and Kumar, 2010), as most do. The others descend a tree of the blocks' bounding boxes,
+one join per level, and visit the blocks that their radius touches.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremora.functions import geo
-from tremora.functions.curves import hilbert_key
-from tremora.operators import joins
-from tremora.operators.ordered import scan, sum_so_far, top_per_group
-from tremora.operators.spacetime import squared_chord, squared_gap
+from tremora.kernels.neighbors import search_home_blocks, search_visited_block
+from tremora.operators.joins import join_lookup
+from tremora.operators.ordered import top_per_group
+from tremora.operators.spacetime import squared_gap
 from tremora.sources.scratch import materialize
 
-LEAF_SIZE = 24
-FAN_OUT = 24
+BLOCK_ROWS = 131_072
+FAN_OUT = 64
+
+_NEIGHBORS = "neighbors array<struct<distance_m: bigint, point_id: bigint, value: double>>"
+_ROW = ("id", "label", "value", "x", "y", "z")
+_BOUNDS = tuple((end, axis) for end in ("min", "max") for axis in "xyz")
 # Distances tie when they agree to the meter, so the search looks slightly beyond the k-th point.
 _TIE_SLACK_KM = 0.002
 
 
-def nearest_neighbors(
-    queries: DataFrame, points: DataFrame, k: int, unlike: str | None = None
-) -> DataFrame:
-    """The ``k`` nearest ``points`` of each query, or all of them if there are fewer.
+def nearest_neighbors(queries: DataFrame, points: DataFrame, k: int) -> DataFrame:
+    """Each query's ``id`` and ``value``, and its ``k`` nearest points, or all if there are fewer.
 
-    Both sides have ``latitude`` and ``longitude``; queries have a unique ``query_id``, points a
-    unique ``point_id`` and a ``value``. A point that equals the query in the column named by
-    ``unlike`` is no neighbor of it. The result has ``query_id``, ``position`` (from 1),
-    ``point_id``, ``value`` and ``distance_m``, the great-circle distance to the whole meter.
-    Ties go to the lower ``point_id``.
+    Both sides have a unique ``id``, ``latitude``, ``longitude``, a numeric ``value`` that is passed
+    on, and a text ``label``: a point is no neighbor of a query with the same non-null label.
+    ``neighbors`` lists ``distance_m`` (great-circle, to the whole meter), ``point_id`` and
+    ``value``, nearest first, ties going to the lower id.
     """
-    label = F.col(unlike) if unlike else F.lit(None).cast("string")
-    points = _without_surplus_copies(points.withColumn("label", label), k, unlike is not None)
-    on_curve = materialize(_along_curve(queries.withColumn("label", label), points, k))
-    leaves = materialize(_pack_leaves(on_curve.where("is_point")))
-    leaf_count = leaves.count()
-
-    frontier = _with_first_radius(on_curve.where("NOT is_point"), leaves, k)
+    searched = materialize(_search_at_home(_without_surplus_copies(_on_curve(queries, points), k), k))
+    blocks = materialize(_describe_blocks(searched.where("is_point")))
+    parts, stride = blocks.selectExpr("max(part) + 1", "max(number) + 1").collect()[0]
+    answers = searched.where("NOT is_point")
+    if parts is None:
+        return answers.select("id", "value", "neighbors")
+
+    box = F.expr(f"if(number < {stride}, part * {stride} + number, -1)")
+    unsettled = answers.where("NOT is_settled")
+    frontier = unsettled.select(*_ROW, "radius", box.alias("home"), F.expr("0L AS box"))
     spans = [1]
-    while spans[-1] * FAN_OUT < leaf_count:
+    while spans[-1] * FAN_OUT < parts * stride:
         spans.append(spans[-1] * FAN_OUT)
     for span in reversed(spans):
-        frontier = _descend(frontier, _boxes(leaves, span), k)
-
-    reached = (
-        joins.spread_join(materialize(frontier), leaves.select("box", "members"), ["box"])
-        .selectExpr("query_id", "label", "x", "y", "z", "radius", "explode(members) AS p")
-        .selectExpr("*", f"{squared_chord('p.')} AS squared_chord")
-        .where(f"squared_chord <= radius * radius AND {_is_eligible('p.label')}")
-        .select(
-            "query_id",
-            F.col("p.id").alias("point_id"),
-            "p.value",
-            F.floor(geo.arc_km("squared_chord") * 1000 + 0.5).alias("distance_m"),
-        )
+        frontier = materialize(_descend(frontier, _level(blocks.withColumn("box", box), span), k))
+
+    hosts = searched.where("is_point").select(*_ROW, box.alias("box"))
+    found = _search_abroad(frontier.where("box <> home"), hosts, k)
+    merged = (
+        unsettled.select("id", "value", "neighbors")
+        .unionByName(found, allowMissingColumns=True)
+        .groupBy("id")
+        .agg(F.max("value"), F.expr(f"slice(sort_array(flatten(collect_list(neighbors))), 1, {k})"))
     )
-    return top_per_group(reached, ["query_id"], ["distance_m", "point_id"], k)
+    return answers.where("is_settled").select("id", "value", "neighbors").union(merged)
 
 
-def _is_eligible(point_label: str) -> str:
-    return f"({point_label} = label) IS NOT TRUE"
+def _z_order(shift: str = "0") -> str:
+    """SQL: the curve position of ``x``, ``y``, ``z`` each moved by ``shift``, in 8 m steps."""
+    steps = (f"floor(greatest(0, least(({a} + {shift} + 8192) * 128, {2**21 - 1})))" for a in "xyz")
+    # Reading a number's binary digits as octal ones leaves two free bits after each.
+    return " + ".join(f"{2**i} * bigint(conv(bin({n}), 8, 10))" for i, n in enumerate(steps))
 
 
-def _without_surplus_copies(points: DataFrame, k: int, labeled: bool) -> DataFrame:
-    """Of the points at one place, keep those that some query could get.
-
-    The first ``k`` are enough. With labels, ``2k`` are: a query excludes one label, and at most
-    ``k`` points of each label are kept.
-    """
-    points = points.withColumn("longitude", F.expr("if(abs(latitude) = 90, 0D, longitude)"))
-    place = ["latitude", "longitude"]
-    if labeled:
-        points = top_per_group(points, [*place, "label"], ["point_id"], k)
-    return top_per_group(points, place, ["point_id"], 2 * k if labeled else k)
-
-
-def _along_curve(queries: DataFrame, points: DataFrame, k: int) -> DataFrame:
-    """Both sides with ``box``: the leaf that a point belongs to, or that a query is beside."""
-    shared = ["label", "latitude", "longitude"]
-    both = points.selectExpr("true AS is_point", "point_id AS id", "value", *shared).union(
-        queries.selectExpr("false", "query_id", "NULL", *shared)
-    )
-    numbered = scan(
-        both.withColumn("curve", hilbert_key()),
-        [],
-        ["curve", "is_point", "id"],
-        points_so_far=sum_so_far("int(is_point)"),
-    )
-    leaf = F.expr(f"greatest(points_so_far - 1, 0) div {max(LEAF_SIZE, 2 * k)} AS box")
-    return numbered.withColumns(geo.sphere_point()).select(
-        "is_point", "id", "label", "value", "x", "y", "z", leaf
+def _on_curve(queries: DataFrame, points: DataFrame) -> DataFrame:
+    columns = (
+        "bigint(id) AS id",
+        "string(label) AS label",
+        "double(value) AS value",
+        "latitude",
+        "if(abs(latitude) = 90, 0D, longitude) AS longitude",
     )
+    both = points.selectExpr("true AS is_point", *columns).union(queries.selectExpr("false", *columns))
+    placed = both.withColumns(geo.sphere_point())
+    return materialize(placed.selectExpr("is_point", *_ROW, f"{_z_order()} AS key"))
+
 
+def _without_surplus_copies(rows: DataFrame, k: int) -> DataFrame:
+    """Where many points share one place, keep only those that some query could get.
 
-def _pack_leaves(points: DataFrame) -> DataFrame:
-    """One row per leaf. ``assured`` is how many members are eligible whatever a query excludes."""
+    A query excludes one label, so the first ``2k`` of the first ``k`` of each label are enough.
+    """
+    counts = rows.where("is_point").groupBy("key").count()
+    crowded = materialize(counts.where(f"count > {max(4 * k, BLOCK_ROWS // 1024)}"))
+    if not crowded.count():
+        return rows
+    marked = join_lookup(rows, crowded, ["key"], "left")
+    is_copy = F.expr("is_point AND count IS NOT NULL")
+    per_label = top_per_group(marked.where(is_copy), [*"xyz", "label"], ["id"], k)
+    kept = top_per_group(per_label, [*"xyz"], ["id"], 2 * k)
+    return marked.where(~is_copy).select(*rows.columns).union(kept.select(*rows.columns))
+
+
+def _search_at_home(rows: DataFrame, k: int) -> DataFrame:
+    """All rows with their block, and the queries with what that block holds for them.
+
+    ``assured`` is how many of the block's points are eligible whatever label a query has, and
+    ``only_label`` is set if they all share one.
+    """
+    search = partial(search_home_blocks, block_rows=BLOCK_ROWS, k=k, radius_km=geo.EARTH_RADIUS_KM)
+    schema = f"""{rows.schema.toDDL()}, {_NEIGHBORS}, number bigint, first_key bigint,
+                 last_key bigint, assured bigint, only_label string"""
+    radius = f"nvl(get(neighbors, {k - 1}).distance_m / 1000 + {_TIE_SLACK_KM}D, double('inf'))"
+    inside = f"first_key < {_z_order('-radius')} AND {_z_order('radius')} < last_key"
     return (
-        points.groupBy("box")
-        .agg(F.expr("collect_list(struct(id, label, value, x, y, z)) AS members"))
-        .selectExpr("*", "array_compact(members.label) AS labels")
-        .selectExpr("*", "size(array_distinct(labels)) AS kinds")
-        .selectExpr(
-            "box",
-            "members",
-            "size(members) AS held",
-            "size(members) - size(labels) + greatest(kinds - 1, 0) AS assured",
-            "if(kinds = 1 AND size(labels) = size(members), get(labels, 0), NULL) AS only_label",
-            *(f"array_{end}(members.{a}) AS {end}_{a}" for a in "xyz" for end in ("min", "max")),
-        )
+        rows.repartitionByRange("key", "id")
+        .sortWithinPartitions("key")
+        .mapInArrow(search, schema)
+        .selectExpr("*", "spark_partition_id() AS part", f"{radius} AS radius")
+        .selectExpr("*", f"NOT is_point AND {inside} AS is_settled")
+        .drop("key", "first_key", "last_key")
     )
 
 
-def _boxes(leaves: DataFrame, span: int) -> DataFrame:
-    """The level of the tree whose boxes each cover ``span`` consecutive leaves."""
+def _describe_blocks(points: DataFrame) -> DataFrame:
+    bounds = (F.expr(f"{end}({axis}) AS {end}_{axis}") for end, axis in _BOUNDS)
+    blocks = points.groupBy("part", "number", "assured", "only_label")
+    return blocks.agg(F.expr("count(*) AS held"), *bounds)
+
+
+def _level(blocks: DataFrame, span: int) -> DataFrame:
+    """The level of the tree whose boxes each cover ``span`` blocks that follow on the curve."""
     if span == 1:
-        return leaves.drop("members")
+        return blocks
     one_label = "count(only_label) = count(*) AND min(only_label) = max(only_label)"
-    return leaves.groupBy(F.expr(f"box div {span} AS box")).agg(
+    return blocks.groupBy(F.expr(f"box div {span} AS box")).agg(
         F.expr("sum(held) AS held"),
         F.expr("sum(assured) AS assured"),
         F.expr(f"if({one_label}, min(only_label), NULL) AS only_label"),
-        *(F.expr(f"{end}({end}_{a}) AS {end}_{a}") for a in "xyz" for end in ("min", "max")),
-    )
-
-
-def _with_first_radius(queries: DataFrame, leaves: DataFrame, k: int) -> DataFrame:
-    """Queries at the root of the tree, with the distance to the k-th point of their own leaf."""
-    far = "double('inf')"
-    distances = f"transform(members, p -> if({_is_eligible('p.label')}, {squared_chord('p.')}, {far}))"
-    radius = f"sqrt(nvl(get(sort_array({distances}), {k - 1}), {far})) + {_TIE_SLACK_KM}D"
-    return joins.spread_join(queries, leaves.select("box", "members"), ["box"]).selectExpr(
-        "id AS query_id", "label", "x", "y", "z", "0L AS box", f"stack(1, {radius}) AS radius"
+        *(F.expr(f"{end}({end}_{axis}) AS {end}_{axis}") for end, axis in _BOUNDS),
     )
 
 
 def _descend(frontier: DataFrame, boxes: DataFrame, k: int) -> DataFrame:
-    """Move each query from its boxes to those of their children that can still hold a neighbor."""
-    children = boxes.selectExpr("*", f"box div {FAN_OUT} AS parent")
-    frontier = frontier.withColumnRenamed("box", "parent")
-    if joins.fits_broadcast(children):
-        met = frontier.join(F.broadcast(children), "parent")
-    else:
-        met = joins.spread_join(materialize(frontier), children, ["parent"])
+    """Move each query from its boxes to those of their children that can still hold a neighbor.
 
+    A box that is sure to hold ``k`` eligible points shrinks the radius to its farthest corner.
+    """
+    children = boxes.selectExpr("*", f"box div {FAN_OUT} AS parent")
     in_radius = f"{squared_gap('min_', 'max_')} <= radius * radius"
     farthest = " + ".join(f"pow(greatest({a} - min_{a}, max_{a} - {a}), 2)" for a in "xyz")
     has_enough = f"if(only_label IS NULL, assured, held) >= {k}"
-    bound = f"min(if({has_enough}, sqrt({farthest}), NULL)) OVER (PARTITION BY query_id)"
+    bound = f"min(if({has_enough}, sqrt({farthest}), NULL)) OVER (PARTITION BY id)"
     return (
-        met.where(f"{in_radius} AND {_is_eligible('only_label')}")
+        join_lookup(frontier.withColumnRenamed("box", "parent"), children, ["parent"])
+        .where(f"{in_radius} AND (only_label = label) IS NOT TRUE")
         .withColumn("radius", F.expr(f"least(radius, {bound} + {_TIE_SLACK_KM}D)"))
         .where(in_radius)
-        .select("query_id", "label", "x", "y", "z", "box", "radius")
+        .select(*frontier.columns)
     )
+
+
+def _search_abroad(visitors: DataFrame, points: DataFrame, k: int) -> DataFrame:
+    """Search the visited blocks. A block with many visitors is copied to several parties."""
+    demand = visitors.groupBy("box").agg(F.expr(f"ceil(count(*) / {BLOCK_ROWS}) AS parties"))
+    parties = join_lookup(visitors, demand, ["box"]).selectExpr(
+        *_ROW, "box", "pmod(xxhash64(id), parties) AS party"
+    )
+    hosts = join_lookup(points, demand, ["box"]).selectExpr(
+        *_ROW, "box", "explode(sequence(0L, parties - 1)) AS party"
+    )
+    search = partial(search_visited_block, k=k, radius_km=geo.EARTH_RADIUS_KM)
+
+    def visit(block: pa.Table, party: pa.Table) -> pa.Table:
+        return search(block, party)
+
+    together = hosts.groupBy("box", "party").cogroup(parties.groupBy("box", "party"))
+    return together.applyInArrow(visit, f"id bigint, {_NEIGHBORS}")

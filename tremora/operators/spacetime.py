@@ -16,12 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremora.functions.geo import chord_km
-from tremora.operators.joins import join_lookup, spread_join
+from tremora.operators.joins import join_lookup
 from tremora.operators.ordered import top_per_group
 from tremora.sources.scratch import materialize
 
 AXES = ("t", "x", "y", "z")
-CELL = ("cell_t", "cell_x", "cell_y", "cell_z")
 CLIQUE = ("clique_t", "clique_x", "clique_y", "clique_z")
 
 # How many of a cell's best points a probe is tried against before the cell is split.
@@ -30,6 +29,7 @@ SHORTLIST = 32
 FEW_PROBES = 128
 # Cells this many halvings down are centimeters wide, and are always searched through.
 _DEEPEST_LEVEL = 24
+_INDEXES = ("cell_t", "cell_x", "cell_y", "cell_z")
 _SLACK_KM = 1e-6
 
 
@@ -81,26 +81,17 @@ def clique_cell(reach: Reach) -> dict[str, Column]:
 
 
 def in_own_cell(points: DataFrame, reach: Reach, level: int = 0) -> DataFrame:
-    """Add the ``CELL`` that each point lies in."""
-    return points.withColumns(
-        {f"cell_{a}": F.expr(f"floor({a} / {reach.cell_side(a, level)}D)") for a in AXES}
-    )
+    """Add the ``cell`` that each point lies in: a hash of its four indexes, as one key joins fast.
 
+    Should two cells share a hash, that only adds candidates for the exact test to reject.
+    """
+    indexes = (f"floor({axis} / {reach.cell_side(axis, level)}D)" for axis in AXES)
+    return points.withColumn("cell", F.expr(f"xxhash64({', '.join(indexes)})"))
 
-def in_cells_within_reach(probes: DataFrame, reach: Reach, level: int = 0) -> DataFrame:
-    """One row per probe and ``CELL`` that it reaches; below level 0, inside the cell it is in."""
-    radius = chord_km(reach.km) + _SLACK_KM
-    gaps = []
-    for axis in AXES:
-        cell, side = f"cell_{axis}", f"{reach.cell_side(axis, level)}D"
-        back, ahead = (reach.before, reach.after) if axis == "t" else (radius, radius)
-        first, last = f"floor(({axis} - {back}D) / {side})", f"floor(({axis} + {ahead}D) / {side})"
-        if level:
-            first, last = f"greatest({first}, 2 * {cell})", f"least({last}, 2 * {cell} + 1)"
-        probes = probes.withColumn(cell, F.expr(f"explode(sequence({first}, {last}))"))
-        if axis != "t":
-            gaps.append(f"greatest({cell} * {side} - {axis}, {axis} - ({cell} + 1) * {side}, 0D)")
-    return probes.where(" + ".join(f"pow({gap}, 2)" for gap in gaps) + f" <= {radius**2}D")
+
+def in_cells_within_reach(probes: DataFrame, reach: Reach) -> DataFrame:
+    """One row for each probe and ``cell`` that it reaches."""
+    return _fan_out(probes, reach, level=0).drop(*_INDEXES)
 
 
 def pairs_in_reach(probes: DataFrame, points: DataFrame, reach: Reach) -> DataFrame:
@@ -109,10 +100,9 @@ def pairs_in_reach(probes: DataFrame, points: DataFrame, reach: Reach) -> DataFr
     The result grows with the product of the two densities. Use it where the pairs are the answer
     or one side is known to be sparse, and :func:`best_in_reach` where one partner is enough.
     """
-    others = _as_others(in_own_cell(points, reach), CELL)
-    probing = in_cells_within_reach(probes, reach)
-    pairs = spread_join(probing, others, CELL, split_right=True)
-    return pairs.where(reach.holds("other_")).drop(*CELL)
+    others = _as_others(in_own_cell(points, reach), ["cell"])
+    pairs = join_lookup(in_cells_within_reach(probes, reach), others, ["cell"], split_lookup=True)
+    return pairs.where(reach.holds("other_")).drop("cell")
 
 
 def unlike_pairs_in_reach(points: DataFrame, reach: Reach, label: str) -> DataFrame:
@@ -121,13 +111,14 @@ def unlike_pairs_in_reach(points: DataFrame, reach: Reach, label: str) -> DataFr
     A probe first learns which other labels its cells hold, and is joined to just those. However
     many points of one label crowd a cell, they are never compared with each other.
     """
-    others = _as_others(in_own_cell(points, reach), CELL)
-    address = [*CELL, f"other_{label}"]
-    addressed = spread_join(
-        in_cells_within_reach(points, reach), others.select(*address).distinct(), CELL
+    others = _as_others(in_own_cell(points, reach), ["cell"])
+    address = ["cell", f"other_{label}"]
+    addresses = others.select(*address)
+    addressed = join_lookup(
+        in_cells_within_reach(points, reach), addresses.distinct(), ["cell"], no_larger_than=addresses
     ).where(f"{label} < other_{label}")
-    pairs = spread_join(materialize(addressed), others, address, split_right=True)
-    return pairs.where(reach.holds("other_")).drop(*CELL)
+    pairs = join_lookup(others, materialize(addressed), address, split_lookup=True)
+    return pairs.where(reach.holds("other_")).drop("cell")
 
 
 def best_in_reach(
@@ -148,11 +139,11 @@ def best_in_reach(
     left open by many probes is split and tried again; one left open by few is searched through.
     The answer is exact, and however dense a cell is, its pairs are never listed.
     """
-    asker, cell = ["probe", *keys], [*CELL, *keys]
+    asker, cell = ["probe", *keys], ["cell", *keys]
     finds = []
     for level in range(_DEEPEST_LEVEL + 1):
         points = in_own_cell(points, reach, level)
-        probes = in_cells_within_reach(probes, reach, level)
+        probes = _fan_out(probes, reach, level)
         tried = materialize(_try_shortlists(probes, points, reach, keys, any_will_do))
         finds.append(tried.where("NOT is_open").select(*asker, "rank"))
         probes = tried.where("is_open").drop("is_open", "rank")
@@ -173,41 +164,50 @@ def best_in_reach(
     return reduce(DataFrame.union, finds).groupBy(*asker).agg(F.min("rank").alias("rank"))
 
 
+def _fan_out(probes: DataFrame, reach: Reach, level: int) -> DataFrame:
+    """Copy probes to the cells that they reach; below level 0, to those inside their last cell."""
+    radius = chord_km(reach.km) + _SLACK_KM
+    gaps = []
+    for axis, index in zip(AXES, _INDEXES):
+        side = f"{reach.cell_side(axis, level)}D"
+        back, ahead = (reach.before, reach.after) if axis == "t" else (radius, radius)
+        first, last = f"floor(({axis} - {back}D) / {side})", f"floor(({axis} + {ahead}D) / {side})"
+        if level:
+            first, last = f"greatest({first}, 2 * {index})", f"least({last}, 2 * {index} + 1)"
+        probes = probes.withColumn(index, F.expr(f"explode(sequence({first}, {last}))"))
+        if axis != "t":
+            gaps.append(f"greatest({index} * {side} - {axis}, {axis} - ({index} + 1) * {side}, 0D)")
+    touched = " + ".join(f"{gap} * {gap}" for gap in gaps) + f" <= {radius**2}D"
+    return probes.where(touched).withColumn("cell", F.xxhash64(*_INDEXES))
+
+
 def _try_shortlists(
     probes: DataFrame, points: DataFrame, reach: Reach, keys: Sequence[str], any_will_do: bool
 ) -> DataFrame:
     """Each probe's best find so far and, marked ``is_open``, the cells that may hold a better."""
-    asker, cell = ["probe", *keys], [*CELL, *keys]
-    shortlists = (
-        top_per_group(points, cell, ["rank"], SHORTLIST)
-        .groupBy(*cell)
-        .agg(F.sort_array(F.collect_list(F.struct("rank", *AXES))).alias("shortlist"))
+    asker, cell = ["probe", *keys], ["cell", *keys]
+    shortlists = _as_others(top_per_group(points, cell, ["rank"], SHORTLIST), cell)
+    # Besides the points within reach, the last point of a full shortlist stays, to speak for the rest.
+    met = (
+        join_lookup(probes, shortlists, cell, no_larger_than=points)
+        .where(f"({reach.holds('other_')} OR other_position = {SHORTLIST}) AND other_rank < bound")
+        .selectExpr(*probes.columns, "other_rank AS rank", f"NOT ({reach.holds('other_')}) is_open")
+        .withColumn("open_cell", F.expr("if(is_open, cell, NULL)"))
     )
-    first_in_reach = f"get(filter(shortlist, p -> p.rank < bound AND {reach.holds('p.')}), 0).rank"
-    still_wanted = "best IS NULL" if any_will_do else "(best IS NULL OR cutoff < best)"
+    best = f"min(if(is_open, NULL, rank)) OVER (PARTITION BY {', '.join(asker)})"
     return (
-        spread_join(probes, shortlists, cell)
-        .selectExpr(
-            "probe",
-            *cell,
-            *AXES,
-            "bound",
-            # A generator keeps the filter below from evaluating the search a second time.
-            f"stack(1, {first_in_reach}, get(shortlist, {SHORTLIST - 1}).rank) AS (rank, cutoff)",
-        )
-        .where("rank IS NOT NULL OR cutoff < bound")
-        .selectExpr("*", f"min(rank) OVER (PARTITION BY {', '.join(asker)}) AS best")
-        .where(f"rank = best OR (rank IS NULL AND {still_wanted})")
-        .selectExpr(
-            "probe", *cell, *AXES, "rank", "nvl(best, bound) AS bound", "rank IS NULL AS is_open"
-        )
+        top_per_group(met, [*asker, "open_cell"], ["rank"], 1)
+        .withColumn("best", F.expr(best))
+        .where(f"best IS NULL OR rank {'=' if any_will_do else '<='} best")
+        .withColumn("bound", F.coalesce("best", "bound"))
+        .select(*probes.columns, "rank", "is_open")
     )
 
 
 def _search_through(
     probes: DataFrame, points: DataFrame, reach: Reach, keys: Sequence[str]
 ) -> DataFrame:
-    cell = [*CELL, *keys]
+    cell = ["cell", *keys]
     return (
         join_lookup(_as_others(points, cell), probes, cell)
         .where(f"other_rank < bound AND {reach.holds('other_')}")

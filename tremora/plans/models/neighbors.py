@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremora.functions import geo
@@ -13,13 +13,10 @@ from tremora.sources.tables import read_feed, read_history
 
 def closest_records(located: DataFrame, reports: DataFrame) -> DataFrame:
     """For each distinct typed report on the globe, the historical epicenter nearest to it."""
-    queries = _as_queries(reports)
-    closest = nearest_neighbors(queries, _as_points(located), k=1)
-    return queries.join(closest, "query_id", "left").selectExpr(
-        "query_id AS report_no",
-        "point_id AS record_no",
-        "distance_m",
-        "value AS historical_magnitude",
+    no_label = F.lit(None)
+    found = nearest_neighbors(_as_queries(reports, no_label), _as_points(located, no_label), k=1)
+    return found.selectExpr("id", "inline_outer(neighbors)").selectExpr(
+        "id AS report_no", "point_id AS record_no", "distance_m", "value AS historical_magnitude"
     )
 
 
@@ -29,14 +26,13 @@ def estimate_from_neighbors(located: DataFrame, reports: DataFrame, k: int = 10)
     The historical records of the report's own event are left out, as they would give its magnitude
     away. ``radius_m`` is the distance to the farthest neighbor used.
     """
-    queries = _as_queries(reports.where("magnitude IS NOT NULL"), "event_id", "magnitude")
-    estimates = (
-        nearest_neighbors(queries, _as_points(located), k, unlike="event_id")
-        .groupBy("query_id")
-        .agg(F.avg("value").alias("estimated_magnitude"), F.max("distance_m").alias("radius_m"))
-    )
-    return queries.join(estimates, "query_id", "left").selectExpr(
-        "query_id AS report_no", "magnitude", "estimated_magnitude", "radius_m"
+    queries = _as_queries(reports.where("magnitude IS NOT NULL"), F.col("event_id"))
+    total = "aggregate(neighbors.value, 0D, (sum, magnitude) -> sum + magnitude)"
+    return nearest_neighbors(queries, _as_points(located, F.lower("id")), k).selectExpr(
+        "id AS report_no",
+        "value AS magnitude",
+        f"try_divide({total}, size(neighbors)) AS estimated_magnitude",
+        "array_max(neighbors.distance_m) AS radius_m",
     )
 
 
@@ -52,12 +48,14 @@ def neighbor_magnitude_estimate(spark: SparkSession, data_dir: str) -> DataFrame
     return estimate_from_neighbors(located, feed.typed_reports(read_feed(spark, data_dir)))
 
 
-def _as_queries(reports: DataFrame, *keep: str) -> DataFrame:
-    placed = reports.where(geo.on_globe())
-    return placed.selectExpr("report_no AS query_id", "latitude", "longitude", *keep).distinct()
+def _as_queries(reports: DataFrame, label: Column) -> DataFrame:
+    return _for_search(reports.where(geo.on_globe()), "report_no", label).distinct()
 
 
-def _as_points(located: DataFrame) -> DataFrame:
-    return located.selectExpr(
-        "record_no AS point_id", "latitude", "longitude", "lower(id) AS event_id", "magnitude value"
-    )
+def _as_points(located: DataFrame, label: Column) -> DataFrame:
+    return _for_search(located, "record_no", label)
+
+
+def _for_search(rows: DataFrame, serial: str, label: Column) -> DataFrame:
+    columns = (f"{serial} AS id", "latitude", "longitude", "magnitude AS value", "label")
+    return rows.withColumn("label", label).selectExpr(*columns)

@@ -118,8 +118,10 @@ def _fit_centers(points: DataFrame, k: int, seed: int) -> list[Sequence[float]]:
 
 
 def _assign_to_centers(points: DataFrame, centers: Sequence[Sequence[float]]) -> DataFrame:
+    # A point of the unit sphere is at a squared distance of 1 + |c|² - 2 p·c from a center c.
     costs = (
-        " + ".join(f"pow({axis} - ({at}D), 2)" for axis, at in zip("xyz", center))
+        f"{1 + math.hypot(*center) ** 2}D"
+        + "".join(f" + {-2 * at}D * {axis}" for axis, at in zip("xyz", center))
         for center in centers
     )
     coordinates = (
@@ -135,7 +137,7 @@ def _assign_to_centers(points: DataFrame, centers: Sequence[Sequence[float]]) ->
             *coordinates,
             F.expr("count(*) AS quake_count"),
             F.expr("avg(magnitude) AS avg_magnitude"),
-            F.expr("sum(cost) AS cost"),
+            F.expr("sum(greatest(cost, 0D)) AS cost"),
             F.expr("array(avg(x), avg(y), avg(z)) AS mean"),
         )
     )
