@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +23,19 @@ def sample_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+@contextmanager
+def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the block."""
+    earlier = {name: spark.conf.get(name) for name in changed}
+    try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            spark.conf.set(name, value)
+
+
 def run_sql(data_dir: str, query: str) -> pa.Table:
     """Run a complete query over the tables of a data folder."""
     with duckdb.connect() as connection:
@@ -32,9 +47,14 @@ def run_sql(data_dir: str, query: str) -> pa.Table:
         return connection.sql(query).to_arrow_table()
 
 
-def ask(data_dir: str, statement: str) -> list[tuple]:
-    """The rows of a statement over the typed row sets."""
-    return _rows(run_sql(data_dir, with_row_sets(statement)))
+def ask(data_dir: str, statement: str) -> pd.DataFrame:
+    """The result of a statement over the typed row sets."""
+    return run_sql(data_dir, with_row_sets(statement)).to_pandas()
+
+
+def sorted_rows(rows: DataFrame) -> list[tuple]:
+    """All rows as plain tuples, in ascending order."""
+    return [tuple(row) for row in rows.orderBy(*rows.columns).collect()]
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:

@@ -1,9 +1,13 @@
 """Errors raised when a job cannot do its work on the input it was given."""
 
 
-class MissingColumnsError(ValueError):
+class InputError(ValueError):
+    """The input is at fault, and the message says how."""
+
+
+class MissingColumnsError(InputError):
     """An input lacks columns that the job needs."""
 
 
-class EmptyInputError(ValueError):
+class EmptyInputError(InputError):
     """Cleaning left no rows to train on, calibrate with or score."""

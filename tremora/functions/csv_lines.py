@@ -14,10 +14,13 @@ _FIELD = '"(?:[^"]++|"")*+"|[^",]*+'
 
 
 def raw_fields(line: str) -> Column:
-    """The line's fields, quotes still on; null if the line is null or badly quoted."""
-    fields = f"regexp_extract_all(concat(',', `{line}`), r',({_FIELD})', 1)"
-    # The fields of a badly quoted line leave some of its text out.
-    return F.expr(f"if(concat_ws(',', {fields}) = `{line}`, {fields}, NULL)")
+    """The line's fields, quotes still on. They mean nothing unless it :func:`is_well_quoted`."""
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
+
+
+def is_well_quoted(line: str, fields: str) -> Column:
+    """Whether the :func:`raw_fields` cover the line; those of a badly quoted one leave text out."""
+    return F.concat_ws(",", fields) == F.col(line)
 
 
 def unquoted(field: Column) -> Column:

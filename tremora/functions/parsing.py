@@ -36,7 +36,8 @@ def number(text: str) -> Column:
 def finite_number(text: str) -> Column:
     """Like :func:`number`, but null for NaN and the infinities as well."""
     value = f"try_cast(`{text}` AS double)"
-    return F.expr(f"if(abs({value}) < double('inf'), {value}, NULL)")
+    # Zero times infinity is NaN. Without a branch, Spark parses the text once for both uses.
+    return F.expr(f"nanvl({value} + 0 * {value}, NULL)")
 
 
 def all_finite(*numbers: str) -> Column:
@@ -63,11 +64,20 @@ def calendar_day(text: str, pattern: str = DAY_FIRST) -> Column:
     return F.expr(f"try_cast(concat_ws('-', {', '.join(fields)}) AS date)")
 
 
+def calendar_year(text: str, pattern: str = DAY_FIRST) -> Column:
+    """The year named by text that has passed :func:`is_real_day`."""
+    return F.expr(f"try_cast(substr(`{text}`, {pattern.index('yyyy') + 1}, 4) AS int)")
+
+
+def is_clock_time(text: str) -> Column:
+    """Whether ``text`` is a time of day, written exactly as ``HH:mm:ss``."""
+    return F.expr(rf"`{text}` RLIKE r'^{_CLOCK}\z'")
+
+
 def second_of_day(text: str) -> Column:
-    """Seconds since midnight of a clock time written exactly as ``HH:mm:ss``."""
+    """The seconds since midnight named by text that has passed :func:`is_clock_time`."""
     hour, minute, second = (f"try_cast(substr(`{text}`, {at}, 2) AS int)" for at in (1, 4, 7))
-    seconds = f"{hour} * 3600 + {minute} * 60 + {second}"
-    return F.expr(rf"if(`{text}` RLIKE r'^{_CLOCK}\z', {seconds}, NULL)")
+    return F.expr(f"{hour} * 3600 + {minute} * 60 + {second}")
 
 
 def iso_instant(text: str) -> Column:

@@ -5,15 +5,34 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def in_chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
     """The rows in order, as tables of ``size`` rows each but for the last."""
-    held = None
+    held: list[pa.RecordBatch] = []
     for batch in batches:
-        held = pa.Table.from_batches([*(held.to_batches() if held else ()), batch])
-        while len(held) >= size:
-            yield held.slice(0, size)
-            held = held.slice(size)
+        rows = pa.Table.from_batches([*held, batch])
+        while rows.num_rows >= size:
+            yield rows.slice(0, size)
+            rows = rows.slice(size)
+        held = rows.to_batches()
+    if any(batch.num_rows for batch in held):
+        yield pa.Table.from_batches(held)
+
+
+def in_whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Rows that are sorted by ``key``, in tables that never part the rows of one key.
+
+    Unlike ``applyInArrow``, this hands over many small groups at a time.
+    """
+    held: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        last_key = batch[key][-1]
+        start = pc.index(batch[key], last_key).as_py()
+        if start > 0 or (held and held[-1][key][-1] != last_key):
+            yield pa.Table.from_batches([*held, batch.slice(0, start)])
+            held = []
+        held.append(batch.slice(start))
     if held:
-        yield held
+        yield pa.Table.from_batches(held)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -10,9 +11,22 @@ import pyarrow.compute as pc
 
 from tremora.kernels.chunks import in_chunks
 
-_POINTS_PER_PATCH = 64
-_QUERIES_PER_PATCH = 32
-_NONE = np.iinfo(np.int64).max
+# Distances tie when they agree to the meter, so a search looks slightly beyond the k-th point.
+TIE_SLACK_KM = 0.002
+
+_BRANCHES = 8
+_PAIRS_AT_ONCE = 8192
+# Queries whose label this many points share are answered from a tree without those points.
+_COMMON_LABEL = 256
+_NO_POINT_LABEL, _NO_QUERY_LABEL = -1, -2
+
+
+class _Level(NamedTuple):
+    """Boxes around runs of points: corners by axis, parent and branch, and the points ``held``."""
+
+    low: np.ndarray
+    high: np.ndarray
+    held: np.ndarray
 
 
 def search_home_blocks(
@@ -20,16 +34,18 @@ def search_home_blocks(
 ) -> Iterator[pa.RecordBatch]:
     """Cut sorted points and queries into blocks, and search each block for its own queries."""
     for number, block in enumerate(in_chunks(batches, block_rows)):
-        points, queries = (block.filter(pc.equal(block["is_point"], b)) for b in (True, False))
+        points = block.filter(block["is_point"])
+        queries = block.filter(pc.invert(block["is_point"]))
         found = _search(points, queries, k, radius_km)
         labels = pc.value_counts(points["label"].drop_null())
-        assured = len(points) - max(labels.field("counts").to_numpy(), default=0)
+        assured = len(points) - labels.field("counts").to_numpy().max(initial=0)
+        one_label = points.num_rows > 0 and assured == 0
         facts = {
             "number": pa.scalar(number),
             "first_key": block["key"][0],
             "last_key": block["key"][-1],
             "assured": pa.scalar(assured),
-            "only_label": points["label"][0] if points and not assured else pa.scalar(None, "str"),
+            "only_label": points["label"][0] if one_label else pa.scalar(None, pa.string()),
         }
         rows = pa.concat_tables([points, queries])
         rows = rows.append_column("neighbors", [pa.nulls(len(points), found.type), found])
@@ -38,60 +54,108 @@ def search_home_blocks(
         yield from rows.to_batches()
 
 
-def search_visited_block(
-    points: pa.Table, queries: pa.Table, *, k: int, radius_km: float
-) -> pa.Table:
+def search_visited_block(points: pa.Table, queries: pa.Table, k: int, radius_km: float) -> pa.Table:
     """Search one block for queries that are at home in another."""
-    return pa.table({"id": queries["id"], "neighbors": _search(points, queries, k, radius_km)})
+    found = _search(points.sort_by("key"), queries, k, radius_km)
+    return pa.table({"id": queries["id"], "neighbors": found})
 
 
 def _search(points: pa.Table, queries: pa.Table, k: int, radius_km: float) -> pa.ListArray:
-    """Compare each patch of queries with ever farther patches of points, until none can gain."""
-    points = points.sort_by("id").combine_chunks()
-    count = max(len(points), 1)
+    """Each query's ``k`` nearest among ``points`` that are sorted along the curve."""
+    names = pc.unique(queries["label"].drop_null())
+    points = _with_label_codes(points, names, _NO_POINT_LABEL)
+    queries = _with_label_codes(queries, names, _NO_QUERY_LABEL)
+    is_common = _namesakes(points, queries) >= _COMMON_LABEL
+    left_out = np.where(is_common, queries["label"].to_numpy(), _NO_QUERY_LABEL)
+
+    distance, point = np.full((2, len(queries), k), -1)
+    for label in np.unique(left_out):
+        asking = np.flatnonzero(left_out == label)
+        offered = np.flatnonzero(points["label"].to_numpy() != label)
+        for asker, place, meters, index in _nearest(
+            points.take(offered), queries.take(asking), k, radius_km
+        ):
+            distance[asking[asker], place] = meters
+            point[asking[asker], place] = offered[index]
+
+    filled = point >= 0
+    fields = [distance[filled], *(points[c].to_numpy()[point[filled]] for c in ("id", "value"))]
+    neighbors = pa.StructArray.from_arrays(fields, ["distance_m", "point_id", "value"])
+    offsets = np.append(0, filled.sum(axis=1).cumsum()).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, neighbors)
+
+
+def _nearest(
+    points: pa.Table, queries: pa.Table, k: int, radius_km: float
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Runs of neighbors: the query, the place among its ``k``, the meters and the point."""
+    if points.num_rows == 0:
+        return
     p, q = (np.stack([side[axis].to_numpy() for axis in "xyz"]) for side in (points, queries))
-    p_label, q_label = (
-        pc.index_in(side["label"], queries["label"], skip_nulls=True).fill_null(none).to_numpy()
-        for side, none in ((points, -1), (queries, -2))
-    )
-
-    def meters(offsets: np.ndarray) -> np.ndarray:
-        half_chord = np.sqrt(np.einsum("i...,i...->...", offsets, offsets)) / (2 * radius_km)
-        return (2000 * radius_km * np.arcsin(np.minimum(half_chord, 1)) + 0.5).astype(np.int64)
-
-    # A candidate is one number, which orders by distance and then by id.
-    best = np.full((len(queries), k), _NONE)
-    patches = _cut(p, _POINTS_PER_PATCH) if points and queries else []
-    if patches:
-        low, high = (np.stack([end(p[:, i], axis=1) for i in patches], 1) for end in (np.min, np.max))
-    for asking in _cut(q, _QUERIES_PER_PATCH) if patches else []:
-        q_low, q_high = (end(q[:, asking], axis=1, keepdims=True) for end in (np.min, np.max))
-        gaps = meters(np.maximum(np.maximum(low - q_high, q_low - high), 0))
-        waiting, wave = np.argsort(gaps), 4
-        while len(waiting) and len(asking := asking[best[asking, -1] // count >= gaps[waiting[0]]]):
-            tried = np.concatenate([patches[i] for i in waiting[:wave]])
-            candidates = meters(q[:, asking, None] - p[:, None, tried]) * count + tried
-            candidates[q_label[asking, None] == p_label[tried]] = _NONE
-            best[asking] = np.partition(np.hstack([best[asking], candidates]), k - 1)[:, :k]
-            waiting, wave = waiting[wave:], wave + wave // 4
-
-    best.sort()
-    distance, index = np.divmod(best[best != _NONE], count)
-    columns = [distance, *(points[name].to_numpy()[index] for name in ("id", "value"))]
-    ends = np.cumsum(np.append(0, (best != _NONE).sum(axis=1)), dtype=np.int32)
-    neighbors = pa.StructArray.from_arrays(columns, ["distance_m", "point_id", "value"])
-    return pa.ListArray.from_arrays(ends, neighbors)
-
-
-def _cut(xyz: np.ndarray, size: int) -> list[np.ndarray]:
-    """The indexes of compact patches of at most ``size`` places, by halving the widest axis."""
-    patches, larger = [], [np.arange(xyz.shape[1])]
-    while larger:
-        patch = larger.pop()
-        if len(patch) <= size:
-            patches.append(patch)
+    ids, p_label = points["id"].to_numpy(), points["label"].to_numpy()
+    q_label = queries["label"].to_numpy()
+    needed = k + _namesakes(points, queries)
+
+    # The points next to a query on the curve give a first radius, which is usually a tight one.
+    radius = np.full(len(queries), np.inf)
+    if len(points) >= (run := 2 * k + 4):
+        middle = np.searchsorted(points["key"].to_numpy(), queries["key"].to_numpy())
+        beside = np.clip(middle - run // 2, 0, len(points) - run)[:, None] + np.arange(run)
+        chords = _length(p.take(beside, axis=1) - q[:, :, None])
+        chords[p_label[beside] == q_label[:, None]] = np.inf
+        radius = np.partition(chords, k - 1)[:, k - 1] + TIE_SLACK_KM
+
+    tree = _box_tree(p)
+    pending = [(len(tree), np.arange(len(queries)), np.zeros(len(queries), int))]
+    while pending:
+        height, asker, box = pending.pop()
+        if len(asker) > _PAIRS_AT_ONCE and asker[0] != asker[-1]:
+            half = np.searchsorted(asker, (asker[0] + asker[-1] + 1) // 2)
+            pending += [(height, asker[:half], box[:half]), (height, asker[half:], box[half:])]
             continue
-        places, half = xyz[:, patch], len(patch) // 2
-        patch = patch[np.argpartition(places[np.ptp(places, axis=1).argmax()], half)]
-        larger += [patch[:half], patch[half:]]
-    return patches
+        level, at = tree[height - 1], q.take(asker, axis=1)[:, :, None]
+        to_low, to_high = level.low.take(box, axis=1) - at, at - level.high.take(box, axis=1)
+        gap = _length(np.maximum(np.maximum(to_low, to_high), 0))
+        farthest = _length(np.minimum(to_low, to_high))
+        farthest[level.held[box] < needed[asker, None]] = np.inf
+        np.minimum.at(radius, asker, farthest.min(axis=1) + TIE_SLACK_KM)
+        pair, branch = np.nonzero(gap <= radius[asker, None])
+        asker, box, gap = asker[pair], box[pair] * _BRANCHES + branch, gap[pair, branch]
+        if height > 1:
+            pending.append((height - 1, asker, box))
+            continue
+        # The lowest boxes are the points themselves.
+        meters = np.floor(2000 * radius_km * np.arcsin(np.minimum(gap / (2 * radius_km), 1)) + 0.5)
+        order = np.lexsort((ids[box], meters, asker))
+        order = order[(p_label[box] != q_label[asker])[order]]
+        place = np.arange(len(order)) - np.searchsorted(asker[order], asker[order])
+        chosen = order[place < k]
+        yield asker[chosen], place[place < k], meters[chosen], box[chosen]
+
+
+def _box_tree(xyz: np.ndarray) -> list[_Level]:
+    """The levels from the points upward. Boxes that only fill up a parent have NaN corners."""
+    tree, low, high, held = [], xyz, xyz, np.ones(xyz.shape[1], int)
+    while not tree or len(held) > 1:
+        spare = (0, -len(held) % _BRANCHES)
+        corners = np.pad([low, high], [(0, 0), (0, 0), spare], constant_values=np.nan)
+        low, high = corners.reshape(2, 3, -1, _BRANCHES)
+        held = np.pad(held, spare).reshape(-1, _BRANCHES)
+        tree.append(_Level(low, high, held))
+        low, high, held = np.nanmin(low, axis=2), np.nanmax(high, axis=2), held.sum(axis=1)
+    return tree
+
+
+def _with_label_codes(rows: pa.Table, names: pa.Array, other: int) -> pa.Table:
+    codes = pc.index_in(rows["label"], names).fill_null(other)
+    return rows.drop_columns("label").append_column("label", codes).combine_chunks()
+
+
+def _namesakes(points: pa.Table, queries: pa.Table) -> np.ndarray:
+    """How many of the points have each query's label."""
+    labels, wanted = np.sort(points["label"].to_numpy()), queries["label"].to_numpy()
+    return np.searchsorted(labels, wanted, "right") - np.searchsorted(labels, wanted, "left")
+
+
+def _length(vectors: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.einsum("i...,i...->...", vectors, vectors))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tremora.functions import parsing
 from tremora.functions.faults import list_faults, number_fault, text_fault
+from tremora.operators.columns import with_columns_once
 from tremora.operators.history import MEASURES
 
 # The columns needed from the recent-events layout, and what the historical layout calls them.
@@ -20,14 +21,15 @@ HISTORICAL_NAMES = {
     "depth": "depth",
     "mag": "magnitude",
 }
+# Each measure with the column that holds its text.
+MEASURE_COLUMNS = {new: old for old, new in HISTORICAL_NAMES.items() if new in MEASURES}
 
 
 def in_historical_layout(recent: DataFrame, *keep: str | Column) -> DataFrame:
     """``keep``, then the unparsed ``date`` and the four measures as numbers. No row is dropped."""
-    measures = (
-        parsing.number(old).alias(new) for old, new in HISTORICAL_NAMES.items() if new in MEASURES
-    )
-    return recent.select(*keep, F.expr("nullif(time, '') AS date"), *measures)
+    measures = {name: parsing.number(text) for name, text in MEASURE_COLUMNS.items()}
+    date = F.expr("nullif(time, '') AS date")
+    return with_columns_once(recent, measures).select(*keep, date, *measures)
 
 
 def clean_recent(recent: DataFrame, *keep: str | Column) -> DataFrame:
@@ -37,8 +39,7 @@ def clean_recent(recent: DataFrame, *keep: str | Column) -> DataFrame:
 
 def faults() -> Column:
     """Why :func:`clean_recent` drops a raw row, like ``time:missing,mag:nan``; else empty."""
-    measures = [old for old, new in HISTORICAL_NAMES.items() if new in MEASURES]
-    return list_faults(time=text_fault, **dict.fromkeys(measures, number_fault))
+    return list_faults(time=text_fault, **dict.fromkeys(MEASURE_COLUMNS.values(), number_fault))
 
 
 def scorable_reports(recent: DataFrame, *keep: str | Column) -> DataFrame:
@@ -62,11 +63,7 @@ def typed_reports(feed: DataFrame) -> DataFrame:
         parsing.iso_instant("time").alias("origin_time"),
         parsing.iso_instant("updated").alias("updated"),
         parsing.has_label("status", "deleted").alias("withdrawn"),
-        *(
-            parsing.finite_number(old).alias(new)
-            for old, new in HISTORICAL_NAMES.items()
-            if new in MEASURES
-        ),
+        *(parsing.finite_number(text).alias(name) for name, text in MEASURE_COLUMNS.items()),
     )
 
 

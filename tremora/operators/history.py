@@ -9,10 +9,14 @@ All are row-by-row filters: no shuffle, and only the columns that a job uses are
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremora.functions import geo, parsing
+from tremora.operators.columns import with_columns_once
 
 MEASURES = ("latitude", "longitude", "depth", "magnitude")
 LABELS = ("id", "type", "magnitude_type")
@@ -36,8 +40,7 @@ UNUSED_COLUMNS = (
 def dated_records(history: DataFrame, date_pattern: str = parsing.DAY_FIRST) -> DataFrame:
     """Records whose date is a real day, with the measures as numbers and a ``year``."""
     real = history.where(parsing.is_real_day("date", date_pattern))
-    year = F.expr(f"try_cast(substr(date, {date_pattern.index('yyyy') + 1}, 4) AS int)")
-    return real.withColumns({name: parsing.number(name) for name in MEASURES} | {"year": year})
+    return real.withColumns({**_measures(), "year": parsing.calendar_year("date", date_pattern)})
 
 
 def drop_incomplete(records: DataFrame) -> DataFrame:
@@ -50,6 +53,13 @@ def complete_quakes(history: DataFrame) -> DataFrame:
     return _labeled_records(history).na.drop(subset=list(MEASURES))
 
 
+def is_complete() -> Column:
+    """Whether a raw record is one of the :func:`complete_quakes`; never null."""
+    tests = [_is_labeled(), parsing.is_real_day("date")]
+    tests += [F.nanvl(value, F.lit(None)).isNotNull() for value in _measures().values()]
+    return reduce(operator.and_, tests).eqNullSafe(True)
+
+
 def finite_quakes(history: DataFrame) -> DataFrame:
     """Complete records whose measures are all finite: what charts and models can use."""
     return _labeled_records(history).where(parsing.all_finite(*MEASURES))
@@ -65,8 +75,8 @@ def located_quakes(history: DataFrame) -> DataFrame:
 def timed_quakes(history: DataFrame) -> DataFrame:
     """Located records with a valid clock time; ``t`` is the origin in seconds since 1970, UTC."""
     midnight = F.expr(f"unix_date(day) * {parsing.SECONDS_PER_DAY}L")
-    clock = parsing.second_of_day("time")
-    return located_quakes(history).where(F.isnotnull(clock)).withColumn("t", midnight + clock)
+    located = located_quakes(history.where(parsing.is_clock_time("time")))
+    return located.withColumn("t", midnight + parsing.second_of_day("time"))
 
 
 def source_name(column: str = "source") -> Column:
@@ -76,14 +86,21 @@ def source_name(column: str = "source") -> Column:
 
 def latest_entries(quakes: DataFrame) -> DataFrame:
     """One row per ``event_id`` (the id in lower case): the event's last entered record."""
-    entry = F.struct("record_no", "day", "year", *MEASURES)
-    return (
-        quakes.groupBy(F.lower("id").alias("event_id"))
-        .agg(F.max(entry).alias("entry"))
-        .select("event_id", "entry.*")
+    return quakes.groupBy(F.lower("id").alias("event_id")).agg(
+        F.max("record_no").alias("record_no"),
+        *(F.max_by(name, "record_no").alias(name) for name in ("day", "year", *MEASURES)),
     )
 
 
+def _measures() -> dict[str, Column]:
+    return {name: parsing.number(name) for name in MEASURES}
+
+
+def _is_labeled() -> Column:
+    return F.expr(" AND ".join(f"{name} <> ''" for name in LABELS))
+
+
 def _labeled_records(history: DataFrame) -> DataFrame:
-    labeled = history.where(" AND ".join(f"{name} <> ''" for name in LABELS))
-    return dated_records(labeled).withColumn("day", parsing.calendar_day("date"))
+    labeled = history.where(_is_labeled() & parsing.is_real_day("date"))
+    calendar = {"year": parsing.calendar_year("date"), "day": parsing.calendar_day("date")}
+    return with_columns_once(labeled, _measures()).withColumns(calendar)

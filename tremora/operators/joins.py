@@ -11,7 +11,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql import types as T
 
 BROADCAST_BYTES = 32 * 2**20
 ROWS_PER_PIECE = 10_000
@@ -22,13 +22,9 @@ _SAMPLED_ROWS_PER_PIECE = 50
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure ``rows`` with one aggregation and say whether they are small enough to broadcast."""
-    sizes = (
-        "8L"
-        if isinstance(column.dataType, NumericType)
-        else f"8L + coalesce(octet_length(string(`{column.name}`)), 0)"
-        for column in rows.schema
-    )
-    total = rows.selectExpr(f"sum({' + '.join(sizes)})").collect()[0][0]
+    # A row in a hash table has two words of overhead, and each of its fields takes at least one.
+    widths = (_width(f"`{field.name}`", field.dataType) for field in rows.schema)
+    total = rows.selectExpr(f"sum(16L + {' + '.join(widths)})").collect()[0][0]
     return (total or 0) <= BROADCAST_BYTES
 
 
@@ -77,6 +73,18 @@ def spread_join(
     return salted_left.join(salted_right.hint("merge"), [*keys, *salts], how).drop(*salts)
 
 
+def _width(value: str, kind: T.DataType) -> str:
+    """SQL: about how many bytes ``value`` takes in memory."""
+    if isinstance(kind, T.StructType):
+        return " + ".join(_width(f"{value}.`{field.name}`", field.dataType) for field in kind)
+    if isinstance(kind, T.ArrayType):
+        add_item = f"(total, item) -> total + {_width('item', kind.elementType)}"
+        return f"8L + nvl(aggregate({value}, 0L, {add_item}), 0)"
+    if isinstance(kind, (T.StringType, T.BinaryType, T.MapType)):
+        return f"8L + nvl(octet_length(string({value})), 0)"
+    return "8L"
+
+
 def _pieces_of_hot_keys(sides: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame | None:
     """Per hash of a hot key, the number of pieces on each side; ``None`` if no key is hot.
 

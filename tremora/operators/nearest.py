@@ -16,20 +16,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremora.functions import geo
-from tremora.kernels.neighbors import search_home_blocks, search_visited_block
+from tremora.kernels.neighbors import TIE_SLACK_KM, search_home_blocks, search_visited_block
 from tremora.operators.joins import join_lookup
 from tremora.operators.ordered import top_per_group
-from tremora.operators.spacetime import squared_gap
+from tremora.operators.spacetime import squared_gap, squared_span
 from tremora.sources.scratch import materialize
 
 BLOCK_ROWS = 131_072
 FAN_OUT = 64
 
 _NEIGHBORS = "neighbors array<struct<distance_m: bigint, point_id: bigint, value: double>>"
-_ROW = ("id", "label", "value", "x", "y", "z")
+_ROW = ("id", "label", "value", "x", "y", "z", "key")
 _BOUNDS = tuple((end, axis) for end in ("min", "max") for axis in "xyz")
-# Distances tie when they agree to the meter, so the search looks slightly beyond the k-th point.
-_TIE_SLACK_KM = 0.002
 
 
 def nearest_neighbors(queries: DataFrame, points: DataFrame, k: int) -> DataFrame:
@@ -40,7 +38,8 @@ def nearest_neighbors(queries: DataFrame, points: DataFrame, k: int) -> DataFram
     ``neighbors`` lists ``distance_m`` (great-circle, to the whole meter), ``point_id`` and
     ``value``, nearest first, ties going to the lower id.
     """
-    searched = materialize(_search_at_home(_without_surplus_copies(_on_curve(queries, points), k), k))
+    placed = _without_surplus_copies(materialize(_on_curve(queries, points)), k)
+    searched = materialize(_search_at_home(placed, k))
     blocks = materialize(_describe_blocks(searched.where("is_point")))
     parts, stride = blocks.selectExpr("max(part) + 1", "max(number) + 1").collect()[0]
     answers = searched.where("NOT is_point")
@@ -82,9 +81,13 @@ def _on_curve(queries: DataFrame, points: DataFrame) -> DataFrame:
         "latitude",
         "if(abs(latitude) = 90, 0D, longitude) AS longitude",
     )
-    both = points.selectExpr("true AS is_point", *columns).union(queries.selectExpr("false", *columns))
-    placed = both.withColumns(geo.sphere_point())
-    return materialize(placed.selectExpr("is_point", *_ROW, f"{_z_order()} AS key"))
+    return (
+        points.selectExpr("true AS is_point", *columns)
+        .union(queries.selectExpr("false AS is_point", *columns))
+        .withColumns(geo.sphere_point())
+        .withColumn("key", F.expr(_z_order()))
+        .select("is_point", *_ROW)
+    )
 
 
 def _without_surplus_copies(rows: DataFrame, k: int) -> DataFrame:
@@ -112,7 +115,7 @@ def _search_at_home(rows: DataFrame, k: int) -> DataFrame:
     search = partial(search_home_blocks, block_rows=BLOCK_ROWS, k=k, radius_km=geo.EARTH_RADIUS_KM)
     schema = f"""{rows.schema.toDDL()}, {_NEIGHBORS}, number bigint, first_key bigint,
                  last_key bigint, assured bigint, only_label string"""
-    radius = f"nvl(get(neighbors, {k - 1}).distance_m / 1000 + {_TIE_SLACK_KM}D, double('inf'))"
+    radius = f"nvl(get(neighbors, {k - 1}).distance_m / 1000 + {TIE_SLACK_KM}D, double('inf'))"
     inside = f"first_key < {_z_order('-radius')} AND {_z_order('radius')} < last_key"
     return (
         rows.repartitionByRange("key", "id")
@@ -120,7 +123,7 @@ def _search_at_home(rows: DataFrame, k: int) -> DataFrame:
         .mapInArrow(search, schema)
         .selectExpr("*", "spark_partition_id() AS part", f"{radius} AS radius")
         .selectExpr("*", f"NOT is_point AND {inside} AS is_settled")
-        .drop("key", "first_key", "last_key")
+        .drop("first_key", "last_key")
     )
 
 
@@ -150,13 +153,13 @@ def _descend(frontier: DataFrame, boxes: DataFrame, k: int) -> DataFrame:
     """
     children = boxes.selectExpr("*", f"box div {FAN_OUT} AS parent")
     in_radius = f"{squared_gap('min_', 'max_')} <= radius * radius"
-    farthest = " + ".join(f"pow(greatest({a} - min_{a}, max_{a} - {a}), 2)" for a in "xyz")
+    farthest = squared_span("min_", "max_")
     has_enough = f"if(only_label IS NULL, assured, held) >= {k}"
     bound = f"min(if({has_enough}, sqrt({farthest}), NULL)) OVER (PARTITION BY id)"
     return (
         join_lookup(frontier.withColumnRenamed("box", "parent"), children, ["parent"])
         .where(f"{in_radius} AND (only_label = label) IS NOT TRUE")
-        .withColumn("radius", F.expr(f"least(radius, {bound} + {_TIE_SLACK_KM}D)"))
+        .withColumn("radius", F.expr(f"least(radius, {bound} + {TIE_SLACK_KM}D)"))
         .where(in_radius)
         .select(*frontier.columns)
     )
@@ -164,17 +167,18 @@ def _descend(frontier: DataFrame, boxes: DataFrame, k: int) -> DataFrame:
 
 def _search_abroad(visitors: DataFrame, points: DataFrame, k: int) -> DataFrame:
     """Search the visited blocks. A block with many visitors is copied to several parties."""
-    demand = visitors.groupBy("box").agg(F.expr(f"ceil(count(*) / {BLOCK_ROWS}) AS parties"))
+    party_count = F.ceil(F.count("*") / BLOCK_ROWS).alias("parties")
+    demand = materialize(visitors.groupBy("box").agg(party_count))
     parties = join_lookup(visitors, demand, ["box"]).selectExpr(
         *_ROW, "box", "pmod(xxhash64(id), parties) AS party"
     )
     hosts = join_lookup(points, demand, ["box"]).selectExpr(
         *_ROW, "box", "explode(sequence(0L, parties - 1)) AS party"
     )
-    search = partial(search_visited_block, k=k, radius_km=geo.EARTH_RADIUS_KM)
+    radius_km = geo.EARTH_RADIUS_KM
 
     def visit(block: pa.Table, party: pa.Table) -> pa.Table:
-        return search(block, party)
+        return search_visited_block(block, party, k, radius_km)
 
     together = hosts.groupBy("box", "party").cogroup(parties.groupBy("box", "party"))
     return together.applyInArrow(visit, f"id bigint, {_NEIGHBORS}")

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremora.functions.geo import chord_km
+from tremora.functions.geo import EARTH_RADIUS_KM, chord_km
 from tremora.operators.joins import join_lookup
 from tremora.operators.ordered import top_per_group
 from tremora.sources.scratch import materialize
@@ -46,6 +46,16 @@ class Reach:
         width = max(self.before + self.after, 1) if axis == "t" else 2 * chord_km(self.km)
         return 2 * width / 2**level
 
+    def extent(self, axis: str) -> tuple[str, str]:
+        """SQL: how far back and ahead along one axis the row's reach goes at most."""
+        if axis == "t":
+            return f"{self.before}D", f"{self.after}D"
+        # The reach is a cap of the sphere, and so is flat along an axis that points at the row.
+        chord = chord_km(self.km) + _SLACK_KM
+        tilt = f"sqrt(greatest(1 - {axis} * {axis} / {EARTH_RADIUS_KM**2}D, 0D))"
+        either_way = f"({chord}D * {tilt} + {chord**2 / (2 * EARTH_RADIUS_KM) + _SLACK_KM}D)"
+        return either_way, either_way
+
     def holds(self, other: str) -> str:
         """SQL: the point whose columns start with ``other`` is within the row's reach."""
         return (
@@ -60,6 +70,13 @@ class Reach:
             f" AND {squared_gap(low, high)} <= {(chord_km(self.km) + _SLACK_KM) ** 2}D"
         )
 
+    def covers(self, low: str, high: str) -> str:
+        """SQL: the row's reach holds all of that box."""
+        return (
+            f"{low}t - t >= {-self.before} AND {high}t - t <= {self.after}"
+            f" AND {squared_span(low, high)} <= {(chord_km(self.km) - _SLACK_KM) ** 2}D"
+        )
+
 
 def squared_chord(other: str) -> str:
     """SQL: the squared straight distance to the point whose columns start with ``other``."""
@@ -71,6 +88,11 @@ def squared_gap(low: str, high: str) -> str:
     return " + ".join(f"pow(greatest({low}{a} - {a}, {a} - {high}{a}, 0D), 2)" for a in "xyz")
 
 
+def squared_span(low: str, high: str) -> str:
+    """SQL: the squared straight distance to the farthest corner of a box."""
+    return " + ".join(f"pow(greatest({a} - {low}{a}, {high}{a} - {a}), 2)" for a in "xyz")
+
+
 def clique_cell(reach: Reach) -> dict[str, Column]:
     """The ``CLIQUE`` columns: a cell so small that all its points are within reach of each other."""
     cube_side = chord_km(reach.km) / math.sqrt(3) - _SLACK_KM
@@ -80,13 +102,18 @@ def clique_cell(reach: Reach) -> dict[str, Column]:
     }
 
 
-def in_own_cell(points: DataFrame, reach: Reach, level: int = 0) -> DataFrame:
-    """Add the ``cell`` that each point lies in: a hash of its four indexes, as one key joins fast.
+def cell_key(reach: Reach, level: int = 0) -> Column:
+    """The cell that a point lies in: a hash of its four indexes, as one key joins fast.
 
     Should two cells share a hash, that only adds candidates for the exact test to reject.
     """
     indexes = (f"floor({axis} / {reach.cell_side(axis, level)}D)" for axis in AXES)
-    return points.withColumn("cell", F.expr(f"xxhash64({', '.join(indexes)})"))
+    return F.expr(f"xxhash64({', '.join(indexes)})")
+
+
+def in_own_cell(points: DataFrame, reach: Reach, level: int = 0) -> DataFrame:
+    """Add the ``cell`` that each point lies in."""
+    return points.withColumn("cell", cell_key(reach, level))
 
 
 def in_cells_within_reach(probes: DataFrame, reach: Reach) -> DataFrame:
@@ -170,8 +197,8 @@ def _fan_out(probes: DataFrame, reach: Reach, level: int) -> DataFrame:
     gaps = []
     for axis, index in zip(AXES, _INDEXES):
         side = f"{reach.cell_side(axis, level)}D"
-        back, ahead = (reach.before, reach.after) if axis == "t" else (radius, radius)
-        first, last = f"floor(({axis} - {back}D) / {side})", f"floor(({axis} + {ahead}D) / {side})"
+        back, ahead = reach.extent(axis)
+        first, last = f"floor(({axis} - {back}) / {side})", f"floor(({axis} + {ahead}) / {side})"
         if level:
             first, last = f"greatest({first}, 2 * {index})", f"least({last}, 2 * {index} + 1)"
         probes = probes.withColumn(index, F.expr(f"explode(sequence({first}, {last}))"))

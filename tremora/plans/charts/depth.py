@@ -12,6 +12,7 @@ from tremora.functions.binning import bin_by_edges
 from tremora.operators import history
 from tremora.operators.bins import with_equal_width_bins
 from tremora.plans.charts.trends import QUANTILE_ACCURACY
+from tremora.sources.scratch import materialize
 from tremora.sources.tables import read_history
 
 BINS = 20
@@ -21,12 +22,20 @@ def profile_by_depth(quakes: DataFrame, bins: int = BINS, group: Sequence[str] =
     """Mean depth, mean magnitude and count of each occupied equal-width bin, per ``group``.
 
     ``color_low`` and ``color_high`` are the ends of the chart's color scale: the least and greatest
-    mean magnitude among the group's bins.
+    mean magnitude among the group's bins. The events are read once, into a tally per depth, from
+    which both the range and the bins follow.
     """
+    tally = quakes.groupBy(*group, "depth").agg(
+        F.count("*").alias("events"), F.sum("magnitude").alias("magnitudes")
+    )
     return (
-        with_equal_width_bins(quakes, ["depth"], bins, group)
+        with_equal_width_bins(materialize(tally), ["depth"], bins, group)
         .groupBy(*group, "depth_bin")
-        .agg(*aggregates.depth_summary())
+        .agg(
+            F.expr("sum(depth * events) / sum(events) AS mean_depth"),
+            F.expr("sum(magnitudes) / sum(events) AS mean_magnitude"),
+            F.expr("sum(events) AS quake_count"),
+        )
         .groupBy(*group)
         .agg(
             F.expr("collect_list(struct(depth_bin, mean_depth, mean_magnitude, quake_count)) bins"),
@@ -40,10 +49,11 @@ def profile_by_depth(quakes: DataFrame, bins: int = BINS, group: Sequence[str] =
 def depth_by_magnitude(quakes: DataFrame, bins: int = BINS) -> DataFrame:
     """Counts on the full grid of depth and magnitude bins, and each one's share of its depth bin."""
     every_bin = f"explode(sequence(0, {bins - 1}))"
+    tally = materialize(quakes.groupBy("depth", "magnitude").count())
     return (
-        with_equal_width_bins(quakes, ["depth", "magnitude"], bins)
+        with_equal_width_bins(tally, ["depth", "magnitude"], bins)
         .groupBy(F.expr(f"depth_bin * {bins} + magnitude_bin AS square"))
-        .count()
+        .agg(F.sum("count").alias("count"))
         .agg(F.expr("map_from_entries(collect_list(struct(square, count))) AS counts"))
         .where("size(counts) > 0")
         .selectExpr("counts", f"{every_bin} AS depth_bin")
@@ -86,7 +96,7 @@ def depth_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def depth_profile_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The depth chart's data for each network, over that network's own range of depths."""
     quakes = history.finite_quakes(read_history(spark, data_dir))
-    named = quakes.select("record_no", history.source_name(), "depth", "magnitude")
+    named = quakes.select(history.source_name(), "depth", "magnitude")
     return profile_by_depth(named, group=["source"])
 
 

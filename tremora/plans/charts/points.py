@@ -78,15 +78,19 @@ def sample_by_block(
     number, so the draw depends neither on partitioning nor on retries.
     """
     block = geo.five_degree_block()
+    is_major = F.col("magnitude") >= major
     events = quakes.withColumns(block).select("record_no", *block, "magnitude")
-    others = events.where(F.col("magnitude") < major)
+    # One row per block: 2,701 at most.
+    populations = events.groupBy(*block).agg(F.count_if(~is_major).alias("others"))
+    # Each major event is a stratum of its own, and so is sure to be drawn.
+    stratified = events.withColumn("stratum", F.when(is_major, F.col("record_no")))
     lots = [F.xxhash64("record_no", F.lit(seed)), "record_no"]
-    drawn = (
-        top_per_group(others, list(block), lots, per_block)
-        .join(F.broadcast(others.groupBy(*block).count()), list(block))
-        .selectExpr(*events.columns, f"count / least(count, {per_block}) AS weight")
+    weight = F.when(is_major, 1.0).otherwise(F.greatest(F.col("others") / per_block, F.lit(1.0)))
+    return (
+        top_per_group(stratified, [*block, "stratum"], lots, per_block)
+        .join(F.broadcast(populations), list(block))
+        .select(*events.columns, weight.alias("weight"))
     )
-    return drawn.union(events.where(F.col("magnitude") >= major).withColumn("weight", F.lit(1.0)))
 
 
 def map_points_legacy_scale(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from tremora.operators import history
 from tremora.operators.ordered import top_per_group
 from tremora.sources.tables import read_history
 
+FREQUENCY_SCHEMA = "year int, quake_count bigint, avg_magnitude double, max_magnitude double"
 # The trend chart's legend entries, by the column of the yearly table that each line shows.
 SERIES = {"avg_magnitude": "Average Magnitude", "max_magnitude": "Maximum Magnitude"}
 # An approximate quantile's rank is off by at most the group's size divided by this.

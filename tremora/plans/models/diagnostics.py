@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression
+from pyspark.ml import PipelineModel
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +11,12 @@ from tremora.functions.aggregates import mae, rmse
 from tremora.operators import feed, learning
 from tremora.operators.learning import FEATURES, LABEL, Forest
 from tremora.plans.models.inputs import recent_reports, training_quakes
+from tremora.sources.scratch import materialize
 
 # The customary depth classes: shallow above 70 km, intermediate down to 300 km, then deep.
-DEPTH_CLASS = "CASE WHEN depth < 70 THEN 'shallow' WHEN depth < 300 THEN 'intermediate' ELSE 'deep' END"
+DEPTH_CLASS = """CASE WHEN depth < 70 THEN 'shallow'
+                      WHEN depth < 300 THEN 'intermediate'
+                      ELSE 'deep' END"""
 
 
 def feature_reliance(quakes: DataFrame, reports: DataFrame, forest: Forest = Forest()) -> DataFrame:
@@ -21,9 +24,9 @@ def feature_reliance(quakes: DataFrame, reports: DataFrame, forest: Forest = For
 
     One pass over the reports scores all four variants.
     """
-    with learning.training_set(quakes) as training:
-        model = learning.fit(forest.estimator(), training)
-        means = training.agg(*map(F.avg, FEATURES)).collect()[0]
+    quakes = materialize(quakes.select(*FEATURES, LABEL))
+    model = learning.train_forest(quakes, forest)
+    means = quakes.agg(*map(F.avg, FEATURES)).collect()[0]
     shares = model.stages[-1].featureImportances.toArray().tolist()
     if not any(shares):
         shares = [1 / len(FEATURES)] * len(FEATURES)
@@ -60,33 +63,33 @@ def errors_by_network_and_depth(model: PipelineModel, reports: DataFrame) -> Dat
     )
 
 
-def rival_regressors(forest: Forest = Forest()) -> dict[str, Estimator]:
-    """The forest, and a boosted, a single-tree and a linear model of comparable size."""
+def train_rivals(quakes: DataFrame, forest: Forest = Forest()) -> dict[str, PipelineModel]:
+    """The forest, and a boosted, a single-tree and a linear model, trained side by side."""
     tree = {"labelCol": LABEL, "maxDepth": forest.max_depth, "seed": forest.seed}
-    return {
-        "boosted": GBTRegressor(maxIter=forest.trees, **tree),
-        "forest": forest.estimator(),
-        "linear": LinearRegression(labelCol=LABEL),
-        "tree": DecisionTreeRegressor(**tree),
-    }
+    with learning.training_set(quakes) as training:
+        trainers = {
+            "boosted": lambda: training.fit(GBTRegressor(maxIter=forest.trees, **tree)),
+            "forest": lambda: training.fit(forest.estimator()),
+            "linear": lambda: learning.train_linear(quakes),
+            "tree": lambda: training.fit(DecisionTreeRegressor(**tree)),
+        }
+        models = learning.concurrently(quakes.sparkSession, lambda run: run(), trainers.values())
+    return dict(zip(trainers, models))
 
 
 def compare_regressors(
-    quakes: DataFrame, reports: DataFrame, regressors: dict[str, Estimator]
+    quakes: DataFrame, reports: DataFrame, forest: Forest = Forest()
 ) -> DataFrame:
-    """Train the ``regressors`` side by side, and test them all in one pass over the reports."""
-    with learning.training_set(quakes) as training:
-        train_rows = training.count()
-        models = learning.concurrently(
-            quakes.sparkSession, lambda each: learning.fit(each, training), regressors.values()
+    """The errors of the :func:`train_rivals` models, all tested in one pass over the reports."""
+    quakes = materialize(quakes.select(*FEATURES, LABEL))
+    train_rows = quakes.count()
+    scores = []
+    for name, model in train_rivals(quakes, forest).items():
+        reports = learning.score(model, reports, name)
+        scores.append(
+            F.struct(rmse(name).alias("rmse"), F.lit(name).alias("model"), mae(name).alias("mae"))
         )
-    for name, model in zip(regressors, models):
-        reports = learning.score(model, reports, f"by_{name}")
-    variance = F.expr(f"if(min({LABEL}) < max({LABEL}), var_pop({LABEL}), NULL)")
-    scores = (
-        F.struct(rmse(f"by_{name}").alias("rmse"), F.lit(name).alias("model"), mae(f"by_{name}").alias("mae"))
-        for name in regressors
-    )
+    variance = F.when(F.min(LABEL) < F.max(LABEL), F.var_pop(LABEL))
     return (
         reports.agg(
             F.expr("count(*) AS test_rows"),
@@ -119,6 +122,4 @@ def prediction_error_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regressor_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest against linear, single-tree and boosted models on the same features."""
-    return compare_regressors(
-        training_quakes(spark, data_dir), recent_reports(spark, data_dir), rival_regressors()
-    )
+    return compare_regressors(training_quakes(spark, data_dir), recent_reports(spark, data_dir))

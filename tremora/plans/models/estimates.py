@@ -93,8 +93,10 @@ def strong_event_probabilities(
     classifier = RandomForestClassifier(
         labelCol="label", numTrees=forest.trees, maxDepth=forest.max_depth, seed=forest.seed
     )
-    with learning.training_set(quakes) as training:
-        model = learning.fit(classifier, training.withColumn("label", is_strong.cast("double")))
+    labeled = quakes.withColumn("label", is_strong.cast("double"))
+    with learning.training_set(labeled, "label") as training:
+        # The copy lacks the training summary, which would drag the session into every task.
+        model = training.fit(classifier).copy()
     # A model that has seen no strong event knows only the first class.
     probability = F.coalesce(F.get(vector_to_array("probability"), 1), F.lit(0.0))
     return learning.score(model, reports.distinct()).select(

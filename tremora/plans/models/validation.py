@@ -8,14 +8,13 @@ from itertools import product
 from statistics import fmean
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremora.functions.aggregates import rmse
 from tremora.operators import learning
-from tremora.operators.learning import Forest
+from tremora.operators.learning import FEATURES, LABEL, Forest
 from tremora.plans.models.inputs import training_quakes
-from tremora.sources.scratch import scratch_path
+from tremora.sources.scratch import materialize, scratch_path
 from tremora.sources.tables import small_table
 
 
@@ -31,12 +30,25 @@ class Trial(NamedTuple):
 _TRIAL_SCHEMA = "train_rows bigint, test_rows bigint, baseline_rmse double, rmse double"
 
 
-def run_trial(training: DataFrame, testing: DataFrame, forest: Forest) -> Trial:
-    """Train the forest on one set of rows and measure it on the other."""
-    train_rows, mean = training.agg(F.count("*"), F.avg(learning.LABEL)).collect()[0]
-    scored = learning.score(learning.fit(forest.estimator(), training), testing)
-    errors = scored.withColumn("mean", F.lit(mean)).agg(F.count("*"), rmse("mean"), rmse("prediction"))
-    return Trial(train_rows, *errors.collect()[0])
+def run_trials(training: DataFrame, testing: DataFrame, forests: Sequence[Forest]) -> list[Trial]:
+    """Train each forest on one set of events and measure it on the other.
+
+    A forest predicts one value per cell, so the test events are summed into cells as well: a cell's
+    mean squared error is its variance plus the square of its mean's distance from the prediction.
+    """
+    with learning.training_set(training) as learned:
+        estimators = [forest.estimator() for forest in forests]
+        models = learning.concurrently(training.sparkSession, learned.fit, estimators)
+    cells = learning.in_cells(testing, learned.binner).withColumn("baseline", F.lit(learned.mean))
+    predictions = [f"prediction_{i}" for i in range(len(models))]
+    for model, name in zip(models, predictions):
+        cells = learning.score(model, cells, name)
+    errors = (
+        F.expr(f"sqrt(sum(weight * (variance + pow({name} - {LABEL}, 2))) / sum(weight))")
+        for name in ("baseline", *predictions)
+    )
+    test_rows, baseline_rmse, *rmses = cells.agg(F.sum("weight"), *errors).collect()[0]
+    return [Trial(learned.size, test_rows, baseline_rmse, rmse) for rmse in rmses]
 
 
 def tune_depth(
@@ -53,38 +65,36 @@ def tune_depth(
     """
     spark = quakes.sparkSession
     schema = f"max_depth int, fold int, {_TRIAL_SCHEMA}, chosen boolean"
-    with learning.training_set(quakes.withColumn("fold", F.col("year") % folds), "fold") as rows:
-        present = sorted(rows.agg(F.collect_set("fold")).collect()[0][0])
-        if len(present) < 2:
-            return small_table(spark, [], schema)
-
-        def validate(case: tuple[int, int]) -> Trial:
-            depth, fold = case
-            training, testing = rows.where(f"fold <> {fold}"), rows.where(f"fold = {fold}")
-            return run_trial(training, testing, replace(forest, max_depth=depth))
-
-        cases = list(product(sorted(depths, reverse=True), present))
-        trials = dict(zip(cases, learning.concurrently(spark, validate, cases)))
-        best = min(sorted(depths), key=lambda d: fmean(trials[d, fold].rmse for fold in present))
-        model = learning.fit(replace(forest, max_depth=best).estimator(), rows)
-    learning.save_model(model, model_path)
-    results = [(*case, *trial, case[0] == best) for case, trial in sorted(trials.items())]
+    events, present = _in_parts(quakes, F.col("year") % folds)
+    if len(present) < 2:
+        return small_table(spark, [], schema)
+    forests = {depth: replace(forest, max_depth=depth) for depth in sorted(depths)}
+
+    def validate(fold: int) -> dict[int, Trial]:
+        training, testing = events.where(f"part <> {fold}"), events.where(f"part = {fold}")
+        return dict(zip(forests, run_trials(training, testing, list(forests.values()))))
+
+    trials = dict(zip(present, learning.concurrently(spark, validate, present)))
+    best = min(forests, key=lambda depth: fmean(trials[fold][depth].rmse for fold in present))
+    learning.save_model(learning.train_forest(events, forests[best]), model_path)
+    results = [
+        (depth, fold, *trials[fold][depth], depth == best)
+        for depth, fold in product(forests, present)
+    ]
     return small_table(spark, results, schema)
 
 
 def backtest_by_decade(quakes: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """For each decade but the first, test a forest that has seen only the decades before it."""
     spark = quakes.sparkSession
-    with_decade = quakes.withColumn("decade", F.expr("year - year % 10"))
-    with learning.training_set(with_decade, "decade") as rows:
+    events, decades = _in_parts(quakes, F.expr("year - year % 10"))
 
-        def backtest(decade: int) -> tuple:
-            past, present = rows.where(f"decade < {decade}"), rows.where(f"decade = {decade}")
-            return decade, *run_trial(past, present, forest)
+    def backtest(decade: int) -> tuple:
+        past, present = events.where(f"part < {decade}"), events.where(f"part = {decade}")
+        return decade, *run_trials(past, present, [forest])[0]
 
-        decades = sorted(rows.agg(F.collect_set("decade")).collect()[0][0])
-        results = learning.concurrently(spark, backtest, reversed(decades[1:]))
-    return small_table(spark, sorted(results), f"decade int, {_TRIAL_SCHEMA}")
+    results = learning.concurrently(spark, backtest, decades[1:])
+    return small_table(spark, results, f"decade int, {_TRIAL_SCHEMA}")
 
 
 def forest_depth_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,3 +105,9 @@ def forest_depth_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_decade_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest as it would have been used: trained on the past, scored on the next decade."""
     return backtest_by_decade(training_quakes(spark, data_dir))
+
+
+def _in_parts(quakes: DataFrame, part: Column) -> tuple[DataFrame, list[int]]:
+    """The events with their ``part``, parsed once for all trials, and the parts that occur."""
+    events = materialize(quakes.select(*FEATURES, LABEL, part.alias("part")))
+    return events, sorted(row.part for row in events.select("part").distinct().collect())

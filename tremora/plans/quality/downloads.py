@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremora.functions import parsing
-from tremora.functions.csv_lines import raw_fields, unquoted
+from tremora.functions.csv_lines import is_well_quoted, raw_fields, unquoted
 from tremora.operators import feed
+from tremora.operators.columns import with_columns_once
 from tremora.operators.joins import join_lookup
 from tremora.sources.scratch import materialize
 from tremora.sources.store import TableStore
@@ -26,25 +27,25 @@ _WANTED = (*_REQUIRED, "place")
 _LINE_KINDS = {
     "blank_lines": "nvl(line_text, '') = ''",
     "repeated_headers": "line_text = header",
-    "bad_quote_lines": "field_count IS NULL",
-    "short_lines": "field_count < header_fields",
-    "long_lines": "field_count > nvl(header_fields, 0)",
+    "bad_quote_lines": "NOT well_quoted",
+    "short_lines": "size(fields) < header_fields",
+    "long_lines": "size(fields) > header_fields",
     "good_lines": "true",
 }
 
 
 def read_headers(lines: DataFrame) -> DataFrame:
     """One row per file with a readable line 1: its text, size, and where each wanted column is."""
-    names = F.transform(raw_fields("header"), lambda field: F.lower(unquoted(field)))
+    without_mark = F.regexp_replace("line_text", "^\N{BYTE ORDER MARK}", "")
+    first_lines = lines.where("line_no = 1").select("file_id", without_mark.alias("line_text"))
     missing = ", ".join(f"if({name}_at < 0, '{name}', NULL)" for name in _REQUIRED)
     return (
-        lines.where("line_no = 1")
-        .select("file_id", F.regexp_replace("line_text", "^\N{BYTE ORDER MARK}", "").alias("header"))
-        .withColumn("names", names)
-        .where("header <> '' AND names IS NOT NULL")
+        _with_fields(first_lines)
+        .where("line_text <> '' AND well_quoted")
+        .withColumn("names", F.transform("fields", lambda field: F.lower(unquoted(field))))
         .selectExpr(
             "file_id",
-            "header",
+            "line_text AS header",
             "size(names) AS header_fields",
             *(f"int(array_position(names, '{name}')) - 1 AS {name}_at" for name in _WANTED),
         )
@@ -56,15 +57,11 @@ def audit_files(lines: DataFrame) -> DataFrame:
     """Per file: what its header lacks, and how many of its later lines are of each kind."""
     cases = " ".join(f"WHEN {test} THEN '{kind}'" for kind, test in _LINE_KINDS.items())
     return (
-        _with_headers(lines)
-        .withColumn("field_count", F.array_size(raw_fields("line_text")))
+        _with_fields(_with_headers(lines))
+        .fillna({"header_fields": 0, "missing_columns": ",".join(_REQUIRED)})
         .withColumn("kind", F.expr(f"CASE WHEN line_no <= 1 THEN 'header' {cases} END"))
-        .groupBy("file_id")
-        .agg(
-            F.expr("nvl(max(header_fields), 0) AS header_fields"),
-            F.expr(f"nvl(max(missing_columns), '{','.join(_REQUIRED)}') AS missing_columns"),
-            *(F.expr(f"count_if(kind = '{kind}') AS {kind}") for kind in _LINE_KINDS),
-        )
+        .groupBy("file_id", "header_fields", "missing_columns")
+        .agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in _LINE_KINDS))
     )
 
 
@@ -73,29 +70,30 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     ``file_fault`` is set on all lines of a file whose header is unusable.
     """
-
-    def field(name: str) -> Column:
-        return unquoted(F.get("fields", f"{name}_at")).alias(name)
-
     file_fault = """CASE WHEN header IS NULL THEN 'unreadable_header'
-                         WHEN missing_columns <> '' THEN 'missing_columns:' || missing_columns END"""
+                         WHEN missing_columns <> '' THEN 'missing_columns:' || missing_columns
+                    END"""
     reason = """CASE WHEN file_fault IS NOT NULL THEN file_fault
                      WHEN nvl(line_text, '') = '' THEN 'blank_line'
                      WHEN line_text = header THEN 'repeated_header'
-                     WHEN fields IS NULL THEN 'bad_quotes'
-                     ELSE nullif(faults, '') END"""
-    return (
+                     WHEN NOT well_quoted THEN 'bad_quotes'
+                     WHEN faults <> '' THEN faults
+                END"""
+    body = (
         _with_headers(lines)
-        .withColumns({"file_fault": F.expr(file_fault), "fields": raw_fields("line_text")})
+        .withColumn("file_fault", F.expr(file_fault))
         .where("line_no > 1 OR file_fault IS NOT NULL")
-        .select("*", *map(field, _WANTED))
+    )
+    texts = {name: unquoted(F.get("fields", f"{name}_at")) for name in _WANTED}
+    return (
+        with_columns_once(_with_fields(body), texts)
         .withColumn("faults", feed.faults())
         .withColumn("reason", F.expr(reason))
         .select(
             "file_id",
             "line_no",
             F.col("time").alias("date"),
-            *(parsing.number(old).alias(feed.HISTORICAL_NAMES[old]) for old in _REQUIRED[1:]),
+            *(parsing.number(text).alias(name) for name, text in feed.MEASURE_COLUMNS.items()),
             "place",
             "reason",
             "file_fault",
@@ -125,5 +123,10 @@ def download_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_downloads(read_download_lines(spark, data_dir), TableStore.temporary(spark))
 
 
+def _with_fields(lines: DataFrame) -> DataFrame:
+    split = with_columns_once(lines, {"fields": raw_fields("line_text")})
+    return split.withColumn("well_quoted", is_well_quoted("line_text", "fields"))
+
+
 def _with_headers(lines: DataFrame) -> DataFrame:
     return join_lookup(lines, materialize(read_headers(lines)), ["file_id"], "left")

@@ -27,8 +27,8 @@ def rejected_records(records: DataFrame) -> DataFrame:
         id=text_fault,
     )
     return (
-        records.withColumn("reasons", faults)
-        .where("reasons <> ''")
+        records.where(~history.is_complete())
+        .withColumn("reasons", faults)
         .withColumn("fault_count", F.size(F.split("reasons", ",")))
     )
 
@@ -57,7 +57,7 @@ def recover_origin_times(records: DataFrame) -> DataFrame:
             F.when(F.expr("int(parts[1]) <= 12"), slashed_day(month=1, day=0)).alias("day_first"),
             F.when(F.expr("int(parts[0]) <= 12"), slashed_day(month=0, day=1)).alias("month_first"),
             parsing.iso_instant("date").alias("iso"),
-            parsing.second_of_day("time").alias("clock"),
+            F.when(parsing.is_clock_time("time"), parsing.second_of_day("time")).alias("clock"),
         )
     )
     forms = (f"WHEN {form} IS NOT NULL THEN '{form}'" for form in ("day_first", "month_first", "iso"))

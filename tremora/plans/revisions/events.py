@@ -7,7 +7,6 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tremora.operators import feed
 from tremora.operators.history import MEASURES
@@ -45,7 +44,7 @@ def stored_events(store: VersionedStore) -> DataFrame:
     latest = store.latest()
     if latest is None:
         return small_table(store.spark, [], _EVENTS_SCHEMA)
-    return latest.read(EVENTS, StructType.fromDDL(_EVENTS_SCHEMA))
+    return latest.read(EVENTS, _EVENTS_SCHEMA)
 
 
 def upsert_delivery(store: VersionedStore, delivery: str, reports: DataFrame) -> None:

@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from tremora.functions import parsing
 from tremora.operators import feed, history
 from tremora.plans.batch.etl import FREQUENCY
+from tremora.plans.charts.trends import FREQUENCY_SCHEMA
 from tremora.plans.revisions.catalog import BASELINE, is_usable
 from tremora.plans.revisions.events import EVENTS, quarterly_deliveries
+from tremora.sources.store import TableStore
 from tremora.sources.tables import read_feed, read_history
 from tremora.sources.versions import VersionedStore
 
@@ -25,6 +27,15 @@ log = logging.getLogger(__name__)
 HISTORICAL_EVENTS = "historical_events"
 TALLY = "magnitude_tally"
 
+_EFFECT = """struct<updated: timestamp, report_no: bigint, overrides: boolean,
+                    adds: struct<year: int, magnitude: double>>"""
+_SCHEMAS = {
+    HISTORICAL_EVENTS: "event_id string, year int, magnitude double",
+    EVENTS: f"event_id string, now {_EFFECT}",
+    TALLY: "year int, magnitude double, events bigint",
+    FREQUENCY: FREQUENCY_SCHEMA,
+}
+
 
 def start_yearly_table(store: VersionedStore, quakes: DataFrame) -> None:
     """Store the yearly table of the historical events, unless that is already done."""
@@ -49,22 +60,20 @@ def refresh_yearly_table(store: VersionedStore, delivery: str, reports: DataFram
         log.info("Delivery %s has already been counted", delivery)
         return
     before = store.latest()
-    known = before.read(EVENTS) if len(versions) > 1 else None
+    known = _read(before, EVENTS) if len(versions) > 1 else None
     with store.commit(delivery) as version:
         events = version.overwrite(EVENTS, _advance(known, feed.event_reports(reports)))
-        changes = _tally_changes(events, versions[BASELINE].read(HISTORICAL_EVENTS))
-        carried = before.read(TALLY).where("events > 0").select("year", "magnitude", "events")
-        tally = version.overwrite(
-            TALLY,
-            changes.withColumn("touched", F.lit(True))
-            .union(carried.withColumn("touched", F.lit(False)))
-            .groupBy("year", "magnitude")
-            .agg(F.sum("events").alias("events"), F.max("touched").alias("touched")),
-        )
-        touched_years = tally.where("touched").agg(F.collect_set("year")).collect()[0][0]
-        is_touched = F.expr(f"year IN ({', '.join(map(str, touched_years))})" if touched_years else "false")
-        refreshed = _yearly_figures(tally.where(is_touched))
-        version.overwrite(FREQUENCY, before.read(FREQUENCY).where(~is_touched).union(refreshed))
+        changes = _tally_changes(events, _read(versions[BASELINE], HISTORICAL_EVENTS))
+        tally = version.overwrite(TALLY, _add_to_tally(_read(before, TALLY), changes))
+        touched_years = tally.where("touched").select("year").distinct().collect()
+        is_touched = F.col("year").isin([row.year for row in touched_years])
+        carried_over = _read(before, FREQUENCY).where(~is_touched)
+        version.overwrite(FREQUENCY, carried_over.union(_yearly_figures(tally.where(is_touched))))
+
+
+def stored_yearly_table(store: VersionedStore) -> DataFrame:
+    """The yearly table as the last finished delivery left it."""
+    return _read(store.latest(), FREQUENCY)
 
 
 def yearly_frequency_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +82,11 @@ def yearly_frequency_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     start_yearly_table(store, history.finite_quakes(read_history(spark, data_dir)))
     for delivery, reports in quarterly_deliveries(read_feed(spark, data_dir)):
         refresh_yearly_table(store, delivery, reports)
-    return store.latest().read(FREQUENCY)
+    return stored_yearly_table(store)
+
+
+def _read(version: TableStore, table: str) -> DataFrame:
+    return version.read(table, _SCHEMAS[table])
 
 
 def _advance(known: DataFrame | None, reports: DataFrame) -> DataFrame:
@@ -109,6 +122,16 @@ def _tally_changes(events: DataFrame, historical: DataFrame) -> DataFrame:
     return from_feed.union(historical.join(switched, "event_id").drop("event_id"))
 
 
+def _add_to_tally(tally: DataFrame, changes: DataFrame) -> DataFrame:
+    """The new tally, with the entries that the changes ``touched`` marked, even if now empty."""
+    return (
+        changes.withColumn("touched", F.lit(True))
+        .union(tally.where("events > 0").withColumn("touched", F.lit(False)))
+        .groupBy("year", "magnitude")
+        .agg(F.sum("events").alias("events"), F.bool_or("touched").alias("touched"))
+    )
+
+
 def _yearly_figures(tally: DataFrame) -> DataFrame:
     return (
         tally.where("events > 0")

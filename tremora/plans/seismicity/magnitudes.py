@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tremora.operators import history
 from tremora.operators.ordered import max_before, scan, sum_so_far
+from tremora.sources.scratch import materialize
 from tremora.sources.tables import read_history
 
 
@@ -42,9 +43,9 @@ def energy_release(timed: DataFrame) -> DataFrame:
 
     Energy follows the Gutenberg-Richter relation log E = 1.5 M + 4.8, in joules.
     """
-    events = timed.selectExpr(
-        "record_no", "t", "magnitude", "pow(10, 1.5D * magnitude + 4.8D) AS energy_joules"
-    )
+    # Range partitioning reads its input twice, which should not mean parsing it twice.
+    parsed = materialize(timed.select("record_no", "t", "magnitude"))
+    events = parsed.withColumn("energy_joules", F.pow(10.0, 1.5 * F.col("magnitude") + 4.8))
     return scan(
         events,
         [],

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from itertools import product
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremora.errors import EmptyInputError
+from tremora.kernels.lags import count_by_lag
 from tremora.operators import history
+from tremora.operators.columns import with_columns_once
 from tremora.operators.joins import join_lookup
 from tremora.sources.scratch import materialize
 from tremora.sources.tables import read_history
@@ -42,8 +44,14 @@ RING_CELLS = (1, 8)
 _SHAPE = (len(MAGNITUDE_STEPS) + 1, len(LAG_LIMITS) - 1, len(RING_CELLS))
 _ROWS, _COLUMNS = 360, 720
 _MINUTES_PER_YEAR = 365.25 * 1440
-# A cell's running totals start afresh this often, which bounds the rows of a window.
-_PERIOD = 12 * LAG_LIMITS[-1]
+# One column of counts for each combination of magnitude class, lag class and ring.
+TERMS = tuple("n_{}_{}_{}".format(*term) for term in np.ndindex(_SHAPE))
+
+# Counting goes by blocks of 4 x 4 cells and 120 days. With the cells around it and the 30 days
+# before it, a block has 7.8 million cell-minutes, and so no more rows however many events it holds.
+_BLOCK_CELLS, _BLOCK_MINUTES = 4, 4 * LAG_LIMITS[-1]
+_EAST_STRIDE = _BLOCK_MINUTES + LAG_LIMITS[-1]
+_NORTH_STRIDE = (_BLOCK_CELLS + 2) * _EAST_STRIDE
 
 
 @dataclass(frozen=True)
@@ -62,11 +70,13 @@ class RateModel:
         """Add the ``background`` and ``triggered`` rate to rows of :func:`count_predecessors`."""
         # One row per occupied cell: 259,200 at most.
         backgrounds = pa.table({"cell": self.cells, "background": self.background})
-        kernel = ", ".join(f"{rate}D" for rate in self.kernel.ravel())
+        # Kept from being folded into the generated code, which all iterations can then share.
+        kernel = f"array({', '.join(f'{rate}D' for rate in self.kernel.ravel())})"
+        triggered = " + ".join(f"{term} * kernel[{i}]" for i, term in enumerate(TERMS))
         return (
-            bins.join(F.broadcast(bins.sparkSession.createDataFrame(backgrounds)), "cell")
-            .selectExpr("*", f"zip_with(terms, counts, (i, n) -> n * array({kernel})[i]) AS shares")
-            .selectExpr("*", "aggregate(shares, 0D, (total, share) -> total + share) AS triggered")
+            with_columns_once(bins, {"kernel": F.expr(kernel)})
+            .join(F.broadcast(bins.sparkSession.createDataFrame(backgrounds)), "cell")
+            .withColumn("triggered", F.expr(triggered))
         )
 
 
@@ -83,57 +93,42 @@ def in_bins(timed: DataFrame) -> DataFrame:
 
 
 def count_predecessors(events: DataFrame) -> DataFrame:
-    """Per occupied cell and minute: its ``events``, and the ``counts`` of earlier ones nearby.
-
-    ``terms`` gives each count's place in the flattened kernel; zero counts are left out.
-    """
-    own_period = f"floor(minute / {_PERIOD})"
-    later_period = f"floor((minute + {LAG_LIMITS[-1]}) / {_PERIOD})"
-    around = (
-        f"(cell div {_COLUMNS} + {north}) * {_COLUMNS} + pmod(cell + {east}, {_COLUMNS})"
-        for north, east in product((-1, 0, 1), repeat=2)
-    )
-    kinds = list(product(range(_SHAPE[0]), range(_SHAPE[2])))
-    occupied = events.selectExpr("cell", f"{own_period} AS period").distinct()
-    arrivals = (
-        events.groupBy("cell", "minute", "class")
-        .count()
-        .selectExpr("*", f"explode(array({', '.join(around)})) AS target")
-        .selectExpr(
-            "int(target) AS cell",
-            "int(target <> cell) AS ring",
-            f"explode(sequence({own_period}, {later_period})) AS period",
-            "minute",
-            "class",
-            "count",
-        )
-        .join(occupied, ["cell", "period"], "left_semi")
-        .repartition("cell", "period")
-        .groupBy("cell", "period", "minute")
-        .agg(*(F.expr(f"sum(if(class = {c} AND ring = {r}, count, 0)) n_{c}_{r}") for c, r in kinds))
+    """Per occupied cell and minute: its ``events``, and the earlier ones nearby by ``TERMS``."""
+    classes = {f"class_{i}": F.count_if(F.col("class") == i) for i in range(_SHAPE[0])}
+    bins = events.groupBy("cell", "minute").agg(*(n.alias(name) for name, n in classes.items()))
+    axes = {
+        "north": (f"(cell div {_COLUMNS})", _BLOCK_CELLS, 1, 1),
+        "east": (f"(cell % {_COLUMNS})", _BLOCK_CELLS, 1, 1),
+        "time": ("minute", _BLOCK_MINUTES, 0, LAG_LIMITS[-1]),
+    }
+    # A row goes to every block that it acts on, and learns how far inside that block it lies.
+    for axis, (at, side, back, ahead) in axes.items():
+        blocks = f"sequence(floor(({at} - {back}) / {side}), floor(({at} + {ahead}) / {side}))"
+        bins = bins.selectExpr("*", f"explode({blocks}) AS block_{axis}")
+        bins = bins.selectExpr("*", f"{at} - block_{axis} * {side} AS {axis}")
+    around_globe = f"pmod(block_east, {_COLUMNS // _BLOCK_CELLS})"
+    inside = (f"{axis} >= 0 AND {axis} < {side}" for axis, (_, side, _, _) in axes.items())
+    place = f"(north + 1) * {_NORTH_STRIDE} + (east + 1) * {_EAST_STRIDE} + time + {LAG_LIMITS[-1]}"
+    count = partial(
+        count_by_lag,
+        classes=list(classes),
+        lag_limits=LAG_LIMITS,
+        strides=(_NORTH_STRIDE, _EAST_STRIDE),
+        terms=TERMS,
     )
-
-    def older_than(limit: int, kind: str) -> str:
-        frame = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {limit + 1} PRECEDING"
-        return f"nvl(sum({kind}) OVER (PARTITION BY cell, period ORDER BY minute {frame}), 0)"
-
-    totals = (
-        f"{older_than(limit, f'n_{c}_{r}')} AS older_{c}_{lag}_{r}"
-        for (c, r), (lag, limit) in product(kinds, enumerate(LAG_LIMITS))
-    )
-    counts = (f"older_{c}_{lag}_{r} - older_{c}_{lag + 1}_{r}" for c, lag, r in np.ndindex(_SHAPE))
-    own = " + ".join(f"n_{c}_0" for c in range(_SHAPE[0]))
+    schema = ", ".join(["cell int", *(f"{name} bigint" for name in ("minute", "events", *TERMS))])
     return (
-        arrivals.selectExpr("cell", "period", "minute", f"{own} AS events", *totals)
-        .where(f"events > 0 AND period = {own_period}")
-        .selectExpr("cell", "minute", "events", f"array({', '.join(counts)}) AS every_count")
-        .selectExpr(
+        bins.selectExpr(
+            f"(block_time * {_ROWS} + block_north) * {_COLUMNS} + {around_globe} AS block",
+            f"{place} AS place",
+            f"{' AND '.join(inside)} AS is_own",
             "cell",
             "minute",
-            "events",
-            f"filter(sequence(0, {np.prod(_SHAPE) - 1}), i -> every_count[i] > 0) AS terms",
-            "array_remove(every_count, 0L) AS counts",
+            *classes,
         )
+        .repartition("block")
+        .sortWithinPartitions("block", "place")
+        .mapInArrow(count, schema)
     )
 
 
@@ -205,27 +200,22 @@ def _exposure(events: DataFrame, last_minute: int) -> np.ndarray:
 
 def _expected_origins(model: RateModel, bins: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
     """The events that the model ascribes to each cell's background and to each kernel term."""
-    # Backgrounds are numbered after the kernel's terms, so that one aggregation yields both.
-    origins = (
+    per_cell = (
         model.with_rates(bins)
-        .selectExpr(
-            "events",
-            "background + triggered AS rate",
-            f"array_append(terms, cell + {model.kernel.size}) AS origin",
-            "array_append(shares, background) AS share",
-        )
-        .selectExpr("events", "rate", "inline(arrays_zip(origin, share))")
-        .groupBy("origin")
+        .selectExpr("*", "background + triggered AS rate")
+        .selectExpr("*", "events / rate AS weight")
+        .groupBy("cell")
         .agg(
-            F.expr("sum(events * share / rate) AS events"),
-            F.expr("sum(events * share / rate * ln(rate)) AS log_rates"),
+            F.expr("sum(weight * background) AS spontaneous"),
+            F.expr("sum(events * ln(rate)) AS log_rates"),
+            *(F.expr(f"sum(weight * {term}) AS {term}") for term in TERMS),
         )
-        .toArrow()
     )
-    ascribed = np.zeros(model.kernel.size + _ROWS * _COLUMNS)
-    ascribed[origins["origin"].to_numpy()] = origins["events"].to_numpy()
-    triggered, spontaneous = np.split(ascribed, [model.kernel.size])
-    return spontaneous[model.cells], triggered.reshape(_SHAPE), origins["log_rates"].to_numpy().sum()
+    spontaneous, log_rates, *weights = per_cell.selectExpr(
+        "sort_array(collect_list(struct(cell, spontaneous))).spontaneous",
+        *(f"sum({name})" for name in ("log_rates", *TERMS)),
+    ).collect()[0]
+    return np.array(spontaneous), model.kernel * np.reshape(weights, _SHAPE), log_rates
 
 
 def _separable(triggered: np.ndarray, exposure: np.ndarray) -> np.ndarray:

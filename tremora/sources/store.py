@@ -45,14 +45,22 @@ class TableStore:
     def overwrite(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the table's rows and return them as read back."""
         writer = rows.write.format(self.format).mode("overwrite").options(**self._address(name))
-        (writer.partitionBy(*partition_by) if partition_by else writer).save()
+        if partition_by:
+            # A session set to dynamic overwrite would keep the partitions that ``rows`` lack.
+            writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
+        writer.save()
         return self.read(name, rows.schema)
 
-    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
-        """The whole table, without the store's surrogate key."""
+    def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
+        """The whole table, without the store's surrogate key.
+
+        A ``schema`` picks the columns, and saves the job that would infer them.
+        """
         reader = self.spark.read.format(self.format).options(**self._address(name))
         if schema is None:
             return reader.load().drop(SURROGATE_KEY)
+        if isinstance(schema, str):
+            schema = StructType.fromDDL(schema)
         in_order = (f"`{column}`" for column in schema.names)
         return reader.schema(schema).load().select(*in_order).drop(SURROGATE_KEY)
 

@@ -9,7 +9,6 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
 from tremora.sources import filesystem
 from tremora.sources.scratch import scratch_path
@@ -58,7 +57,7 @@ class StreamJob(ABC):
         """The columns in ``schema`` of an appended table; empty before the first batch."""
         if not filesystem.exists(self.spark, self.store.path(table)):
             return small_table(self.spark, [], schema)
-        return self.store.read(table, StructType.fromDDL(schema))
+        return self.store.read(table, schema)
 
     def pinned(self, name: str, make: Callable[[TableStore], object]) -> TableStore:
         """Static input that ``make`` writes at the first start, and that every restart reuses."""
@@ -96,7 +95,7 @@ class SnapshotJob(StreamJob):
         latest = self._snapshots.latest()
         if latest is None:
             return small_table(self.spark, [], self.schema)
-        return latest.read("table", StructType.fromDDL(self.schema))
+        return latest.read("table", self.schema)
 
     def result(self) -> DataFrame:
         return self.table()

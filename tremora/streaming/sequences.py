@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tremora.functions import geo
 from tremora.operators import feed
 from tremora.operators.joins import join_lookup
-from tremora.operators.spacetime import AXES, Reach, pairs_in_reach
+from tremora.operators.range_counts import count_labels_in_reach
+from tremora.operators.spacetime import AXES, Reach
 from tremora.sources.scratch import materialize
 from tremora.sources.tables import stream_feed
 from tremora.streaming.alerts import STRONG_MAGNITUDE
@@ -125,19 +126,15 @@ class AftershockWatch(SnapshotJob):
 
 
 def count_followers(leaders: DataFrame, reports: DataFrame, window: Reach) -> DataFrame:
-    """Add to ``leaders`` the number and greatest magnitude of the other events in their window."""
-    site = ["event_id", *AXES]
-    sightings = reports.groupBy(*site).agg(F.max("magnitude").alias("magnitude"))
-    followers = (
-        pairs_in_reach(leaders.select(*site).distinct(), sightings, window)
-        .where("event_id <> other_event_id")
-        .groupBy(*site)
-        .agg(
-            F.countDistinct("other_event_id").alias("follower_events"),
-            F.max("other_magnitude").alias("max_follower_magnitude"),
-        )
+    """Add to ``leaders``, which are among the ``reports``, the other events in their window."""
+    neutral = {"event_id": "label", "magnitude": "value"}
+    followers = count_labels_in_reach(
+        leaders.withColumnsRenamed(neutral), reports.withColumnsRenamed(neutral), window
+    ).withColumnsRenamed(
+        {"label": "event_id", "labels": "follower_events", "value": "max_follower_magnitude"}
     )
-    return join_lookup(leaders, materialize(followers), site, "left").fillna({"follower_events": 0})
+    followed = join_lookup(leaders, materialize(followers), ["event_id", *AXES], "left")
+    return followed.fillna({"follower_events": 0})
 
 
 def stream_swarm_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from tremora.functions.binning import equal_width_bin
 from tremora.operators import feed, history
 from tremora.operators.bins import value_range, with_limits
 from tremora.plans.charts.depth import BINS
-from tremora.plans.charts.trends import frequency_by_year
+from tremora.plans.charts.trends import FREQUENCY_SCHEMA, frequency_by_year
 from tremora.sources.scratch import materialize
 from tremora.sources.tables import read_history, stream_feed, stream_history
 from tremora.streaming.job import SnapshotJob, first_arrivals
@@ -23,7 +23,7 @@ class YearlyFrequency(SnapshotJob):
     late corrects its year, and a NaN magnitude takes a published year out again.
     """
 
-    schema = "year int, quake_count bigint, avg_magnitude double, max_magnitude double"
+    schema = FREQUENCY_SCHEMA
     output_mode = "complete"
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
