@@ -138,6 +138,16 @@ def test_the_dashboard_job_derives_its_datasets_and_leaves_the_store_alone(loade
     ]
 
 
+def test_the_dashboard_reads_worded_headings_and_surrogate_keys(loaded, store):
+    for table in (etl.QUAKES, etl.FREQUENCY, etl.PREDICTIONS):
+        rows = loaded.read(table)
+        headings = (name.replace("_", " ").title().replace("Avg", "AVG") for name in rows.columns)
+        rows.toDF(*headings).selectExpr("uuid() AS _id", "*").write.parquet(store.path(table))
+    expected = dashboard.chart_datasets(loaded)
+    for name, rows in dashboard.chart_datasets(store).items():
+        assert_same_rows(rows, expected[name])
+
+
 def test_the_dashboard_summary_of_dirty_tables(spark, learnable_dir):
     summary = dashboard.dashboard_datasets(spark, learnable_dir).toPandas().set_index("dataset")
     quakes = ask(learnable_dir, "SELECT magnitude FROM complete_quakes").magnitude

@@ -61,7 +61,8 @@ def test_publishing(run, awkward_dir, store, choice, table):
 def test_deliveries_by_quarter_and_by_label(spark, run, learnable_dir, awkward_dir, tmp_path):
     command = f"deliver catalog --data {learnable_dir} --location {tmp_path}"
     assert run(command) == run(f"{command} --delivery extra {awkward_dir}/quake_feed.parquet") == 0
-    assert list(VersionedStore(spark, str(tmp_path)).deliveries()) == ["history", "2024-Q1", "extra"]
+    applied = VersionedStore(spark, str(tmp_path)).deliveries()
+    assert list(applied) == ["history", "2024-Q1", "extra"]
 
 
 def test_training_and_then_filling(run, learnable_dir, store, tmp_path):
@@ -71,6 +72,8 @@ def test_training_and_then_filling(run, learnable_dir, store, tmp_path):
 
 
 def test_a_stream_stops_when_caught_up(spark, run, awkward_dir, tmp_path):
-    assert run(f"stream depth-profile --data {awkward_dir} --location {tmp_path}") == 0
+    folders = f"--data {awkward_dir} --location {tmp_path}"
+    assert run(f"stream depth-profile {folders} --max-files 1") == 0
     profile = LiveDepthProfile(spark.range(0), str(tmp_path)).result().toPandas()
-    assert profile.report_count.sum() == ask(awkward_dir, "FROM scorable_reports").report_no.nunique()
+    delivered = ask(awkward_dir, "FROM scorable_reports")
+    assert profile.report_count.sum() == delivered.report_no.nunique()

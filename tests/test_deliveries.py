@@ -95,7 +95,8 @@ def test_a_delivery_needs_the_history_first(spark, versions, apply):
 
 
 def test_quarters_divide_the_feed_at_midnight(spark):
-    fetched = [datetime(2024, 4, 1), datetime(2024, 3, 31, 23, 59, 59, 999_999), datetime(2023, 5, 1)]
+    midnight = datetime(2024, 4, 1)
+    fetched = [midnight, midnight - datetime.resolution, datetime(2023, 5, 1)]
     feed = as_feed(spark, *(report(n, at) for n, at in enumerate(fetched)))
     quarters = [
         (label, sorted_rows(rows.select("report_no")))

@@ -112,7 +112,8 @@ def assert_polygons_enclose_the_nodes_above_their_level(polygons, nodes: pd.Data
         times_enclosed = np.zeros(len(nodes), int)
         for wkt in outlines:
             rings = (text.replace(",", "").split() for text in re.findall(r"\(([^()]+)\)", wkt))
-            shell, *holes = (is_inside(np.array(ring, float).reshape(-1, 2), x, y) for ring in rings)
+            corners = (np.array(ring, float).reshape(-1, 2) for ring in rings)
+            shell, *holes = (is_inside(ring, x, y) for ring in corners)
             assert not any((hole & ~shell).any() for hole in holes)
             times_enclosed += shell & ~np.any(holes, axis=0)
         assert (times_enclosed == (nodes.activity > level)).all()

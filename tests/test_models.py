@@ -6,7 +6,6 @@ import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor
-from pyspark.sql import functions as F
 
 from tests import catalogs
 from tests.brute_force import rms
@@ -37,7 +36,7 @@ def forest(quakes):
 
 @pytest.fixture(scope="module")
 def past(learnable_dir) -> pd.DataFrame:
-    return ask(learnable_dir, "SELECT year, latitude, longitude, depth, magnitude FROM finite_quakes")
+    return ask(learnable_dir, "FROM finite_quakes")
 
 
 @pytest.fixture(scope="module")
@@ -133,7 +132,8 @@ def test_trees_beat_a_plane_on_a_rule_with_a_step(spark, learnable_dir, past, re
     plane_errors = recent[list(FEATURES)].assign(one=1) @ plane - recent.magnitude
     assert found.rmse["linear"] == pytest.approx(rms(plane_errors))
     assert found.rmse["forest"] == pytest.approx(rms(recent.error))
-    assert found.rmse.idxmax() == "linear" and list(found.index[found.best]) == [found.rmse.idxmin()]
+    assert found.rmse.idxmax() == "linear"
+    assert list(found.index[found.best]) == [found.rmse.idxmin()]
     assert np.allclose(found.r2, 1 - found.rmse**2 / recent.magnitude.var(ddof=0))
     assert set(zip(found.train_rows, found.test_rows)) == {(len(past), len(recent))}
 
@@ -194,7 +194,7 @@ def test_the_surface_follows_the_rule(spark, learnable_dir):
     assert surface.predicted_magnitude.corr(truth) > 0.95
 
 
-def test_intervals_are_as_wide_as_the_held_out_errors_say(spark, learnable_dir, quakes, past, recent):
+def test_held_out_errors_set_the_width_of_intervals(spark, learnable_dir, quakes, past, recent):
     found = estimates.magnitude_prediction_intervals(spark, learnable_dir).toPandas()
     model, held_out = learning.train_forest(quakes.where("year % 5 > 0")), past[past.year % 5 == 0]
     errors = np.abs(predict(spark, model, held_out) - held_out.magnitude)
@@ -229,7 +229,8 @@ def test_forecasts_follow_growth_and_never_see_their_year(spark, tmp_path):
         for latitude, scale in [(-2, 1), (12, 3)]
         for year in range(2011, 2023)
     ]
-    yearly_counts += [(-2, 2023, 200), (40, 2023, 9), (12, 2024, 99), (95, 2020, 9), (None, 2020, 9)]
+    yearly_counts += [(-2, 2023, 200), (40, 2023, 9), (12, 2024, 99)]
+    yearly_counts += [(95, 2020, 9), (None, 2020, 9)]
     events = [(latitude, year) for latitude, year, count in yearly_counts for _ in range(count)]
     records = [
         catalogs.record(n, latitude=latitude, date=f"01/01/{year}")

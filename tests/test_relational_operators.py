@@ -39,7 +39,7 @@ def test_a_lookup_too_large_to_broadcast_is_joined_in_pieces(skewed, monkeypatch
 
 def test_the_broadcast_check_counts_nested_text(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 11_000)
-    rows = spark.range(11).selectExpr("id", "array(struct(repeat('x', 1000) AS text), NULL) AS deep")
+    rows = spark.range(11).selectExpr("id", "array(struct(repeat('x', 1000) AS text), NULL) AS a")
     assert [joins.fits_broadcast(rows.limit(n)) for n in (0, 10, 11)] == [True, True, False]
 
 

@@ -3,6 +3,7 @@
 import pytest
 
 from tests.comparing import assert_matches_sql, assert_same_rows, run_sql, sample_dir, settings
+from tremora.operators import joins
 from tremora.reports import reports
 from tremora.sql import companion_sql
 
@@ -27,6 +28,27 @@ def test_empty_tables(spark, report, empty_dir):
     assert_matches_sql(spark, report, empty_dir)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "aftershock_family_trees",
+        "baseline_rmse",
+        "download_ingest",
+        "duplicate_event_groups",
+        "feature_correlations",
+        "neighbor_magnitude_estimate",
+        "spacetime_density_clusters",
+        "stream_aftershock_watch",
+        "stream_swarm_sessions",
+        "zone_yearly_frequency",
+    ],
+)
+def test_salted_joins_give_what_broadcasts_do(spark, name, awkward_dir, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_PIECE", 10)
+    assert_matches_sql(spark, STATED[name], awkward_dir)
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -108,7 +108,8 @@ def test_density_clusters(spark, monkeypatch):
         role = "core" if core else "noise" if cluster is None else "border"
         expected.append((node, role, cluster))
     assert {role for _, role, _ in expected} == {"core", "border", "noise"}
-    assert sorted_rows(linkage.density_clusters(placed(spark, points), reach, 4)) == sorted(expected)
+    found = linkage.density_clusters(placed(spark, points), reach, 4)
+    assert sorted_rows(found) == sorted(expected)
 
 
 @pytest.mark.parametrize("few_comparisons", [0, 10**6], ids=["by boxes", "directly"])
@@ -116,8 +117,8 @@ def test_labels_in_reach_count_once(spark, monkeypatch, few_comparisons):
     monkeypatch.setattr(range_counts, "FEW_COMPARISONS", few_comparisons)
     first = scatter(450, seed=4)
     first["label"] = np.where(first.node % 5 == 0, "scattered", first.node.astype(str))
-    revised = first[::2].assign(latitude=first.latitude - 0.05, t=first.t + 3, value=first.value + 1)
-    points, reach = pd.concat([first, revised], ignore_index=True), Reach(50, -1, 100)
+    revised = first.assign(latitude=first.latitude - 0.05, t=first.t + 3, value=first.value + 1)
+    points, reach = pd.concat([first, revised[::2]], ignore_index=True), Reach(50, -1, 100)
     rows = placed(spark, points)
     counts = range_counts.count_labels_in_reach(rows, rows, reach).withColumnRenamed("value", "top")
     expected = set()

@@ -54,7 +54,7 @@ def run_with_stops(spark, tmp_path, monkeypatch) -> Callable[..., StreamJob]:
         create_marker(*arguments)
         raise InterruptedError
 
-    def run(make_job: Callable[[str], StreamJob], rows: list[dict], table="quake_feed") -> StreamJob:
+    def run(make_job: Callable[[str], StreamJob], rows: list[dict], table="quake_feed"):
         inbox, location = Inbox(spark, tmp_path, table), str(tmp_path / "job")
         Random(0).shuffle(rows)
         inbox.deliver(rows[::2])

@@ -107,6 +107,7 @@ def build_parser() -> ArgumentParser:
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--location", required=True, help="where checkpoint and tables are kept")
     stream.add_argument("--every", help="an interval like '5 minutes'; else stop when caught up")
+    stream.add_argument("--max-files", type=int, help="the most files to take into one batch")
     return parser
 
 
@@ -227,4 +228,6 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on the files that arrive in the data folder."""
     job_type, arrivals, historical = _STREAMS[args.job]
     basis = historical(tables.read_history(spark, args.data)) if historical else spark
-    job_type(basis, args.location).start(arrivals(spark, args.data), args.every).awaitTermination()
+    options = {"maxFilesPerTrigger": str(args.max_files)} if args.max_files else {}
+    job = job_type(basis, args.location)
+    job.start(arrivals(spark, args.data, **options), args.every).awaitTermination()

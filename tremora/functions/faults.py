@@ -28,5 +28,6 @@ def day_fault(column: str) -> Column:
 
 
 def list_faults(**checks: Callable[[str], Column]) -> Column:
-    """The faults found by one check per column, as ``column:fault,...``; empty if there are none."""
-    return F.concat_ws(",", *(F.concat(F.lit(f"{name}:"), how(name)) for name, how in checks.items()))
+    """The faults found by one check per column, as ``column:fault,...``; empty if none."""
+    entries = (F.concat(F.lit(f"{column}:"), check(column)) for column, check in checks.items())
+    return F.concat_ws(",", *entries)

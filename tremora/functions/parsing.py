@@ -29,7 +29,7 @@ _INSTANT = rf"(?!0000)\d{{4}}-\d\d-\d\dT{_CLOCK}\.\d{{3}}Z"
 
 
 def number(text: str) -> Column:
-    """The number that Spark's cast reads in ``text``: padding, exponents, NaN and infinities pass."""
+    """The number in ``text``. Padding, exponents, NaN and the infinities are accepted."""
     return F.expr(f"try_cast(`{text}` AS double)")
 
 

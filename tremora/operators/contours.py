@@ -30,27 +30,22 @@ def contour_rings(grid: DataFrame, value: str, levels: Sequence[float]) -> DataF
     segments = _segments(grid, value, levels)
     following = "concat(slice(outline, 2, size(outline)), slice(outline, 1, 1))"
     shoelace = "(a, b) -> a.longitude * b.latitude - b.longitude * a.latitude"
+    area = f"aggregate(zip_with(outline, {following}, {shoelace}), 0D, (sum, x) -> sum + x) / 2"
     return (
         segments.groupBy("level")
         .applyInArrow(chain_rings, f"{segments.schema.toDDL()}, ring_no int, step int")
         .groupBy("level", "ring_no")
         .agg(F.expr("collect_list(struct(step, struct(longitude, latitude) AS corner)) AS steps"))
         .selectExpr("level", "ring_no", "sort_array(steps).corner AS outline")
-        .selectExpr(
-            "*",
-            f"aggregate(zip_with(outline, {following}, {shoelace}), 0D, (s, x) -> s + x) / 2 area",
-        )
+        .withColumn("area", F.expr(area))
     )
 
 
 def contour_polygons(grid: DataFrame, value: str, levels: Sequence[float]) -> DataFrame:
     """One row per level and connected area above it, as WKT with the area's holes cut out."""
     corner = "c -> format_string('%.4f %.4f', c.longitude, c.latitude)"
-    rings = materialize(
-        contour_rings(grid, value, levels).selectExpr(
-            "*", f"array_join(transform(concat(outline, slice(outline, 1, 1)), {corner}), ', ') text"
-        )
-    )
+    text = f"array_join(transform(concat(outline, slice(outline, 1, 1)), {corner}), ', ')"
+    rings = materialize(contour_rings(grid, value, levels).withColumn("text", F.expr(text)))
     shells = rings.where("area >= 0")
     holes = rings.where("area < 0").selectExpr(
         "level", "ring_no", "area", "text", "inline(slice(outline, 1, 1))"
@@ -82,7 +77,8 @@ def _segments(grid: DataFrame, value: str, levels: Sequence[float]) -> DataFrame
     squares = (
         grid.selectExpr("*", "explode(sequence(0, 3)) AS corner")
         .groupBy(
-            F.expr(f"cell_lon - {east}[corner] AS west"), F.expr(f"cell_lat - {north}[corner] south")
+            F.expr(f"cell_lon - {east}[corner] AS west"),
+            F.expr(f"cell_lat - {north}[corner] AS south"),
         )
         .agg(F.expr(f"array({', '.join(corner_values)}) AS v"))
     )
@@ -104,7 +100,9 @@ def _segments(grid: DataFrame, value: str, levels: Sequence[float]) -> DataFrame
     # A line enters where a side runs from high to low and leaves where one runs from low to high.
     # A saddle has two of each, and the mean of its corners decides whether the highs are joined.
     joined = "aggregate(v, 0D, (s, x) -> s + x) / 4 > level"
-    turns = f"CASE WHEN {high(2)} AND ({high(3)} OR {joined}) THEN 1 WHEN {high(3)} THEN 2 ELSE 3 END"
+    turns = f"""CASE WHEN {high(2)} AND ({high(3)} OR {joined}) THEN 1
+                     WHEN {high(3)} THEN 2
+                     ELSE 3 END"""
     return (
         squares.withColumn("level", F.explode(F.lit(sorted(set(map(float, levels))))))
         .selectExpr("*", "explode(sequence(0, 3)) AS side")

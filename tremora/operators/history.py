@@ -10,6 +10,7 @@ All are row-by-row filters: no shuffle, and only the columns that a job uses are
 from __future__ import annotations
 
 import operator
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -84,11 +85,18 @@ def source_name(column: str = "source") -> Column:
     return F.expr(f"if(`{column}` <> '', upper(`{column}`), 'UNKNOWN') AS source")
 
 
-def latest_entries(quakes: DataFrame) -> DataFrame:
-    """One row per ``event_id`` (the id in lower case): the event's last entered record."""
+def decade() -> Column:
+    """The year rounded down to a multiple of ten."""
+    return F.expr("year - year % 10 AS decade")
+
+
+def latest_entries(
+    quakes: DataFrame, columns: Sequence[str] = ("day", "year", *MEASURES)
+) -> DataFrame:
+    """Per ``event_id`` (the id in lower case), the number and ``columns`` of its last record."""
     return quakes.groupBy(F.lower("id").alias("event_id")).agg(
         F.max("record_no").alias("record_no"),
-        *(F.max_by(name, "record_no").alias(name) for name in ("day", "year", *MEASURES)),
+        *(F.max_by(name, "record_no").alias(name) for name in columns),
     )
 
 

@@ -104,7 +104,7 @@ def density_clusters(points: DataFrame, reach: Reach, min_points: int) -> DataFr
     points = join_lookup(in_cliques, materialize(dense), CLIQUE, "left").drop(*CLIQUE)
     sparse = points.where("dense_node IS NULL").drop("dense_node")
     counted = (
-        spacetime.pairs_in_reach(sparse, in_cliques.select(*AXES), reach)
+        spacetime.pairs_in_reach(sparse, in_cliques.select("node", *AXES), reach)
         .groupBy("node", *AXES)
         .agg(F.expr("count(*) AS neighbors"))
         .selectExpr("*", f"if(neighbors >= {min_points}, node, NULL) AS component")

@@ -6,105 +6,108 @@ range partitioning, runs the window inside each slice, and carries one summary r
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tremora.sources.scratch import materialize
 
-_UP_TO_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-_WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+_UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
+_BEFORE = (Window.unboundedPreceding, -1)
+_WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-class Running(NamedTuple):
-    """A window function, as SQL templates for computing it slice by slice."""
+@dataclass(frozen=True)
+class Running:
+    """A window function, taken apart so that it can be computed slice by slice.
 
-    inside: str
-    summary: str
-    carry: str
-    result: str
+    ``inside`` is its value within the row's slice. ``summary`` aggregates a slice, and ``carry``
+    is what a slice needs of the others' summaries. ``merge`` combines ``carry`` and ``inside``.
+    """
+
+    inside: Callable[[WindowSpec], Column]
+    summary: Column
+    carry: Callable[[Column, WindowSpec], Column]
+    merge: Callable[[Column, Column], Column]
 
 
-def sum_so_far(value: str) -> Running:
-    """The sum of ``value`` up to and including the row. ``sum_so_far("1")`` numbers the rows."""
+def sum_so_far(value: str | Column) -> Running:
+    """The sum of ``value`` up to and including the row."""
     return Running(
-        inside=f"sum({value}) OVER ({{window}} {_UP_TO_HERE})",
-        summary=f"sum({value})",
-        carry=f"sum({{summary}}) OVER ({{window}} {_BEFORE})",
-        result="coalesce({carry}, 0) + {inside}",
+        inside=lambda rows: F.sum(value).over(rows.rowsBetween(*_UP_TO_HERE)),
+        summary=F.sum(value),
+        carry=lambda sums, slices: F.sum(sums).over(slices.rowsBetween(*_BEFORE)),
+        merge=lambda carry, inside: F.coalesce(carry, F.lit(0)) + inside,
     )
 
 
+def row_number() -> Running:
+    """The row's place in its group, from 1."""
+    return sum_so_far(F.lit(1))
+
+
 def group_sum(value: str) -> Running:
     """The sum of ``value`` over the row's whole group."""
     return Running(
-        inside=f"sum({value}) OVER ({{window}} {_WHOLE})",
-        summary=f"sum({value})",
-        carry=f"sum({{summary}}) OVER ({{window}} {_WHOLE})",
-        result="coalesce({carry}, {inside})",
+        inside=lambda rows: F.sum(value).over(rows.rowsBetween(*_WHOLE)),
+        summary=F.sum(value),
+        carry=lambda sums, slices: F.sum(sums).over(slices.rowsBetween(*_WHOLE)),
+        merge=F.coalesce,
     )
 
 
 def max_before(value: str) -> Running:
     """The greatest ``value`` of the earlier rows; for the sort column, the previous value."""
     return Running(
-        inside=f"max({value}) OVER ({{window}} {_BEFORE})",
-        summary=f"max({value})",
-        carry=f"max({{summary}}) OVER ({{window}} {_BEFORE})",
-        result="greatest({carry}, {inside})",
+        inside=lambda rows: F.max(value).over(rows.rowsBetween(*_BEFORE)),
+        summary=F.max(value),
+        carry=lambda maxima, slices: F.max(maxima).over(slices.rowsBetween(*_BEFORE)),
+        merge=F.greatest,
     )
 
 
 def next_value(sort_column: str) -> Running:
     """The following row's value of the leading sort column."""
     return Running(
-        inside=f"lead({sort_column}) OVER ({{window}})",
-        summary=f"min({sort_column})",
-        carry="lead({summary}) OVER ({window})",
-        result="coalesce({inside}, {carry})",
+        inside=lambda rows: F.lead(sort_column).over(rows),
+        summary=F.min(sort_column),
+        carry=lambda minima, slices: F.lead(minima).over(slices),
+        merge=lambda carry, inside: F.coalesce(inside, carry),
     )
 
 
 def scan(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], **outputs: Running
 ) -> DataFrame:
-    """Add one column per output, computed within each ``group`` in ascending ``order``.
+    """Add one new column per output, computed within each ``group`` in ascending ``order``.
 
-    ``order`` must tell a group's rows apart, and group columns must not be null. Only a group that
-    straddles a cut needs a carry, so the broadcast holds at most two rows per shuffle partition.
-    The slices are written out because their bounds come from a sample and must not move between
-    the two readings.
+    ``order`` must tell a group's rows apart, and neither group columns nor values may be null.
+    Only a group that straddles a cut needs a carry, so the broadcast holds at most two rows per
+    shuffle partition. The slices are written out because their bounds come from a sample and must
+    not move between the two readings.
     """
     sliced = materialize(
         rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
     )
     piece = ["_slice", *group]
-    in_piece = f"PARTITION BY {', '.join(piece)} ORDER BY {', '.join(order)}"
-    over_pieces = f"PARTITION BY {', '.join(group)} ORDER BY _slice" if group else "ORDER BY _slice"
-
+    in_slice = Window.partitionBy(*piece).orderBy(*order)
+    over_slices = Window.partitionBy(*group).orderBy("_slice")
     carries = (
         sliced.groupBy(*piece)
-        .agg(*(F.expr(f"{how.summary} AS _summary_{name}") for name, how in outputs.items()))
-        .selectExpr(
+        .agg(*(how.summary.alias(name) for name, how in outputs.items()))
+        .select(
             *piece,
-            f"count(*) OVER ({over_pieces} {_WHOLE}) AS _pieces",
-            *(
-                how.carry.format(summary=f"_summary_{name}", window=over_pieces)
-                + f" AS _carry_{name}"
-                for name, how in outputs.items()
-            ),
+            F.count("*").over(over_slices.rowsBetween(*_WHOLE)).alias("_pieces"),
+            *(how.carry(F.col(name), over_slices).alias(name) for name, how in outputs.items()),
         )
         .where("_pieces > 1")
     )
     results = (
-        how.result.format(carry=f"_carry_{name}", inside=how.inside.format(window=in_piece))
-        + f" AS {name}"
-        for name, how in outputs.items()
+        how.merge(F.col(name), how.inside(in_slice)).alias(name) for name, how in outputs.items()
     )
-    return sliced.join(F.broadcast(carries), piece, "left").selectExpr(*rows.columns, *results)
+    return sliced.join(F.broadcast(carries), piece, "left").select(*rows.columns, *results)
 
 
 def value_ranks(rows: DataFrame, group: Sequence[str], value: str, *also: Column) -> DataFrame:
@@ -113,7 +116,7 @@ def value_ranks(rows: DataFrame, group: Sequence[str], value: str, *also: Column
     Ranks start at 1, and ``group_rows`` is the group's highest. Null values are left out.
     ``also`` are further aggregates over the tied rows.
     """
-    ties = F.expr("count(*) AS ties")
+    ties = F.count("*").alias("ties")
     counts = rows.where(F.isnotnull(value)).groupBy(*group, value).agg(ties, *also)
     ranked = scan(
         counts, group, [value], last_rank=sum_so_far("ties"), group_rows=group_sum("ties")
@@ -121,15 +124,37 @@ def value_ranks(rows: DataFrame, group: Sequence[str], value: str, *also: Column
     return ranked.selectExpr("*", "last_rank - ties + 1 AS first_rank")
 
 
-def is_middle() -> str:
-    """SQL: a row of :func:`value_ranks` holds the middle value, or one of the middle two."""
-    return "first_rank <= group_rows div 2 + 1 AND last_rank >= (group_rows + 1) div 2"
+def median_of_ranked(value: str) -> Column:
+    """Aggregate of :func:`value_ranks`: the middle value, or the mean of the middle two."""
+    is_middle = F.expr("first_rank <= group_rows div 2 + 1 AND last_rank >= (group_rows + 1) div 2")
+    return F.avg(F.when(is_middle, F.col(value)))
 
 
 def exact_median(rows: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:
-    """Each group's median as column ``name``: for an even count, the mean of the middle two."""
-    middle = value_ranks(rows, group, value).where(is_middle())
-    return middle.groupBy(*group).agg(F.avg(value).alias(name))
+    """Each group's median as column ``name``."""
+    return value_ranks(rows, group, value).groupBy(*group).agg(median_of_ranked(value).alias(name))
+
+
+def gap_statistics(rows: DataFrame, group: Sequence[str], time: str) -> DataFrame:
+    """The gaps between the distinct whole-number times of each group that has at least two.
+
+    Gives ``gap_count``, ``mean_gap``, the exact ``median_gap``, ``max_gap``, the time at which the
+    last gap of that length ended (``max_gap_end``), and the ``latest`` time of all.
+    """
+    moments = scan(rows.select(*group, time).distinct(), group, [time], previous=max_before(time))
+    gaps = moments.withColumn("gap", F.col(time) - F.col("previous"))
+    return (
+        value_ranks(gaps, group, "gap", F.max(time).alias("gap_end"))
+        .groupBy(*group)
+        .agg(
+            F.sum("ties").alias("gap_count"),
+            F.expr("sum(gap * ties) / sum(ties)").alias("mean_gap"),
+            median_of_ranked("gap").alias("median_gap"),
+            F.max("gap").alias("max_gap"),
+            F.max_by("gap_end", "gap").alias("max_gap_end"),
+            F.max("gap_end").alias("latest"),
+        )
+    )
 
 
 def top_per_group(

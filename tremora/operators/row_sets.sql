@@ -77,7 +77,8 @@ reports AS (
     FROM typed_reports
 ),
 current_reports AS (
-    SELECT *, origin_time IS NOT NULL AND latitude + longitude + depth + magnitude IS NOT NULL AS usable
+    SELECT *, origin_time IS NOT NULL
+              AND latitude + longitude + depth + magnitude IS NOT NULL AS usable
     FROM reports
     WHERE event_id IS NOT NULL
     QUALIFY row_number() OVER (

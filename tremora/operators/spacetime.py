@@ -94,7 +94,7 @@ def squared_span(low: str, high: str) -> str:
 
 
 def clique_cell(reach: Reach) -> dict[str, Column]:
-    """The ``CLIQUE`` columns: a cell so small that all its points are within reach of each other."""
+    """The ``CLIQUE`` columns: a cell so small that all its points reach each other."""
     cube_side = chord_km(reach.km) / math.sqrt(3) - _SLACK_KM
     sides = (min(reach.before, reach.after) + 1, cube_side, cube_side, cube_side)
     return {
@@ -141,10 +141,10 @@ def unlike_pairs_in_reach(points: DataFrame, reach: Reach, label: str) -> DataFr
     others = _as_others(in_own_cell(points, reach), ["cell"])
     address = ["cell", f"other_{label}"]
     addresses = others.select(*address)
-    addressed = join_lookup(
-        in_cells_within_reach(points, reach), addresses.distinct(), ["cell"], no_larger_than=addresses
-    ).where(f"{label} < other_{label}")
-    pairs = join_lookup(others, materialize(addressed), address, split_lookup=True)
+    probes = in_cells_within_reach(points, reach)
+    probes = join_lookup(probes, addresses.distinct(), ["cell"], no_larger_than=addresses)
+    addressed = materialize(probes.where(f"{label} < other_{label}"))
+    pairs = join_lookup(others, addressed, address, split_lookup=True)
     return pairs.where(reach.holds("other_")).drop("cell")
 
 
@@ -214,11 +214,12 @@ def _try_shortlists(
     """Each probe's best find so far and, marked ``is_open``, the cells that may hold a better."""
     asker, cell = ["probe", *keys], ["cell", *keys]
     shortlists = _as_others(top_per_group(points, cell, ["rank"], SHORTLIST), cell)
-    # Besides the points within reach, the last point of a full shortlist stays, to speak for the rest.
+    in_reach = reach.holds("other_")
+    # The last point of a full shortlist stays even if out of reach, to speak for those behind it.
     met = (
         join_lookup(probes, shortlists, cell, no_larger_than=points)
-        .where(f"({reach.holds('other_')} OR other_position = {SHORTLIST}) AND other_rank < bound")
-        .selectExpr(*probes.columns, "other_rank AS rank", f"NOT ({reach.holds('other_')}) is_open")
+        .where(f"({in_reach} OR other_position = {SHORTLIST}) AND other_rank < bound")
+        .selectExpr(*probes.columns, "other_rank AS rank", f"NOT ({in_reach}) AS is_open")
         .withColumn("open_cell", F.expr("if(is_open, cell, NULL)"))
     )
     best = f"min(if(is_open, NULL, rank)) OVER (PARTITION BY {', '.join(asker)})"

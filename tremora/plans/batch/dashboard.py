@@ -12,17 +12,24 @@ from tremora.operators import feed, history, learning
 from tremora.plans.batch import etl
 from tremora.plans.charts import depth, points, trends
 from tremora.sources import tables
+from tremora.sources.csv_files import with_snake_case_names
 from tremora.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
 
 def chart_datasets(store: TableStore) -> dict[str, DataFrame]:
-    """The ``map``, ``trend`` and ``depth`` datasets of a store that the loading job has filled."""
-    quakes = store.read(etl.QUAKES)
+    """The ``map``, ``trend`` and ``depth`` datasets of a store that the loading job has filled.
+
+    The stored columns may also be headed in words, like ``AVG Magnitude``.
+    """
+    quakes, frequency, predictions = (
+        with_snake_case_names(store.read(table))
+        for table in (etl.QUAKES, etl.FREQUENCY, etl.PREDICTIONS)
+    )
     return {
-        "map": points.combine_layers(quakes, store.read(etl.PREDICTIONS)),
-        "trend": trends.trend_lines(store.read(etl.FREQUENCY)),
+        "map": points.combine_layers(quakes, predictions),
+        "trend": trends.trend_lines(frequency),
         "depth": depth.profile_by_depth(quakes.where(parsing.all_finite(*history.MEASURES))),
     }
 

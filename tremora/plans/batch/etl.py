@@ -126,7 +126,7 @@ def predict_recent(
 
 
 def summarize_store(store: TableStore) -> DataFrame:
-    """One row per stored table: its size, span of years, mean magnitude and, if it has one, RMSE."""
+    """One row per stored table: its size, span of years, mean magnitude and RMSE, if any."""
 
     def summary(table: str, magnitude: str, rmse: str = "double(NULL)") -> DataFrame:
         return store.read(table).agg(

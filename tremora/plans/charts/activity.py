@@ -15,7 +15,9 @@ from tremora.sources.scratch import materialize
 from tremora.sources.tables import read_history
 
 
-def smooth_activity(quakes: DataFrame, sigma_km: float = 50.0, cutoff_km: float = 150.0) -> DataFrame:
+def smooth_activity(
+    quakes: DataFrame, sigma_km: float = 50.0, cutoff_km: float = 150.0
+) -> DataFrame:
     """Spread events over the centers of the one-degree cells with a Gaussian kernel.
 
     Each event works out which nodes lie within ``cutoff_km``, so there is no join, and the only

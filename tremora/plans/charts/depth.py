@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tremora.functions import aggregates
@@ -47,24 +47,18 @@ def profile_by_depth(quakes: DataFrame, bins: int = BINS, group: Sequence[str] =
 
 
 def depth_by_magnitude(quakes: DataFrame, bins: int = BINS) -> DataFrame:
-    """Counts on the full grid of depth and magnitude bins, and each one's share of its depth bin."""
-    every_bin = f"explode(sequence(0, {bins - 1}))"
+    """Counts on the full grid of depth and magnitude bins, with their share of the depth bin."""
     tally = materialize(quakes.groupBy("depth", "magnitude").count())
+    occupied = with_equal_width_bins(tally, ["depth", "magnitude"], bins).drop("depth", "magnitude")
+    zeros = quakes.sparkSession.range(0 if tally.isEmpty() else bins * bins).selectExpr(
+        f"int(id div {bins}) AS depth_bin", f"int(id % {bins}) AS magnitude_bin", "0 AS count"
+    )
+    depth_total = F.sum("quake_count").over(Window.partitionBy("depth_bin"))
     return (
-        with_equal_width_bins(tally, ["depth", "magnitude"], bins)
-        .groupBy(F.expr(f"depth_bin * {bins} + magnitude_bin AS square"))
-        .agg(F.sum("count").alias("count"))
-        .agg(F.expr("map_from_entries(collect_list(struct(square, count))) AS counts"))
-        .where("size(counts) > 0")
-        .selectExpr("counts", f"{every_bin} AS depth_bin")
-        .selectExpr("*", f"{every_bin} AS magnitude_bin")
-        .withColumn("quake_count", F.expr(f"nvl(counts[depth_bin * {bins} + magnitude_bin], 0)"))
-        .selectExpr(
-            "depth_bin",
-            "magnitude_bin",
-            "quake_count",
-            "try_divide(quake_count, sum(quake_count) OVER (PARTITION BY depth_bin)) share_of_depth",
-        )
+        occupied.unionByName(zeros)
+        .groupBy("depth_bin", "magnitude_bin")
+        .agg(F.sum("count").alias("quake_count"))
+        .withColumn("share_of_depth", F.try_divide("quake_count", depth_total))
     )
 
 

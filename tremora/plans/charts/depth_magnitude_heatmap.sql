@@ -6,7 +6,8 @@ WITH ranged AS (
 ),
 binned AS (
     SELECT record_no, measure,
-           if(low = high, 9, len([i FOR i IN range(1, 20) IF low + i * ((high - low) / 20) < value]))
+           if(low = high, 9,
+              len([i FOR i IN range(1, 20) IF low + i * ((high - low) / 20) < value]))
                AS bin
     FROM ranged
 ),

@@ -3,7 +3,8 @@ WITH ranged AS (
     FROM finite_quakes
 ),
 bins AS (
-    SELECT if(low = high, 9, len([i FOR i IN range(1, 20) IF low + i * ((high - low) / 20) < depth]))
+    SELECT if(low = high, 9,
+              len([i FOR i IN range(1, 20) IF low + i * ((high - low) / 20) < depth]))
                ::INT AS depth_bin,
            avg(depth) AS mean_depth, avg(magnitude) AS mean_magnitude, count(*) AS quake_count
     FROM ranged GROUP BY 1

@@ -37,7 +37,9 @@ def store_tile_pyramid(quakes: DataFrame, store: TableStore, max_zoom: int = 10)
     return store.overwrite("map_tiles", tile_pyramid(quakes, max_zoom), partition_by=["zoom"])
 
 
-def strongest_by_tile(quakes: DataFrame, zooms: Sequence[int] = (2, 5, 8), k: int = 10) -> DataFrame:
+def strongest_by_tile(
+    quakes: DataFrame, zooms: Sequence[int] = (2, 5, 8), k: int = 10
+) -> DataFrame:
     """The ``k`` strongest events of each tile at each of the ``zooms``.
 
     A winner in a tile also wins in the finer tile it lies in, so the events are ranked once, at the

@@ -14,5 +14,5 @@ def training_quakes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recent_reports(spark: SparkSession, data_dir: str, *keep: str | Column) -> DataFrame:
-    """The feed's rows with a time and finite measures, repeats included, and the columns to keep."""
+    """The feed's rows with a time and finite measures, repeats included, and ``keep``."""
     return feed.scorable_reports(read_feed(spark, data_dir), "report_no", *keep).drop("date")

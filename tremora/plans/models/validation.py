@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremora.operators import learning
+from tremora.operators import history, learning
 from tremora.operators.learning import FEATURES, LABEL, Forest
 from tremora.plans.models.inputs import training_quakes
 from tremora.sources.scratch import materialize, scratch_path
@@ -58,7 +58,7 @@ def tune_depth(
     folds: int = 3,
     forest: Forest = Forest(),
 ) -> DataFrame:
-    """Cross-validate each tree depth, then train the best on all rows and save it to ``model_path``.
+    """Cross-validate each tree depth, train the best on all rows, and save it to ``model_path``.
 
     Folds go by year, so that copies of a record never stand on both sides. If all rows fall in one
     fold, nothing can be compared: the result is empty and no model is saved.
@@ -87,7 +87,7 @@ def tune_depth(
 def backtest_by_decade(quakes: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """For each decade but the first, test a forest that has seen only the decades before it."""
     spark = quakes.sparkSession
-    events, decades = _in_parts(quakes, F.expr("year - year % 10"))
+    events, decades = _in_parts(quakes, history.decade())
 
     def backtest(decade: int) -> tuple:
         past, present = events.where(f"part < {decade}"), events.where(f"part = {decade}")

@@ -8,7 +8,8 @@ WITH cells AS (
         UNPIVOT INCLUDE NULLS (text FOR column_name IN (*))
 ),
 numbers AS (
-    SELECT *, try_cast(regexp_extract(text, '(?i)^ *([+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?)[df]? *$', 1)
+    SELECT *,
+           try_cast(regexp_extract(text, '(?i)^ *([+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?)[df]? *$', 1)
                        AS DOUBLE) AS value
     FROM cells
 )

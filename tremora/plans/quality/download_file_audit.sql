@@ -9,7 +9,8 @@ WITH lines AS (
 ),
 headers AS (
     SELECT file_id, max(text) FILTER (line_no = 1) AS header,
-           coalesce(max([lower(f) FOR f IN fields]) FILTER (line_no = 1 AND text <> ''), []) AS names
+           coalesce(max([lower(f) FOR f IN fields]) FILTER (line_no = 1 AND text <> ''),
+                    []) AS names
     FROM lines GROUP BY file_id
 ),
 kinds AS (

@@ -105,20 +105,23 @@ def _linked_records(records: DataFrame, reach: Reach) -> DataFrame:
     Two kinds of sets hang together without any pair being compared: the records of one id, and
     those of a clique cell in which two networks report. Each is tied to its first record.
     """
-    first_of_id = (
+    records = records.withColumns(spacetime.clique_cell(reach))
+    repeated_ids = materialize(
         records.groupBy("event_id")
-        .agg(F.expr("if(count(*) > 1, min(record_no), NULL) AS first_of_id"))
-        .na.drop()
+        .agg(F.min("record_no").alias("first_of_id"), F.count("*").alias("entries"))
+        .where("entries > 1")
     )
-    records = records.withColumns(spacetime.clique_cell(reach))
-    first_of_cell = (
+    # Hashes keep this a hash aggregation. If two were equal, the search would find the links.
+    has_two_sources = F.min(F.xxhash64("source")) < F.max(F.xxhash64("source"))
+    shared_cells = materialize(
         records.where("source IS NOT NULL")
         .groupBy(*CLIQUE)
-        .agg(F.expr("if(min(source) <> max(source), min(record_no), NULL) AS first_of_cell"))
-        .na.drop()
+        .agg(F.min("record_no").alias("first_of_cell"), has_two_sources.alias("is_shared"))
+        .where("is_shared")
     )
-    tied = join_lookup(records, materialize(first_of_id), ["event_id"], "left")
-    sourced = join_lookup(tied.where("source IS NOT NULL"), materialize(first_of_cell), CLIQUE, "left")
-    known = tied.select("record_no", "first_of_id").union(sourced.select("record_no", "first_of_cell"))
+    records = join_lookup(records, repeated_ids, ["event_id"], "left")
+    sourced = join_lookup(records.where("source IS NOT NULL"), shared_cells, CLIQUE, "left")
+    by_id = records.select("record_no", "first_of_id")
+    by_cell = sourced.select("record_no", "first_of_cell")
     points = sourced.withColumn("node", F.coalesce("first_of_cell", "first_of_id", "record_no"))
-    return link_nodes(points, reach, unlike="source", known=known.na.drop())
+    return link_nodes(points, reach, unlike="source", known=by_id.union(by_cell).na.drop())

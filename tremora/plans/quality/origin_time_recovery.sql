@@ -7,7 +7,8 @@ WITH readings AS (
            CASE WHEN regexp_full_match(text, '\d{4}-\d\d-\d\dT([01]\d|2[0-3])(:[0-5]\d){2}\.\d{3}Z')
                  AND text NOT LIKE '0000%'
                 THEN try_strptime(text, '%Y-%m-%dT%H:%M:%S.%gZ') END AS iso,
-           try_cast(regexp_extract(trim(time, ' '), '^([01]\d|2[0-3])(:[0-5]\d){2}$') AS TIME) AS clock
+           try_cast(regexp_extract(trim(time, ' '), '^([01]\d|2[0-3])(:[0-5]\d){2}$')
+                    AS TIME) AS clock
     FROM quake_history
 )
 SELECT record_no,

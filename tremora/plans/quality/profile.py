@@ -8,18 +8,20 @@ from pyspark.sql import functions as F
 from tremora.functions import parsing
 from tremora.sources.tables import read_feed, read_history
 
+_DECIMAL = r"^\s*[+-]?[\d.]+([eE][+-]?\d+)?[dDfF]?\s*\z"
+
 
 def profile_text_columns(rows: DataFrame, table_name: str) -> DataFrame:
     """One row of exact figures per string column, from a single scan.
 
-    Values are counted first, so a frequent one crosses the shuffle once per task and is parsed once.
+    Values are counted first: a frequent one crosses the shuffle once per task and is parsed once.
     """
     names = [name for name, kind in rows.dtypes if kind == "string"]
     values = rows.select(F.posexplode(F.array(*names)).alias("place", "text"), F.lit(1).alias("n"))
     # A weightless row per column keeps the columns of an empty table in the result.
     blanks = rows.sparkSession.range(0, len(names), 1, 1).selectExpr("int(id)", "NULL", "0")
     # A failed cast is slow, and most text here is plainly no number.
-    numeric_text = F.expr(r"if(text RLIKE r'^\s*[+-]?[\d.]+([eE][+-]?\d+)?[dDfF]?\s*\z', text, NULL)")
+    numeric_text = F.when(F.col("text").rlike(_DECIMAL), F.col("text"))
     return (
         values.union(blanks)
         .groupBy("place", "text")

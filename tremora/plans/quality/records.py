@@ -12,10 +12,12 @@ from tremora.sources.store import TableStore
 from tremora.sources.tables import read_history
 
 QUARANTINE = "quakes_quarantine"
+# The depths, in km, that networks enter when they cannot resolve one.
+DEFAULT_DEPTHS = (10, 33)
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
-    """The raw records that cleaning drops, with ``reasons`` such as ``date:malformed,id:missing``."""
+    """The raw records that cleaning drops, with ``reasons`` like ``date:malformed,id:missing``."""
     faults = list_faults(
         date=day_fault,
         latitude=number_fault,
@@ -60,11 +62,14 @@ def recover_origin_times(records: DataFrame) -> DataFrame:
             F.when(parsing.is_clock_time("time"), parsing.second_of_day("time")).alias("clock"),
         )
     )
-    forms = (f"WHEN {form} IS NOT NULL THEN '{form}'" for form in ("day_first", "month_first", "iso"))
+    date_form = """CASE WHEN day_first IS NOT NULL THEN 'day_first'
+                        WHEN month_first IS NOT NULL THEN 'month_first'
+                        WHEN iso IS NOT NULL THEN 'iso'
+                        ELSE 'none' END"""
     midnight = f"unix_date(coalesce(day_first, month_first)) * {parsing.SECONDS_PER_DAY}L"
     return readings.select(
         "record_no",
-        F.expr(f"CASE {' '.join(forms)} ELSE 'none' END AS date_form"),
+        F.expr(date_form).alias("date_form"),
         F.coalesce("day_first", "month_first", parsing.utc_day("iso")).alias("origin_date"),
         F.expr(f"coalesce(iso, timestamp_seconds({midnight} + clock)) AS origin_time"),
         F.expr("(day_first <> month_first) IS TRUE AS ambiguous"),
@@ -92,7 +97,7 @@ def reconcile_years(dated: DataFrame) -> DataFrame:
 
 
 def out_of_range(quakes: DataFrame) -> DataFrame:
-    """Cleaned records with an infinite measure, an impossible coordinate or a position on a pole."""
+    """Cleaned records that have an infinite measure, lie off the globe or lie on a pole."""
     checks = {
         "infinite": ~parsing.all_finite(*history.MEASURES),
         "latitude_range": F.expr("abs(latitude) > 90"),
@@ -105,6 +110,17 @@ def out_of_range(quakes: DataFrame) -> DataFrame:
     )
 
 
+def default_depths_by_network(quakes: DataFrame) -> DataFrame:
+    """Per network and decade, the share of default depths, and the mean with and without them."""
+    is_default = F.col("depth").isin(*DEFAULT_DEPTHS)
+    return quakes.groupBy(history.source_name(), history.decade()).agg(
+        F.count("*").alias("quake_count"),
+        F.avg(is_default.cast("int")).alias("default_share"),
+        F.avg("depth").alias("mean_depth"),
+        F.avg(F.when(~is_default, F.col("depth"))).alias("mean_resolved_depth"),
+    )
+
+
 def history_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every record that cleaning drops, and list the reasons."""
     stored = quarantine_records(read_history(spark, data_dir), TableStore.temporary(spark))
@@ -124,3 +140,8 @@ def yearly_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
 def cleaned_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records that pass cleaning but would break or distort the map, the bins or the model."""
     return out_of_range(history.complete_quakes(read_history(spark, data_dir)))
+
+
+def default_depth_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the depth chart and of the model's input is placeholder, not measurement."""
+    return default_depths_by_network(history.finite_quakes(read_history(spark, data_dir)))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tremora.operators import feed
 from tremora.operators.history import MEASURES
-from tremora.operators.ordered import next_value, scan, sum_so_far
+from tremora.operators.ordered import next_value, row_number, scan
 from tremora.sources.store import TableStore
 from tremora.sources.tables import read_feed, small_table
 from tremora.sources.versions import VersionedStore
@@ -27,7 +27,7 @@ _EVENTS_SCHEMA = """
 
 
 def quarterly_deliveries(reports: DataFrame) -> Iterator[tuple[str, DataFrame]]:
-    """The raw feed by calendar quarter of ``fetched_at``, oldest first, labeled like ``2024-Q1``."""
+    """The raw feed by quarter of ``fetched_at``, oldest first, labeled like ``2024-Q1``."""
     quarters = (
         reports.groupBy(F.year("fetched_at"), F.quarter("fetched_at"))
         .agg(F.expr("string(min(fetched_at))"), F.expr("string(max(fetched_at))"))
@@ -85,7 +85,7 @@ def version_periods(reports: DataFrame) -> DataFrame:
         published,
         ["event_id"],
         ["valid_from"],
-        number=sum_so_far("1"),
+        number=row_number(),
         valid_to=next_value("valid_from"),
     )
     return numbered.withColumn("version", F.expr("int(number)")).select(

@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tremora.functions import parsing
 from tremora.operators import feed
-from tremora.operators.ordered import exact_median
+from tremora.operators.ordered import exact_median, gap_statistics
 from tremora.sources.scratch import materialize
 from tremora.sources.tables import read_feed
 
 # With 2^14 buckets, a distinct count has a standard error of about 0.8%.
 SKETCH_BITS = 14
+_MICROS_PER_HOUR = 3_600_000_000
 
 
 def month_end_totals(reports: DataFrame) -> DataFrame:
@@ -31,7 +33,8 @@ def month_end_totals(reports: DataFrame) -> DataFrame:
         reports.where("event_id IS NOT NULL")
         .groupBy("event_id", "month")
         .agg(feed.newest("withdrawn", "magnitude").alias("state"))
-        .withColumns({"state": F.max("state").over(by_month), "until": F.lead("month").over(by_month)})
+        .withColumn("state", F.max("state").over(by_month))
+        .withColumn("until", F.lead("month").over(by_month))
         .withColumn("magnitude", F.expr("if(state.withdrawn, NULL, state.magnitude)"))
         .groupBy(F.col("month").alias("since"), "until")
         .agg(
@@ -68,7 +71,9 @@ def revisions_by_network(reports: DataFrame) -> DataFrame:
             feed.newest("magnitude").alias("newest"),
         )
         .selectExpr(
-            "earliest.net", "earliest.delay_ms", "abs(newest.magnitude - earliest.magnitude) change"
+            "earliest.net",
+            "earliest.delay_ms",
+            "abs(newest.magnitude - earliest.magnitude) AS change",
         )
     )
     changes = events.groupBy("net").agg(
@@ -81,6 +86,22 @@ def revisions_by_network(reports: DataFrame) -> DataFrame:
     )
 
 
+def silences_by_network(reports: DataFrame) -> DataFrame:
+    """The usual and the longest time between the fetches that brought a network's typed reports.
+
+    A network that was heard from only once has no gap and is left out.
+    """
+    heard = reports.select("net", F.unix_micros(parsing.utc_instant("fetched_at")).alias("micros"))
+    return gap_statistics(heard, ["net"], "micros").select(
+        "net",
+        (F.col("gap_count") + 1).alias("fetch_count"),
+        (F.col("median_gap") / _MICROS_PER_HOUR).alias("median_gap_hours"),
+        (F.col("max_gap") / _MICROS_PER_HOUR).alias("longest_gap_hours"),
+        F.timestamp_micros("max_gap_end").alias("longest_gap_end"),
+        F.timestamp_micros("latest").alias("last_heard"),
+    )
+
+
 def estimate_distinct_events(reports: DataFrame) -> DataFrame:
     """Reports and estimated different events by network and month, with ``ALL`` totals.
 
@@ -110,6 +131,11 @@ def network_revision_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions_by_network(feed.event_reports(read_feed(spark, data_dir)))
 
 
+def network_silence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each network went unheard in the feed, to tell outages from quiet spells."""
+    return silences_by_network(feed.typed_reports(read_feed(spark, data_dir)))
+
+
 def distinct_events_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different events lie behind the report counts."""
     return estimate_distinct_events(feed.event_reports(read_feed(spark, data_dir)))

@@ -30,6 +30,25 @@ def mark_aftershocks(timed: DataFrame, window: Reach = TRIGGER_WINDOW) -> DataFr
     )
 
 
+def independent_events_by_year(timed: DataFrame, window: Reach = TRIGGER_WINDOW) -> DataFrame:
+    """Each year's events, and the count and magnitudes of those that are no aftershocks.
+
+    An event is represented by its last entry, so that a record cannot trigger its own correction.
+    """
+    events = history.latest_entries(timed, ["year", "t", "latitude", "longitude", "magnitude"])
+    independent = F.when(~F.col("is_aftershock"), F.col("magnitude"))
+    return (
+        mark_aftershocks(events, window)
+        .groupBy("year")
+        .agg(
+            F.count("*").alias("event_count"),
+            F.count(independent).alias("independent_count"),
+            F.avg(independent).alias("avg_magnitude"),
+            F.max(independent).alias("max_magnitude"),
+        )
+    )
+
+
 def trace_families(timed: DataFrame, window: Reach = TRIGGER_WINDOW) -> DataFrame:
     """Each record's parent, the mainshock at the end of its chain of parents, and their distance.
 
@@ -55,6 +74,34 @@ def trace_families(timed: DataFrame, window: Reach = TRIGGER_WINDOW) -> DataFram
     )
 
 
+def summarize_sequences(timed: DataFrame, window: Reach = TRIGGER_WINDOW) -> DataFrame:
+    """One row per mainshock of :func:`trace_families` that has aftershocks.
+
+    ``magnitude_gap`` is its lead over the strongest of them, which Båth's law puts near 1.2.
+    """
+    events = _as_points(timed)
+    descent = follow_to_roots(materialize(_triggers(events, window, any_will_do=False)))
+    sequences = (
+        descent.join(events.withColumnRenamed("record_no", "node"), "node")
+        .groupBy(F.col("root").alias("record_no"))
+        .agg(
+            F.count("*").alias("aftershock_count"),
+            F.max("steps").alias("generations"),
+            F.max("t").alias("last_origin"),
+            F.max("magnitude").alias("strongest"),
+        )
+    )
+    return events.join(sequences, "record_no").selectExpr(
+        "record_no",
+        "timestamp_seconds(t) AS origin_time",
+        "magnitude",
+        "aftershock_count",
+        "generations",
+        f"(last_origin - t) / {SECONDS_PER_DAY} AS duration_days",
+        "magnitude - strongest AS magnitude_gap",
+    )
+
+
 def find_swarms(
     timed: DataFrame, neighborhood: Reach = SWARM_NEIGHBORHOOD, min_events: int = 5
 ) -> DataFrame:
@@ -68,11 +115,21 @@ def aftershock_declustering(spark: SparkSession, data_dir: str) -> DataFrame:
     return mark_aftershocks(history.timed_quakes(read_history(spark, data_dir)))
 
 
+def declustered_yearly_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly table without repeated entries and aftershocks, which inflate single years."""
+    return independent_events_by_year(history.timed_quakes(read_history(spark, data_dir)))
+
+
 def aftershock_family_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link each aftershock to its trigger, and follow the chains back to the mainshock."""
     return trace_families(history.timed_quakes(read_history(spark, data_dir)))
 
 
+def aftershock_sequence_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many aftershocks each mainshock had, for how long, and how close they came to it."""
+    return summarize_sequences(history.timed_quakes(read_history(spark, data_dir)))
+
+
 def spacetime_density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Swarms and sequences as dense clusters, whatever their magnitudes."""
     return find_swarms(history.timed_quakes(read_history(spark, data_dir)))

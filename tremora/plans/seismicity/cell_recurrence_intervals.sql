@@ -1,5 +1,6 @@
 WITH occurrences AS (
-    SELECT DISTINCT floor(latitude)::INT AS cell_lat, floor(longitude)::INT AS cell_lon, origin_time, t
+    SELECT DISTINCT floor(latitude)::INT AS cell_lat, floor(longitude)::INT AS cell_lon,
+                    origin_time, t
     FROM timed_quakes WHERE magnitude >= 5
 ),
 gaps AS (

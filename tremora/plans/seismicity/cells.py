@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tremora.functions import aggregates, geo
 from tremora.functions.parsing import SECONDS_PER_DAY
 from tremora.operators import history
-from tremora.operators.ordered import is_middle, max_before, scan, value_ranks
+from tremora.operators.ordered import gap_statistics
 from tremora.sources.tables import read_history
 
 _CELL = ("cell_lat", "cell_lon")
@@ -40,18 +40,12 @@ def recurrence_by_cell(timed: DataFrame, min_magnitude: float = 5.0) -> DataFram
     Records with the same origin time are one occurrence. The median is exact.
     """
     strong = timed.where(F.col("magnitude") >= min_magnitude).withColumns(geo.degree_cell())
-    occurrences = scan(strong.select(*_CELL, "t").distinct(), _CELL, ["t"], previous=max_before("t"))
-    gaps = occurrences.selectExpr(*_CELL, "t", "t - previous AS gap")
-    return (
-        value_ranks(gaps, _CELL, "gap", F.max("t").alias("latest"))
-        .groupBy(*_CELL)
-        .agg(
-            F.expr("sum(ties) AS gap_count"),
-            F.expr(f"sum(gap * ties) / sum(ties) / {SECONDS_PER_DAY} AS mean_gap_days"),
-            F.expr(f"avg(if({is_middle()}, gap, NULL)) / {SECONDS_PER_DAY} AS median_gap_days"),
-            F.expr(f"max(gap) / {SECONDS_PER_DAY} AS max_gap_days"),
-            F.expr("timestamp_seconds(max(latest)) AS last_origin"),
-        )
+    in_days = (
+        (F.col(gap) / SECONDS_PER_DAY).alias(f"{gap}_days")
+        for gap in ("mean_gap", "median_gap", "max_gap")
+    )
+    return gap_statistics(strong, _CELL, "t").select(
+        *_CELL, "gap_count", *in_days, F.timestamp_seconds("latest").alias("last_origin")
     )
 
 

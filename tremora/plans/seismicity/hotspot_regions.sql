@@ -1,6 +1,7 @@
 WITH RECURSIVE cells AS (
     SELECT floor(10 * latitude)::INT AS grid_row,
-           floor(10 * if(longitude = 180, -180, longitude))::INT AS grid_col, count(*) AS quake_count
+           floor(10 * if(longitude = 180, -180, longitude))::INT AS grid_col,
+           count(*) AS quake_count
     FROM located_quakes GROUP BY ALL
 ),
 dense AS MATERIALIZED (

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tremora.operators import history
-from tremora.operators.ordered import max_before, scan, sum_so_far
+from tremora.operators.ordered import max_before, row_number, scan, sum_so_far
 from tremora.sources.scratch import materialize
 from tremora.sources.tables import read_history
 
@@ -19,12 +19,9 @@ def b_values(quakes: DataFrame) -> DataFrame:
     worked out on each group's histogram, so the events pass through one partial aggregation only.
     """
     by_frequency = Window.partitionBy("source", "decade").orderBy(F.desc("count"), "m")
+    mean_excess = "sum(complete * (m - completeness)) / sum(complete)"
     return (
-        quakes.groupBy(
-            history.source_name(),
-            F.expr("year - year % 10 AS decade"),
-            F.expr("floor(10 * magnitude + 0.5D) / 10 AS m"),
-        )
+        quakes.groupBy(history.source_name(), history.decade(), _nearest_tenth().alias("m"))
         .count()
         .withColumn("completeness", F.first("m").over(by_frequency))
         .withColumn("complete", F.expr("if(m >= completeness, count, 0)"))
@@ -33,13 +30,33 @@ def b_values(quakes: DataFrame) -> DataFrame:
             F.expr("sum(count) AS quake_count"),
             F.expr("max(completeness) AS completeness"),
             F.expr("sum(complete) AS complete_count"),
-            F.expr("log10(e()) / (sum(complete * (m - completeness)) / sum(complete) + 0.05) b_value"),
+            F.expr(f"log10(e()) / ({mean_excess} + 0.05) AS b_value"),
         )
     )
 
 
+def exceedance_rates(quakes: DataFrame) -> DataFrame:
+    """Per decade and magnitude, to a tenth: the events of that size, and of at least that size.
+
+    The yearly rate is over the decade's years that have any record, so that the first and last
+    decade compare with the full ones. The windows run over each decade's histogram.
+    """
+    decade = Window.partitionBy("decade")
+    strongest_first = decade.orderBy(F.desc("magnitude"))
+    years_seen = F.expr("bit_or(shiftleft(1, year % 10))")
+    return (
+        quakes.select("year", history.decade(), _nearest_tenth().alias("magnitude"))
+        .groupBy("decade", "magnitude")
+        .agg(F.count("*").alias("quake_count"), years_seen.alias("years_seen"))
+        .withColumn("at_least_count", F.sum("quake_count").over(strongest_first))
+        .withColumn("years", F.bit_count(F.bit_or("years_seen").over(decade)))
+        .withColumn("at_least_per_year", F.col("at_least_count") / F.col("years"))
+        .drop("years_seen", "years")
+    )
+
+
 def energy_release(timed: DataFrame) -> DataFrame:
-    """All records in time order, with radiated energy, its running total, and new magnitude records.
+    """All records in time order, with their energy, its running total, and new magnitude records.
 
     Energy follows the Gutenberg-Richter relation log E = 1.5 M + 4.8, in joules.
     """
@@ -50,7 +67,7 @@ def energy_release(timed: DataFrame) -> DataFrame:
         events,
         [],
         ["t", "record_no"],
-        sequence_no=sum_so_far("1"),
+        sequence_no=row_number(),
         cumulative_joules=sum_so_far("energy_joules"),
         strongest_before=max_before("magnitude"),
     ).selectExpr(
@@ -68,6 +85,15 @@ def magnitude_completeness_b_value(spark: SparkSession, data_dir: str) -> DataFr
     return b_values(history.finite_quakes(read_history(spark, data_dir)))
 
 
+def magnitude_exceedance_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The frequency-magnitude curve of each decade: how often each size is reached per year."""
+    return exceedance_rates(history.finite_quakes(read_history(spark, data_dir)))
+
+
 def cumulative_energy_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running total of seismic energy through the whole catalog."""
     return energy_release(history.timed_quakes(read_history(spark, data_dir)))
+
+
+def _nearest_tenth() -> Column:
+    return F.expr("floor(10 * magnitude + 0.5D) / 10")

@@ -80,7 +80,7 @@ def cluster_epicenters(quakes: DataFrame, k: int = 20, seed: int = learning.SEED
     centers = _fit_centers(points, k, seed)
     while True:
         clusters = materialize(_assign_to_centers(points, centers))
-        means = {row.cluster_id: row.mean for row in clusters.select("cluster_id", "mean").collect()}
+        means = dict(clusters.select("cluster_id", "mean").collect())
         if all(math.dist(centers[i], mean) <= _CENTER_TOLERANCE for i, mean in means.items()):
             return clusters.drop("mean")
         centers = [means.get(i, center) for i, center in enumerate(centers)]

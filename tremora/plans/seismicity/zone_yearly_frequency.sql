@@ -1,5 +1,6 @@
 WITH zones AS (
-    SELECT zone_id, zone_name, [c.longitude FOR c IN outline] AS xs, [c.latitude FOR c IN outline] AS ys
+    SELECT zone_id, zone_name,
+           [c.longitude FOR c IN outline] AS xs, [c.latitude FOR c IN outline] AS ys
     FROM seismic_zones
     WHERE len(outline) >= 3
       AND len([c FOR c IN outline IF isfinite(c.longitude) AND isfinite(c.latitude)]) = len(outline)

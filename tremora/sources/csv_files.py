@@ -16,6 +16,11 @@ def snake_case(header: str) -> str:
     return re.sub(r"\W+", " ", spaced).strip().replace(" ", "_").lower() or header
 
 
+def with_snake_case_names(rows: DataFrame) -> DataFrame:
+    """Rename every column by :func:`snake_case`."""
+    return rows.toDF(*map(snake_case, rows.columns))
+
+
 def require_columns(rows: DataFrame, names: Iterable[str], origin: str) -> None:
     """Raise :class:`MissingColumnsError`, naming ``origin``, unless ``rows`` has every column."""
     missing = [name for name in names if name not in rows.columns]
@@ -35,7 +40,7 @@ def read_csv(
     Set ``multiline`` only if fields hold line breaks, since such files cannot be split over tasks.
     """
     rows = spark.read.csv(path, header=True, escape='"', multiLine=multiline, enforceSchema=False)
-    rows = rows.toDF(*map(snake_case, rows.columns))
+    rows = with_snake_case_names(rows)
     require_columns(rows, required, path)
     return rows
 

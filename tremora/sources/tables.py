@@ -72,12 +72,14 @@ def stream_files(spark: SparkSession, path: str, schema: str, **options: str) ->
 
 def stream_history(spark: SparkSession, data_dir: str, **options: str) -> DataFrame:
     """The historical catalog as a stream of its files."""
-    return stream_files(spark, _file_or_folder(data_dir, "quake_history"), HISTORY_SCHEMA, **options)
+    path = _file_or_folder(data_dir, "quake_history")
+    return stream_files(spark, path, HISTORY_SCHEMA, **options)
 
 
 def stream_feed(spark: SparkSession, data_dir: str, **options: str) -> DataFrame:
     """The feed as a stream of its files."""
-    return stream_files(spark, _file_or_folder(data_dir, "quake_feed"), FEED_SCHEMA, **options)
+    path = _file_or_folder(data_dir, "quake_feed")
+    return stream_files(spark, path, FEED_SCHEMA, **options)
 
 
 def _file_or_folder(data_dir: str, name: str) -> str:

@@ -27,12 +27,13 @@ class StrongEventAlerts(SnapshotJob):
     output_mode = "update"
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        strong = f"if(magnitude >= {STRONG_MAGNITUDE}, struct(fetched_at, report_no, magnitude), NULL)"
+        is_strong = F.col("magnitude") >= STRONG_MAGNITUDE
+        first_strong = F.min(F.when(is_strong, F.struct("fetched_at", "report_no", "magnitude")))
         return (
             feed.event_reports(arrivals)
             .withColumn("fetched_at", parsing.utc_instant("fetched_at"))
             .groupBy("event_id")
-            .agg(F.expr(f"min({strong}) AS alert"), feed.newest("withdrawn", "magnitude").alias("now"))
+            .agg(first_strong.alias("alert"), feed.newest("withdrawn", "magnitude").alias("now"))
             .where("alert IS NOT NULL")
             .selectExpr(
                 "event_id",
@@ -64,7 +65,8 @@ class CellRecordAlerts(StreamJob):
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         cell = geo.degree_cell()
         by_cell = self._located.withColumns(cell).groupBy(*cell)
-        maxima = self.pinned_table("maxima", by_cell.agg(F.max("magnitude").alias("historical_max")))
+        strongest = F.max("magnitude").alias("historical_max")
+        maxima = self.pinned_table("maxima", by_cell.agg(strongest))
         alerts = (
             feed.typed_reports(arrivals)
             .where(geo.on_globe() & F.isnotnull("magnitude"))

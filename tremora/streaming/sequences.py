@@ -27,7 +27,7 @@ _CELL = ("cell_lat", "cell_lon")
 class SwarmSessions(SnapshotJob):
     """Finds runs of reports in a one-degree cell with no pause of more than six hours.
 
-    Time is cut into slots as long as that pause, so the reports of a slot are always in one session.
+    Time is cut into slots as long as that pause, so a slot's reports are always in one session.
     Sessions are merged from slots, not reports: a cell has four a day however busy it is.
     """
 
@@ -45,7 +45,9 @@ class SwarmSessions(SnapshotJob):
 
     def revise(self, table: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
         sightings = batch.groupBy(*_CELL, "slot", "event_id").agg(
-            F.expr("min(t) AS first"), F.expr("max(t) AS last"), F.expr("max(magnitude) max_magnitude")
+            F.min("t").alias("first"),
+            F.max("t").alias("last"),
+            F.max("magnitude").alias("max_magnitude"),
         )
         new_spans = (
             self.append("sightings", batch_id, sightings.sortWithinPartitions("slot"))
@@ -109,13 +111,15 @@ class AftershockWatch(SnapshotJob):
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         reports = _placed_reports(arrivals).where("magnitude IS NOT NULL")
-        return reports.withColumns(geo.sphere_point()).select("report_no", "event_id", "magnitude", *AXES)
+        points = reports.withColumns(geo.sphere_point())
+        return points.select("report_no", "event_id", "magnitude", *AXES)
 
     def revise(self, table: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
         new = self.append("reports", batch_id, batch.distinct().sortWithinPartitions("t"))
         reports = self.read("reports", self._report_schema)
         strong = reports.where(f"magnitude >= {STRONG_MAGNITUDE}")
-        touched = materialize(_within_range_of(new, strong, "t", below=self.window.after).distinct())
+        touched = _within_range_of(new, strong, "t", below=self.window.after)
+        touched = materialize(touched.distinct())
         candidates = _within_range_of(touched, reports, "t", above=self.window.after)
         return table.join(touched, "report_no", "left_anti").union(
             count_followers(touched, candidates, self.window).select(*table.columns)
@@ -156,7 +160,7 @@ def _placed_reports(arrivals: DataFrame) -> DataFrame:
 def _within_range_of(
     wanted: DataFrame, stored: DataFrame, column: str, below: int = 0, above: int = 0
 ) -> DataFrame:
-    """The ``stored`` rows in the range that ``wanted`` spans, as bounds that the scan can skip by."""
+    """The ``stored`` rows in the range that ``wanted`` spans; the scan skips by those bounds."""
     low, high = wanted.agg(F.min(column), F.max(column)).collect()[0]
     if low is None:
         return stored.limit(0)

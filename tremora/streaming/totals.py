@@ -58,7 +58,7 @@ class DailyActivity(SnapshotJob):
                 "magnitude",
                 parsing.utc_day("origin_time").alias("event_date"),
             )
-            .selectExpr("*", f"unix_micros(fetched_at) - unix_micros(origin_time) > {limit} AS late")
+            .withColumn("late", F.unix_micros("fetched_at") - F.unix_micros("origin_time") > limit)
         )
         event = ("event_date", "net", "event_id")
         events = reports.where("NOT late AND event_id IS NOT NULL").select(*event)
