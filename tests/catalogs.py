@@ -183,7 +183,7 @@ def awkward_downloads() -> list[dict]:
         ["\N{BYTE ORDER MARK}" + header, *body],
         ['"MAG",depth,Longitude,LATITUDE,time,mag', "4,3,2,1,t,9"],
         ["time, latitude,longitude,depth", *body],
-        ['time,"latitude', *body],
+        ['time,"latitude', *body, 'time,"latitude'],
         ["", *body],
         [None, *body],
         [header],

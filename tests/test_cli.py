@@ -44,6 +44,14 @@ def test_a_report_is_written_to_a_new_folder(spark, run, awkward_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/out").count() == 400
 
 
+def test_ingesting_a_folder_with_one_unusable_file(run, store, tmp_path):
+    write_inputs(tmp_path)
+    assert run(f"ingest --files {tmp_path}/*.csv --store {store.location}") == 0
+    assert store.read("recent_events").count() == 3
+    (rejected,) = store.read("rejected_files").join(store.read("file_audit"), "file_id").collect()
+    assert rejected.file_path.endswith("history.csv") and rejected.reason == "missing_columns:mag"
+
+
 @pytest.mark.parametrize(
     ("choice", "table"),
     [

@@ -1,7 +1,7 @@
 """What the quality jobs set aside: nothing is lost, and everything has a reason."""
 
 from tests import catalogs
-from tests.comparing import assert_same_rows, sorted_rows
+from tests.comparing import assert_same_rows, settings, sorted_rows
 from tremora.plans.batch import etl
 from tremora.plans.quality import downloads, records
 from tremora.sources.tables import read_download_lines, read_history
@@ -24,6 +24,19 @@ def test_all_of_a_records_faults_are_named(spark):
     ]
 
 
+def test_lines_are_numbered_in_file_order_when_files_are_split(spark, tmp_path):
+    files = {"long.csv": [f"line {n}" * (n % 3) for n in range(500)], "short.csv": ["only line"]}
+    for name, lines in files.items():
+        (tmp_path / name).write_text("\r\n".join(lines))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        numbered = downloads.read_files_by_line(spark, str(tmp_path))
+    assert sorted_rows(numbered.drop("file_id")) == [
+        (f"file:{tmp_path / name}", line_no, text)
+        for name, lines in files.items()
+        for line_no, text in enumerate(lines, 1)
+    ]
+
+
 def test_rejected_files_and_lines_are_quarantined_with_reasons(spark, store, awkward_dir):
     lines = read_download_lines(spark, awkward_dir)
     accepted = downloads.ingest_downloads(lines, store)

@@ -6,7 +6,7 @@ import pytest
 
 from tests.comparing import assert_same_rows, settings, sorted_rows
 from tremora.errors import MissingColumnsError
-from tremora.sources import csv_files, scratch
+from tremora.sources import csv_files, filesystem, scratch
 from tremora.sources.store import TableStore
 from tremora.sources.tables import small_table
 from tremora.sources.versions import VersionedStore
@@ -80,6 +80,14 @@ def test_only_a_writers_own_versions_expire(spark, tmp_path):
     assert len(list(tmp_path.glob("*/numbers"))) == 2
 
 
+def test_a_scope_removes_its_own_scratch_tables_only(spark):
+    outside = scratch.materialize(spark.range(3))
+    with scratch.scratch_scope(spark):
+        files = scratch.materialize(outside).inputFiles()
+    assert files and not any(filesystem.exists(spark, file) for file in files)
+    assert outside.count() == scratch.materialize(outside).count() == 3
+
+
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     root = Path(scratch.checkpoint_root(spark).removeprefix("file:"))
     files = scratch.materialize(spark.range(3)).inputFiles()

@@ -11,7 +11,7 @@ import pytest
 from tests.brute_force import components_of, distances_km
 from tests.comparing import sorted_rows
 from tremora.functions import geo
-from tremora.operators import linkage, nearest, range_counts, spacetime
+from tremora.operators import linkage, nearest, partners, range_counts, spacetime
 from tremora.operators.spacetime import AXES, Reach
 from tremora.sources.scratch import materialize
 
@@ -59,21 +59,21 @@ def test_pairs_in_reach(spark, reach):
 
 @pytest.mark.parametrize("any_will_do", [False, True])
 def test_the_best_partner_is_found_beyond_the_shortlists(spark, monkeypatch, any_will_do):
-    monkeypatch.setattr(spacetime, "SHORTLIST", 3)
-    monkeypatch.setattr(spacetime, "FEW_PROBES", 40)
+    monkeypatch.setattr(partners, "SHORTLIST", 3)
+    monkeypatch.setattr(partners, "FEW_PROBES", 40)
     points, reach = scatter(600, seed=2), Reach(20, 100, 0)
     rows = placed(spark, points)
-    found = spacetime.best_in_reach(
+    found = partners.best_in_reach(
         rows.selectExpr("node AS probe", "node AS bound", *AXES),
         rows.selectExpr("node AS rank", *AXES),
         reach,
         any_will_do=any_will_do,
     )
-    partners = [(a, b) for a, b in node_pairs(points, in_reach(points, reach)) if b < a]
-    lowest = sorted(dict(reversed(partners)).items())
+    eligible = [(a, b) for a, b in node_pairs(points, in_reach(points, reach)) if b < a]
+    lowest = sorted(dict(reversed(eligible)).items())
     found = sorted_rows(found)
     if any_will_do:
-        assert set(found) <= set(partners) and list(dict(found)) == list(dict(lowest))
+        assert set(found) <= set(eligible) and list(dict(found)) == list(dict(lowest))
     else:
         assert found == lowest
 
@@ -136,6 +136,7 @@ def test_labels_in_reach_count_once(spark, monkeypatch, few_comparisons):
 def test_nearest_neighbors_however_far(spark, monkeypatch, k, point_count, block_rows):
     monkeypatch.setattr(nearest, "BLOCK_ROWS", block_rows)
     monkeypatch.setattr(nearest, "FAN_OUT", 6)
+    monkeypatch.setattr(nearest, "PARTY_SIZE", 20)
     points = scatter(point_count, seed=5).rename(columns={"node": "id"})
     queries = scatter(120, seed=6).rename(columns={"node": "id"})
     points.loc[1::6, "label"] = points.id.astype(str)

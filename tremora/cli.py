@@ -83,6 +83,9 @@ def build_parser() -> ArgumentParser:
     report.add_argument("name", choices=reports.reports(), metavar="NAME", help="see: tremora list")
     report.add_argument("--output", help="a new Parquet folder; without it, some rows are printed")
 
+    ingest = command("ingest", _ingest, _store_arguments)
+    ingest.add_argument("--files", required=True, help="a folder or glob of recent-events CSVs")
+
     publish = command("publish", _publish, _data_argument, _store_arguments)
     publish.add_argument("table", choices=["quarantine", "downloads", "versions", "tiles"])
 
@@ -177,17 +180,23 @@ def _report(spark: SparkSession, args: Namespace) -> None:
         rows.show()
 
 
+def _ingest(spark: SparkSession, args: Namespace) -> None:
+    """Audit and parse CSV downloads with differing headers, setting broken input aside."""
+    downloads.ingest_files(args.files, _store(spark, args))
+
+
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Overwrite the rejected records, the parsed downloads, the event versions or the map tiles."""
-    store, raw_history = _store(spark, args), tables.read_history
+    store = _store(spark, args)
     if args.table == "quarantine":
-        records.quarantine_records(raw_history(spark, args.data), store)
+        records.quarantine_records(tables.read_history(spark, args.data), store)
     elif args.table == "downloads":
         downloads.ingest_downloads(tables.read_download_lines(spark, args.data), store)
     elif args.table == "versions":
         events.store_version_periods(tables.read_feed(spark, args.data), store)
     else:
-        tiles.store_tile_pyramid(history.located_quakes(raw_history(spark, args.data)), store)
+        quakes = history.located_quakes(tables.read_history(spark, args.data))
+        tiles.store_tile_pyramid(quakes, store)
 
 
 def _deliver(spark: SparkSession, args: Namespace) -> None:

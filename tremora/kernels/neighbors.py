@@ -1,4 +1,7 @@
-"""Nearest neighbors inside one block of :mod:`tremora.operators.nearest`."""
+"""Nearest neighbors inside one block of :mod:`tremora.operators.nearest`.
+
+Positions lie on a sphere of radius ``globe_km``. A query's ``radius`` bounds its search.
+"""
 
 from __future__ import annotations
 
@@ -30,13 +33,14 @@ class _Level(NamedTuple):
 
 
 def search_home_blocks(
-    batches: Iterable[pa.RecordBatch], block_rows: int, k: int, radius_km: float
+    batches: Iterable[pa.RecordBatch], block_rows: int, k: int, globe_km: float
 ) -> Iterator[pa.RecordBatch]:
     """Cut sorted points and queries into blocks, and search each block for its own queries."""
     for number, block in enumerate(in_chunks(batches, block_rows)):
         points = block.filter(block["is_point"])
         queries = block.filter(pc.invert(block["is_point"]))
-        found = _search(points, queries, k, radius_km)
+        unbounded = queries.append_column("radius", pa.repeat(np.inf, len(queries)))
+        found = _search(points, unbounded, k, globe_km)
         labels = pc.value_counts(points["label"].drop_null())
         assured = len(points) - labels.field("counts").to_numpy().max(initial=0)
         one_label = points.num_rows > 0 and assured == 0
@@ -54,14 +58,14 @@ def search_home_blocks(
         yield from rows.to_batches()
 
 
-def search_visited_block(points: pa.Table, queries: pa.Table, k: int, radius_km: float) -> pa.Table:
+def search_visited_block(points: pa.Table, queries: pa.Table, k: int, globe_km: float) -> pa.Table:
     """Search one block for queries that are at home in another."""
-    found = _search(points.sort_by("key"), queries, k, radius_km)
+    found = _search(points.sort_by("key"), queries, k, globe_km)
     return pa.table({"id": queries["id"], "neighbors": found})
 
 
-def _search(points: pa.Table, queries: pa.Table, k: int, radius_km: float) -> pa.ListArray:
-    """Each query's ``k`` nearest among ``points`` that are sorted along the curve."""
+def _search(points: pa.Table, queries: pa.Table, k: int, globe_km: float) -> pa.ListArray:
+    """Each query's ``k`` nearest within its ``radius``; ``points`` follow the curve."""
     names = pc.unique(queries["label"].drop_null())
     points = _with_label_codes(points, names, _NO_POINT_LABEL)
     queries = _with_label_codes(queries, names, _NO_QUERY_LABEL)
@@ -73,7 +77,7 @@ def _search(points: pa.Table, queries: pa.Table, k: int, radius_km: float) -> pa
         asking = np.flatnonzero(left_out == label)
         offered = np.flatnonzero(points["label"].to_numpy() != label)
         for asker, place, meters, index in _nearest(
-            points.take(offered), queries.take(asking), k, radius_km
+            points.take(offered), queries.take(asking), k, globe_km
         ):
             distance[asking[asker], place] = meters
             point[asking[asker], place] = offered[index]
@@ -86,7 +90,7 @@ def _search(points: pa.Table, queries: pa.Table, k: int, radius_km: float) -> pa
 
 
 def _nearest(
-    points: pa.Table, queries: pa.Table, k: int, radius_km: float
+    points: pa.Table, queries: pa.Table, k: int, globe_km: float
 ) -> Iterator[tuple[np.ndarray, ...]]:
     """Runs of neighbors: the query, the place among its ``k``, the meters and the point."""
     if points.num_rows == 0:
@@ -97,13 +101,13 @@ def _nearest(
     needed = k + _namesakes(points, queries)
 
     # The points next to a query on the curve give a first radius, which is usually a tight one.
-    radius = np.full(len(queries), np.inf)
+    radius = queries["radius"].to_numpy().copy()
     if len(points) >= (run := 2 * k + 4):
         middle = np.searchsorted(points["key"].to_numpy(), queries["key"].to_numpy())
         beside = np.clip(middle - run // 2, 0, len(points) - run)[:, None] + np.arange(run)
         chords = _length(p.take(beside, axis=1) - q[:, :, None])
         chords[p_label[beside] == q_label[:, None]] = np.inf
-        radius = np.partition(chords, k - 1)[:, k - 1] + TIE_SLACK_KM
+        radius = np.minimum(radius, np.partition(chords, k - 1)[:, k - 1] + TIE_SLACK_KM)
 
     tree = _box_tree(p)
     pending = [(len(tree), np.arange(len(queries)), np.zeros(len(queries), int))]
@@ -125,7 +129,7 @@ def _nearest(
             pending.append((height - 1, asker, box))
             continue
         # The lowest boxes are the points themselves.
-        meters = np.floor(2000 * radius_km * np.arcsin(np.minimum(gap / (2 * radius_km), 1)) + 0.5)
+        meters = np.floor(2000 * globe_km * np.arcsin(np.minimum(gap / (2 * globe_km), 1)) + 0.5)
         order = np.lexsort((ids[box], meters, asker))
         order = order[(p_label[box] != q_label[asker])[order]]
         place = np.arange(len(order)) - np.searchsorted(asker[order], asker[order])

@@ -79,10 +79,11 @@ def follow_to_roots(links: DataFrame) -> DataFrame:
 
 
 def _contract_locally(edges: DataFrame) -> DataFrame:
-    # A node comes out at most once per run of edges, which bounds the window below.
-    roots = edges.mapInArrow(
+    # Sorting makes a retried task cut the same runs, so its output can stand in for the lost one.
+    roots = edges.sortWithinPartitions("a", "b").mapInArrow(
         partial(local_components, max_edges=EDGES_PER_TASK), "node bigint, root bigint"
     )
+    # A node comes out at most once per run of edges, which bounds the window.
     return roots.selectExpr(
         "*",
         "first(root) OVER (PARTITION BY node ORDER BY root) AS component",

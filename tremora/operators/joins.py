@@ -119,7 +119,7 @@ def _salted(rows: DataFrame, side: int, pieces: DataFrame, keys: Sequence[str])
         .join(F.broadcast(pieces), "_key", "left")
         .selectExpr(
             *columns,
-            f"pmod(xxhash64({', '.join(columns)}), {own}) AS _piece_{side}",
+            f"if({own} = 1, 0, pmod(xxhash64({', '.join(columns)}), {own})) AS _piece_{side}",
             f"explode(sequence(0L, {other} - 1)) AS _piece_{1 - side}",
         )
     )

@@ -9,6 +9,7 @@ from tremora.operators import spacetime
 from tremora.operators.graph import connected_components, relabel
 from tremora.operators.joins import join_lookup
 from tremora.operators.ordered import top_per_group
+from tremora.operators.partners import best_in_reach
 from tremora.operators.spacetime import AXES, CLIQUE, Reach
 from tremora.sources.scratch import materialize
 
@@ -73,7 +74,7 @@ def _missed_links(
     )
     if not probes.count():
         return None
-    found = spacetime.best_in_reach(
+    found = best_in_reach(
         probes.withColumns({"probe": F.struct("component", *AXES), "bound": F.lit(2**31)}),
         crowds.withColumn("rank", F.hash(*AXES).cast("bigint")),
         reach,

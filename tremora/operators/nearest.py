@@ -24,6 +24,7 @@ from tremora.sources.scratch import materialize
 
 BLOCK_ROWS = 131_072
 FAN_OUT = 64
+PARTY_SIZE = 16_384
 
 _NEIGHBORS = "neighbors array<struct<distance_m: bigint, point_id: bigint, value: double>>"
 _ROW = ("id", "label", "value", "x", "y", "z", "key")
@@ -112,7 +113,7 @@ def _search_at_home(rows: DataFrame, k: int) -> DataFrame:
     ``assured`` is how many of the block's points are eligible whatever label a query has, and
     ``only_label`` is set if they all share one.
     """
-    search = partial(search_home_blocks, block_rows=BLOCK_ROWS, k=k, radius_km=geo.EARTH_RADIUS_KM)
+    search = partial(search_home_blocks, block_rows=BLOCK_ROWS, k=k, globe_km=geo.EARTH_RADIUS_KM)
     schema = f"""{rows.schema.toDDL()}, {_NEIGHBORS}, number bigint, first_key bigint,
                  last_key bigint, assured bigint, only_label string"""
     radius = f"nvl(get(neighbors, {k - 1}).distance_m / 1000 + {TIE_SLACK_KM}D, double('inf'))"
@@ -167,18 +168,18 @@ def _descend(frontier: DataFrame, boxes: DataFrame, k: int) -> DataFrame:
 
 def _search_abroad(visitors: DataFrame, points: DataFrame, k: int) -> DataFrame:
     """Search the visited blocks. A block with many visitors is copied to several parties."""
-    party_count = F.ceil(F.count("*") / BLOCK_ROWS).alias("parties")
+    party_count = F.ceil(F.count("*") / PARTY_SIZE).alias("parties")
     demand = materialize(visitors.groupBy("box").agg(party_count))
     parties = join_lookup(visitors, demand, ["box"]).selectExpr(
-        *_ROW, "box", "pmod(xxhash64(id), parties) AS party"
+        *_ROW, "radius", "box", "pmod(xxhash64(id), parties) AS party"
     )
     hosts = join_lookup(points, demand, ["box"]).selectExpr(
         *_ROW, "box", "explode(sequence(0L, parties - 1)) AS party"
     )
-    radius_km = geo.EARTH_RADIUS_KM
+    globe_km = geo.EARTH_RADIUS_KM
 
     def visit(block: pa.Table, party: pa.Table) -> pa.Table:
-        return search_visited_block(block, party, k, radius_km)
+        return search_visited_block(block, party, k, globe_km)
 
     together = hosts.groupBy("box", "party").cogroup(parties.groupBy("box", "party"))
     return together.applyInArrow(visit, f"id bigint, {_NEIGHBORS}")

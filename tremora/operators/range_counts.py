@@ -28,9 +28,13 @@ def count_labels_in_reach(probes: DataFrame, points: DataFrame, reach: Reach) ->
     In dense data a probe meets bundles of labels first, then single labels, then their points. It
     takes over the totals of each box that its reach covers, and opens only those that it cuts.
     """
-    sites = points.groupBy(*_PROBE).agg(F.max("value").alias("value"))
-    sites = materialize(spacetime.in_own_cell(sites, reach).withColumnRenamed("label", "other"))
-    probes = spacetime.in_cells_within_reach(probes.select(*_PROBE).distinct(), reach)
+    probes = materialize(spacetime.in_cells_within_reach(probes.select(*_PROBE).distinct(), reach))
+    reached = probes.select("cell").distinct()
+    sites = materialize(
+        join_lookup(spacetime.in_own_cell(points, reach), reached, ["cell"], no_larger_than=probes)
+        .groupBy("cell", F.col("label").alias("other"), *AXES)
+        .agg(F.max("value").alias("value"))
+    )
     address, finds = ["cell"], []
     if _comparisons_per_site(probes, sites) > FEW_COMPARISONS:
         labels = materialize(_label_boxes(sites, reach))

@@ -10,25 +10,17 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremora.functions.geo import EARTH_RADIUS_KM, chord_km
 from tremora.operators.joins import join_lookup
-from tremora.operators.ordered import top_per_group
 from tremora.sources.scratch import materialize
 
 AXES = ("t", "x", "y", "z")
 CLIQUE = ("clique_t", "clique_x", "clique_y", "clique_z")
 
-# How many of a cell's best points a probe is tried against before the cell is split.
-SHORTLIST = 32
-# A cell with no more open probes than this is searched through instead of being split.
-FEW_PROBES = 128
-# Cells this many halvings down are centimeters wide, and are always searched through.
-_DEEPEST_LEVEL = 24
 _INDEXES = ("cell_t", "cell_x", "cell_y", "cell_z")
 _SLACK_KM = 1e-6
 
@@ -118,16 +110,16 @@ def in_own_cell(points: DataFrame, reach: Reach, level: int = 0) -> DataFrame:
 
 def in_cells_within_reach(probes: DataFrame, reach: Reach) -> DataFrame:
     """One row for each probe and ``cell`` that it reaches."""
-    return _fan_out(probes, reach, level=0).drop(*_INDEXES)
+    return fan_out(probes, reach, level=0).drop(*_INDEXES)
 
 
 def pairs_in_reach(probes: DataFrame, points: DataFrame, reach: Reach) -> DataFrame:
     """Each probe with each point within its reach; the point's columns start with ``other_``.
 
     The result grows with the product of the two densities. Use it where the pairs are the answer
-    or one side is known to be sparse, and :func:`best_in_reach` where one partner is enough.
+    or one side is known to be sparse, and :mod:`tremora.operators.partners` where one is enough.
     """
-    others = _as_others(in_own_cell(points, reach), ["cell"])
+    others = as_others(in_own_cell(points, reach), ["cell"])
     pairs = join_lookup(in_cells_within_reach(probes, reach), others, ["cell"], split_lookup=True)
     return pairs.where(reach.holds("other_")).drop("cell")
 
@@ -138,7 +130,7 @@ def unlike_pairs_in_reach(points: DataFrame, reach: Reach, label: str) -> DataFr
     A probe first learns which other labels its cells hold, and is joined to just those. However
     many points of one label crowd a cell, they are never compared with each other.
     """
-    others = _as_others(in_own_cell(points, reach), ["cell"])
+    others = as_others(in_own_cell(points, reach), ["cell"])
     address = ["cell", f"other_{label}"]
     addresses = others.select(*address)
     probes = in_cells_within_reach(points, reach)
@@ -148,50 +140,7 @@ def unlike_pairs_in_reach(points: DataFrame, reach: Reach, label: str) -> DataFr
     return pairs.where(reach.holds("other_")).drop("cell")
 
 
-def best_in_reach(
-    probes: DataFrame,
-    points: DataFrame,
-    reach: Reach,
-    keys: Sequence[str] = (),
-    *,
-    any_will_do: bool = False,
-) -> DataFrame:
-    """For each ``probe``, the lowest ``rank`` below its ``bound`` among the points within reach.
-
-    Probes and points must agree on ``keys``. Probes that find nothing are left out. With
-    ``any_will_do`` a probe stops at its first find, which need not be the lowest.
-
-    Probes are tried against each cell's shortlist of best points only. That settles the cell if one
-    of them is within reach, or if the last of them cannot beat what the probe has already. A cell
-    left open by many probes is split and tried again; one left open by few is searched through.
-    The answer is exact, and however dense a cell is, its pairs are never listed.
-    """
-    asker, cell = ["probe", *keys], ["cell", *keys]
-    finds = []
-    for level in range(_DEEPEST_LEVEL + 1):
-        points = in_own_cell(points, reach, level)
-        probes = _fan_out(probes, reach, level)
-        tried = materialize(_try_shortlists(probes, points, reach, keys, any_will_do))
-        finds.append(tried.where("NOT is_open").select(*asker, "rank"))
-        probes = tried.where("is_open").drop("is_open", "rank")
-
-        loads = probes.groupBy(*cell).agg(F.expr("count(*) AS open_probes"))
-        busiest = loads.agg(F.max("open_probes")).collect()[0][0]
-        if busiest is None:
-            break
-        if busiest <= FEW_PROBES or level == _DEEPEST_LEVEL:
-            finds.append(_search_through(probes, points, reach, keys))
-            break
-        crowded = materialize(loads.where(f"open_probes > {FEW_PROBES}"))
-        probes = join_lookup(probes, crowded, cell, "left")
-        finds.append(_search_through(probes.where("open_probes IS NULL"), points, reach, keys))
-        probes = probes.where("open_probes IS NOT NULL").drop("open_probes")
-        sites = join_lookup(points, crowded, cell).groupBy(*AXES, *keys)
-        points = materialize(sites.agg(F.min("rank").alias("rank")))
-    return reduce(DataFrame.union, finds).groupBy(*asker).agg(F.min("rank").alias("rank"))
-
-
-def _fan_out(probes: DataFrame, reach: Reach, level: int) -> DataFrame:
+def fan_out(probes: DataFrame, reach: Reach, level: int) -> DataFrame:
     """Copy probes to the cells that they reach; below level 0, to those inside their last cell."""
     radius = chord_km(reach.km) + _SLACK_KM
     gaps = []
@@ -208,40 +157,6 @@ def _fan_out(probes: DataFrame, reach: Reach, level: int) -> DataFrame:
     return probes.where(touched).withColumn("cell", F.xxhash64(*_INDEXES))
 
 
-def _try_shortlists(
-    probes: DataFrame, points: DataFrame, reach: Reach, keys: Sequence[str], any_will_do: bool
-) -> DataFrame:
-    """Each probe's best find so far and, marked ``is_open``, the cells that may hold a better."""
-    asker, cell = ["probe", *keys], ["cell", *keys]
-    shortlists = _as_others(top_per_group(points, cell, ["rank"], SHORTLIST), cell)
-    in_reach = reach.holds("other_")
-    # The last point of a full shortlist stays even if out of reach, to speak for those behind it.
-    met = (
-        join_lookup(probes, shortlists, cell, no_larger_than=points)
-        .where(f"({in_reach} OR other_position = {SHORTLIST}) AND other_rank < bound")
-        .selectExpr(*probes.columns, "other_rank AS rank", f"NOT ({in_reach}) AS is_open")
-        .withColumn("open_cell", F.expr("if(is_open, cell, NULL)"))
-    )
-    best = f"min(if(is_open, NULL, rank)) OVER (PARTITION BY {', '.join(asker)})"
-    return (
-        top_per_group(met, [*asker, "open_cell"], ["rank"], 1)
-        .withColumn("best", F.expr(best))
-        .where(f"best IS NULL OR rank {'=' if any_will_do else '<='} best")
-        .withColumn("bound", F.coalesce("best", "bound"))
-        .select(*probes.columns, "rank", "is_open")
-    )
-
-
-def _search_through(
-    probes: DataFrame, points: DataFrame, reach: Reach, keys: Sequence[str]
-) -> DataFrame:
-    cell = ["cell", *keys]
-    return (
-        join_lookup(_as_others(points, cell), probes, cell)
-        .where(f"other_rank < bound AND {reach.holds('other_')}")
-        .selectExpr("probe", *keys, "other_rank AS rank")
-    )
-
-
-def _as_others(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+def as_others(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Put ``other_`` before the name of every column but the ``keys``."""
     return points.toDF(*(name if name in keys else f"other_{name}" for name in points.columns))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import replace
 from itertools import product
@@ -17,6 +18,8 @@ from tremora.plans.models.inputs import training_quakes
 from tremora.sources.scratch import materialize, scratch_path
 from tremora.sources.tables import small_table
 
+log = logging.getLogger(__name__)
+
 
 class Trial(NamedTuple):
     """One forest's test. ``baseline_rmse`` is the error of predicting its training mean."""
@@ -67,6 +70,7 @@ def tune_depth(
     schema = f"max_depth int, fold int, {_TRIAL_SCHEMA}, chosen boolean"
     events, present = _in_parts(quakes, F.col("year") % folds)
     if len(present) < 2:
+        log.warning("Fewer than two folds have events, so no depth is chosen and no model saved")
         return small_table(spark, [], schema)
     forests = {depth: replace(forest, max_depth=depth) for depth in sorted(depths)}
 

@@ -14,11 +14,13 @@ from tremora.functions.csv_lines import is_well_quoted, raw_fields, unquoted
 from tremora.operators import feed
 from tremora.operators.columns import with_columns_once
 from tremora.operators.joins import join_lookup
+from tremora.operators.ordered import row_number, scan
 from tremora.sources.scratch import materialize
 from tremora.sources.store import TableStore
 from tremora.sources.tables import read_download_lines
 
 ACCEPTED = "recent_events"
+FILE_AUDIT = "file_audit"
 REJECTED_FILES = "rejected_files"
 REJECTED_LINES = "rejected_lines"
 
@@ -34,15 +36,35 @@ _LINE_KINDS = {
 }
 
 
+def read_files_by_line(spark: SparkSession, path: str) -> DataFrame:
+    """The text files under ``path`` as numbered lines; ``file_id`` is a hash of ``file_path``.
+
+    A large file is read and numbered by many tasks.
+    """
+    lines = spark.read.text(path).select(
+        F.xxhash64("_metadata.file_path").alias("file_id"),
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("read_order"),
+        F.col("value").alias("line_text"),
+    )
+    numbered = scan(lines, ["file_id"], ["file_block_start", "read_order"], line_no=row_number())
+    return numbered.select("file_id", "file_path", "line_no", "line_text")
+
+
 def read_headers(lines: DataFrame) -> DataFrame:
-    """One row per file with a readable line 1: its text, size, and where each wanted column is."""
+    """One row per file with a line 1: its text, size, and where each wanted column is.
+
+    A header that is empty or badly quoted has no fields.
+    """
     without_mark = F.regexp_replace("line_text", "^\N{BYTE ORDER MARK}", "")
     first_lines = lines.where("line_no = 1").select("file_id", without_mark.alias("line_text"))
     missing = ", ".join(f"if({name}_at < 0, '{name}', NULL)" for name in _REQUIRED)
+    names = F.transform("fields", lambda field: F.lower(unquoted(field)))
+    is_readable = F.expr("line_text <> '' AND well_quoted")
     return (
         _with_fields(first_lines)
-        .where("line_text <> '' AND well_quoted")
-        .withColumn("names", F.transform("fields", lambda field: F.lower(unquoted(field))))
+        .withColumn("names", F.when(is_readable, names).otherwise(F.array()))
         .selectExpr(
             "file_id",
             "line_text AS header",
@@ -58,7 +80,6 @@ def audit_files(lines: DataFrame) -> DataFrame:
     cases = " ".join(f"WHEN {test} THEN '{kind}'" for kind, test in _LINE_KINDS.items())
     return (
         _with_fields(_with_headers(lines))
-        .fillna({"header_fields": 0, "missing_columns": ",".join(_REQUIRED)})
         .withColumn("kind", F.expr(f"CASE WHEN line_no <= 1 THEN 'header' {cases} END"))
         .groupBy("file_id", "header_fields", "missing_columns")
         .agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in _LINE_KINDS))
@@ -70,7 +91,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     ``file_fault`` is set on all lines of a file whose header is unusable.
     """
-    file_fault = """CASE WHEN header IS NULL THEN 'unreadable_header'
+    file_fault = """CASE WHEN header_fields = 0 THEN 'unreadable_header'
                          WHEN missing_columns <> '' THEN 'missing_columns:' || missing_columns
                     END"""
     reason = """CASE WHEN file_fault IS NOT NULL THEN file_fault
@@ -113,6 +134,14 @@ def ingest_downloads(lines: DataFrame, store: TableStore) -> DataFrame:
     return store.overwrite(ACCEPTED, accepted)
 
 
+def ingest_files(path: str, store: TableStore) -> DataFrame:
+    """Ingest the files under ``path``, and store their audit with the path of each ``file_id``."""
+    lines = materialize(read_files_by_line(store.spark, path))
+    paths = lines.where("line_no = 1").select("file_id", "file_path")
+    store.overwrite(FILE_AUDIT, paths.join(audit_files(lines), "file_id"))
+    return ingest_downloads(lines, store)
+
+
 def download_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The header and line structure of each download, checked before it is loaded."""
     return audit_files(read_download_lines(spark, data_dir))
@@ -129,4 +158,5 @@ def _with_fields(lines: DataFrame) -> DataFrame:
 
 
 def _with_headers(lines: DataFrame) -> DataFrame:
-    return join_lookup(lines, materialize(read_headers(lines)), ["file_id"], "left")
+    joined = join_lookup(lines, materialize(read_headers(lines)), ["file_id"], "left")
+    return joined.fillna({"header_fields": 0, "missing_columns": ",".join(_REQUIRED)})

@@ -11,7 +11,8 @@ from tremora.operators import history
 from tremora.operators.graph import follow_to_roots
 from tremora.operators.joins import join_lookup
 from tremora.operators.linkage import density_clusters
-from tremora.operators.spacetime import AXES, Reach, best_in_reach
+from tremora.operators.partners import best_in_reach
+from tremora.operators.spacetime import AXES, Reach
 from tremora.sources.scratch import materialize
 from tremora.sources.tables import read_history
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import SparkSession
 
 # Applied only where the cluster's own configuration says nothing.
@@ -16,11 +14,15 @@ _SQL_DEFAULTS = {
 }
 
 
-def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(app_name: str) -> SparkSession:
     """Get or create a session. Master, memory and parallelism come from ``spark-submit``."""
-    spark = SparkSession.builder.appName(app_name).config(map=dict(settings or {})).getOrCreate()
-    configured = spark.sparkContext.getConf()
-    for name, value in _SQL_DEFAULTS.items():
+    spark = SparkSession.builder.appName(app_name).getOrCreate()
+    context, defaults = spark.sparkContext, dict(_SQL_DEFAULTS)
+    if context.master.startswith("local"):
+        # Streams keep a state store per shuffle partition, and 200 are too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    configured = context.getConf()
+    for name, value in defaults.items():
         if not configured.contains(name):
             spark.conf.set(name, value)
     return spark

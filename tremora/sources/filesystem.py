@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -34,10 +36,24 @@ def create_marker(spark: SparkSession, path: str) -> None:
     system.create(target, False).close()
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+def make_application_folder(spark: SparkSession, parent: str) -> str:
     """Make a uniquely named folder under ``parent`` that is removed when the application ends."""
-    folder = f"{parent}/tremora-{uuid.uuid4().hex}"
-    system, target = locate(spark, folder)
-    system.mkdirs(target)
+    system, target = _make_unique_folder(spark, parent)
     system.deleteOnExit(target)
-    return folder
+    return target.toString()
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a uniquely named folder under ``parent`` that is removed when the block ends."""
+    system, target = _make_unique_folder(spark, parent)
+    try:
+        yield target.toString()
+    finally:
+        system.delete(target, True)
+
+
+def _make_unique_folder(spark: SparkSession, parent: str) -> tuple[JavaObject, JavaObject]:
+    system, target = locate(spark, f"{parent}/tremora-{uuid.uuid4().hex}")
+    system.mkdirs(target)
+    return system, target

@@ -9,6 +9,9 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +19,7 @@ from tremora.sources import filesystem
 
 _application_folders: dict[tuple[str, str], str] = {}
 _lock = threading.Lock()
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -31,13 +35,23 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new, unused path that stays valid until the application ends."""
-    with _lock:
-        root = checkpoint_root(spark).rstrip("/")
-        key = (spark.sparkContext.applicationId, root)
-        if key not in _application_folders:
-            _application_folders[key] = filesystem.make_temporary_folder(spark, root)
-    return f"{_application_folders[key]}/{purpose}-{uuid.uuid4().hex}"
+    """A new, unused path that is valid until the application or the :func:`scratch_scope` ends."""
+    return f"{_scope_folder.get() or _application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the scratch tables that this thread makes inside it.
+
+    An application that runs for long should use this around each unit of work, and write that
+    work's results elsewhere before the block ends.
+    """
+    with filesystem.temporary_folder(spark, _application_folder(spark)) as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -47,3 +61,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     # Intermediate rows are mostly keys and coordinates, for which dictionaries only cost time.
     rows.write.option("parquet.enable.dictionary", "false").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def _application_folder(spark: SparkSession) -> str:
+    with _lock:
+        root = checkpoint_root(spark).rstrip("/")
+        key = (spark.sparkContext.applicationId, root)
+        if key not in _application_folders:
+            _application_folders[key] = filesystem.make_application_folder(spark, root)
+        return _application_folders[key]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tremora.sources import filesystem
-from tremora.sources.scratch import scratch_path
+from tremora.sources.scratch import scratch_path, scratch_scope
 from tremora.sources.store import TableStore
 from tremora.sources.tables import small_table
 from tremora.sources.versions import VersionedStore
@@ -109,7 +109,7 @@ class SnapshotJob(StreamJob):
             # Spark saves a batch's state only as the batch is read, so a replay still has to run.
             batch.write.format("noop").mode("append").save()
             return
-        with self._snapshots.commit(f"batch-{batch_id}") as version:
+        with scratch_scope(self.spark), self._snapshots.commit(f"batch-{batch_id}") as version:
             version.overwrite("table", self.revise(self.table(), batch, batch_id))
 
 

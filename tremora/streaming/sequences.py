@@ -2,7 +2,7 @@
 
 A late report may join two sessions, or follow a strong event of months ago. Session windows and
 stream-stream joins would need a watermark and so drop it. These jobs store what has arrived, and
-each batch works out anew only the sessions or days that it touches.
+each batch works out anew only the sessions or strong reports that it touches.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremora.functions import geo
-from tremora.operators import feed
+from tremora.operators import feed, spacetime
 from tremora.operators.joins import join_lookup
 from tremora.operators.range_counts import count_labels_in_reach
 from tremora.operators.spacetime import AXES, Reach
@@ -103,11 +103,10 @@ class AftershockWatch(SnapshotJob):
     A follower lies within 100 km and has its origin later by at most 24 hours.
     """
 
-    schema = """report_no bigint, event_id string, magnitude double, t bigint,
-                follower_events bigint, max_follower_magnitude double"""
-    window = Reach(km=100, before=-1, after=24 * _HOUR_MS)
     _report_schema = """report_no bigint, event_id string, magnitude double, t bigint,
                         x double, y double, z double"""
+    schema = f"{_report_schema}, follower_events bigint, max_follower_magnitude double"
+    window = Reach(km=100, before=-1, after=24 * _HOUR_MS)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         reports = _placed_reports(arrivals).where("magnitude IS NOT NULL")
@@ -117,16 +116,18 @@ class AftershockWatch(SnapshotJob):
     def revise(self, table: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
         new = self.append("reports", batch_id, batch.distinct().sortWithinPartitions("t"))
         reports = self.read("reports", self._report_schema)
-        strong = reports.where(f"magnitude >= {STRONG_MAGNITUDE}")
-        touched = _within_range_of(new, strong, "t", below=self.window.after)
-        touched = materialize(touched.distinct())
+        followed = spacetime.in_cells_within_reach(table, self.window).join(
+            spacetime.in_own_cell(new, self.window).select("cell").distinct(), "cell", "left_semi"
+        )
+        strong = new.where(F.col("magnitude") >= STRONG_MAGNITUDE)
+        touched = materialize(strong.union(followed.select(*strong.columns)).distinct())
         candidates = _within_range_of(touched, reports, "t", above=self.window.after)
         return table.join(touched, "report_no", "left_anti").union(
             count_followers(touched, candidates, self.window).select(*table.columns)
         )
 
     def result(self) -> DataFrame:
-        return self.table().drop("t")
+        return self.table().drop(*AXES)
 
 
 def count_followers(leaders: DataFrame, reports: DataFrame, window: Reach) -> DataFrame:
