@@ -1,5 +1,7 @@
 """Each command, from its arguments to the tables that it leaves."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.comparing import ask, settings
@@ -24,6 +26,11 @@ def test_every_report_is_listed(capsys):
     assert set(reports()) <= set(capsys.readouterr().out.split())
 
 
+def test_every_report_is_documented():
+    text = (Path(__file__).parents[1] / "docs" / "reports.md").read_text(encoding="utf-8")
+    assert [name for name in reports() if f"`{name}`" not in text] == []
+
+
 def test_loading_and_then_the_dashboard(spark, run, tmp_path):
     history, recent = write_inputs(tmp_path)
     store = f"--store {tmp_path}/store --format orc --option compression=zlib"

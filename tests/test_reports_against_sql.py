@@ -33,6 +33,7 @@ def test_empty_tables(spark, report, empty_dir):
     [
         "aftershock_family_trees",
         "baseline_rmse",
+        "catalog_merge",
         "download_ingest",
         "duplicate_event_groups",
         "feature_correlations",
@@ -40,10 +41,11 @@ def test_empty_tables(spark, report, empty_dir):
         "spacetime_density_clusters",
         "stream_aftershock_watch",
         "stream_swarm_sessions",
+        "yearly_frequency_refresh",
         "zone_yearly_frequency",
     ],
 )
-def test_salted_joins_give_what_broadcasts_do(spark, name, awkward_dir, monkeypatch):
+def test_shuffled_joins_give_what_broadcasts_do(spark, name, awkward_dir, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "ROWS_PER_PIECE", 10)
     assert_matches_sql(spark, STATED[name], awkward_dir)

@@ -1,6 +1,7 @@
 """CSV files, table stores, versions and scratch space."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -88,6 +89,14 @@ def test_a_scope_removes_its_own_scratch_tables_only(spark):
     assert outside.count() == scratch.materialize(outside).count() == 3
 
 
+def test_a_cluster_must_name_its_checkpoint_folder():
+    cluster = Mock(conf={}, sparkContext=Mock(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.checkpoint_root(cluster)
+    cluster.conf["spark.checkpoint.dir"] = "hdfs:///shared"
+    assert scratch.checkpoint_root(cluster) == "hdfs:///shared"
+
+
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     root = Path(scratch.checkpoint_root(spark).removeprefix("file:"))
     files = scratch.materialize(spark.range(3)).inputFiles()

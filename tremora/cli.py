@@ -216,6 +216,7 @@ def _deliver(spark: SparkSession, args: Namespace) -> None:
         deliveries = events.quarterly_deliveries(tables.read_feed(spark, args.data))
     for label, delivered in deliveries:
         apply(store, label, delivered)
+        log.info("Delivery %s is in %s", label, args.location)
 
 
 def _train(spark: SparkSession, args: Namespace) -> None:

@@ -6,7 +6,7 @@ partitioning, and it judges by bytes rather than by work. These joins do not dep
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -28,6 +28,27 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (total or 0) <= BROADCAST_BYTES
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """``rows``, marked for broadcast if they fit; for joins on a unique key, which has no skew."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
+def merge_by_key(
+    stored: DataFrame, arrivals: DataFrame, key: str, combine: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Merge ``arrivals`` into a table with one row per ``key``.
+
+    ``combine`` aggregates rows to one per key. If the arriving keys are few enough to broadcast,
+    the stored rows of all other keys pass through without a shuffle.
+    """
+    keys = arrivals.select(key)
+    if not fits_broadcast(keys):
+        return combine(stored.unionByName(arrivals))
+    touched = stored.join(F.broadcast(keys), key, "left_semi")
+    untouched = stored.join(F.broadcast(keys), key, "left_anti")
+    return untouched.unionByName(combine(touched.unionByName(arrivals)))
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,

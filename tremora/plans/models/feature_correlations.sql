@@ -10,7 +10,9 @@ pairs AS (
            corr(a.value, b.value) AS pearson, corr(a.mean_rank, b.mean_rank) AS spearman
     FROM ranked a JOIN ranked b ON a.record_no = b.record_no AND a.feature < b.feature
     GROUP BY 1, 2
-)
-SELECT feature_a, feature_b, row_count,
+),
+features(name) AS (VALUES ('depth'), ('latitude'), ('longitude'), ('magnitude'))
+SELECT a.name AS feature_a, b.name AS feature_b, coalesce(row_count, 0) AS row_count,
        if(varies, pearson, NULL) AS pearson, if(varies, spearman, NULL) AS spearman
-FROM pairs
+FROM features a JOIN features b ON a.name < b.name
+LEFT JOIN pairs ON pairs.feature_a = a.name AND pairs.feature_b = b.name

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tremora.functions import parsing
 from tremora.operators import feed, history
 from tremora.operators.history import MEASURES
-from tremora.plans.revisions.events import EVENTS
+from tremora.operators.joins import broadcast_if_small
+from tremora.plans.revisions.events import EVENTS, newest_reports, stored_events
 from tremora.sources.tables import read_feed, read_history
 from tremora.sources.versions import VersionedStore
 
@@ -54,13 +55,12 @@ def merge_feed(store: VersionedStore, delivery: str, reports: DataFrame) -> None
     if delivery in versions:
         log.info("Delivery %s has already been merged", delivery)
         return
-    reports = feed.event_reports(reports)
-    if len(versions) > 1:
-        reports = reports.unionByName(store.latest().read(EVENTS), allowMissingColumns=True)
+    known = stored_events(store) if len(versions) > 1 else None
     with store.commit(delivery) as version:
-        newest = version.overwrite(EVENTS, feed.current_reports(reports))
+        newest = version.overwrite(EVENTS, newest_reports(known, reports))
         superseding = newest.where(f"withdrawn OR {is_usable()}")
-        standing = versions[BASELINE].read(CATALOG).join(superseding, "event_id", "left_anti")
+        superseded = broadcast_if_small(superseding.select("event_id"))
+        standing = versions[BASELINE].read(CATALOG).join(superseded, "event_id", "left_anti")
         upserts = (
             superseding.where("NOT withdrawn")
             .withColumn("event_date", parsing.utc_day("origin_time"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tremora.operators import feed
 from tremora.operators.history import MEASURES
+from tremora.operators.joins import merge_by_key
 from tremora.operators.ordered import next_value, row_number, scan
 from tremora.sources.store import TableStore
 from tremora.sources.tables import read_feed, small_table
@@ -47,6 +48,14 @@ def stored_events(store: VersionedStore) -> DataFrame:
     return latest.read(EVENTS, _EVENTS_SCHEMA)
 
 
+def newest_reports(known: DataFrame | None, reports: DataFrame) -> DataFrame:
+    """Each event's newest report, among the ``known`` :func:`stored_events` and raw ``reports``."""
+    arrivals = feed.event_reports(reports).drop("fetched_at", "net")
+    if known is None:
+        return feed.current_reports(arrivals)
+    return merge_by_key(known, arrivals, "event_id", feed.current_reports)
+
+
 def upsert_delivery(store: VersionedStore, delivery: str, reports: DataFrame) -> None:
     """Insert, update and delete stored events by one delivery of raw reports.
 
@@ -56,9 +65,9 @@ def upsert_delivery(store: VersionedStore, delivery: str, reports: DataFrame) ->
     if delivery in store.deliveries():
         log.info("Delivery %s has already been applied", delivery)
         return
-    merged = stored_events(store).unionByName(feed.event_reports(reports).drop("fetched_at", "net"))
+    known = stored_events(store) if store.deliveries() else None
     with store.commit(delivery) as version:
-        version.overwrite(EVENTS, feed.current_reports(merged))
+        version.overwrite(EVENTS, newest_reports(known, reports))
 
 
 def live_events(store: VersionedStore) -> DataFrame:

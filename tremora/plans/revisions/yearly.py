@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tremora.functions import parsing
 from tremora.operators import feed, history
+from tremora.operators.joins import broadcast_if_small, merge_by_key
 from tremora.plans.batch.etl import FREQUENCY
 from tremora.plans.charts.trends import FREQUENCY_SCHEMA
 from tremora.plans.revisions.catalog import BASELINE, is_usable
@@ -99,14 +100,16 @@ def _advance(known: DataFrame | None, reports: DataFrame) -> DataFrame:
         withdrawn OR {is_usable()} AS overrides,
         if(NOT withdrawn AND {is_usable()}, struct(year(day) AS year, magnitude), NULL) AS adds)"""
     effects = reports.withColumn("day", parsing.utc_day("origin_time")).selectExpr(
-        "event_id", f"{effect} AS now", "false AS is_known"
-    )
-    if known is not None:
-        effects = effects.union(known.selectExpr("event_id", "now", "true"))
-    return effects.groupBy("event_id").agg(
-        F.expr("max(now) AS now"), F.expr("max(now) FILTER (WHERE is_known) AS was")
+        "event_id", f"{effect} AS now", f"CAST(NULL AS {_EFFECT}) AS was"
     )
 
+    def newest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("event_id").agg(F.max("now").alias("now"), F.max("was").alias("was"))
+
+    if known is None:
+        return newest(effects)
+    return merge_by_key(known.withColumn("was", F.col("now")), effects, "event_id", newest)
+
 
 def _tally_changes(events: DataFrame, historical: DataFrame) -> DataFrame:
     changed = events.where("now.report_no IS DISTINCT FROM was.report_no")
@@ -119,7 +122,8 @@ def _tally_changes(events: DataFrame, historical: DataFrame) -> DataFrame:
     switched = changed.selectExpr(
         "event_id", "bigint(was.overrides IS TRUE) - bigint(now.overrides) AS events"
     ).where("events <> 0")
-    return from_feed.union(historical.join(switched, "event_id").drop("event_id"))
+    from_history = historical.join(broadcast_if_small(switched), "event_id").drop("event_id")
+    return from_feed.union(from_history)
 
 
 def _add_to_tally(tally: DataFrame, changes: DataFrame) -> DataFrame:
