@@ -107,7 +107,10 @@ def scan(
     results = (
         how.merge(F.col(name), how.inside(in_slice)).alias(name) for name, how in outputs.items()
     )
-    return sliced.join(F.broadcast(carries), piece, "left").select(*rows.columns, *results)
+    # Hashing would give some tasks several slices and others none.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    one_each = sliced.repartitionById(tasks, "_slice")
+    return one_each.join(F.broadcast(carries), piece, "left").select(*rows.columns, *results)
 
 
 def value_ranks(rows: DataFrame, group: Sequence[str], value: str, *also: Column) -> DataFrame:

@@ -72,6 +72,7 @@ def join_polygons(points: DataFrame, polygons: DataFrame, key: str) -> DataFrame
         AND longitude <= greatest(e.foot.longitude, e.top.longitude)"""
     return (
         join_lookup(candidates, _edges_by_strip(polygons, key), [key, "strip"])
+        .where("west <= longitude AND longitude <= east")
         .where(f"size(filter(edges, e -> {crosses})) % 2 = 1 OR exists(edges, e -> {carries})")
         .select(*points.columns, key)
     )
@@ -95,5 +96,9 @@ def _edges_by_strip(polygons: DataFrame, key: str) -> DataFrame:
         polygons.selectExpr(key, "y_min", "y_max", "strips", f"explode({edges}) AS edge")
         .selectExpr(key, "edge", f"explode({strips}) AS strip")
         .groupBy(key, "strip")
-        .agg(F.collect_list("edge").alias("edges"))
+        .agg(
+            F.collect_list("edge").alias("edges"),
+            F.min(F.least("edge.foot.longitude", "edge.top.longitude")).alias("west"),
+            F.max(F.greatest("edge.foot.longitude", "edge.top.longitude")).alias("east"),
+        )
     )

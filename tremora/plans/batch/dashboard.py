@@ -39,7 +39,7 @@ def run_dashboard(store: TableStore, output: TableStore) -> dict[str, DataFrame]
 
     The stored tables are only read.
     """
-    written = {name: output.overwrite(name, rows) for name, rows in chart_datasets(store).items()}
+    written = output.overwrite_all(chart_datasets(store))
     log.info("Wrote the datasets %s", ", ".join(written))
     return written
 

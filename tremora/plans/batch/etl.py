@@ -80,9 +80,8 @@ def load_store(
     dated = materialize(_dated(records, settings))
     quakes = history.drop_incomplete(dated)
     predictions = predict_recent(quakes, recent, settings)
-    store.overwrite(QUAKES, quakes)
-    store.overwrite(FREQUENCY, frequency_by_year(dated))
-    store.overwrite(PREDICTIONS, predictions)
+    frequency = frequency_by_year(dated)
+    store.overwrite_all({QUAKES: quakes, FREQUENCY: frequency, PREDICTIONS: predictions})
 
 
 def load_quakes(

@@ -7,6 +7,7 @@ from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tremora.concurrency import concurrently
 from tremora.functions.aggregates import mae, rmse
 from tremora.operators import feed, learning
 from tremora.operators.learning import FEATURES, LABEL, Forest
@@ -73,7 +74,7 @@ def train_rivals(quakes: DataFrame, forest: Forest = Forest()) -> dict[str, Pipe
             "linear": lambda: learning.train_linear(quakes),
             "tree": lambda: training.fit(DecisionTreeRegressor(**tree)),
         }
-        models = learning.concurrently(quakes.sparkSession, lambda run: run(), trainers.values())
+        models = concurrently(quakes.sparkSession, lambda run: run(), trainers.values())
     return dict(zip(trainers, models))
 
 

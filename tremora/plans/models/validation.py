@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tremora.concurrency import concurrently
 from tremora.operators import history, learning
 from tremora.operators.learning import FEATURES, LABEL, Forest
 from tremora.plans.models.inputs import training_quakes
@@ -41,7 +42,7 @@ def run_trials(training: DataFrame, testing: DataFrame, forests: Sequence[Forest
     """
     with learning.training_set(training) as learned:
         estimators = [forest.estimator() for forest in forests]
-        models = learning.concurrently(training.sparkSession, learned.fit, estimators)
+        models = concurrently(training.sparkSession, learned.fit, estimators)
     cells = learning.in_cells(testing, learned.binner).withColumn("baseline", F.lit(learned.mean))
     predictions = [f"prediction_{i}" for i in range(len(models))]
     for model, name in zip(models, predictions):
@@ -78,7 +79,7 @@ def tune_depth(
         training, testing = events.where(f"part <> {fold}"), events.where(f"part = {fold}")
         return dict(zip(forests, run_trials(training, testing, list(forests.values()))))
 
-    trials = dict(zip(present, learning.concurrently(spark, validate, present)))
+    trials = dict(zip(present, concurrently(spark, validate, present)))
     best = min(forests, key=lambda depth: fmean(trials[fold][depth].rmse for fold in present))
     learning.save_model(learning.train_forest(events, forests[best]), model_path)
     results = [
@@ -97,7 +98,7 @@ def backtest_by_decade(quakes: DataFrame, forest: Forest = Forest()) -> DataFram
         past, present = events.where(f"part < {decade}"), events.where(f"part = {decade}")
         return decade, *run_trials(past, present, [forest])[0]
 
-    results = learning.concurrently(spark, backtest, decades[1:])
+    results = concurrently(spark, backtest, decades[1:])
     return small_table(spark, results, f"decade int, {_TRIAL_SCHEMA}")
 
 

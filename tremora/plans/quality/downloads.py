@@ -128,10 +128,12 @@ def ingest_downloads(lines: DataFrame, store: TableStore) -> DataFrame:
     parsed = materialize(parse_lines(lines))
     rejected = parsed.where("reason IS NOT NULL")
     bad_files = rejected.where("file_fault IS NOT NULL").groupBy("file_id", "reason")
-    store.overwrite(REJECTED_FILES, bad_files.agg(F.expr("count(*) AS line_count")))
-    store.overwrite(REJECTED_LINES, rejected.select("file_id", "line_no", "line_text", "reason"))
-    accepted = parsed.where("reason IS NULL").drop("reason", "file_fault", "line_text")
-    return store.overwrite(ACCEPTED, accepted)
+    tables = {
+        ACCEPTED: parsed.where("reason IS NULL").drop("reason", "file_fault", "line_text"),
+        REJECTED_FILES: bad_files.agg(F.count("*").alias("line_count")),
+        REJECTED_LINES: rejected.select("file_id", "line_no", "line_text", "reason"),
+    }
+    return store.overwrite_all(tables)[ACCEPTED]
 
 
 def ingest_files(path: str, store: TableStore) -> DataFrame:

@@ -96,19 +96,6 @@ def count_predecessors(events: DataFrame) -> DataFrame:
     """Per occupied cell and minute: its ``events``, and the earlier ones nearby by ``TERMS``."""
     classes = {f"class_{i}": F.count_if(F.col("class") == i) for i in range(_SHAPE[0])}
     bins = events.groupBy("cell", "minute").agg(*(n.alias(name) for name, n in classes.items()))
-    axes = {
-        "north": (f"(cell div {_COLUMNS})", _BLOCK_CELLS, 1, 1),
-        "east": (f"(cell % {_COLUMNS})", _BLOCK_CELLS, 1, 1),
-        "time": ("minute", _BLOCK_MINUTES, 0, LAG_LIMITS[-1]),
-    }
-    # A row goes to every block that it acts on, and learns how far inside that block it lies.
-    for axis, (at, side, back, ahead) in axes.items():
-        blocks = f"sequence(floor(({at} - {back}) / {side}), floor(({at} + {ahead}) / {side}))"
-        bins = bins.selectExpr("*", f"explode({blocks}) AS block_{axis}")
-        bins = bins.selectExpr("*", f"{at} - block_{axis} * {side} AS {axis}")
-    around_globe = f"pmod(block_east, {_COLUMNS // _BLOCK_CELLS})"
-    inside = (f"{axis} >= 0 AND {axis} < {side}" for axis, (_, side, _, _) in axes.items())
-    place = f"(north + 1) * {_NORTH_STRIDE} + (east + 1) * {_EAST_STRIDE} + time + {LAG_LIMITS[-1]}"
     count = partial(
         count_by_lag,
         classes=list(classes),
@@ -117,19 +104,8 @@ def count_predecessors(events: DataFrame) -> DataFrame:
         terms=TERMS,
     )
     schema = ", ".join(["cell int", *(f"{name} bigint" for name in ("minute", "events", *TERMS))])
-    return (
-        bins.selectExpr(
-            f"(block_time * {_ROWS} + block_north) * {_COLUMNS} + {around_globe} AS block",
-            f"{place} AS place",
-            f"{' AND '.join(inside)} AS is_own",
-            "cell",
-            "minute",
-            *classes,
-        )
-        .repartition("block")
-        .sortWithinPartitions("block", "place")
-        .mapInArrow(count, schema)
-    )
+    blocks = _in_blocks(bins).repartition("block").sortWithinPartitions("block", "place")
+    return blocks.mapInArrow(count, schema)
 
 
 def fit_rate_model(
@@ -186,6 +162,33 @@ def aftershock_rate_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return triggering_probabilities(history.timed_quakes(read_history(spark, data_dir)))
 
 
+def _in_blocks(bins: DataFrame) -> DataFrame:
+    """Copy each cell-minute to every ``block`` that it acts on, with its ``place`` there.
+
+    ``is_own`` marks the copy in the block that it lies in.
+    """
+    # Per axis: the coordinate, the side of a block, and how far back and ahead an event acts.
+    axes = {
+        "north": (f"(cell div {_COLUMNS})", _BLOCK_CELLS, 1, 1),
+        "east": (f"(cell % {_COLUMNS})", _BLOCK_CELLS, 1, 1),
+        "time": ("minute", _BLOCK_MINUTES, 0, LAG_LIMITS[-1]),
+    }
+    copies, inside = bins, []
+    for axis, (at, side, back, ahead) in axes.items():
+        blocks = f"sequence(floor(({at} - {back}) / {side}), floor(({at} + {ahead}) / {side}))"
+        copies = copies.selectExpr("*", f"explode({blocks}) AS block_{axis}")
+        copies = copies.selectExpr("*", f"{at} - block_{axis} * {side} AS {axis}")
+        inside.append(f"{axis} >= 0 AND {axis} < {side}")
+    around_globe = f"pmod(block_east, {_COLUMNS // _BLOCK_CELLS})"
+    place = f"(north + 1) * {_NORTH_STRIDE} + (east + 1) * {_EAST_STRIDE} + time + {LAG_LIMITS[-1]}"
+    return copies.selectExpr(
+        *bins.columns,
+        f"(block_time * {_ROWS} + block_north) * {_COLUMNS} + {around_globe} AS block",
+        f"{place} AS place",
+        f"{' AND '.join(inside)} AS is_own",
+    )
+
+
 def _exposure(events: DataFrame, last_minute: int) -> np.ndarray:
     """The cell-minutes during which each kernel term acts before the catalog ends."""
     spans = (

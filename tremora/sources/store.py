@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tremora.concurrency import concurrently
 from tremora.sources.scratch import scratch_path
 
 # The key that document databases add to every stored row.
@@ -51,6 +52,11 @@ class TableStore:
         writer.save()
         return self.read(name, rows.schema)
 
+    def overwrite_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """:meth:`overwrite` several tables side by side. None may be computed from another."""
+        written = concurrently(self.spark, lambda name: self.overwrite(name, tables[name]), tables)
+        return dict(zip(tables, written))
+
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """The whole table, without the store's surrogate key.
 

@@ -57,7 +57,7 @@ class SwarmSessions(SnapshotJob):
         )
         sessions = materialize(self._merge(table.unionByName(new_spans, allowMissingColumns=True)))
         recounted = self._count_events(sessions.where("event_count IS NULL"))
-        return sessions.where("event_count IS NOT NULL").union(recounted)
+        return sessions.where("event_count IS NOT NULL").unionByName(recounted)
 
     def result(self) -> DataFrame:
         swarms = self.table().where(f"event_count >= {self.min_events}")
@@ -93,7 +93,10 @@ class SwarmSessions(SnapshotJob):
         return (
             join_lookup(_within_range_of(slots, sightings, "slot"), slots, [*_CELL, "slot"])
             .groupBy(*_CELL, "first", "last")
-            .agg(F.countDistinct("event_id"), F.max("max_magnitude"))
+            .agg(
+                F.countDistinct("event_id").alias("event_count"),
+                F.max("max_magnitude").alias("max_magnitude"),
+            )
         )
 
 
@@ -116,15 +119,14 @@ class AftershockWatch(SnapshotJob):
     def revise(self, table: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
         new = self.append("reports", batch_id, batch.distinct().sortWithinPartitions("t"))
         reports = self.read("reports", self._report_schema)
-        followed = spacetime.in_cells_within_reach(table, self.window).join(
-            spacetime.in_own_cell(new, self.window).select("cell").distinct(), "cell", "left_semi"
-        )
+        active_cells = spacetime.in_own_cell(new, self.window).select("cell").distinct()
+        watching = spacetime.in_cells_within_reach(table, self.window)
+        followed = watching.join(active_cells, "cell", "left_semi")
         strong = new.where(F.col("magnitude") >= STRONG_MAGNITUDE)
         touched = materialize(strong.union(followed.select(*strong.columns)).distinct())
         candidates = _within_range_of(touched, reports, "t", above=self.window.after)
-        return table.join(touched, "report_no", "left_anti").union(
-            count_followers(touched, candidates, self.window).select(*table.columns)
-        )
+        recounted = count_followers(touched, candidates, self.window)
+        return table.join(touched, "report_no", "left_anti").unionByName(recounted)
 
     def result(self) -> DataFrame:
         return self.table().drop(*AXES)
