@@ -75,9 +75,9 @@ def fingerprints(
     )
     signature = F.when(F.size("terms") > 0, F.xxhash64("terms")).otherwise(F.col("content"))
     fingerprint = F.concat_ws("-", hex_digits(signature), _subset_hashes(F.col("terms")))
-    results = dict(zip(keys, map(F.col, group)), fingerprint=fingerprint)
+    results = dict(zip(keys, group), fingerprint=fingerprint)
     names = rows.schema["row"].dataType.names
-    return gathered.select(*(results.get(name, F.col("row")[name]).alias(name) for name in names))
+    return gathered.select(*(results.get(name, F.col("row")[name]) for name in names)).toDF(*names)
 
 
 def likeness(first: str | Column, second: str | Column) -> Column:
