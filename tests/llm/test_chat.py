@@ -12,7 +12,9 @@ from tremora.llm.corpus import CONVERSATIONS_SCHEMA
 from tremora.sources.tables import small_table
 
 # Its markers can arise where a text meets its frame, which only the last level of escapes prevents.
-OVERLAPPING = chat.Template("^", {"user": ("U:", "||"), "assistant": ("A:", "|A")}, ("R:", "=", "||"))
+OVERLAPPING = chat.Template(
+    "^", {"user": ("U:", "||"), "assistant": ("A:", "|A")}, ("R:", "=", "||")
+)
 
 
 def records(spark, turns, **options):

@@ -66,7 +66,8 @@ def rows(passages):
     texts += [f"A short line that all share.\n{prose(random, 150)}" for _ in range(100)]
     long_text = prose(random, 30_000, "zh")
     texts += [*ODD_TEXTS, long_text + " " + long_text, texts[250]]
-    return [*enumerate(texts), (None, f"{texts[260]} and more"), *[(0, texts[0]), (50, texts[50])] * 4]
+    repeated_rows = [(0, texts[0]), (50, texts[50])] * 4
+    return [*enumerate(texts), (None, f"{texts[260]} and more"), *repeated_rows]
 
 
 def test_repeats_are_those_of_a_scan_in_id_order_without_broadcasts(spark, rows, monkeypatch):

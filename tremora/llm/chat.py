@@ -131,8 +131,8 @@ def format_conversations(
 
     The input has a row of ``conv_id``, ``turn``, ``role`` and ``text`` per turn; other columns are
     ignored. A span (``start`` from 0 and ``length``, in code points) covers one text of the
-    ``loss_role`` and no marker. A conversation is one record unless its turn numbers pass a multiple
-    of ``turns_per_record``; then it goes on in the next ``part``, so that no task gets all of it.
+    ``loss_role`` and no marker. A conversation is one record unless its turn numbers pass a
+    multiple of ``turns_per_record``; then it goes on in the next ``part``, which bounds a group.
 
     A null role or text is empty. Rows with a null ``conv_id`` are one conversation. Null turns come
     last, in a null part, and ties go by role and text. Repeated rows are all rendered.

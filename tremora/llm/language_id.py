@@ -65,7 +65,9 @@ class LanguageFilters:
         return np.clip((hits[:, : len(chance)] / totals - chance) / (1 - chance), 0, 1)
 
 
-def learn(documents: DataFrame, min_share: float = 1e-5, min_ratio: float = 0.05) -> LanguageFilters:
+def learn(
+    documents: DataFrame, min_share: float = 1e-5, min_ratio: float = 0.05
+) -> LanguageFilters:
     """Filters from the whole ``text`` of every row whose ``lang`` is not null.
 
     A language contains a 4-gram that makes up ``min_share`` of all its 4-grams, which bounds a

@@ -63,7 +63,7 @@ class ClassSoftmax:
                     np.add.at(totals, slot, chance)
 
     def stepped(self, sums: np.ndarray, update: int) -> np.ndarray:
-        """The weights after a gradient step, each scaled by its counts, which gauge its curvature."""
+        """The weights after a gradient step, scaled by the counts, which gauge the curvature."""
         observed, expected = sums
         direction = (observed - expected) / ((observed + expected) / 2 + _DAMPING)
         step = _STEP_SIZE / (1 + update / 8) * direction.T.reshape(self.weights.shape)

@@ -40,8 +40,9 @@ def cut_pieces(
     a document, even if it repeats or its id is null.
     """
     end = F.lit(end_id.to_bytes(_ID_BYTES, "little"))
+    ids = F.concat(bpe.encode_packed("text", vocabulary), end)
     return (
-        documents.select("doc_id", F.concat(bpe.encode_packed("text", vocabulary), end).alias("ids"))
+        documents.select("doc_id", ids.alias("ids"))
         .selectExpr("*", f"octet_length(ids) div {_ID_BYTES} AS doc_tokens")
         .selectExpr("*", f"explode(sequence(0L, doc_tokens - 1, {window}L)) AS start")
         .selectExpr(
