@@ -8,6 +8,7 @@ import pytest
 
 from tests.brute_force import is_inside
 from tests.comparing import ask, sample_dir
+from tremora.errors import ConvergenceError
 from tremora.operators import history
 from tremora.operators.contours import contour_polygons
 from tremora.plans.charts import activity, depth, points, trends
@@ -105,6 +106,16 @@ def test_each_epicenter_belongs_to_its_nearest_center(spark, data_dir):
     assert clusters.cost.sum() <= np.square(places - places.mean(axis=0)).sum() / 10
 
 
+def test_a_compact_catalog_gets_all_its_centers_or_an_error(spark):
+    quakes = spark.range(20_000).selectExpr(
+        "10 + 0.2 * rand(1) AS latitude", "20 + 0.2 * rand(99) AS longitude", "5D AS magnitude"
+    )
+    clusters = regions.cluster_epicenters(quakes).toPandas()
+    assert len(clusters) == 20 and clusters.quake_count.between(600, 1500).all()
+    with pytest.raises(ConvergenceError):
+        regions.cluster_epicenters(quakes, max_iterations=1)
+
+
 def assert_polygons_enclose_the_nodes_above_their_level(polygons, nodes: pd.DataFrame):
     x, y = nodes.cell_lon.to_numpy() + 0.5, nodes.cell_lat.to_numpy() + 0.5
     assert len(polygons)

@@ -11,3 +11,7 @@ class MissingColumnsError(InputError):
 
 class EmptyInputError(InputError):
     """Cleaning left no rows to train on, calibrate with or score."""
+
+
+class ConvergenceError(RuntimeError):
+    """An iterative fit has not settled within its limit of iterations."""

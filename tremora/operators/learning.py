@@ -1,25 +1,14 @@
-"""Training, scoring, saving and loading of models that estimate magnitude from the hypocenter.
-
-Spark's tree learners cut each feature into 32 quantile bins and split only between bins, so events
-that share all three bins are alike to them. Such events are summed into one weighted *cell* before
-the learner sees them. Every event counts, and split gains and leaf means are those of the events
-themselves; only bagging differs, in that it draws small lots of like events instead of single ones.
-
-The catalog is thus read twice and never cached, however many levels, trees or models are grown on
-it, and a model depends on the events and the seed but not on how the events were partitioned.
-"""
+"""Training, scoring, saving and loading of models that estimate magnitude from the hypocenter."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import Bucketizer, VectorAssembler
-from pyspark.ml.regression import LinearRegression, RandomForestRegressor
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,17 +18,6 @@ FEATURES = ("latitude", "longitude", "depth")
 LABEL = "magnitude"
 SEED = 42
 
-FEATURE_BINS = 32
-# Cells are cut into lots, about one per event within these limits. Bagging then leaves out neither
-# a busy cell as a whole nor, for some tree, all events of a tiny catalog.
-FEWEST_LOTS, MOST_LOTS = 50, 10_000
-
-_BIN_COLUMNS = [f"{name}_bin" for name in FEATURES]
-# Bin edges are multiples of a hundredth (of a degree or km) between -1,000 and 1,000.
-_EDGE_STEPS_PER_UNIT, _EDGE_LIMIT = 100, 1000
-# Bagging is seeded per partition, so their number must not follow the size of the cluster.
-_LOT_PARTITIONS = 2
-
 
 @dataclass(frozen=True)
 class Forest:
@@ -58,59 +36,32 @@ class Forest:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """``size`` events with mean magnitude ``mean``, as 43,000 weighted ``lots`` at most."""
+    """The ``size`` events to learn from, whose mean magnitude is ``mean``."""
 
-    binner: Bucketizer
-    lots: DataFrame
+    rows: DataFrame
     size: int
     mean: float
 
-    def fit(self, trees: Estimator) -> PipelineModel:
-        """Fit a tree learner. The model's first stage records the features and their order."""
-        assembler = VectorAssembler(inputCols=_BIN_COLUMNS, outputCol="features")
-        # With the binner's metadata, the learner would take the bins for unordered categories.
-        lots = assembler.transform(self.binner.transform(self.lots)).withMetadata("features", {})
-        model = trees.setWeightCol("weight").setMaxBins(FEATURE_BINS).fit(lots)
-        return PipelineModel([self.binner, assembler, model])
+    def fit(self, estimator: Estimator) -> PipelineModel:
+        """Fit to all rows. The model's first stage records the features and their order."""
+        assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+        return Pipeline(stages=[assembler, estimator]).fit(self.rows)
 
 
 @contextmanager
-def training_set(quakes: DataFrame, *classes: str) -> Iterator[TrainingSet]:
-    """Sum up the finite ``quakes`` for tree learners, keeping the values of ``classes`` apart."""
-    binner, size = _quantile_binner(quakes)
-    weight = F.col("weight") * math.ceil(FEWEST_LOTS / size)
-    pieces = F.ceil(weight / max(1, size / MOST_LOTS))
-    lots = (
-        in_cells(quakes, binner, *classes)
-        .withColumn("piece", F.explode(F.sequence(F.lit(1), pieces)))
-        .withColumn("weight", weight / pieces)
-        .repartition(_LOT_PARTITIONS, *FEATURES)
-        .sortWithinPartitions(*FEATURES, *classes)
-        .persist()
-    )
-    try:
-        mean = lots.selectExpr(f"sum(weight * {LABEL}) / sum(weight)").collect()[0][0]
-        yield TrainingSet(binner, lots, size, mean)
-    finally:
-        lots.unpersist()
-
+def training_set(quakes: DataFrame, *labels: str) -> Iterator[TrainingSet]:
+    """The finite ``quakes`` with any further ``labels``, cached for the block.
 
-def in_cells(quakes: DataFrame, binner: Bucketizer, *classes: str) -> DataFrame:
-    """One row per occupied cell, with features that lie in it.
-
-    ``weight`` counts the cell's events; ``magnitude`` and ``variance`` describe their magnitudes.
+    A learner passes over its rows several times, which should not mean parsing them each time.
     """
-    return (
-        binner.transform(quakes.select(*FEATURES, LABEL, *classes))
-        .groupBy(*_BIN_COLUMNS, *classes)
-        .agg(
-            *(F.min(name).alias(name) for name in FEATURES),
-            F.count("*").alias("weight"),
-            F.avg(LABEL).alias(LABEL),
-            F.var_pop(LABEL).alias("variance"),
-        )
-        .drop(*_BIN_COLUMNS)
-    )
+    rows = quakes.select(*FEATURES, LABEL, *labels).persist()
+    try:
+        size, mean = rows.agg(F.count("*"), F.avg(LABEL)).collect()[0]
+        if not size:
+            raise EmptyInputError("nothing to train on: no record is complete and finite")
+        yield TrainingSet(rows, size, mean)
+    finally:
+        rows.unpersist()
 
 
 def train_forest(quakes: DataFrame, forest: Forest = Forest()) -> PipelineModel:
@@ -119,16 +70,9 @@ def train_forest(quakes: DataFrame, forest: Forest = Forest()) -> PipelineModel:
         return training.fit(forest.estimator())
 
 
-def train_linear(quakes: DataFrame) -> PipelineModel:
-    """Fit the least-squares plane, with intercept, to all of the finite ``quakes``."""
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    return Pipeline(stages=[assembler, LinearRegression(labelCol=LABEL)]).fit(quakes)
-
-
 def score(model: PipelineModel, rows: DataFrame, name: str = "prediction") -> DataFrame:
     """Add the model's estimate as column ``name`` to a batch or stream with finite features."""
-    scored = model.transform(rows).drop("features", *_BIN_COLUMNS)
-    return scored.withColumnRenamed("prediction", name)
+    return model.transform(rows).drop("features").withColumnRenamed("prediction", name)
 
 
 def save_model(model: PipelineModel, path: str) -> None:
@@ -139,30 +83,3 @@ def save_model(model: PipelineModel, path: str) -> None:
 def load_model(path: str) -> PipelineModel:
     """Load a model written by :func:`save_model`."""
     return PipelineModel.load(path)
-
-
-def _quantile_binner(quakes: DataFrame) -> tuple[Bucketizer, int]:
-    """Bins of about equal size for each feature, and the number of events.
-
-    The quantiles come from exact histograms, of 200,001 steps at most. A quantile sketch would do
-    as well, but its result varies with the order in which tasks finish.
-    """
-    clamped = (F.greatest(F.lit(-_EDGE_LIMIT), F.least(x, F.lit(_EDGE_LIMIT))) for x in FEATURES)
-    steps = F.array(*(F.floor(value * _EDGE_STEPS_PER_UNIT) for value in clamped))
-    counts = quakes.select(F.posexplode(steps).alias("feature", "step")).groupBy("feature", "step")
-    histograms = counts.count().toArrow().sort_by("step").to_pandas()
-    if histograms.empty:
-        raise EmptyInputError("nothing to train on: no historical record is complete and finite")
-    splits = [
-        [-np.inf, *_bin_edges(histogram["step"].to_numpy(), histogram["count"].to_numpy()), np.inf]
-        for _, histogram in histograms.groupby("feature")
-    ]
-    binner = Bucketizer(splitsArray=splits, inputCols=list(FEATURES), outputCols=_BIN_COLUMNS)
-    return binner, int(histograms["count"].sum()) // len(FEATURES)
-
-
-def _bin_edges(steps: np.ndarray, counts: np.ndarray) -> list[float]:
-    # A value that many events share, like a default depth, needs one bin and no more.
-    so_far = np.minimum(counts, counts.sum() / FEATURE_BINS).cumsum()
-    last_of_bin = np.searchsorted(so_far, so_far[-1] * np.arange(1, FEATURE_BINS) / FEATURE_BINS)
-    return ((steps[np.unique(last_of_bin)] + 1) / _EDGE_STEPS_PER_UNIT).tolist()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,15 +67,15 @@ def errors_by_network_and_depth(model: PipelineModel, reports: DataFrame) -> Dat
 def train_rivals(quakes: DataFrame, forest: Forest = Forest()) -> dict[str, PipelineModel]:
     """The forest, and a boosted, a single-tree and a linear model, trained side by side."""
     tree = {"labelCol": LABEL, "maxDepth": forest.max_depth, "seed": forest.seed}
+    estimators = {
+        "boosted": GBTRegressor(maxIter=forest.trees, **tree),
+        "forest": forest.estimator(),
+        "linear": LinearRegression(labelCol=LABEL),
+        "tree": DecisionTreeRegressor(**tree),
+    }
     with learning.training_set(quakes) as training:
-        trainers = {
-            "boosted": lambda: training.fit(GBTRegressor(maxIter=forest.trees, **tree)),
-            "forest": lambda: training.fit(forest.estimator()),
-            "linear": lambda: learning.train_linear(quakes),
-            "tree": lambda: training.fit(DecisionTreeRegressor(**tree)),
-        }
-        models = concurrently(quakes.sparkSession, lambda run: run(), trainers.values())
-    return dict(zip(trainers, models))
+        models = concurrently(quakes.sparkSession, training.fit, estimators.values())
+    return dict(zip(estimators, models))
 
 
 def compare_regressors(

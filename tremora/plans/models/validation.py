@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremora.concurrency import concurrently
+from tremora.functions import aggregates
 from tremora.operators import history, learning
 from tremora.operators.learning import FEATURES, LABEL, Forest
 from tremora.plans.models.inputs import training_quakes
@@ -35,23 +36,16 @@ _TRIAL_SCHEMA = "train_rows bigint, test_rows bigint, baseline_rmse double, rmse
 
 
 def run_trials(training: DataFrame, testing: DataFrame, forests: Sequence[Forest]) -> list[Trial]:
-    """Train each forest on one set of events and measure it on the other.
-
-    A forest predicts one value per cell, so the test events are summed into cells as well: a cell's
-    mean squared error is its variance plus the square of its mean's distance from the prediction.
-    """
+    """Train each forest on one set of events and measure it, in one pass, on the other."""
     with learning.training_set(training) as learned:
         estimators = [forest.estimator() for forest in forests]
         models = concurrently(training.sparkSession, learned.fit, estimators)
-    cells = learning.in_cells(testing, learned.binner).withColumn("baseline", F.lit(learned.mean))
+    scored = testing.withColumn("baseline", F.lit(learned.mean))
     predictions = [f"prediction_{i}" for i in range(len(models))]
     for model, name in zip(models, predictions):
-        cells = learning.score(model, cells, name)
-    errors = (
-        F.expr(f"sqrt(sum(weight * (variance + pow({name} - {LABEL}, 2))) / sum(weight))")
-        for name in ("baseline", *predictions)
-    )
-    test_rows, baseline_rmse, *rmses = cells.agg(F.sum("weight"), *errors).collect()[0]
+        scored = learning.score(model, scored, name)
+    errors = map(aggregates.rmse, ("baseline", *predictions))
+    test_rows, baseline_rmse, *rmses = scored.agg(F.count("*"), *errors).collect()[0]
     return [Trial(learned.size, test_rows, baseline_rmse, rmse) for rmse in rmses]
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -10,6 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tremora.errors import ConvergenceError
 from tremora.functions import aggregates, geo
 from tremora.operators import history, learning
 from tremora.operators.graph import connected_components, relabel
@@ -20,8 +20,8 @@ from tremora.sources.tables import read_history, read_zones
 
 # Columns of the tenth-of-a-degree grid.
 _COLUMNS = 3600
-# How far a cluster's center may lie from the mean of its epicenters, on the unit sphere.
-_CENTER_TOLERANCE = 0.01
+# k-means has settled when no center moves by this share of the epicenters' spread.
+_SETTLED = 0.005
 
 
 def frequency_by_zone(quakes: DataFrame, zones: DataFrame) -> DataFrame:
@@ -69,21 +69,21 @@ def dense_regions(quakes: DataFrame, factor: int = 2) -> DataFrame:
     return join_lookup(members, regions, ["component"]).drop("component")
 
 
-def cluster_epicenters(quakes: DataFrame, k: int = 20, seed: int = learning.SEED) -> DataFrame:
+def cluster_epicenters(
+    quakes: DataFrame, k: int = 20, seed: int = learning.SEED, max_iterations: int = 300
+) -> DataFrame:
     """k-means on the unit sphere: each occupied center with its events' count, magnitude and cost.
 
-    The many iterations run on the weighted centroids of tenth-of-a-degree cells, of which there are
-    6.5 million at most. Every event is then assigned exactly, and that pass is repeated with moved
-    centers only if it shows them to be off their events' mean.
+    The centers are fitted to all epicenters, equal ones as one point of their weight. A fit that
+    has not settled in ``max_iterations`` raises :class:`ConvergenceError`.
     """
-    points = quakes.withColumns(geo.sphere_point(radius=1.0))
-    centers = _fit_centers(points, k, seed)
-    while True:
-        clusters = materialize(_assign_to_centers(points, centers))
-        means = dict(clusters.select("cluster_id", "mean").collect())
-        if all(math.dist(centers[i], mean) <= _CENTER_TOLERANCE for i, mean in means.items()):
-            return clusters.drop("mean")
-        centers = [means.get(i, center) for i, center in enumerate(centers)]
+    sites = materialize(
+        quakes.groupBy("latitude", "longitude")
+        .agg(F.expr("count(*) AS weight"), F.expr("sum(magnitude) AS magnitudes"))
+        .sortWithinPartitions("latitude", "longitude")
+        .withColumns(geo.sphere_point(radius=1.0))
+    )
+    return _assign_to_centers(sites, _fit_centers(sites, k, seed, max_iterations))
 
 
 def zone_yearly_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,26 +102,21 @@ def epicenter_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_epicenters(history.located_quakes(read_history(spark, data_dir)))
 
 
-def _fit_centers(points: DataFrame, k: int, seed: int) -> list[Sequence[float]]:
-    cell = geo.fine_cell(10)
-    centroids = materialize(
-        points.withColumns(cell)
-        .groupBy(*cell)
-        .agg(F.expr("array(avg(x), avg(y), avg(z)) AS centroid"), F.expr("count(*) AS weight"))
-        .sortWithinPartitions(*cell)
-    )
-    if not centroids.count():
+def _fit_centers(sites: DataFrame, k: int, seed: int, max_iterations: int) -> list[Sequence[float]]:
+    spread = sites.selectExpr("sqrt(var_pop(x) + var_pop(y) + var_pop(z))").first()[0]
+    if spread is None:
         return [(0.0, 0.0, 0.0)]
-    k_means = KMeans(k=k, seed=seed, weightCol="weight", maxIter=100, tol=_CENTER_TOLERANCE / 2)
-    model = k_means.fit(centroids.select(array_to_vector("centroid").alias("features"), "weight"))
+    k_means = KMeans(k=k, seed=seed, weightCol="weight", tol=_SETTLED * spread + 1e-12)
+    points = sites.select(array_to_vector(F.array(*"xyz")).alias("features"), "weight")
+    model = k_means.setMaxIter(max_iterations + 1).fit(points)
+    if model.summary.numIter > max_iterations:
+        raise ConvergenceError(f"k-means has not settled in {max_iterations} iterations")
     return [center.tolist() for center in model.clusterCenters()]
 
 
-def _assign_to_centers(points: DataFrame, centers: Sequence[Sequence[float]]) -> DataFrame:
-    # A point of the unit sphere is at a squared distance of 1 + |c|² - 2 p·c from a center c.
+def _assign_to_centers(sites: DataFrame, centers: Sequence[Sequence[float]]) -> DataFrame:
     costs = (
-        f"{1 + math.hypot(*center) ** 2}D"
-        + "".join(f" + {-2 * at}D * {axis}" for axis, at in zip("xyz", center))
+        " + ".join(f"({axis} - {at}D) * ({axis} - {at}D)" for axis, at in zip("xyz", center))
         for center in centers
     )
     coordinates = (
@@ -129,15 +124,14 @@ def _assign_to_centers(points: DataFrame, centers: Sequence[Sequence[float]]) ->
         for axis, along in zip("xyz", zip(*centers))
     )
     return (
-        points.withColumn("costs", F.expr(f"array({', '.join(costs)})"))
+        sites.withColumn("costs", F.expr(f"array({', '.join(costs)})"))
         .withColumn("cost", F.array_min("costs"))
         .withColumn("cluster_id", F.expr("int(array_position(costs, cost)) - 1"))
         .groupBy("cluster_id")
         .agg(
             *coordinates,
-            F.expr("count(*) AS quake_count"),
-            F.expr("avg(magnitude) AS avg_magnitude"),
-            F.expr("sum(greatest(cost, 0D)) AS cost"),
-            F.expr("array(avg(x), avg(y), avg(z)) AS mean"),
+            F.expr("sum(weight) AS quake_count"),
+            F.expr("sum(magnitudes) / sum(weight) AS avg_magnitude"),
+            F.expr("sum(weight * cost) AS cost"),
         )
     )
