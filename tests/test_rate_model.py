@@ -7,36 +7,40 @@ import numpy as np
 import pytest
 
 from tests import catalogs
-from tremora.errors import EmptyInputError
+from tremora.errors import ConvergenceError, EmptyInputError
 from tremora.plans.seismicity import rate_model
-from tremora.plans.seismicity.rate_model import LAG_LIMITS, TERMS
+from tremora.plans.seismicity.rate_model import LAG_LIMITS, SQUARE_SIDES
 from tremora.sources.tables import small_table
 
+TIMED = "record_no bigint, latitude double, longitude double, t bigint, magnitude double"
+
 
 def test_predecessors_are_counted_across_blocks_and_the_180th_meridian(spark):
     random = Random(0)
-    starts = [random.randrange(-200_000, 200_000) for _ in range(8)]
+    starts = [random.randrange(-900_000, 900_000) for _ in range(8)]
     timed = [
         (
             n,
-            random.choice([-90, -89.4, -0.6, -0.1, 0, 0.7, 89.4, 90]),
+            random.choice([-90, -89.4, -0.6, -0.1, 0, 0.7, 3, 12, 89.4, 90]),
             random.choice([-180, -179.4, -0.1, 0, 179.4, 179.9, 180]),
             60 * (random.choice([0, *starts]) + random.choice(LAG_LIMITS) + random.randint(-1, 1)),
-            random.uniform(3, 7),
+            random.uniform(3, 9),
         )
         for n in range(900)
     ]
-    schema = "record_no bigint, latitude double, longitude double, t bigint, magnitude double"
-    binned = rate_model.in_bins(small_table(spark, timed + timed[:1] * 450, schema))
+    binned = rate_model.in_bins(small_table(spark, timed + timed[:1] * 450, TIMED))
     events, found = binned.toPandas(), rate_model.count_predecessors(binned).collect()
 
     assert sum(row.events for row in found) == len(events)
     for row in found:
-        north, east = events.cell // 720 - row.cell // 720, (events.cell - row.cell + 1) % 720 - 1
-        ring = np.maximum(north.abs(), east.abs())
         lag_class = np.searchsorted(LAG_LIMITS, row.minute - events.minute) - 1
-        terms = list(map("n_{}_{}_{}".format, events["class"], lag_class, ring))
-        assert [row[term] for term in TERMS] == [terms.count(term) for term in TERMS]
+        expected = np.zeros((4, 6, len(LAG_LIMITS)))
+        for box, (side, around) in enumerate([(1, 0), *((side, 1) for side in SQUARE_SIDES)]):
+            north = events.cell // 720 // side - row.cell // 720 // side
+            east = (events.cell % 720 // side - row.cell % 720 // side + 1) % (720 // side) - 1
+            near = (np.maximum(north.abs(), east.abs()) <= around) & (lag_class >= 0)
+            np.add.at(expected[box], (events["class"][near], lag_class[near]), 1)
+        assert np.array_equal(np.frombuffer(row.counts, "f4"), expected.ravel())
 
 
 def test_the_fit_tells_aftershocks_from_background_events(spark, tmp_path):
@@ -64,6 +68,29 @@ def test_the_fit_tells_aftershocks_from_background_events(spark, tmp_path):
     assert background == pytest.approx({20: 10, -61: 40}, rel=0.25)
 
 
+def test_late_and_distant_aftershocks_of_great_events_are_recovered(spark, store):
+    random, day = Random(2), 86_400
+    events = [(-40.2, 100.2, random.randrange(3652 * day), 3.0) for _ in range(300)]
+    mainshocks = [(1.0, -159.0 + 40 * n, (200 + 600 * n) * day, 8.5) for n in range(5)]
+    aftershocks = [
+        (north + random.uniform(1.5, 2.9), east + random.uniform(-2.9, 2.9), t + delay, 3.0)
+        for north, east, t, _ in mainshocks
+        for delay in random.sample(range(35 * day, 170 * day), 60)
+    ]
+    rows = [(n, *event) for n, event in enumerate([*events, *mainshocks, *aftershocks])]
+    timed = small_table(spark, rows, TIMED)
+    chances = rate_model.store_triggering(timed, store).orderBy("record_no").toPandas()
+    assert (chances.triggered_probability[:305] < 0.5).all()
+    assert chances.triggered_probability[305:].mean() > 0.9
+    great = store.read(rate_model.KERNEL).where("min_magnitude = 8 AND rate_per_cell_year > 0.01")
+    ((*term, rate),) = great.collect()
+    assert term == [6, 8, 30 * 1440, 180 * 1440]
+    # So dense a cluster could also feed itself, which takes some of the credit.
+    assert 0.4 < rate / (60 / 135 * 365 / 150) < 1.1
+    with pytest.raises(ConvergenceError):
+        rate_model.fit_rate_model(rate_model.in_bins(timed), max_iterations=1)
+
+
 def test_nothing_can_be_fitted_to_an_empty_catalog(spark, empty_dir):
     with pytest.raises(EmptyInputError):
         rate_model.aftershock_rate_model_fit(spark, empty_dir)

@@ -1,4 +1,4 @@
-"""Counts of earlier events nearby, inside one block of the rate model's grid."""
+"""The rate model's counts of earlier events nearby, and the rates that follow from them."""
 
 from __future__ import annotations
 
@@ -18,32 +18,74 @@ def count_by_lag(
     classes: Sequence[str],
     lag_limits: Sequence[int],
     strides: tuple[int, int],
-    terms: Sequence[str],
 ) -> Iterator[pa.RecordBatch]:
-    """For each ``is_own`` row, the sums of ``classes`` over earlier rows, by class, lag and ring.
+    """For each ``is_own`` row, the sums of ``classes`` over earlier rows, as packed ``counts``.
 
-    Rows are sorted by ``block`` and ``place``. A place grows by one a minute and by the ``strides``
-    from a cell to its northern and eastern neighbor, so each sum is a difference of running totals.
+    They are floats indexed by box (the cell alone, then with its neighbors), class and lag; the
+    last lag class is open-ended. Rows are sorted by ``block`` and ``place``. A place grows by one a
+    minute and by the ``strides`` from a cell to its northern and eastern neighbor, so each sum is a
+    difference of running totals.
     """
     for rows in in_whole_groups(batches, "block"):
         _, block = np.unique(rows["block"].to_numpy(), return_inverse=True)
-        place = (block << 32) + rows["place"].to_numpy()
+        in_block = rows["place"].to_numpy()
+        place = (block << 32) + in_block
         counts = np.stack([rows[name].to_numpy() for name in classes], axis=1)
         totals = np.vstack([np.zeros_like(counts[0]), counts.cumsum(axis=0)])
         own_rows = np.flatnonzero(rows["is_own"].to_numpy())
         for start in range(0, len(own_rows), _ROWS_AT_ONCE):
             own = own_rows[start : start + _ROWS_AT_ONCE]
-            limits = place[own] - np.array(lag_limits)[:, None]
+            back_to_start = in_block[own] % strides[1]
+            limits = np.stack([place[own] - lag for lag in (*lag_limits, back_to_start)])
             older = np.zeros((2, *limits.shape, len(classes)), np.int64)
             for north, east in product((-1, 0, 1), repeat=2):
                 ends = np.searchsorted(place, limits + north * strides[0] + east * strides[1])
-                older[max(abs(north), abs(east))] += totals.take(ends, axis=0)
-            sums = (older[:, :-1] - older[:, 1:]).transpose(3, 1, 0, 2).reshape(len(terms), -1)
-            yield pa.record_batch(
-                {
-                    "cell": rows["cell"].to_numpy()[own],
-                    "minute": rows["minute"].to_numpy()[own],
-                    "events": counts[own].sum(axis=1),
-                    **dict(zip(terms, sums)),
-                }
+                older[max(abs(north), abs(east)) :] += totals.take(ends, axis=0)
+            sums = (older[:, :-1] - older[:, 1:]).transpose(2, 0, 3, 1).astype("f4", order="C")
+            packed = pa.Array.from_buffers(
+                pa.binary(sums[0].nbytes), len(own), [None, pa.py_buffer(sums)]
             )
+            found = rows.select(["cell", "minute"]).take(own)
+            found = found.append_column("events", [counts[own].sum(axis=1)])
+            yield from found.append_column("counts", packed.cast(pa.binary())).to_batches()
+
+
+def ring_counts(packed: pa.Array, rings: int) -> np.ndarray:
+    """Packed counts in nested boxes as one row each of the counts between the boxes."""
+    boxes = np.frombuffer(b"".join(packed.to_numpy(False)), "f4").reshape(len(packed), rings, -1)
+    return np.diff(boxes, axis=1, prepend=0.0).reshape(len(packed), -1)
+
+
+def triggered_rates(
+    batches: Iterable[pa.RecordBatch], kernel: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """The rows with the rate that earlier events have ``triggered`` in place of ``counts``."""
+    for batch in filter(len, batches):
+        rates = np.einsum("ij,j", ring_counts(batch["counts"], len(kernel)), kernel.ravel())
+        yield batch.drop_columns("counts").append_column("triggered", pa.array(rates))
+
+
+def expected_origins(
+    batches: Iterable[pa.RecordBatch],
+    background: np.ndarray,
+    coverage: np.ndarray,
+    kernel: np.ndarray,
+) -> Iterator[pa.RecordBatch]:
+    """A task's part of one long vector, as the ``slot`` and ``value`` of its nonzero entries.
+
+    The vector holds the expected spontaneous events by cell and by year, the expected triggered
+    events by kernel term, and the sum of the events' log rates.
+    """
+    sums = np.zeros(background.size + coverage.size + kernel.size + 1)
+    by_cell, by_year, by_term = np.split(sums[:-1], np.cumsum([background.size, coverage.size]))
+    for batch in filter(len, batches):
+        cell, year, events = (batch[name].to_numpy() for name in ("cell", "year", "events"))
+        counts = ring_counts(batch["counts"], len(kernel))
+        spontaneous = background[cell] * coverage[year]
+        rate = spontaneous + np.einsum("ij,j", counts, kernel.ravel())
+        np.add.at(by_cell, cell, events * spontaneous / rate)
+        np.add.at(by_year, year, events * spontaneous / rate)
+        by_term += np.einsum("i,ij", events / rate, counts) * kernel.ravel()
+        sums[-1] += (events * np.log(rate)).sum()
+    slots = np.flatnonzero(sums)
+    yield pa.record_batch({"slot": slots, "value": sums[slots]})

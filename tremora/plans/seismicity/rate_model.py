@@ -1,13 +1,14 @@
 """A self-exciting (Hawkes) model of the catalog, fitted by expectation-maximization.
 
-The rate of events in a half-degree cell is the cell's constant background rate, plus a contribution
-from every event of the last 30 days in that cell or the eight around it::
+The rate of events in a half-degree cell is its background rate times the year's coverage, which
+takes up the growth of the networks, plus a contribution from every earlier event of the region::
 
-    productivity[its magnitude class] * decay[how long ago] * spread[same cell or adjacent]
+    reach[how far away, its magnitude class] * decay[how long ago, its magnitude class]
 
-The three factors are step functions learned from the data, with no assumed Omori law, as in the
-stochastic declustering of Marsan and Lengliné (2008). Time is counted in minutes; records of one
-minute do not trigger each other, being mostly copies of one earthquake.
+The factors are step functions learned from the data, with no assumed Omori law, as in the
+stochastic declustering of Marsan and Lengliné (2008). The last lag class has no end, and the
+outermost ring extends ten to twenty degrees, the rupture length of the largest earthquakes. Time is
+counted in minutes; records of one minute do not trigger each other, being mostly copies.
 
 All that the model needs to know about an event's past is how many earlier events fall in each
 combination of the three classes. Those counts come from running totals, once, so no pairs of
@@ -25,59 +26,77 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremora.errors import EmptyInputError
-from tremora.kernels.lags import count_by_lag
+from tremora.errors import ConvergenceError, EmptyInputError
+from tremora.kernels import lags
 from tremora.operators import history
-from tremora.operators.columns import with_columns_once
 from tremora.operators.joins import join_lookup
 from tremora.sources.scratch import materialize
-from tremora.sources.tables import read_history
+from tremora.sources.store import TableStore
+from tremora.sources.tables import read_history, small_table
 
 log = logging.getLogger(__name__)
 
-# Where the magnitude classes after the first begin, and where the lag classes end, in minutes.
-MAGNITUDE_STEPS = (4, 5, 6)
-LAG_LIMITS = (0, 60, 6 * 60, 36 * 60, 7 * 1440, 30 * 1440)
-# How many cells an event's own place and its surroundings are.
-RING_CELLS = (1, 8)
+KERNEL = "triggering_kernel"
+PROBABILITIES = "triggering_probabilities"
 
-_SHAPE = (len(MAGNITUDE_STEPS) + 1, len(LAG_LIMITS) - 1, len(RING_CELLS))
+# Where the magnitude classes after the first begin, and where the lag classes begin, in minutes.
+MAGNITUDE_STEPS = (4, 5, 6, 7, 8)
+LAG_LIMITS = (0, 60, 6 * 60, 36 * 60, 7 * 1440, 30 * 1440, 180 * 1440)
+# Ring 0 is an event's own cell. Each further ring fills a box of three by three squares, whose
+# sides are so many cells.
+SQUARE_SIDES = (1, 4, 20)
+
+_BOX_SIDES = (1, *(3 * side for side in SQUARE_SIDES))
+_SHAPE = (len(_BOX_SIDES), len(MAGNITUDE_STEPS) + 1, len(LAG_LIMITS))
+_CLASSES = [f"class_{n}" for n in range(_SHAPE[1])]
 _ROWS, _COLUMNS = 360, 720
-_MINUTES_PER_YEAR = 365.25 * 1440
-# One column of counts for each combination of magnitude class, lag class and ring.
-TERMS = tuple("n_{}_{}_{}".format(*term) for term in np.ndindex(_SHAPE))
+_MINUTES_PER_YEAR = 525_960
+_KERNEL_SCHEMA = """
+    box_degrees double, min_magnitude double, min_lag_minutes int, max_lag_minutes int,
+    rate_per_cell_year double
+"""
 
-# Counting goes by blocks of 4 x 4 cells and 120 days. With the cells around it and the 30 days
-# before it, a block has 7.8 million cell-minutes, and so no more rows however many events it holds.
-_BLOCK_CELLS, _BLOCK_MINUTES = 4, 4 * LAG_LIMITS[-1]
-_EAST_STRIDE = _BLOCK_MINUTES + LAG_LIMITS[-1]
-_NORTH_STRIDE = (_BLOCK_CELLS + 2) * _EAST_STRIDE
+# Counting goes by blocks of 3 x 3 squares and 180 days. With the squares around it and the 180 days
+# before it, a block has 13 million square-minutes, and so no more rows however many its events.
+_BLOCK_SQUARES, _BLOCK_MINUTES = 3, LAG_LIMITS[-1]
+_EAST_STRIDE = 2 * _BLOCK_MINUTES + 1
+_NORTH_STRIDE = (_BLOCK_SQUARES + 2) * _EAST_STRIDE
 
 
 @dataclass(frozen=True)
 class RateModel:
     """Fitted rates, in events per cell and minute.
 
-    ``background`` belongs to the occupied ``cells``, and ``kernel`` is indexed by magnitude class,
-    lag class and ring.
+    ``background`` is indexed by cell, ``coverage`` by year since the first event, and ``kernel``
+    by ring, magnitude class and lag class.
     """
 
-    cells: np.ndarray
     background: np.ndarray
+    coverage: np.ndarray
     kernel: np.ndarray
 
-    def with_rates(self, bins: DataFrame) -> DataFrame:
-        """Add the ``background`` and ``triggered`` rate to rows of :func:`count_predecessors`."""
-        # One row per occupied cell: 259,200 at most.
-        backgrounds = pa.table({"cell": self.cells, "background": self.background})
-        # Kept from being folded into the generated code, which all iterations can then share.
-        kernel = f"array({', '.join(f'{rate}D' for rate in self.kernel.ravel())})"
-        triggered = " + ".join(f"{term} * kernel[{i}]" for i, term in enumerate(TERMS))
-        return (
-            with_columns_once(bins, {"kernel": F.expr(kernel)})
-            .join(F.broadcast(bins.sparkSession.createDataFrame(backgrounds)), "cell")
-            .withColumn("triggered", F.expr(triggered))
+    def rates(self, bins: DataFrame) -> DataFrame:
+        """``background``, ``coverage`` and ``triggered`` for each cell and minute of ``bins``."""
+        rates = bins.select("cell", "minute", "year", "counts").mapInArrow(
+            partial(lags.triggered_rates, kernel=self.kernel),
+            "cell int, minute bigint, year bigint, triggered double",
         )
+        for key, name in (("cell", "background"), ("year", "coverage")):
+            # The globe and the calendar bound these tables.
+            values = getattr(self, name)
+            used = np.flatnonzero(values)
+            table = bins.sparkSession.createDataFrame(pa.table({key: used, name: values[used]}))
+            rates = rates.join(F.broadcast(table), key, "left").fillna(0.0, [name])
+        return rates.drop("year")
+
+    def kernel_table(self, spark: SparkSession) -> DataFrame:
+        """What one event adds to the yearly rate of each cell, by ring, magnitude and lag."""
+        magnitudes, ends = (None, *MAGNITUDE_STEPS), (*LAG_LIMITS[1:], None)
+        rows = (
+            (_BOX_SIDES[ring] / 2, magnitudes[size], LAG_LIMITS[lag], ends[lag], rate)
+            for (ring, size, lag), rate in np.ndenumerate(self.kernel * _MINUTES_PER_YEAR)
+        )
+        return small_table(spark, rows, _KERNEL_SCHEMA).coalesce(1)
 
 
 def in_bins(timed: DataFrame) -> DataFrame:
@@ -93,85 +112,118 @@ def in_bins(timed: DataFrame) -> DataFrame:
 
 
 def count_predecessors(events: DataFrame) -> DataFrame:
-    """Per occupied cell and minute: its ``events``, and the earlier ones nearby by ``TERMS``."""
-    classes = {f"class_{i}": F.count_if(F.col("class") == i) for i in range(_SHAPE[0])}
-    bins = events.groupBy("cell", "minute").agg(*(n.alias(name) for name, n in classes.items()))
-    count = partial(
-        count_by_lag,
-        classes=list(classes),
-        lag_limits=LAG_LIMITS,
-        strides=(_NORTH_STRIDE, _EAST_STRIDE),
-        terms=TERMS,
-    )
-    schema = ", ".join(["cell int", *(f"{name} bigint" for name in ("minute", "events", *TERMS))])
-    blocks = _in_blocks(bins).repartition("block").sortWithinPartitions("block", "place")
-    return blocks.mapInArrow(count, schema)
+    """Per occupied cell and minute: its ``events``, and the ``counts`` of the earlier ones.
+
+    The counts are packed floats, indexed by box, magnitude class and lag class.
+    """
+    bins = _count_on_grid(events, SQUARE_SIDES[0])
+    box_bytes = 4 * _SHAPE[1] * _SHAPE[2]
+    for side in SQUARE_SIDES[1:]:
+        wider = _count_on_grid(events, side).selectExpr(
+            "cell AS square", "minute", f"substring(counts, {box_bytes + 1}) AS around"
+        )
+        bins = (
+            bins.withColumn("square", F.expr(_square(side)))
+            .join(wider.hint("merge"), ["square", "minute"])
+            .selectExpr("cell", "minute", "events", "concat(counts, around) AS counts")
+        )
+    return bins
 
 
 def fit_rate_model(
-    events: DataFrame, bins: DataFrame, max_iterations: int = 100, tolerance: float = 1e-3
-) -> RateModel:
-    """Fit to :func:`in_bins` and its :func:`count_predecessors`.
+    events: DataFrame, max_iterations: int = 200, tolerance: float = 1e-3
+) -> tuple[RateModel, DataFrame]:
+    """The model of the events of :func:`in_bins`, and its rates wherever there are events.
 
-    Stops once an iteration gains less than ``tolerance`` of log-likelihood per event.
+    The fit has converged once an iteration gains less than ``tolerance`` of log-likelihood per
+    event, and raises :class:`ConvergenceError` if that does not happen in time.
     """
     first, last = events.agg(F.min("minute"), F.max("minute")).collect()[0]
     if first is None:
         raise EmptyInputError("nothing to fit: no record has a valid time and position")
     duration = last - first + 1
+    years = max(1, round(duration / _MINUTES_PER_YEAR))
+    year = F.expr(f"(minute - {first}) * {years} div {duration}")
+    bins = materialize(count_predecessors(events).withColumn("year", year))
     exposure = _exposure(events, last)
-    per_cell = events.groupBy("cell").count().toArrow().sort_by("cell")
-    cells, sizes = per_cell["cell"].to_numpy(), per_cell["count"].to_numpy()
+    sizes = _as_vector(events.groupBy("cell").count(), _ROWS * _COLUMNS)
 
     # At the start half of all events are background, and the rest are shared out over the kernel.
-    kernel = _ratio(np.full(_SHAPE, sizes.sum() / 2 / np.prod(_SHAPE)), exposure)
-    model = RateModel(cells, sizes / 2 / duration, _separable(kernel * exposure, exposure))
+    shares = (exposure > 0) * sizes.sum() / 2 / exposure.size
+    model = RateModel(sizes / 2 / duration, np.ones(years), _separable(shares, exposure))
     previous = -np.inf
     for iteration in range(max_iterations):
-        spontaneous, triggered, log_rates = _expected_origins(model, bins)
+        by_cell, by_year, triggered, log_rates = _expected_origins(model, bins)
         expected = model.background.sum() * duration + (model.kernel * exposure).sum()
-        likelihood = (log_rates - expected) / sizes.sum()
+        likelihood = (log_rates[0] - expected) / sizes.sum()
         log.info("Iteration %d: log-likelihood %.5f per event", iteration, likelihood)
-        model = RateModel(cells, spontaneous / duration, _separable(triggered, exposure))
+        kernel = _separable(triggered.reshape(_SHAPE), exposure)
+        model = RateModel(by_cell / duration, by_year / by_year.mean(), kernel)
         if likelihood - previous < tolerance:
-            break
+            return model, model.rates(bins)
         previous = likelihood
-    else:
-        log.warning("The rate model had not converged after %d iterations", max_iterations)
-    return model
+    raise ConvergenceError(f"the rate model has not converged in {max_iterations} iterations")
+
 
+def store_triggering(timed: DataFrame, store: TableStore) -> DataFrame:
+    """Fit the model, and store its kernel and each record's rates and chance of being triggered.
 
-def triggering_probabilities(timed: DataFrame) -> DataFrame:
-    """Fit the model, and give each record its cell's rates and its chance of being triggered."""
+    The table of records is returned as read back.
+    """
     events = materialize(in_bins(timed))
-    bins = materialize(count_predecessors(events))
-    rates = fit_rate_model(events, bins).with_rates(bins)
-    rates = rates.select("cell", "minute", "background", "triggered")
-    return join_lookup(events, rates, ["cell", "minute"]).selectExpr(
+    model, rates = fit_rate_model(events)
+    records = join_lookup(events, materialize(rates), ["cell", "minute"]).selectExpr(
         "record_no",
         f"int(cell div {_COLUMNS}) - {_ROWS // 2} AS grid_row",
         f"cell % {_COLUMNS} - {_COLUMNS // 2} AS grid_col",
-        f"background * {_MINUTES_PER_YEAR}D AS background_per_year",
-        f"triggered * {_MINUTES_PER_YEAR}D AS triggered_per_year",
-        "triggered / (background + triggered) AS triggered_probability",
+        f"background * {_MINUTES_PER_YEAR} AS background_per_year",
+        "coverage",
+        f"triggered * {_MINUTES_PER_YEAR} AS triggered_per_year",
+        "triggered / (background * coverage + triggered) AS triggered_probability",
     )
+    tables = {KERNEL: model.kernel_table(store.spark), PROBABILITIES: records}
+    return store.overwrite_all(tables)[PROBABILITIES]
 
 
 def aftershock_rate_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Background rates, and each event's probability of having been triggered by another."""
-    return triggering_probabilities(history.timed_quakes(read_history(spark, data_dir)))
+    timed = history.timed_quakes(read_history(spark, data_dir))
+    return store_triggering(timed, TableStore.temporary(spark))
+
+
+def _square(side: int) -> str:
+    """SQL: the square of that many cells a side in which ``cell`` lies, numbered as cells are."""
+    return f"int(cell div {_COLUMNS * side} * {_COLUMNS} + cell % {_COLUMNS} div {side})"
+
+
+def _count_on_grid(events: DataFrame, side: int) -> DataFrame:
+    """Per occupied square (as ``cell``) and minute, the earlier events in it and around it."""
+    by_class = (F.count_if(F.col("class") == n).alias(name) for n, name in enumerate(_CLASSES))
+    bins = events.groupBy(F.expr(_square(side)).alias("cell"), "minute").agg(*by_class)
+    copies = _in_blocks(bins, _COLUMNS // side)
+    rows = copies.unionByName(_distant_past(copies), allowMissingColumns=True).selectExpr(
+        *bins.columns,
+        "is_own",
+        f"block_time * {_ROWS * _COLUMNS} + region AS block",
+        "strip + time AS place",
+    )
+    strides = (_NORTH_STRIDE, _EAST_STRIDE)
+    count = partial(lags.count_by_lag, classes=_CLASSES, lag_limits=LAG_LIMITS, strides=strides)
+    blocks = rows.repartition("block").sortWithinPartitions("block", "place")
+    return blocks.mapInArrow(count, "cell int, minute bigint, events bigint, counts binary")
 
 
-def _in_blocks(bins: DataFrame) -> DataFrame:
-    """Copy each cell-minute to every ``block`` that it acts on, with its ``place`` there.
+def _in_blocks(bins: DataFrame, columns: int) -> DataFrame:
+    """Copy each square-minute to every block (``region`` and ``block_time``) that it is near.
 
-    ``is_own`` marks the copy in the block that it lies in.
+    There its square has a ``strip`` of places, in which it lies at ``time``, from 1. ``is_own``
+    marks the copy in the block that it lies in.
     """
-    # Per axis: the coordinate, the side of a block, and how far back and ahead an event acts.
+    # Per axis: the coordinate, the side of a block, and how far back and ahead a copy goes.
     axes = {
-        "north": (f"(cell div {_COLUMNS})", _BLOCK_CELLS, 1, 1),
-        "east": (f"(cell % {_COLUMNS})", _BLOCK_CELLS, 1, 1),
-        "time": ("minute", _BLOCK_MINUTES, 0, LAG_LIMITS[-1]),
+        "north": (f"(cell div {_COLUMNS})", _BLOCK_SQUARES, 1, 1),
+        "east": (f"(cell % {_COLUMNS})", _BLOCK_SQUARES, 1, 1),
+        "time": ("minute", _BLOCK_MINUTES, 0, _BLOCK_MINUTES),
     }
     copies, inside = bins, []
     for axis, (at, side, back, ahead) in axes.items():
@@ -179,54 +231,62 @@ def _in_blocks(bins: DataFrame) -> DataFrame:
         copies = copies.selectExpr("*", f"explode({blocks}) AS block_{axis}")
         copies = copies.selectExpr("*", f"{at} - block_{axis} * {side} AS {axis}")
         inside.append(f"{axis} >= 0 AND {axis} < {side}")
-    around_globe = f"pmod(block_east, {_COLUMNS // _BLOCK_CELLS})"
-    place = f"(north + 1) * {_NORTH_STRIDE} + (east + 1) * {_EAST_STRIDE} + time + {LAG_LIMITS[-1]}"
     return copies.selectExpr(
         *bins.columns,
-        f"(block_time * {_ROWS} + block_north) * {_COLUMNS} + {around_globe} AS block",
-        f"{place} AS place",
+        "block_time",
         f"{' AND '.join(inside)} AS is_own",
+        f"block_north * {_COLUMNS} + pmod(block_east, {columns // _BLOCK_SQUARES}) AS region",
+        f"(north + 1) * {_NORTH_STRIDE} + (east + 1) * {_EAST_STRIDE} AS strip",
+        f"time + {_BLOCK_MINUTES + 1} AS time",
+    )
+
+
+def _distant_past(copies: DataFrame) -> DataFrame:
+    """For each block that has events, one row per strip with the totals of all older events.
+
+    Only totals by block are joined, so the calendar bounds the rows of a region.
+    """
+    totals = [F.sum(name).alias(name) for name in _CLASSES]
+    is_first_copy = F.col("time") > _BLOCK_MINUTES
+    earlier = copies.where(is_first_copy).withColumnRenamed("block_time", "then")
+    occupied = copies.where("is_own").select("region", "block_time").distinct()
+    return (
+        occupied.join(earlier.groupBy("region", "strip", "then").agg(*totals), "region")
+        .where(F.col("then") < F.col("block_time") - 1)
+        .groupBy("region", "block_time", "strip")
+        .agg(*totals)
+        .withColumns({"time": F.lit(0), "is_own": F.lit(False)})
     )
 
 
 def _exposure(events: DataFrame, last_minute: int) -> np.ndarray:
     """The cell-minutes during which each kernel term acts before the catalog ends."""
-    spans = (
-        f"sum(double(greatest(least({last_minute} - minute, {end}) - {start}, 0)))"
-        for start, end in zip(LAG_LIMITS, LAG_LIMITS[1:])
-    )
-    minutes = np.zeros(_SHAPE[:2])
-    for magnitude_class, *by_lag in events.groupBy("class").agg(*map(F.expr, spans)).collect():
-        minutes[magnitude_class] = by_lag
-    return minutes[:, :, None] * np.array(RING_CELLS)
-
-
-def _expected_origins(model: RateModel, bins: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
-    """The events that the model ascribes to each cell's background and to each kernel term."""
-    per_cell = (
-        model.with_rates(bins)
-        .selectExpr("*", "background + triggered AS rate")
-        .selectExpr("*", "events / rate AS weight")
-        .groupBy("cell")
-        .agg(
-            F.expr("sum(weight * background) AS spontaneous"),
-            F.expr("sum(events * ln(rate)) AS log_rates"),
-            *(F.expr(f"sum(weight * {term}) AS {term}") for term in TERMS),
-        )
-    )
-    spontaneous, log_rates, *weights = per_cell.selectExpr(
-        "sort_array(collect_list(struct(cell, spontaneous))).spontaneous",
-        *(f"sum({name})" for name in ("log_rates", *TERMS)),
-    ).collect()[0]
-    return np.array(spontaneous), model.kernel * np.reshape(weights, _SHAPE), log_rates
+    beyond = (f"sum(double(greatest({last_minute} - minute - {lag}, 0)))" for lag in LAG_LIMITS)
+    minutes = np.zeros(_SHAPE[1:])
+    for magnitude_class, *by_lag in events.groupBy("class").agg(*map(F.expr, beyond)).collect():
+        minutes[magnitude_class] = -np.diff(by_lag, append=0)
+    return np.diff(np.square(_BOX_SIDES), prepend=0)[:, None, None] * minutes
+
+
+def _expected_origins(model: RateModel, bins: DataFrame) -> list[np.ndarray]:
+    """The four parts of the vector of :func:`tremora.kernels.lags.expected_origins`."""
+    ascribe = partial(lags.expected_origins, **vars(model))
+    parts = bins.mapInArrow(ascribe, "slot bigint, value double")
+    ends = np.cumsum([model.background.size, model.coverage.size, model.kernel.size])
+    return np.split(_as_vector(parts.groupBy("slot").sum("value"), ends[-1] + 1), ends)
+
+
+def _as_vector(entries: DataFrame, size: int) -> np.ndarray:
+    index, value = entries.toArrow().columns
+    return np.bincount(index.to_numpy(), value.to_numpy(), size)
 
 
 def _separable(triggered: np.ndarray, exposure: np.ndarray) -> np.ndarray:
-    """The likeliest kernel that is a product of one factor per axis, by proportional fitting."""
+    """The likeliest kernel that is a product of reach and decay, by proportional fitting."""
     kernel = np.ones(_SHAPE)
-    for others in ((1, 2), (0, 2), (0, 1)) * 10:
-        expected = (kernel * exposure).sum(others, keepdims=True)
-        kernel = kernel * _ratio(triggered.sum(others, keepdims=True), expected)
+    for axis in (2, 0) * 10:
+        expected = (kernel * exposure).sum(axis, keepdims=True)
+        kernel = kernel * _ratio(triggered.sum(axis, keepdims=True), expected)
     return kernel
 
 
