@@ -11,8 +11,9 @@ import pytest
 from tests.brute_force import components_of, distances_km
 from tests.comparing import sorted_rows
 from tremora.functions import geo
-from tremora.operators import linkage, nearest, partners, range_counts, spacetime
+from tremora.operators import boxes, linkage, nearest, partners, range_counts, spacetime
 from tremora.operators.spacetime import AXES, Reach
+from tremora.plans.quality import duplicates
 from tremora.sources.scratch import materialize
 
 
@@ -152,3 +153,45 @@ def test_nearest_neighbors_however_far(spark, monkeypatch, k, point_count, block
     found = nearest.nearest_neighbors(placed(spark, queries), placed(spark, points), k).collect()
     assert len(found) == len(queries)
     assert {row.id: list(map(tuple, row.neighbors)) for row in found} == expected
+
+
+def test_boxes_connect_what_all_pairs_do(spark):
+    points, reach = scatter(500, 7), Reach(25, 40, 40)
+    linked = in_reach(points, reach) & (points.label.to_numpy() != points.label.to_numpy()[:, None])
+    edges = boxes.link_unlike(placed(spark, points), reach, "label").collect()
+    assert components_of(edges) == components_of(node_pairs(points, linked))
+
+
+def test_sums_over_boxes_are_those_over_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(boxes, "FEW_POINTS", 3)
+    points = scatter(500, 8).drop_duplicates(["latitude", "longitude", "t"]).sort_values("node")
+    reach, table = Reach(60, 90, 90), placed(spark, points)
+    linked = in_reach(points, reach) & (points.label.to_numpy() != points.label.to_numpy()[:, None])
+    parts = boxes.unlike_sums(table.drop("value"), table, reach, "label", ["value"]).toPandas()
+    sums = parts.groupby("node").value.sum().reindex(points.node, fill_value=0)
+    assert np.allclose(sums, linked @ points.value.to_numpy())
+
+
+@pytest.mark.parametrize("jitter", [0, 0.3])
+def test_two_networks_crowds_are_grouped_with_few_edges(spark, monkeypatch, jitter):
+    edge_counts, components = [], linkage.connected_components
+
+    def counting(edges):
+        edge_counts.append((edges := materialize(edges)).count())
+        return components(edges)
+
+    for module in (linkage, boxes):
+        monkeypatch.setattr(module, "connected_components", counting)
+    # Two crowds of 50,000 lie 78 km apart, and a third, of one network, far from both.
+    timed = spark.range(101_000).selectExpr(
+        "id AS record_no",
+        "string(id) AS id",
+        "if(id < 50000, 'AA', 'BB') AS source",
+        f"if(id < 100000, 0.7 * (id div 50000), 40) + {jitter} * rand(1) AS latitude",
+        f"{jitter} * rand(99) AS longitude",
+        "0L AS t",
+        "'reviewed' AS status",
+    )
+    sizes = duplicates.group_duplicates(timed).groupBy("group_size").count()
+    assert sorted_rows(sizes) == [(1, 1000), (100_000, 100_000)]
+    assert sum(edge_counts) < 3 * 101_000

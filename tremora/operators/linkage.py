@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremora.operators import spacetime
+from tremora.operators import boxes, spacetime
 from tremora.operators.graph import connected_components, relabel
 from tremora.operators.joins import join_lookup
 from tremora.operators.ordered import top_per_group
@@ -29,6 +29,7 @@ def link_nodes(
     Callers make one node of each dense clique cell, and a few scouts then stand in for it, which
     bounds the pairs per point. Scouts find nearly every link. What they may have missed can only
     lie between components that are still apart, and is looked for exactly, there alone.
+    A dense cell of one label cannot be one node, and is linked to its like box by box.
     """
     labels = [unlike] if unlike else []
     points = points.select("node", *AXES, *labels)
@@ -36,12 +37,12 @@ def link_nodes(
     ranked = materialize(
         top_per_group(in_cliques, ["node", *CLIQUE], [F.xxhash64(*AXES), *labels], SCOUTS + 1)
     )
-    scouts = ranked.where(f"position <= {SCOUTS}").select(*points.columns)
+    scouts = ranked.where(f"position <= {SCOUTS}").drop("position")
     if unlike:
-        pairs = spacetime.unlike_pairs_in_reach(scouts, reach, unlike).where("node <> other_node")
+        edges = _unlike_edges(scouts, reach, unlike)
     else:
-        pairs = spacetime.pairs_in_reach(scouts, scouts, reach).where("node < other_node")
-    edges = pairs.select("node", "other_node")
+        pairs = spacetime.pairs_in_reach(scouts.drop(*CLIQUE), scouts.drop(*CLIQUE), reach)
+        edges = pairs.where("node < other_node").select("node", "other_node")
     components = connected_components(edges if known is None else edges.union(known))
 
     outnumbered = ranked.where(f"position > {SCOUTS}").select("node", *CLIQUE)
@@ -53,6 +54,18 @@ def link_nodes(
     return components if missed is None else connected_components(components.union(missed))
 
 
+def _unlike_edges(scouts: DataFrame, reach: Reach, label: str) -> DataFrame:
+    """Edges between scouts of differing labels, of which there are only so many per scout."""
+    crowded = materialize(scouts.groupBy(*CLIQUE).count().where(f"count > {SCOUTS}"))
+    if crowded.isEmpty():
+        pairs = spacetime.unlike_pairs_in_reach(scouts.drop(*CLIQUE), reach, label)
+        return pairs.where("node <> other_node").select("node", "other_node")
+    scouts = materialize(join_lookup(scouts, crowded, CLIQUE, "left").drop(*CLIQUE))
+    sparse, dense = (scouts.where(f"count IS {it}").drop("count") for it in ("NULL", "NOT NULL"))
+    with_sparse = spacetime.pairs_in_reach(scouts, sparse, reach).where(f"{label} <> other_{label}")
+    return with_sparse.select("node", "other_node").union(boxes.link_unlike(dense, reach, label))
+
+
 def _missed_links(
     placed: DataFrame, crowds: DataFrame, reach: Reach, labels: list[str]
 ) -> DataFrame | None:
