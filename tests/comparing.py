@@ -11,6 +11,7 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tremora.sql import companion_sql, with_row_sets
@@ -18,9 +19,16 @@ from tremora.sql import companion_sql, with_row_sets
 TABLES = ("quake_history", "quake_feed", "download_lines", "seismic_zones", "map_views")
 
 
+def folder_named_by(variable: str) -> Path:
+    """The folder in an environment variable; without it, the calling test is skipped."""
+    if variable not in os.environ:
+        pytest.skip(f"set {variable} to run this test, as the README describes")
+    return Path(os.environ[variable])
+
+
 def sample_dir(scale: str) -> str:
     """The folder of the shared sample tables at one scale."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+    return str(folder_named_by("TEST_DATA_DIR") / scale)
 
 
 @contextmanager
@@ -36,6 +44,20 @@ def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+def rows_read_and_written(spark: SparkSession, work: Callable[[], object]) -> tuple[int, int]:
+    """The rows that the scans and the writes of ``work`` handle, by the metrics of their tasks."""
+    context = spark._jsc.sc()
+    first = context.dagScheduler().nextJobId()
+    work()
+    context.listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, range(first, context.dagScheduler().nextJobId()))
+    # Skipped stages, which handle no rows, are the first that Spark forgets.
+    stages = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    attempts = [context.statusStore().lastStageAttempt(stage) for stage in stages]
+    return sum(a.inputRecords() for a in attempts), sum(a.outputRecords() for a in attempts)
+
+
 def run_sql(data_dir: str, query: str) -> pa.Table:
     """Run a complete query over the tables of a data folder."""
     with duckdb.connect() as connection:

@@ -1,14 +1,15 @@
 """Tables kept up to date by feed deliveries, through repeats, disorder and stops."""
 
 from datetime import datetime
+from functools import partial
 
 import pytest
 
 from tests.catalogs import as_feed, as_history, record, report
-from tests.comparing import sorted_rows
+from tests.comparing import rows_read_and_written, sorted_rows
 from tremora.operators import history
 from tremora.plans.revisions import catalog, events, yearly
-from tremora.sources import filesystem
+from tremora.sources import changes, filesystem
 from tremora.sources.versions import VersionedStore
 
 JANUARY, APRIL, JULY = (datetime(2024, month, 2) for month in (1, 4, 7))
@@ -51,7 +52,7 @@ def versions(spark, tmp_path):
         pytest.param(
             catalog.start_catalog,
             catalog.merge_feed,
-            lambda store: store.latest().read(catalog.CATALOG).select("event_id", "magnitude"),
+            lambda store: catalog.stored_catalog(store).select("event_id", "magnitude"),
             [("b", 5), ("c", 7), ("d", 4), ("e", 3)],
             [("b", 5), ("c", 6), ("d", 4), ("e", 3)],
             id="catalog",
@@ -72,6 +73,7 @@ def test_deliveries_apply_once_and_survive_a_stop(
     def stop(*_):
         raise InterruptedError
 
+    monkeypatch.setattr(changes, "FAN_IN", 2)
     quakes = history.finite_quakes(as_history(spark, *RECORDS))
     first, second = as_feed(spark, *FIRST), as_feed(spark, *SECOND)
     start(versions, quakes)
@@ -103,3 +105,31 @@ def test_quarters_divide_the_feed_at_midnight(spark):
         for label, rows in events.quarterly_deliveries(feed)
     ]
     assert quarters == [("2023-Q2", [(2,)]), ("2024-Q1", [(1,)]), ("2024-Q2", [(0,)])]
+
+
+def test_a_quarter_reads_and_writes_only_its_own_rows(spark, versions):
+    fetched = [JANUARY] * 300 + [APRIL] * 20 + [JULY] * 10
+    feed = as_feed(spark, *(report(n, at) for n, at in enumerate(fetched)))
+    costs = [
+        rows_read_and_written(spark, partial(events.upsert_delivery, versions, *delivery))
+        for delivery in events.quarterly_deliveries(feed)
+    ]
+    assert costs == [(300, 300), (20, 20), (10, 10)]
+
+
+@pytest.mark.parametrize(
+    ("start", "apply"),
+    [
+        (catalog.start_catalog, catalog.merge_feed),
+        (yearly.start_yearly_table, yearly.refresh_yearly_table),
+    ],
+)
+def test_a_small_delivery_leaves_the_earlier_files_alone(spark, versions, tmp_path, start, apply):
+    def files():
+        return {(path, path.stat().st_mtime_ns) for path in tmp_path.rglob("*.parquet")}
+
+    start(versions, history.finite_quakes(as_history(spark, *map(record, range(500)))))
+    apply(versions, "large", as_feed(spark, *(report(n, mag=n / 100) for n in range(500))))
+    before, small = files(), as_feed(spark, *map(report, range(500, 510)))
+    _, written = rows_read_and_written(spark, partial(apply, versions, "small", small))
+    assert before < files() and written <= 13

@@ -10,9 +10,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.brute_force import components_of
-from tests.comparing import assert_same_rows, settings, sorted_rows
+from tests.comparing import assert_same_rows, rows_read_and_written, settings, sorted_rows
 from tremora.kernels.chunks import in_chunks, in_whole_groups
 from tremora.operators import graph, joins, ordered
+from tremora.sources.scratch import materialize
 from tremora.sources.tables import small_table
 
 
@@ -99,3 +100,12 @@ def test_partitions_are_cut_without_losing_rows(keys, batch_size, chunk_size):
     groups = [chunk["key"].to_pylist() for chunk in in_whole_groups(batches, "key")]
     assert sum(groups, []) == keys
     assert all(earlier[-1] < later[0] for earlier, later in zip(groups, groups[1:]))
+
+
+def test_a_large_stored_table_is_sized_without_a_scan(spark, monkeypatch):
+    stored = materialize(spark.range(10_000).selectExpr("id", "xxhash64(id) AS hash"))
+    assert joins.fits_broadcast(stored.select("hash"))
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
+    assert not joins.fits_broadcast(stored.select("hash"))
+    assert rows_read_and_written(spark, lambda: joins.fits_broadcast(stored.drop("id"))) == (0, 0)
+    assert joins.fits_broadcast(stored.where("id < 5"))

@@ -7,7 +7,7 @@ import pytest
 
 from tests.comparing import assert_same_rows, settings, sorted_rows
 from tremora.errors import MissingColumnsError
-from tremora.sources import csv_files, filesystem, scratch
+from tremora.sources import changes, csv_files, filesystem, scratch
 from tremora.sources.store import TableStore
 from tremora.sources.tables import small_table
 from tremora.sources.versions import VersionedStore
@@ -20,6 +20,16 @@ def test_csv_text_survives_a_round_trip(spark, tmp_path):
     assert_same_rows(csv_files.read_csv(spark, str(tmp_path / "csv"), multiline=True), rows)
 
 
+@pytest.mark.parametrize("field", ['"two\nlines"', '"say ""\n"" twice"', '5" of snow', '"a,""b"'])
+def test_only_a_quoted_line_break_stops_a_file_being_split(spark, tmp_path, caplog, field):
+    path = tmp_path / "input.csv"
+    path.write_text(f"id,place,mag\n1,{field},5\n2,plain,6\n")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "16"}):
+        rows = csv_files.read_csv(spark, str(path))
+        assert sorted_rows(rows.select("id", "mag")) == [("1", "5"), ("2", "6")]
+        assert (rows.rdd.getNumPartitions() == 1) == ("input.csv" in caplog.text) == ("\n" in field)
+
+
 def test_csv_headers_become_snake_case_and_missing_ones_are_named(spark, tmp_path):
     path = tmp_path / "input.csv"
     path.write_text("Depth Error,magType,ID\n1,mb,x\n")
@@ -77,8 +87,24 @@ def test_only_a_writers_own_versions_expire(spark, tmp_path):
     for label in "abc":
         with versions.commit(label) as version:
             version.overwrite("numbers", spark.range(1))
-    assert list(versions.deliveries()) == ["earlier-run", "c"]
+    assert list(versions.deliveries()) == ["earlier-run", "a", "b", "c"]
     assert len(list(tmp_path.glob("*/numbers"))) == 2
+    assert versions.outdated() == [versions.deliveries()["earlier-run"].location]
+
+
+def test_a_change_log_folds_its_parts_and_counts_each_change_once(spark, tmp_path, monkeypatch):
+    def add_up(rows):
+        return rows.selectExpr("sum(id) AS id")
+
+    monkeypatch.setattr(changes, "FAN_IN", 2)
+    versions = VersionedStore(spark, str(tmp_path))
+    total = changes.ChangeLog(versions, "total", "id bigint", add_up)
+    for n in range(7):
+        with versions.commit(str(n)) as version:
+            change = small_table(spark, [(2**n,)], "id bigint")
+            assert sorted_rows(total.append(version, change)) == [(2**n,)]
+        assert sorted_rows(total.rows()) == [(2 ** (n + 1) - 1,)]
+        assert len(total.changes().inputFiles()) == 1 + n.bit_count()
 
 
 def test_a_scope_removes_its_own_scratch_tables_only(spark):

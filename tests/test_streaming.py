@@ -1,6 +1,7 @@
 """Streams give the batch result however files arrive, and wherever a job stops."""
 
 from collections.abc import Callable
+from datetime import datetime, timedelta
 from pathlib import Path
 from random import Random
 
@@ -10,14 +11,21 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests import catalogs
-from tests.comparing import ask, assert_same_rows, run_sql, settings, sorted_rows
+from tests.comparing import (
+    ask,
+    assert_same_rows,
+    rows_read_and_written,
+    run_sql,
+    settings,
+    sorted_rows,
+)
 from tremora.functions.aggregates import rmse
 from tremora.operators import history, learning
 from tremora.plans.models.inputs import recent_reports, training_quakes
-from tremora.sources import filesystem, tables
+from tremora.sources import changes, filesystem, tables
 from tremora.sql import companion_sql
 from tremora.streaming import alerts, cleaning, scoring, sequences, totals
-from tremora.streaming.job import SnapshotJob, StreamJob
+from tremora.streaming.job import StreamJob, VersionedJob
 
 
 class Inbox:
@@ -43,7 +51,7 @@ def few_state_stores(spark):
 def run_with_stops(spark, tmp_path, monkeypatch) -> Callable[..., StreamJob]:
     """Deliver shuffled rows in two files, and make the job anew for every start.
 
-    A job that commits snapshots is stopped twice in the second batch: before its commit and after.
+    A job that commits versions is stopped twice in the second batch: before its commit and after.
     """
     create_marker = filesystem.create_marker
 
@@ -61,7 +69,7 @@ def run_with_stops(spark, tmp_path, monkeypatch) -> Callable[..., StreamJob]:
         make_job(location).catch_up(inbox.stream)
         inbox.deliver(rows[1::2])
         job = make_job(location)
-        for stop in (stop_before, stop_after) if isinstance(job, SnapshotJob) else ():
+        for stop in (stop_before, stop_after) if isinstance(job, VersionedJob) else ():
             with monkeypatch.context() as patch:
                 patch.setattr(filesystem, "create_marker", stop)
                 with pytest.raises(StreamingQueryException, match="InterruptedError"):
@@ -162,3 +170,40 @@ def test_streamed_scores_are_those_of_one_batch_and_one_model(spark, run_with_st
     )
     assert_same_rows(job.result(), daily)
     assert_same_rows(scoring.stream_magnitude_scoring(spark, learnable_dir), daily)
+
+
+@pytest.mark.parametrize(
+    ("job_type", "report"),
+    [
+        (sequences.SwarmSessions, sequences.stream_swarm_sessions),
+        (sequences.AftershockWatch, sequences.stream_aftershock_watch),
+    ],
+)
+def test_a_batch_costs_no_more_as_history_grows(spark, tmp_path, monkeypatch, job_type, report):
+    monkeypatch.setattr(changes, "FAN_IN", 10)
+    inbox, job = Inbox(spark, tmp_path, "quake_feed"), job_type(spark, str(tmp_path / "job"))
+    delivered, costs = [], []
+    for batch in range(12):
+        # The last two batches go back to the first days, and the first of them folds the parts.
+        start = datetime(2024, 1, 1, 22) + timedelta(days=9 * (batch % 10), hours=batch // 10)
+        origins = [start + timedelta(minutes=10 * n) for n in range(20)] + [start.replace(1990)]
+        rows = [catalogs.report(100 * batch + n, time=at, mag=6) for n, at in enumerate(origins)]
+        delivered += rows
+        inbox.deliver(rows)
+        costs.append(rows_read_and_written(spark, lambda: job.catch_up(inbox.stream)))
+    assert len(set(costs[1:10])) == 1
+    assert_gives_batch_result(job, report, catalogs.write_tables(tmp_path, quake_feed=delivered))
+
+
+def test_a_backlog_is_paced_and_each_report_is_one_row_on_disk(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "_BATCH_BYTES_PER_CORE", 1)
+    inbox, job = Inbox(spark, tmp_path, "quake_feed"), cleaning.RecentEventsCleaner(spark)
+    for first in (0, 20, 40):
+        inbox.deliver([catalogs.report(first + n % 30) for n in range(50)])
+    query = job.start(inbox.stream)
+    query.awaitTermination()
+    assert [progress.numInputRows for progress in query.recentProgress] == [50, 50, 50]
+    (state,) = query.lastProgress.stateOperators
+    assert state.numRowsTotal == job.result().count() == 70
+    assert "rocksdbGetCount" in state.customMetrics
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")

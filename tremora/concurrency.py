@@ -22,6 +22,12 @@ def concurrently(
 
     The actions keep the caller's job group and tags, so they can be cancelled together.
     """
+
+    def in_session(case: Case) -> Outcome:
+        # Python data sources are looked up in the session that is active in the calling thread.
+        spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
+        return run(case)
+
     with ThreadPoolExecutor(ACTIONS_AT_ONCE) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(run), case) for case in cases]
+        started = [pool.submit(inheritable_thread_target(spark)(in_session), c) for c in cases]
     return [future.result() for future in started]

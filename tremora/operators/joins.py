@@ -6,7 +6,7 @@ partitioning, and it judges by bytes rather than by work. These joins do not dep
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -21,7 +21,13 @@ _SAMPLED_ROWS_PER_PIECE = 50
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure ``rows`` with one aggregation and say whether they are small enough to broadcast."""
+    """Whether ``rows`` are small enough to broadcast.
+
+    Large files settle it for a stored table. Small ones prove nothing, as they may be compressed
+    many times over, so anything else is measured with one aggregation.
+    """
+    if _stored_bytes(rows) > BROADCAST_BYTES:
+        return False
     # A row in a hash table has two words of overhead, and each of its fields takes at least one.
     widths = (_width(f"`{field.name}`", field.dataType) for field in rows.schema)
     total = rows.selectExpr(f"sum(16L + {' + '.join(widths)})").collect()[0][0]
@@ -33,22 +39,6 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
-def merge_by_key(
-    stored: DataFrame, arrivals: DataFrame, key: str, combine: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Merge ``arrivals`` into a table with one row per ``key``.
-
-    ``combine`` aggregates rows to one per key. If the arriving keys are few enough to broadcast,
-    the stored rows of all other keys pass through without a shuffle.
-    """
-    keys = arrivals.select(key)
-    if not fits_broadcast(keys):
-        return combine(stored.unionByName(arrivals))
-    touched = stored.join(F.broadcast(keys), key, "left_semi")
-    untouched = stored.join(F.broadcast(keys), key, "left_anti")
-    return untouched.unionByName(combine(touched.unionByName(arrivals)))
-
-
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -94,6 +84,16 @@ def spread_join(
     return salted_left.join(salted_right.hint("merge"), [*keys, *salts], how).drop(*salts)
 
 
+def _stored_bytes(rows: DataFrame) -> int:
+    """The share of its files that a choice of columns from a stored table takes; else 0."""
+    query = rows._jdf.queryExecution()
+    source = query.analyzed()
+    while source.nodeName() == "Project":
+        source = source.child()
+    is_stored = source.nodeName() == "LogicalRelation"
+    return int(str(query.optimizedPlan().stats().sizeInBytes())) if is_stored else 0
+
+
 def _width(value: str, kind: T.DataType) -> str:
     """SQL: about how many bytes ``value`` takes in memory."""
     if isinstance(kind, T.StructType):

@@ -15,7 +15,7 @@ from tremora.operators import feed, history, learning
 from tremora.plans.charts.trends import frequency_by_year
 from tremora.sources import tables
 from tremora.sources.csv_files import read_csv
-from tremora.sources.scratch import materialize
+from tremora.sources.scratch import materialize, scratch_scope
 from tremora.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -77,11 +77,12 @@ def load_store(
     records: DataFrame, recent: DataFrame, store: TableStore, settings: EtlSettings = EtlSettings()
 ) -> None:
     """Overwrite all three tables from raw rows. The history is parsed once for its three uses."""
-    dated = materialize(_dated(records, settings))
-    quakes = history.drop_incomplete(dated)
-    predictions = predict_recent(quakes, recent, settings)
-    frequency = frequency_by_year(dated)
-    store.overwrite_all({QUAKES: quakes, FREQUENCY: frequency, PREDICTIONS: predictions})
+    with scratch_scope(store.spark):
+        dated = materialize(_dated(records, settings))
+        quakes = history.drop_incomplete(dated)
+        predictions = predict_recent(quakes, recent, settings)
+        frequency = frequency_by_year(dated)
+        store.overwrite_all({QUAKES: quakes, FREQUENCY: frequency, PREDICTIONS: predictions})
 
 
 def load_quakes(

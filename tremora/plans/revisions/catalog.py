@@ -6,25 +6,26 @@ replaces or adds the event. If it is neither, the historical record, if there is
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremora.functions import parsing
 from tremora.operators import feed, history
 from tremora.operators.history import MEASURES
-from tremora.operators.joins import broadcast_if_small
-from tremora.plans.revisions.events import EVENTS, newest_reports, stored_events
+from tremora.operators.joins import fits_broadcast
+from tremora.plans.revisions.events import event_log, upsert_delivery
 from tremora.sources.tables import read_feed, read_history
 from tremora.sources.versions import VersionedStore
 
-log = logging.getLogger(__name__)
-
 CATALOG = "catalog"
 # The label of a store's first version, which holds the history alone.
 BASELINE = "history"
 
+_CATALOG_SCHEMA = """
+    event_id string, taken_from string, event_date date, year int, latitude double,
+    longitude double, depth double, magnitude double
+"""
+
 
 def is_usable(report: str = "") -> str:
     """SQL: the typed report, whose columns start with ``report``, has its time and all measures."""
@@ -45,28 +46,29 @@ def start_catalog(store: VersionedStore, quakes: DataFrame) -> None:
 def merge_feed(store: VersionedStore, delivery: str, reports: DataFrame) -> None:
     """Apply the inserts, updates and deletes in a delivery of raw reports to the stored catalog.
 
-    The newest report of each event is stored beside the catalog, so neither repeating reports nor
-    delivering them out of order changes the outcome. The earlier catalog stays in force until the
-    new one is complete.
+    They are stored as changes beside the historical records, which are never rewritten. Neither
+    repeating reports nor delivering them out of order alters the outcome, and the earlier catalog
+    stays in force until the delivery is complete.
     """
-    versions = store.deliveries()
-    if BASELINE not in versions:
+    if BASELINE not in store.deliveries():
         raise ValueError(f"{store.location} holds no catalog; call start_catalog first")
-    if delivery in versions:
-        log.info("Delivery %s has already been merged", delivery)
-        return
-    known = stored_events(store) if len(versions) > 1 else None
-    with store.commit(delivery) as version:
-        newest = version.overwrite(EVENTS, newest_reports(known, reports))
-        superseding = newest.where(f"withdrawn OR {is_usable()}")
-        superseded = broadcast_if_small(superseding.select("event_id"))
-        standing = versions[BASELINE].read(CATALOG).join(superseded, "event_id", "left_anti")
-        upserts = (
-            superseding.where("NOT withdrawn")
-            .withColumn("event_date", parsing.utc_day("origin_time"))
-            .selectExpr("event_id", "'feed'", "event_date", "year(event_date)", *MEASURES)
-        )
-        version.overwrite(CATALOG, standing.union(upserts))
+    upsert_delivery(store, delivery, reports)
+
+
+def stored_catalog(store: VersionedStore) -> DataFrame:
+    """The catalog as the last finished delivery left it."""
+    events = event_log(store)
+    superseding = events.rows().where(f"withdrawn OR {is_usable()}")
+    superseded = superseding.select("event_id")
+    if fits_broadcast(events.changes().select("event_id")):
+        superseded = F.broadcast(superseded)
+    historical = store.deliveries()[BASELINE].read(CATALOG, _CATALOG_SCHEMA)
+    upserts = (
+        superseding.where("NOT withdrawn")
+        .withColumn("event_date", parsing.utc_day("origin_time"))
+        .selectExpr("event_id", "'feed'", "event_date", "year(event_date)", *MEASURES)
+    )
+    return historical.join(superseded, "event_id", "left_anti").union(upserts)
 
 
 def classify_changes(quakes: DataFrame, reports: DataFrame) -> DataFrame:
@@ -95,7 +97,7 @@ def catalog_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     store = VersionedStore.temporary(spark)
     start_catalog(store, history.finite_quakes(read_history(spark, data_dir)))
     merge_feed(store, "feed", read_feed(spark, data_dir))
-    return store.latest().read(CATALOG)
+    return stored_catalog(store)
 
 
 def catalog_change_report(spark: SparkSession, data_dir: str) -> DataFrame:

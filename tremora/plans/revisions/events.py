@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from tremora.operators import feed
 from tremora.operators.history import MEASURES
-from tremora.operators.joins import merge_by_key
 from tremora.operators.ordered import next_value, row_number, scan
+from tremora.sources import filesystem
+from tremora.sources.changes import ChangeLog
+from tremora.sources.scratch import scratch_path, scratch_scope
 from tremora.sources.store import TableStore
-from tremora.sources.tables import read_feed, small_table
+from tremora.sources.tables import read_feed
 from tremora.sources.versions import VersionedStore
 
 log = logging.getLogger(__name__)
@@ -28,52 +30,42 @@ _EVENTS_SCHEMA = """
 
 
 def quarterly_deliveries(reports: DataFrame) -> Iterator[tuple[str, DataFrame]]:
-    """The raw feed by quarter of ``fetched_at``, oldest first, labeled like ``2024-Q1``."""
-    quarters = (
-        reports.groupBy(F.year("fetched_at"), F.quarter("fetched_at"))
-        .agg(F.expr("string(min(fetched_at))"), F.expr("string(max(fetched_at))"))
-        .collect()
-    )
-    for year, quarter, first, last in sorted(quarters):
-        # Bounds on the bare column reach the scan, which then skips the other quarters' files.
-        within = f"fetched_at >= TIMESTAMP_NTZ '{first}' AND fetched_at <= TIMESTAMP_NTZ '{last}'"
-        yield f"{year}-Q{quarter}", reports.where(within)
-
+    """The raw feed by quarter of ``fetched_at``, oldest first, labeled like ``2024-Q1``.
 
-def stored_events(store: VersionedStore) -> DataFrame:
-    """The newest report of every event delivered so far, withdrawn events included."""
-    latest = store.latest()
-    if latest is None:
-        return small_table(store.spark, [], _EVENTS_SCHEMA)
-    return latest.read(EVENTS, _EVENTS_SCHEMA)
+    One pass deals the feed into a scratch folder per quarter, so a delivery reads its rows alone.
+    """
+    spark = reports.sparkSession
+    path = scratch_path(spark, "quarters")
+    label = F.format_string("%04d-Q%d", F.year("fetched_at"), F.quarter("fetched_at"))
+    reports.withColumn("_quarter", label).write.parquet(path, partitionBy="_quarter")
+    for folder in filesystem.list_names(spark, path):
+        if quarter := folder.partition("_quarter=")[2]:
+            yield quarter, spark.read.schema(reports.schema).parquet(f"{path}/{folder}")
 
 
-def newest_reports(known: DataFrame | None, reports: DataFrame) -> DataFrame:
-    """Each event's newest report, among the ``known`` :func:`stored_events` and raw ``reports``."""
-    arrivals = feed.event_reports(reports).drop("fetched_at", "net")
-    if known is None:
-        return feed.current_reports(arrivals)
-    return merge_by_key(known, arrivals, "event_id", feed.current_reports)
+def event_log(store: VersionedStore) -> ChangeLog:
+    """The newest report of every event delivered so far, withdrawn events included."""
+    return ChangeLog(store, EVENTS, _EVENTS_SCHEMA, feed.current_reports)
 
 
 def upsert_delivery(store: VersionedStore, delivery: str, reports: DataFrame) -> None:
     """Insert, update and delete stored events by one delivery of raw reports.
 
-    A deleted event keeps a row marked ``withdrawn``, so that an older report that comes late cannot
-    revive it. A delivery that is already finished is skipped.
+    Only the delivery's own events are written. A deleted one keeps a row marked ``withdrawn``, so
+    that an older report that comes late cannot revive it. A finished delivery is skipped.
     """
     if delivery in store.deliveries():
         log.info("Delivery %s has already been applied", delivery)
         return
-    known = stored_events(store) if store.deliveries() else None
-    with store.commit(delivery) as version:
-        version.overwrite(EVENTS, newest_reports(known, reports))
+    with scratch_scope(store.spark), store.commit(delivery) as version:
+        event_log(store).append(version, feed.current_reports(feed.event_reports(reports)))
 
 
 def live_events(store: VersionedStore) -> DataFrame:
     """The stored events that are not withdrawn."""
     return (
-        stored_events(store)
+        event_log(store)
+        .rows()
         .where("NOT withdrawn")
         .select("event_id", "report_no", "origin_time", *MEASURES)
     )

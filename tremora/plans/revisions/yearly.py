@@ -14,28 +14,26 @@ from pyspark.sql import functions as F
 
 from tremora.functions import parsing
 from tremora.operators import feed, history
-from tremora.operators.joins import broadcast_if_small, merge_by_key
+from tremora.operators.joins import broadcast_if_small
 from tremora.plans.batch.etl import FREQUENCY
 from tremora.plans.charts.trends import FREQUENCY_SCHEMA
 from tremora.plans.revisions.catalog import BASELINE, is_usable
 from tremora.plans.revisions.events import EVENTS, quarterly_deliveries
-from tremora.sources.store import TableStore
+from tremora.sources.changes import ChangeLog
+from tremora.sources.scratch import scratch_scope
 from tremora.sources.tables import read_feed, read_history
 from tremora.sources.versions import VersionedStore
 
 log = logging.getLogger(__name__)
 
 HISTORICAL_EVENTS = "historical_events"
-TALLY = "magnitude_tally"
+TALLY = "tally_changes"
 
-_EFFECT = """struct<updated: timestamp, report_no: bigint, overrides: boolean,
-                    adds: struct<year: int, magnitude: double>>"""
-_SCHEMAS = {
-    HISTORICAL_EVENTS: "event_id string, year int, magnitude double",
-    EVENTS: f"event_id string, now {_EFFECT}",
-    TALLY: "year int, magnitude double, events bigint",
-    FREQUENCY: FREQUENCY_SCHEMA,
-}
+_HISTORICAL_SCHEMA = "event_id string, year int, magnitude double"
+_EFFECTS_SCHEMA = """
+    event_id string, now struct<updated: timestamp, report_no: bigint, overrides: boolean,
+                                adds: struct<year: int, magnitude: double>>
+"""
 
 
 def start_yearly_table(store: VersionedStore, quakes: DataFrame) -> None:
@@ -46,7 +44,7 @@ def start_yearly_table(store: VersionedStore, quakes: DataFrame) -> None:
         entries = history.latest_entries(quakes).select("event_id", "year", "magnitude")
         events = version.overwrite(HISTORICAL_EVENTS, entries)
         counts = events.groupBy("year", "magnitude").agg(F.expr("count(*) AS events"))
-        version.overwrite(FREQUENCY, _yearly_figures(version.overwrite(TALLY, counts)))
+        version.overwrite(FREQUENCY, _yearly_figures(_tally(store).append(version, counts)))
 
 
 def refresh_yearly_table(store: VersionedStore, delivery: str, reports: DataFrame) -> None:
@@ -60,21 +58,20 @@ def refresh_yearly_table(store: VersionedStore, delivery: str, reports: DataFram
     if delivery in versions:
         log.info("Delivery %s has already been counted", delivery)
         return
-    before = store.latest()
-    known = _read(before, EVENTS) if len(versions) > 1 else None
-    with store.commit(delivery) as version:
-        events = version.overwrite(EVENTS, _advance(known, feed.event_reports(reports)))
-        changes = _tally_changes(events, _read(versions[BASELINE], HISTORICAL_EVENTS))
-        tally = version.overwrite(TALLY, _add_to_tally(_read(before, TALLY), changes))
-        touched_years = tally.where("touched").select("year").distinct().collect()
+    effects, tally = _effects(store), _tally(store)
+    historical = versions[BASELINE].read(HISTORICAL_EVENTS, _HISTORICAL_SCHEMA)
+    with scratch_scope(store.spark), store.commit(delivery) as version:
+        arrivals = effects.append(version, _newest(_effects_of(feed.event_reports(reports))))
+        changes = tally.append(version, _tally_changes(arrivals, effects.changes(), historical))
+        touched_years = changes.select("year").distinct().collect()
         is_touched = F.col("year").isin([row.year for row in touched_years])
-        carried_over = _read(before, FREQUENCY).where(~is_touched)
-        version.overwrite(FREQUENCY, carried_over.union(_yearly_figures(tally.where(is_touched))))
+        recounted = _yearly_figures(_add_up(tally.changes().where(is_touched).union(changes)))
+        version.overwrite(FREQUENCY, stored_yearly_table(store).where(~is_touched).union(recounted))
 
 
 def stored_yearly_table(store: VersionedStore) -> DataFrame:
     """The yearly table as the last finished delivery left it."""
-    return _read(store.latest(), FREQUENCY)
+    return store.latest().read(FREQUENCY, FREQUENCY_SCHEMA)
 
 
 def yearly_frequency_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,63 +83,55 @@ def yearly_frequency_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_yearly_table(store)
 
 
-def _read(version: TableStore, table: str) -> DataFrame:
-    return version.read(table, _SCHEMAS[table])
+def _effects(store: VersionedStore) -> ChangeLog:
+    return ChangeLog(store, EVENTS, _EFFECTS_SCHEMA, _newest)
 
 
-def _advance(known: DataFrame | None, reports: DataFrame) -> DataFrame:
-    """Per feed event, the effect of its newest report ``now`` and as it ``was`` before.
+def _tally(store: VersionedStore) -> ChangeLog:
+    return ChangeLog(store, TALLY, "year int, magnitude double, events bigint", _add_up)
 
-    An effect says whether the report ``overrides`` a historical record, and which year and
-    magnitude it ``adds``, if any.
-    """
+
+def _effects_of(reports: DataFrame) -> DataFrame:
+    """Whether each report ``overrides`` a historical record, and the entry it ``adds``, if any."""
     effect = f"""struct(updated, report_no,
         withdrawn OR {is_usable()} AS overrides,
         if(NOT withdrawn AND {is_usable()}, struct(year(day) AS year, magnitude), NULL) AS adds)"""
-    effects = reports.withColumn("day", parsing.utc_day("origin_time")).selectExpr(
-        "event_id", f"{effect} AS now", f"CAST(NULL AS {_EFFECT}) AS was"
-    )
+    dated = reports.withColumn("day", parsing.utc_day("origin_time"))
+    return dated.selectExpr("event_id", f"{effect} AS now")
 
-    def newest(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("event_id").agg(F.max("now").alias("now"), F.max("was").alias("was"))
 
-    if known is None:
-        return newest(effects)
-    return merge_by_key(known.withColumn("was", F.col("now")), effects, "event_id", newest)
+def _newest(effects: DataFrame) -> DataFrame:
+    return effects.groupBy("event_id").agg(F.max("now").alias("now"))
 
 
-def _tally_changes(events: DataFrame, historical: DataFrame) -> DataFrame:
-    changed = events.where("now.report_no IS DISTINCT FROM was.report_no")
-    from_feed = (
-        changed.selectExpr("stack(2, now.adds, 1L, was.adds, -1L) AS (entry, events)")
-        .where("entry IS NOT NULL")
-        .select("entry.year", "entry.magnitude", "events")
+def _tally_changes(arrivals: DataFrame, known: DataFrame, historical: DataFrame) -> DataFrame:
+    """For each arriving event, take out the entry that stood for it and put in the one that does.
+
+    If the arriving ids are few enough to broadcast, no other event is shuffled.
+    """
+    stored = known.withColumn("was", F.col("now")).unionByName(
+        historical.selectExpr("event_id", "struct(year, magnitude) AS recorded"), True
     )
-    # A historical record goes out when a report overrides it and comes back when none does.
-    switched = changed.selectExpr(
-        "event_id", "bigint(was.overrides IS TRUE) - bigint(now.overrides) AS events"
-    ).where("events <> 0")
-    from_history = historical.join(broadcast_if_small(switched), "event_id").drop("event_id")
-    return from_feed.union(from_history)
-
-
-def _add_to_tally(tally: DataFrame, changes: DataFrame) -> DataFrame:
-    """The new tally, with the entries that the changes ``touched`` marked, even if now empty."""
-    return (
-        changes.withColumn("touched", F.lit(True))
-        .union(tally.where("events > 0").withColumn("touched", F.lit(False)))
-        .groupBy("year", "magnitude")
-        .agg(F.sum("events").alias("events"), F.bool_or("touched").alias("touched"))
+    after, before = (f"if({at}.overrides, {at}.adds, recorded)" for at in ("now", "was"))
+    return _add_up(
+        stored.join(broadcast_if_small(arrivals.select("event_id")), "event_id", "left_semi")
+        .unionByName(arrivals, allowMissingColumns=True)
+        .groupBy("event_id")
+        .agg(*(F.max(name).alias(name) for name in ("now", "was", "recorded")))
+        .selectExpr(f"stack(2, {after}, 1L, {before}, -1L) AS (entry, events)")
+        .where("entry IS NOT NULL")
+        .select("entry.*", "events")
     )
 
 
+def _add_up(changes: DataFrame) -> DataFrame:
+    totals = changes.groupBy("year", "magnitude").agg(F.sum("events").alias("events"))
+    return totals.where("events <> 0")
+
+
 def _yearly_figures(tally: DataFrame) -> DataFrame:
-    return (
-        tally.where("events > 0")
-        .groupBy("year")
-        .agg(
-            F.expr("sum(events) AS quake_count"),
-            F.expr("sum(magnitude * events) / sum(events) AS avg_magnitude"),
-            F.expr("max(magnitude) AS max_magnitude"),
-        )
+    return tally.groupBy("year").agg(
+        F.expr("sum(events) AS quake_count"),
+        F.expr("sum(magnitude * events) / sum(events) AS avg_magnitude"),
+        F.expr("max(magnitude) AS max_magnitude"),
     )

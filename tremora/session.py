@@ -5,13 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # Applied only where the cluster's own configuration says nothing.
-_SQL_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_SQL_DEFAULTS = {"spark.sql.session.timeZone": "UTC"}
 
 
 def build_session(app_name: str) -> SparkSession:

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tremora.errors import MissingColumnsError
 
+log = logging.getLogger(__name__)
+
+_OPENED_FIELD = '"(?:[^"]++|"")*+'
+_ENDS_INSIDE_QUOTES = rf'^(?:(?:{_OPENED_FIELD}"[^,]*+|[^",][^,]*+)?,)*+{_OPENED_FIELD}\z'
+
 
 def snake_case(header: str) -> str:
     """``Depth Error`` becomes ``depth_error`` and ``magType`` becomes ``mag_type``."""
@@ -37,8 +44,12 @@ def read_csv(
 
     Empty fields are null, and a quote inside a quoted field is doubled. The files of a folder must
     share one header: a file whose header differs fails the read rather than shift its columns.
-    Set ``multiline`` only if fields hold line breaks, since such files cannot be split over tasks.
+
+    Files are split over tasks, unless a quick scan finds a line that ends inside a quoted field.
+    Then a warning names the file, and each file is read by one task so that no record is torn.
+    Set ``multiline`` to skip that scan where fields are known to hold line breaks.
     """
+    multiline = multiline or _has_open_quotes(spark, path)
     rows = spark.read.csv(path, header=True, escape='"', multiLine=multiline, enforceSchema=False)
     rows = with_snake_case_names(rows)
     require_columns(rows, required, path)
@@ -54,3 +65,12 @@ def write_csv(rows: DataFrame, path: str) -> None:
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
     )
+
+
+def _has_open_quotes(spark: SparkSession, path: str) -> bool:
+    line = F.col("value")
+    lines = spark.read.text(path).where(line.contains('"') & line.rlike(_ENDS_INSIDE_QUOTES))
+    count, file = lines.agg(F.count("*"), F.min("_metadata.file_path")).first()
+    if count:
+        log.warning("%d line(s) end inside a quoted field and go on in the next: %s", count, file)
+    return count > 0

@@ -27,7 +27,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, target = locate(spark, folder)
     if not system.exists(target):
         return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(target))
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(target))
+    if not len(paths):
+        return []
+    # One call fetches all as "{a,b}": a stream that has run for a year has 100,000 markers.
+    listed = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    return sorted(f",{listed[1:-1]}".split(f",{paths[0].getParent()}/")[1:])
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tremora.concurrency import concurrently
@@ -45,12 +46,8 @@ class TableStore:
 
     def overwrite(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the table's rows and return them as read back."""
-        writer = rows.write.format(self.format).mode("overwrite").options(**self._address(name))
-        if partition_by:
-            # A session set to dynamic overwrite would keep the partitions that ``rows`` lack.
-            writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
-        writer.save()
-        return self.read(name, rows.schema)
+        self._save(name, rows, partition_by)
+        return self.read(name, rows.drop(SURROGATE_KEY).schema)
 
     def overwrite_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """:meth:`overwrite` several tables side by side. None may be computed from another."""
@@ -60,16 +57,32 @@ class TableStore:
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """The whole table, without the store's surrogate key.
 
-        A ``schema`` picks the columns, and saves the job that would infer them.
+        A ``schema`` picks the columns and their types. For files it also saves the job that would
+        infer them; a connector is left to find its own, since many refuse to be told.
         """
         reader = self.spark.read.format(self.format).options(**self._address(name))
-        if schema is None:
-            return reader.load().drop(SURROGATE_KEY)
-        if isinstance(schema, str):
-            schema = StructType.fromDDL(schema)
-        in_order = (f"`{column}`" for column in schema.names)
-        return reader.schema(schema).load().select(*in_order).drop(SURROGATE_KEY)
+        if schema is not None and not self.table_option:
+            reader = reader.schema(schema)
+        rows = reader.load()
+        return (rows if schema is None else with_schema(rows, schema)).drop(SURROGATE_KEY)
+
+    def _save(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
+        writer = rows.write.format(self.format).mode("overwrite").options(**self._address(name))
+        if partition_by and not self.table_option:
+            # A session set to dynamic overwrite would keep the partitions that ``rows`` lack.
+            writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
+        writer.save()
 
     def _address(self, name: str) -> dict[str, str]:
         target = {self.table_option: name} if self.table_option else {"path": self.path(name)}
         return {**self.options, **target}
+
+
+def with_schema(rows: DataFrame, schema: StructType | str) -> DataFrame:
+    """The columns of ``schema`` in its order and types; one that no document holds is null."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
+    if rows.schema == fields:
+        return rows
+    values = (f"`{name}`" if name in rows.columns else "NULL" for name in fields.names)
+    columns = (F.expr(value).cast(each.dataType) for value, each in zip(values, fields))
+    return rows.select(*columns).toDF(*fields.names)

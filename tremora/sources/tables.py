@@ -32,6 +32,8 @@ MAP_VIEWS_SCHEMA = """
     view_id bigint, view_name string, x_min double, x_max double, y_min double, y_max double
 """
 
+_BATCH_BYTES_PER_CORE = 128 * 2**20
+
 
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The historical catalog: one row of text per record, numbered by ``record_no``."""
@@ -66,7 +68,13 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 
 def stream_files(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
-    """The Parquet files arriving under ``path``; options such as ``maxBytesPerTrigger`` apply."""
+    """The Parquet files arriving under ``path``.
+
+    A backlog is taken in batches of about one split per core, unless the ``options`` set a limit.
+    """
+    if "maxFilesPerTrigger" not in options:
+        per_batch = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        options.setdefault("maxBytesPerTrigger", str(per_batch))
     return spark.readStream.schema(schema).options(**options).parquet(path)
 
 

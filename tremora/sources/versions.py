@@ -1,8 +1,8 @@
 """Tables that change one delivery at a time, all together or not at all.
 
-Parquet folders cannot be updated in place. Each delivery writes the tables anew into a folder of
-its own and then creates one empty marker file. Readers follow the newest marker, so a job that
-stops half way leaves the earlier version in force, and the markers say where to go on.
+Parquet folders cannot be updated in place. Each delivery writes its tables, or its changes to them,
+into a folder of its own and then creates one empty marker file. Readers follow the markers, so a
+job that stops half way leaves the earlier version in force, and the markers say where to go on.
 There must be one writer at a time.
 """
 
@@ -24,14 +24,15 @@ class VersionedStore:
     """A sequence of :class:`TableStore` versions, each labeled by the delivery that made it.
 
     All versions stay unless ``keep`` is given. Then only that many of the versions written through
-    this object are kept, and the deliveries of the others are forgotten.
+    this object keep their tables. Their markers stay, so a repeated delivery is always known.
+    What an earlier run wrote is never removed; :meth:`outdated` lists it for the folder's owner.
     """
 
     def __init__(self, spark: SparkSession, location: str, keep: int | None = None) -> None:
         self.spark = spark
         self.location = location.rstrip("/")
         self._keep = keep
-        self._written: list[tuple[str, str]] = []
+        self._written: list[str] = []
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> VersionedStore:
@@ -50,6 +51,12 @@ class VersionedStore:
         """The tables now in force; ``None`` before the first delivery has finished."""
         return next(reversed(self.deliveries().values()), None)
 
+    def outdated(self) -> list[str]:
+        """The folders that still exist of versions before the newest ``keep``, from any run."""
+        present = set(filesystem.list_names(self.spark, self.location))
+        older = list(self.deliveries().values())[: -self._keep] if self._keep else []
+        return [each.location for each in older if each.location.rpartition("/")[2] in present]
+
     @contextmanager
     def commit(self, delivery: str) -> Iterator[TableStore]:
         """Write the next version; it takes effect only if the block ends without an error."""
@@ -65,8 +72,7 @@ class VersionedStore:
 
         marker = f"{self.location}/_finished/{serial:012d}-{name}-{delivery}"
         filesystem.create_marker(self.spark, marker)
-        self._written.append((marker, folder))
+        self._written.append(folder)
         if self._keep and len(self._written) > self._keep:
-            for path in self._written.pop(0):
-                system, target = filesystem.locate(self.spark, path)
-                system.delete(target, True)
+            system, target = filesystem.locate(self.spark, self._written.pop(0))
+            system.delete(target, True)

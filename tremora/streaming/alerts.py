@@ -8,22 +8,23 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tremora.functions import geo, parsing
 from tremora.operators import feed, history
-from tremora.sources.scratch import materialize
+from tremora.sources.changes import ChangeLog
+from tremora.sources.store import TableStore
 from tremora.sources.tables import read_history, stream_feed
-from tremora.streaming.job import SnapshotJob, StreamJob, first_arrivals
+from tremora.streaming.job import StreamJob, VersionedJob, first_arrivals
 
 STRONG_MAGNITUDE = 6
 
 
-class StrongEventAlerts(SnapshotJob):
+class StrongEventAlerts(VersionedJob):
     """Keeps one alert for each event that any report has put at magnitude 6 or more.
 
     An event's state is its first strong report and its newest report. Those are a minimum and a
-    maximum, so repeats need no deduplication, and a batch updates only the alerts it touches.
+    maximum, so repeats need no deduplication, and a batch writes only the alerts it touches.
     """
 
-    schema = """event_id string, alerted_at timestamp, alert_magnitude double,
-                current_magnitude double, state string"""
+    _schema = """event_id string, alerted_at timestamp, alert_magnitude double,
+                 current_magnitude double, state string, batch bigint"""
     output_mode = "update"
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
@@ -46,9 +47,18 @@ class StrongEventAlerts(SnapshotJob):
             )
         )
 
-    def revise(self, table: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
-        updated = materialize(batch)
-        return table.join(updated, "event_id", "left_anti").union(updated)
+    def apply(self, batch: DataFrame, batch_id: int, version: TableStore) -> None:
+        self._alerts().append(version, batch.withColumn("batch", F.lit(batch_id).cast("long")))
+
+    def result(self) -> DataFrame:
+        return self._alerts().rows().drop("batch")
+
+    def _alerts(self) -> ChangeLog:
+        def latest(alerts: DataFrame) -> DataFrame:
+            newest = F.max_by(F.struct(*alerts.columns), "batch").alias("alert")
+            return alerts.groupBy("event_id").agg(newest).select("alert.*")
+
+        return ChangeLog(self.versions, "alerts", self._schema, latest)
 
 
 class CellRecordAlerts(StreamJob):

@@ -16,7 +16,13 @@ from tremora.sources.store import TableStore
 from tremora.sources.tables import small_table
 from tremora.sources.versions import VersionedStore
 
-_SALTS = 64
+# State that is never dropped outgrows any heap. These apply where the session says nothing else.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamJob(ABC):
@@ -42,7 +48,15 @@ class StreamJob(ABC):
         """Run at the interval ``every`` until stopped or, without one, until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(arrivals).option("checkpointLocation", self.store.path("checkpoint"))
-        return writer.trigger(**trigger).start()
+        # A query copies the session's settings when it starts, so they can be undone at once.
+        unset = [name for name in _STATE_ON_DISK if self.spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                self.spark.conf.set(name, _STATE_ON_DISK[name])
+            return writer.trigger(**trigger).start()
+        finally:
+            for name in unset:
+                self.spark.conf.unset(name)
 
     def catch_up(self, arrivals: DataFrame) -> DataFrame:
         """Process all that has arrived since the last run, and return the :meth:`result`."""
@@ -72,27 +86,50 @@ class StreamJob(ABC):
         return self.pinned(name, lambda store: store.overwrite(name, rows)).read(name, rows.schema)
 
 
-class SnapshotJob(StreamJob):
-    """A job whose table each batch replaces at one stroke, so readers never see it half written."""
+class VersionedJob(StreamJob):
+    """A job each of whose batches takes effect at one stroke, so readers never see half of one."""
 
-    schema: ClassVar[str]
     output_mode: ClassVar[str] = "append"
+    keep: ClassVar[int | None] = None
 
     def __init__(self, spark: SparkSession, location: str | None = None) -> None:
         super().__init__(spark, location)
-        self._snapshots = VersionedStore(spark, self.store.path("snapshots"), keep=3)
+        self.versions = VersionedStore(spark, self.store.path("snapshots"), self.keep)
 
     @abstractmethod
     def transform(self, arrivals: DataFrame) -> DataFrame:
         """The streaming part of the job."""
 
+    @abstractmethod
+    def apply(self, batch: DataFrame, batch_id: int, version: TableStore) -> None:
+        """Write what one batch of :meth:`transform` changes into its ``version``."""
+
+    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
+        rows = self.transform(arrivals)
+        return rows.writeStream.outputMode(self.output_mode).foreachBatch(self._apply_once)
+
+    def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
+        if f"batch-{batch_id}" in self.versions.deliveries():
+            # Spark saves a batch's state only as the batch is read, so a replay still has to run.
+            batch.write.format("noop").mode("append").save()
+            return
+        with scratch_scope(self.spark), self.versions.commit(f"batch-{batch_id}") as version:
+            self.apply(batch, batch_id, version)
+
+
+class SnapshotJob(VersionedJob):
+    """A job with a small table, such as a row per day, that each batch replaces."""
+
+    schema: ClassVar[str]
+    keep = 3
+
     def revise(self, table: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
         """The table after one batch of :meth:`transform`; by default the batch itself."""
         return batch
 
     def table(self) -> DataFrame:
         """The table as the last finished batch left it; empty before the first."""
-        latest = self._snapshots.latest()
+        latest = self.versions.latest()
         if latest is None:
             return small_table(self.spark, [], self.schema)
         return latest.read("table", self.schema)
@@ -100,25 +137,14 @@ class SnapshotJob(StreamJob):
     def result(self) -> DataFrame:
         return self.table()
 
-    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        rows = self.transform(arrivals)
-        return rows.writeStream.outputMode(self.output_mode).foreachBatch(self._apply)
-
-    def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        if f"batch-{batch_id}" in self._snapshots.deliveries():
-            # Spark saves a batch's state only as the batch is read, so a replay still has to run.
-            batch.write.format("noop").mode("append").save()
-            return
-        with scratch_scope(self.spark), self._snapshots.commit(f"batch-{batch_id}") as version:
-            version.overwrite("table", self.revise(self.table(), batch, batch_id))
+    def apply(self, batch: DataFrame, batch_id: int, version: TableStore) -> None:
+        version.overwrite("table", self.revise(self.table(), batch, batch_id))
 
 
 def first_arrivals(rows: DataFrame, *key: str) -> DataFrame:
     """The first row of each ``key`` in a stream, however much later its repeats come.
 
-    Streaming deduplication has no combine step before its shuffle, so a salted pass comes first and
-    spreads a flood of one key over many tasks. State holds every key seen; on a long-lived stream
-    use the RocksDB state store, as :func:`tremora.session.build_session` does.
+    The state holds each key once, and nothing else. The repeats of a key meet in one task, but only
+    those of one batch, whose size the source limits.
     """
-    salted = rows.withColumn("_salt", F.spark_partition_id() % _SALTS)
-    return salted.dropDuplicates([*key, "_salt"]).drop("_salt").dropDuplicates(list(key))
+    return rows.dropDuplicates(list(key))

@@ -1,13 +1,14 @@
 """Live earthquake sequences: swarms in a cell, and what follows a strong event.
 
 A late report may join two sessions, or follow a strong event of months ago. Session windows and
-stream-stream joins would need a watermark and so drop it. These jobs store what has arrived, and
-each batch works out anew only the sessions or strong reports that it touches.
+stream-stream joins would need a watermark and so drop it. These jobs store what has arrived by its
+day of origin. A batch reads only the days of the sessions or strong reports that it touches, and
+writes only those anew.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremora.functions import geo
@@ -15,52 +16,76 @@ from tremora.operators import feed, spacetime
 from tremora.operators.joins import join_lookup
 from tremora.operators.range_counts import count_labels_in_reach
 from tremora.operators.spacetime import AXES, Reach
+from tremora.sources.changes import ChangeLog
 from tremora.sources.scratch import materialize
+from tremora.sources.store import TableStore
 from tremora.sources.tables import stream_feed
 from tremora.streaming.alerts import STRONG_MAGNITUDE
-from tremora.streaming.job import SnapshotJob
+from tremora.streaming.job import VersionedJob
 
 _HOUR_MS = 3_600_000
+_DAY_MS = 24 * _HOUR_MS
 _CELL = ("cell_lat", "cell_lon")
 
 
-class SwarmSessions(SnapshotJob):
+class SwarmSessions(VersionedJob):
     """Finds runs of reports in a one-degree cell with no pause of more than six hours.
 
     Time is cut into slots as long as that pause, so a slot's reports are always in one session.
-    Sessions are merged from slots, not reports: a cell has four a day however busy it is.
+    Sessions are merged from slots, not reports: a cell has four a day however busy it is. A session
+    is stored under each of its days, and supersedes the earlier ones that it has swallowed.
     """
 
-    schema = """cell_lat int, cell_lon int, first bigint, last bigint, event_count bigint,
-                max_magnitude double"""
     max_pause_ms = 6 * _HOUR_MS
     min_events = 3
-    _sighting_schema = """cell_lat int, cell_lon int, slot bigint, event_id string, first bigint,
-                          last bigint, max_magnitude double"""
+    _span_schema = """cell_lat int, cell_lon int, day bigint, first bigint, last bigint,
+                      max_magnitude double"""
+
+    def __init__(self, spark: SparkSession, location: str | None = None) -> None:
+        super().__init__(spark, location)
+        self._sightings = ChangeLog(
+            self.versions,
+            "sightings",
+            f"{self._span_schema}, slot bigint, event_id string",
+            self._one_per_slot_and_event,
+            by_day=True,
+        )
+        self._sessions = ChangeLog(
+            self.versions,
+            "sessions",
+            f"{self._span_schema}, event_count bigint, batch bigint",
+            lambda sessions: self._under_each_day(self._merge(sessions)),
+            by_day=True,
+        )
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        slot = F.expr(f"floor(t / {self.max_pause_ms})")
-        reports = _placed_reports(arrivals).withColumns({**geo.degree_cell(), "slot": slot})
-        return reports.select(*_CELL, "slot", "event_id", "t", "magnitude")
-
-    def revise(self, table: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
-        sightings = batch.groupBy(*_CELL, "slot", "event_id").agg(
-            F.min("t").alias("first"),
-            F.max("t").alias("last"),
-            F.max("magnitude").alias("max_magnitude"),
-        )
-        new_spans = (
-            self.append("sightings", batch_id, sightings.sortWithinPartitions("slot"))
-            .groupBy(*_CELL, "slot")
-            .agg(F.expr("min(first) AS first"), F.expr("max(last) AS last"))
-            .drop("slot")
+        return (
+            _placed_reports(arrivals)
+            .withColumns({**geo.degree_cell(), "slot": F.expr(self._slot("t"))})
+            .selectExpr(
+                *_CELL,
+                f"{self._day('slot')} AS day",
+                "slot",
+                "event_id",
+                "t AS first",
+                "t AS last",
+                "magnitude AS max_magnitude",
+            )
         )
-        sessions = materialize(self._merge(table.unionByName(new_spans, allowMissingColumns=True)))
-        recounted = self._count_events(sessions.where("event_count IS NULL"))
-        return sessions.where("event_count IS NOT NULL").unionByName(recounted)
+
+    def apply(self, batch: DataFrame, batch_id: int, version: TableStore) -> None:
+        new = self._sightings.append(version, self._one_per_slot_and_event(batch))
+        spans = new.groupBy(*_CELL, "slot").agg(*_span(), F.expr(f"{batch_id}L AS batch"))
+        adjoining = f"explode(sequence({self._day('slot - 1')}, {self._day('slot + 1')})) AS day"
+        near = spans.selectExpr(*_CELL, adjoining)
+        known = self._sessions.changes_on(near).join(near, [*_CELL, "day"], "left_semi")
+        merged = self._merge(known.unionByName(spans, allowMissingColumns=True))
+        touched = materialize(merged.where(f"batch = {batch_id}"))
+        self._sessions.append(version, self._under_each_day(self._count_events(touched, new)))
 
     def result(self) -> DataFrame:
-        swarms = self.table().where(f"event_count >= {self.min_events}")
+        once_each = self._sessions.changes().where(f"day = {self._day(self._slot('first'))}")
+        swarms = self._merge(once_each.where(f"event_count >= {self.min_events}"))
         return swarms.selectExpr(
             *_CELL,
             "timestamp_millis(first) AS first_origin",
@@ -69,30 +94,41 @@ class SwarmSessions(SnapshotJob):
             "max_magnitude",
         )
 
+    def _slot(self, millis: str) -> str:
+        return f"floor({millis} / {self.max_pause_ms})"
+
+    def _day(self, slot: str) -> str:
+        return f"floor(({slot}) * {self.max_pause_ms} / {_DAY_MS})"
+
+    def _one_per_slot_and_event(self, sightings: DataFrame) -> DataFrame:
+        strongest = F.max("max_magnitude").alias("max_magnitude")
+        return sightings.groupBy(*_CELL, "day", "slot", "event_id").agg(*_span(), strongest)
+
+    def _under_each_day(self, sessions: DataFrame) -> DataFrame:
+        ends = ", ".join(self._day(self._slot(end)) for end in ("first", "last"))
+        return sessions.selectExpr("*", f"explode(sequence({ends})) AS day")
+
     def _merge(self, spans: DataFrame) -> DataFrame:
-        """Join the spans that lie close; only a session that stays as it was keeps its count."""
+        """Join the spans that lie close. Sessions only grow, so the highest figures hold."""
         in_order = "PARTITION BY cell_lat, cell_lon ORDER BY first, last"
         reached = f"max(last) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        figures = (F.max(name).alias(name) for name in ("event_count", "max_magnitude", "batch"))
         return (
             spans.selectExpr("*", f"first - {reached} > {self.max_pause_ms} AS after_pause")
             .selectExpr("*", f"count_if(after_pause) OVER ({in_order}) AS session")
             .groupBy(*_CELL, "session")
-            .agg(
-                F.expr("min(first) AS first"),
-                F.expr("max(last) AS last"),
-                F.expr("if(count(*) = 1, max(event_count), NULL) AS event_count"),
-                F.expr("max(max_magnitude) AS max_magnitude"),
-            )
+            .agg(*_span(), *figures)
             .drop("session")
         )
 
-    def _count_events(self, sessions: DataFrame) -> DataFrame:
-        ends = ", ".join(f"floor({end} / {self.max_pause_ms})" for end in ("first", "last"))
-        slots = sessions.selectExpr(*_CELL, "first", "last", f"explode(sequence({ends})) AS slot")
-        sightings = self.read("sightings", self._sighting_schema).drop("first", "last")
+    def _count_events(self, sessions: DataFrame, new: DataFrame) -> DataFrame:
+        session = [*_CELL, "first", "last", "batch"]
+        each_slot = f"explode(sequence({self._slot('first')}, {self._slot('last')})) AS slot"
+        slots = sessions.selectExpr(*session, each_slot)
+        sightings = self._sightings.changes_on(self._under_each_day(sessions)).unionByName(new)
         return (
-            join_lookup(_within_range_of(slots, sightings, "slot"), slots, [*_CELL, "slot"])
-            .groupBy(*_CELL, "first", "last")
+            join_lookup(sightings.drop("first", "last"), slots, [*_CELL, "slot"])
+            .groupBy(*session)
             .agg(
                 F.countDistinct("event_id").alias("event_count"),
                 F.max("max_magnitude").alias("max_magnitude"),
@@ -100,36 +136,42 @@ class SwarmSessions(SnapshotJob):
         )
 
 
-class AftershockWatch(SnapshotJob):
+class AftershockWatch(VersionedJob):
     """Counts, for each report of magnitude 6 or more, the other events that follow it.
 
     A follower lies within 100 km and has its origin later by at most 24 hours.
     """
 
-    _report_schema = """report_no bigint, event_id string, magnitude double, t bigint,
-                        x double, y double, z double"""
-    schema = f"{_report_schema}, follower_events bigint, max_follower_magnitude double"
     window = Reach(km=100, before=-1, after=24 * _HOUR_MS)
+    _report_schema = """report_no bigint, event_id string, magnitude double, t bigint,
+                        x double, y double, z double, day bigint"""
+
+    def __init__(self, spark: SparkSession, location: str | None = None) -> None:
+        super().__init__(spark, location)
+        counted = f"{self._report_schema}, follower_events bigint, max_follower_magnitude double"
+        self._watches = ChangeLog(self.versions, "watches", counted, _highest_counts, by_day=True)
+        self._reports = ChangeLog(
+            self.versions, "reports", self._report_schema, lambda rows: rows.distinct(), by_day=True
+        )
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         reports = _placed_reports(arrivals).where("magnitude IS NOT NULL")
-        points = reports.withColumns(geo.sphere_point())
-        return points.select("report_no", "event_id", "magnitude", *AXES)
+        points = reports.withColumns({**geo.sphere_point(), "day": F.floor(F.col("t") / _DAY_MS)})
+        return points.select("report_no", "event_id", "magnitude", *AXES, "day")
 
-    def revise(self, table: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
-        new = self.append("reports", batch_id, batch.distinct().sortWithinPartitions("t"))
-        reports = self.read("reports", self._report_schema)
+    def apply(self, batch: DataFrame, batch_id: int, version: TableStore) -> None:
+        new = self._reports.append(version, batch.distinct())
         active_cells = spacetime.in_own_cell(new, self.window).select("cell").distinct()
-        watching = spacetime.in_cells_within_reach(table, self.window)
-        followed = watching.join(active_cells, "cell", "left_semi")
+        watches = self._watches.changes_on(_days_around(new, before=self.window.after))
+        watching = spacetime.in_cells_within_reach(watches, self.window)
+        followed = watching.join(active_cells, "cell", "left_semi").select(*new.columns)
         strong = new.where(F.col("magnitude") >= STRONG_MAGNITUDE)
-        touched = materialize(strong.union(followed.select(*strong.columns)).distinct())
-        candidates = _within_range_of(touched, reports, "t", above=self.window.after)
-        recounted = count_followers(touched, candidates, self.window)
-        return table.join(touched, "report_no", "left_anti").unionByName(recounted)
+        touched = materialize(strong.union(followed).distinct())
+        stored = self._reports.changes_on(_days_around(touched, after=self.window.after))
+        self._watches.append(version, count_followers(touched, stored.union(new), self.window))
 
     def result(self) -> DataFrame:
-        return self.table().drop(*AXES)
+        return self._watches.rows().drop(*AXES, "day")
 
 
 def count_followers(leaders: DataFrame, reports: DataFrame, window: Reach) -> DataFrame:
@@ -160,11 +202,18 @@ def _placed_reports(arrivals: DataFrame) -> DataFrame:
     return reports.withColumn("t", F.unix_millis("origin_time"))
 
 
-def _within_range_of(
-    wanted: DataFrame, stored: DataFrame, column: str, below: int = 0, above: int = 0
-) -> DataFrame:
-    """The ``stored`` rows in the range that ``wanted`` spans; the scan skips by those bounds."""
-    low, high = wanted.agg(F.min(column), F.max(column)).collect()[0]
-    if low is None:
-        return stored.limit(0)
-    return stored.where(F.col(column).between(low - below, high + above))
+def _span() -> list[Column]:
+    return [F.min("first").alias("first"), F.max("last").alias("last")]
+
+
+def _days_around(reports: DataFrame, before: int = 0, after: int = 0) -> DataFrame:
+    """Each ``day`` from so many milliseconds ``before`` a report to so many ``after`` it."""
+    ends = (F.floor((F.col("t") + shift) / _DAY_MS) for shift in (-before, after))
+    return reports.select(F.explode(F.sequence(*ends)).alias("day"))
+
+
+def _highest_counts(watches: DataFrame) -> DataFrame:
+    """Followers are only ever added, so a strong report's latest figures are its highest."""
+    figures = ("follower_events", "max_follower_magnitude")
+    report = watches.drop(*figures).columns
+    return watches.groupBy(*report).agg(*(F.max(name).alias(name) for name in figures))
