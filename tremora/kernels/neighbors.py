@@ -35,7 +35,10 @@ class _Level(NamedTuple):
 def search_home_blocks(
     batches: Iterable[pa.RecordBatch], block_rows: int, k: int, globe_km: float
 ) -> Iterator[pa.RecordBatch]:
-    """Cut sorted points and queries into blocks, and search each block for its own queries."""
+    """Cut sorted points and queries into blocks, and search each block for its own queries.
+
+    What is known of a block's labels is put on its first point alone, and its ends on its queries.
+    """
     for number, block in enumerate(in_chunks(batches, block_rows)):
         points = block.filter(block["is_point"])
         queries = block.filter(pc.invert(block["is_point"]))
@@ -44,17 +47,15 @@ def search_home_blocks(
         labels = pc.value_counts(points["label"].drop_null())
         assured = len(points) - labels.field("counts").to_numpy().max(initial=0)
         one_label = points.num_rows > 0 and assured == 0
-        facts = {
-            "number": pa.scalar(number),
-            "first_key": block["key"][0],
-            "last_key": block["key"][-1],
+        summary = {
             "assured": pa.scalar(assured),
             "only_label": points["label"][0] if one_label else pa.scalar(None, pa.string()),
         }
-        rows = pa.concat_tables([points, queries])
-        rows = rows.append_column("neighbors", [pa.nulls(len(points), found.type), found])
-        for name, fact in facts.items():
-            rows = rows.append_column(name, pa.repeat(fact, len(rows)))
+        ends = {"first_key": block["key"][0], "last_key": block["key"][-1]}
+        answers = _with_constants(queries.append_column("neighbors", found), ends)
+        parts = [answers, _with_constants(points[:1], summary), points[1:]]
+        rows = pa.concat_tables(parts, promote_options="default")
+        rows = _with_constants(rows, {"number": pa.scalar(number)})
         yield from rows.to_batches()
 
 
@@ -64,6 +65,12 @@ def search_visited_block(points: pa.Table, queries: pa.Table, k: int, globe_km:
     return pa.table({"id": queries["id"], "neighbors": found})
 
 
+def _with_constants(rows: pa.Table, constants: dict[str, pa.Scalar]) -> pa.Table:
+    for name, constant in constants.items():
+        rows = rows.append_column(name, pa.repeat(constant, len(rows)))
+    return rows
+
+
 def _search(points: pa.Table, queries: pa.Table, k: int, globe_km: float) -> pa.ListArray:
     """Each query's ``k`` nearest within its ``radius``; ``points`` follow the curve."""
     names = pc.unique(queries["label"].drop_null())
@@ -93,7 +100,7 @@ def _nearest(
     points: pa.Table, queries: pa.Table, k: int, globe_km: float
 ) -> Iterator[tuple[np.ndarray, ...]]:
     """Runs of neighbors: the query, the place among its ``k``, the meters and the point."""
-    if points.num_rows == 0:
+    if points.num_rows == 0 or queries.num_rows == 0:
         return
     p, q = (np.stack([side[axis].to_numpy() for axis in "xyz"]) for side in (points, queries))
     ids, p_label = points["id"].to_numpy(), points["label"].to_numpy()

@@ -114,8 +114,8 @@ def _search_at_home(rows: DataFrame, k: int) -> DataFrame:
     ``only_label`` is set if they all share one.
     """
     search = partial(search_home_blocks, block_rows=BLOCK_ROWS, k=k, globe_km=geo.EARTH_RADIUS_KM)
-    schema = f"""{rows.schema.toDDL()}, {_NEIGHBORS}, number bigint, first_key bigint,
-                 last_key bigint, assured bigint, only_label string"""
+    schema = f"""{rows.schema.toDDL()}, {_NEIGHBORS}, first_key bigint, last_key bigint,
+                 assured bigint, only_label string, number bigint"""
     radius = f"nvl(get(neighbors, {k - 1}).distance_m / 1000 + {TIE_SLACK_KM}D, double('inf'))"
     inside = f"first_key < {_z_order('-radius')} AND {_z_order('radius')} < last_key"
     return (
@@ -130,8 +130,9 @@ def _search_at_home(rows: DataFrame, k: int) -> DataFrame:
 
 def _describe_blocks(points: DataFrame) -> DataFrame:
     bounds = (F.expr(f"{end}({axis}) AS {end}_{axis}") for end, axis in _BOUNDS)
-    blocks = points.groupBy("part", "number", "assured", "only_label")
-    return blocks.agg(F.expr("count(*) AS held"), *bounds)
+    block = ["part", "number"]
+    summaries = points.where("assured IS NOT NULL").select(*block, "assured", "only_label")
+    return points.groupBy(*block).agg(F.expr("count(*) AS held"), *bounds).join(summaries, block)
 
 
 def _level(blocks: DataFrame, span: int) -> DataFrame:
