@@ -30,12 +30,12 @@ _INSTANT = rf"(?!0000)\d{{4}}-\d\d-\d\dT{_CLOCK}\.\d{{3}}Z"
 
 def number(text: str) -> Column:
     """The number in ``text``. Padding, exponents, NaN and the infinities are accepted."""
-    return F.expr(f"try_cast(`{text}` AS double)")
+    return F.expr(_decimal(text))
 
 
 def finite_number(text: str) -> Column:
     """Like :func:`number`, but null for NaN and the infinities as well."""
-    value = f"try_cast(`{text}` AS double)"
+    value = _decimal(text)
     # Zero times infinity is NaN. Without a branch, Spark parses the text once for both uses.
     return F.expr(f"nanvl({value} + 0 * {value}, NULL)")
 
@@ -99,3 +99,9 @@ def utc_instant(zoneless: str) -> Column:
 def has_label(text: str, label: str) -> Column:
     """Whether ``text`` is the lower-case ``label``, ignoring case and outer spaces; never null."""
     return F.equal_null(F.lower(F.trim(text)), F.lit(label))
+
+
+def _decimal(text: str) -> str:
+    # The cast alone would also read hexadecimal, such as 0x1p3.
+    is_hexadecimal = f"contains(`{text}`, 'x') OR contains(`{text}`, 'X')"
+    return f"if({is_hexadecimal}, NULL, try_cast(`{text}` AS double))"

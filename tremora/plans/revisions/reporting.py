@@ -89,16 +89,26 @@ def revisions_by_network(reports: DataFrame) -> DataFrame:
 def silences_by_network(reports: DataFrame) -> DataFrame:
     """The usual and the longest time between the fetches that brought a network's typed reports.
 
-    A network that was heard from only once has no gap and is left out.
+    ``silent_hours`` have passed between a network's last fetch and the last of the whole feed. If
+    that silence is the longest, it is the longest gap and has no end yet.
     """
     heard = reports.select("net", F.unix_micros(parsing.utc_instant("fetched_at")).alias("micros"))
-    return gap_statistics(heard, ["net"], "micros").select(
-        "net",
-        (F.col("gap_count") + 1).alias("fetch_count"),
-        (F.col("median_gap") / _MICROS_PER_HOUR).alias("median_gap_hours"),
-        (F.col("max_gap") / _MICROS_PER_HOUR).alias("longest_gap_hours"),
-        F.timestamp_micros("max_gap_end").alias("longest_gap_end"),
-        F.timestamp_micros("latest").alias("last_heard"),
+    heard = materialize(heard.distinct())
+    silence = heard.agg(F.max("micros")).scalar() - F.col("last")
+    return (
+        heard.groupBy("net")
+        .agg(F.count("*").alias("fetch_count"), F.max("micros").alias("last"))
+        .join(gap_statistics(heard, ["net"], "micros"), "net", "left")
+        .withColumn("silence", silence)
+        .selectExpr(
+            "net",
+            "fetch_count",
+            f"median_gap / {_MICROS_PER_HOUR} AS median_gap_hours",
+            f"greatest(max_gap, silence) / {_MICROS_PER_HOUR} AS longest_gap_hours",
+            "timestamp_micros(if(max_gap > silence, max_gap_end, NULL)) AS longest_gap_end",
+            "timestamp_micros(last) AS last_heard",
+            f"silence / {_MICROS_PER_HOUR} AS silent_hours",
+        )
     )
 
 

@@ -13,6 +13,7 @@ from tremora.operators.joins import join_lookup
 from tremora.operators.linkage import density_clusters
 from tremora.operators.partners import best_in_reach
 from tremora.operators.spacetime import AXES, Reach
+from tremora.plans.quality.duplicates import group_duplicates
 from tremora.sources.scratch import materialize
 from tremora.sources.tables import read_history
 
@@ -78,9 +79,12 @@ def trace_families(timed: DataFrame, window: Reach = TRIGGER_WINDOW) -> DataFram
 def summarize_sequences(timed: DataFrame, window: Reach = TRIGGER_WINDOW) -> DataFrame:
     """One row per mainshock of :func:`trace_families` that has aftershocks.
 
-    ``magnitude_gap`` is its lead over the strongest of them, which Båth's law puts near 1.2.
+    An earthquake is represented by its preferred record alone, so that neither a correction nor
+    another network's report of it passes for an aftershock. ``magnitude_gap`` is the mainshock's
+    lead over its strongest aftershock, which Båth's law puts near 1.2.
     """
-    events = _as_points(timed)
+    preferred = group_duplicates(timed).where("preferred").select("record_no")
+    events = _as_points(timed.join(preferred, "record_no"))
     descent = follow_to_roots(materialize(_triggers(events, window, any_will_do=False)))
     sequences = (
         descent.join(events.withColumnRenamed("record_no", "node"), "node")

@@ -2,7 +2,9 @@ WITH events AS (
     SELECT year, year // 10 * 10 AS decade, floor(10 * magnitude + 0.5) / 10 AS m FROM finite_quakes
 ),
 decades AS (
-    SELECT decade, count(DISTINCT year) AS years FROM events GROUP BY decade
+    SELECT year // 10 * 10 AS decade, count(*) AS years
+    FROM (SELECT unnest(generate_series(min(year), max(year)))::INT AS year FROM events)
+    GROUP BY decade
 )
 SELECT decade, steps.m AS magnitude, count(*) FILTER (events.m = steps.m) AS quake_count,
        count(*) FILTER (events.m >= steps.m) AS at_least_count,

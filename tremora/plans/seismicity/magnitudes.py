@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tremora.functions import aggregates
 from tremora.operators import history
 from tremora.operators.ordered import max_before, row_number, scan, sum_so_far
 from tremora.sources.scratch import materialize
@@ -38,20 +39,21 @@ def b_values(quakes: DataFrame) -> DataFrame:
 def exceedance_rates(quakes: DataFrame) -> DataFrame:
     """Per decade and magnitude, to a tenth: the events of that size, and of at least that size.
 
-    The yearly rate is over the decade's years that have any record, so that the first and last
-    decade compare with the full ones. The windows run over each decade's histogram.
+    The yearly rate is over the decade's years within the catalog's span, empty ones too, so that
+    the first and last decade compare with the full ones. The window runs over a histogram.
     """
-    decade = Window.partitionBy("decade")
-    strongest_first = decade.orderBy(F.desc("magnitude"))
-    years_seen = F.expr("bit_or(shiftleft(1, year % 10))")
-    return (
+    steps = materialize(
         quakes.select("year", history.decade(), _nearest_tenth().alias("magnitude"))
         .groupBy("decade", "magnitude")
-        .agg(F.count("*").alias("quake_count"), years_seen.alias("years_seen"))
+        .agg(F.count("*").alias("quake_count"), *aggregates.year_span())
+    )
+    first = F.greatest("decade", steps.agg(F.min("first_year")).scalar())
+    last = F.least(F.col("decade") + 9, steps.agg(F.max("last_year")).scalar())
+    strongest_first = Window.partitionBy("decade").orderBy(F.desc("magnitude"))
+    return (
+        steps.drop("first_year", "last_year")
         .withColumn("at_least_count", F.sum("quake_count").over(strongest_first))
-        .withColumn("years", F.bit_count(F.bit_or("years_seen").over(decade)))
-        .withColumn("at_least_per_year", F.col("at_least_count") / F.col("years"))
-        .drop("years_seen", "years")
+        .withColumn("at_least_per_year", F.col("at_least_count") / (last - first + 1))
     )
 
 
