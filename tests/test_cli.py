@@ -4,21 +4,18 @@ from pathlib import Path
 
 import pytest
 
-from tests.comparing import ask, settings
+from tests.comparing import ask
 from tests.test_batch_jobs import write_inputs
 from tremora import cli
 from tremora.reports import reports
 from tremora.sources.versions import VersionedStore
 from tremora.streaming.totals import LiveDepthProfile
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-
 
 @pytest.fixture
 def run(spark):
-    """Run a command in the test session, and undo the defaults that commands set."""
-    with settings(spark, {STATE_STORE: spark.conf.get(STATE_STORE)}):
-        yield lambda command: cli.main(command.split())
+    """Run a command in the test session."""
+    return lambda command: cli.main(command.split())
 
 
 def test_every_report_is_listed(capsys):
@@ -33,7 +30,7 @@ def test_every_report_is_documented():
 
 def test_loading_and_then_the_dashboard(spark, run, tmp_path):
     history, recent = write_inputs(tmp_path)
-    store = f"--store {tmp_path}/store --format orc --option compression=zlib"
+    store = f"--store {tmp_path}/store --format orc --option compression=zlib --titles"
     assert run(f"etl --history {history} --recent {recent} {store} --prediction-year 2030") == 0
     assert run(f"dashboard {store} --output {tmp_path}/charts --output-format json") == 0
     markers = spark.read.json(f"{tmp_path}/charts/map")
@@ -66,6 +63,7 @@ def test_ingesting_a_folder_with_one_unusable_file(run, store, tmp_path):
         ("downloads", "recent_events"),
         ("versions", "event_versions"),
         ("tiles", "map_tiles"),
+        ("scales", "moment_magnitudes"),
     ],
 )
 def test_publishing(run, awkward_dir, store, choice, table):
@@ -86,6 +84,11 @@ def test_training_and_then_filling(run, learnable_dir, store, tmp_path):
     assert not store.read("estimated_magnitudes").isEmpty()
 
 
+def test_retraining_keeps_a_version_for_each_quarter(spark, run, learnable_dir, tmp_path):
+    assert run(f"retrain --data {learnable_dir} --location {tmp_path} --trees 3") == 0
+    assert list(VersionedStore(spark, str(tmp_path)).deliveries()) == ["2024-01-01"]
+
+
 def test_a_stream_stops_when_caught_up(spark, run, awkward_dir, tmp_path):
     folders = f"--data {awkward_dir} --location {tmp_path}"
     assert run(f"stream depth-profile {folders} --max-files 1") == 0

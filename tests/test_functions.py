@@ -21,7 +21,7 @@ def evaluate(spark, expression, values, kind="string"):
 
 def test_numbers_are_read_leniently_and_never_fail(spark):
     expected = {" 6.0 ": 6.0, "1e1": 10.0, "1d": 1.0, "-.5": -0.5, "-Infinity": -math.inf}
-    expected |= dict.fromkeys([None, "", "6,0", "n/a", "12 km", "M4.2"])
+    expected |= dict.fromkeys([None, "", "6,0", "n/a", "12 km", "M4.2", "0x1p3", "0X1P3"])
     assert evaluate(spark, parsing.number("value"), expected) == list(expected.values())
 
 

@@ -1,22 +1,26 @@
 """Models on held-out events of a catalog whose rule is known, and their figures by brute force."""
 
+from datetime import date, datetime
+
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.ml.regression import RandomForestRegressor
 
 from tests import catalogs
 from tests.brute_force import rms
-from tests.comparing import ask, assert_same_rows, sample_dir, sorted_rows
+from tests.comparing import ask, assert_same_rows, sorted_rows
 from tremora.errors import EmptyInputError
 from tremora.operators import history, learning
 from tremora.operators.learning import FEATURES
 from tremora.plans.batch import etl
-from tremora.plans.models import diagnostics, estimates, forecast, validation
+from tremora.plans.models import diagnostics, estimates, forecast, promotion, validation
 from tremora.plans.models.inputs import recent_reports, training_quakes
+from tremora.sources.scratch import materialize
 from tremora.sources.tables import small_table
+from tremora.sources.versions import VersionedStore
 
 
 @pytest.fixture(scope="module")
@@ -58,42 +62,52 @@ def test_the_forest_learns_the_rule(past, recent):
     assert recent.prediction.between(past.magnitude.min(), past.magnitude.max()).all()
 
 
-def test_a_tree_grown_on_cells_is_the_tree_grown_on_events(quakes, reports):
-    def tree():
-        return DecisionTreeRegressor(labelCol="magnitude", maxDepth=3)
-
-    with learning.training_set(quakes) as training:
-        on_cells = training.fit(tree())
-    binning = PipelineModel(on_cells.stages[:2])
-    in_ordered_bins = binning.transform(quakes).withMetadata("features", {})
-    on_events = PipelineModel([binning, tree().fit(in_ordered_bins)])
-    assert_same_rows(learning.score(on_cells, reports), learning.score(on_events, reports))
-
-
-def test_the_forest_is_as_accurate_as_one_grown_on_single_events(spark):
-    quakes = training_quakes(spark, sample_dir("sf0.01"))
-    held_out = ask(sample_dir("sf0.01"), "FROM scorable_reports")
+@pytest.mark.parametrize("count", [1, 3, None])
+def test_the_forest_is_a_plain_pipeline_on_the_rows_at_any_size(quakes, reports, count):
+    rows = materialize(quakes.limit(count)) if count else quakes
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    on_events = Pipeline(stages=[assembler, learning.Forest().estimator()]).fit(quakes)
-    errors = [
-        rms(predict(spark, model, held_out) - held_out.magnitude)
-        for model in (learning.train_forest(quakes), on_events)
-    ]
-    assert errors[0] < 1.03 * errors[1]
+    regressor = RandomForestRegressor(labelCol="magnitude", numTrees=20, maxDepth=5, seed=42)
+    plain = Pipeline(stages=[assembler, regressor]).fit(rows).transform(reports).drop("features")
+    assert_same_rows(learning.score(learning.train_forest(rows), reports), plain)
 
 
-def test_the_forest_does_not_depend_on_partitioning(quakes, reports, forest):
-    again = learning.train_forest(quakes.repartition(5))
-    assert_same_rows(learning.score(again, reports), learning.score(forest, reports))
+def test_a_catalog_inside_a_hundredth_of_a_degree_is_learned(spark):
+    rows = spark.range(20_000).selectExpr(
+        "10 + 0.008 * rand(1) AS latitude",
+        "20 + 0.008 * rand(2) AS longitude",
+        "10D AS depth",
+        "if(latitude < 10.004, 3D, 6D) AS magnitude",
+    )
+    scored = learning.score(learning.train_forest(rows), rows).toPandas()
+    assert rms(scored.prediction - scored.magnitude) < 0.8 * scored.magnitude.std()
 
 
-@pytest.mark.parametrize("copies", [1, 3, 500])
-def test_copies_of_one_event_predict_its_magnitude(spark, reports, copies):
-    records = catalogs.as_history(spark, *map(catalogs.record, range(copies)))
+def test_copies_of_one_event_predict_its_magnitude(spark, reports):
+    records = catalogs.as_history(spark, *map(catalogs.record, range(500)))
     model = learning.train_forest(history.finite_quakes(records))
     assert sorted_rows(learning.score(model, reports).select("prediction").distinct()) == [(5.0,)]
 
 
+def test_a_retrained_forest_serves_only_if_better_and_a_stop_doubles_nothing(spark, tmp_path):
+    quakes = history.finite_quakes(catalogs.as_history(spark, *map(catalogs.record, range(300))))
+    magnitudes = {1: 7, 4: 5, 10: 6}
+    delivered = [
+        catalogs.report(1000 * month + n % 100, datetime(2024, month, 9), mag=magnitude)
+        for month, magnitude in magnitudes.items()
+        for n in range(110)
+    ]
+    for so_far in (delivered[:220], delivered):
+        registry = promotion.ModelRegistry(VersionedStore(spark, str(tmp_path)))
+        registry.retrain(quakes, catalogs.as_feed(spark, *so_far))
+    second, third = (pytest.approx(error, abs=0.05) for error in (0.5, 0.6))
+    assert sorted_rows(registry.scores()) == [
+        (1, date(2024, 1, 1), 300, 100, 2, 2, None, None, True),
+        (2, date(2024, 4, 1), 400, 100, second, second, 1, 0, False),
+        (3, date(2024, 10, 1), 500, 100, third, third, 1, 1, True),
+    ]
+    assert registry.serving_version() == 3
+
+
 def test_stored_predictions(spark, learnable_dir, recent):
     stored = etl.magnitude_prediction_load(spark, learnable_dir).orderBy("report_no").toPandas()
     assert list(stored.report_no) == list(recent.report_no)

@@ -11,11 +11,12 @@ from pyspark.sql import SparkSession
 from tremora import reports
 from tremora.errors import InputError
 from tremora.operators import history, learning
-from tremora.plans.batch import dashboard, etl
+from tremora.plans.batch import dashboard, documents, etl
 from tremora.plans.charts import tiles
-from tremora.plans.models import estimates, validation
+from tremora.plans.models import estimates, promotion, validation
 from tremora.plans.quality import downloads, records
 from tremora.plans.revisions import catalog, events, yearly
+from tremora.plans.seismicity import rate_model, scales
 from tremora.session import build_session
 from tremora.sources import tables
 from tremora.sources.store import TableStore
@@ -73,7 +74,7 @@ def build_parser() -> ArgumentParser:
     load.add_argument("--recent", required=True, help="the recent-events CSV file or folder")
     load.add_argument("--date-pattern", default=defaults.date_pattern)
     load.add_argument("--prediction-year", type=int, default=defaults.prediction_year)
-    load.add_argument("--multiline", action="store_true", help="fields may hold line breaks")
+    load.add_argument("--multiline", action="store_true", help="fields do hold line breaks")
 
     charts = command("dashboard", _dashboard, _store_arguments)
     charts.add_argument("--output", required=True, help="where the datasets go")
@@ -87,7 +88,8 @@ def build_parser() -> ArgumentParser:
     ingest.add_argument("--files", required=True, help="a folder or glob of recent-events CSVs")
 
     publish = command("publish", _publish, _data_argument, _store_arguments)
-    publish.add_argument("table", choices=["quarantine", "downloads", "versions", "tiles"])
+    derived = ["quarantine", "downloads", "versions", "tiles", "scales", "triggering"]
+    publish.add_argument("table", choices=derived)
 
     deliver = command("deliver", _deliver, _data_argument)
     deliver.add_argument("table", choices=["events", "catalog", "yearly"])
@@ -103,6 +105,9 @@ def build_parser() -> ArgumentParser:
     train.add_argument("--model", required=True, help="a new folder for the model")
     train.add_argument("--tune", type=int, nargs="+", metavar="DEPTH", help="depths to choose from")
 
+    retrain = command("retrain", _retrain, _data_argument, _forest_arguments)
+    retrain.add_argument("--location", required=True, help="where models and scores are kept")
+
     fill = command("fill", _fill, _data_argument, _store_arguments)
     fill.add_argument("--model", required=True, help="a model saved by: tremora train")
 
@@ -124,6 +129,7 @@ def _store_arguments(parser: ArgumentParser) -> None:
     target.add_argument("--table-option", help="for a connector, the option that names a table")
     parser.add_argument("--format", default="parquet", help="the store's Spark data source")
     parser.add_argument("--option", type=_setting, action="append", default=[], metavar="KEY=VALUE")
+    parser.add_argument("--titles", action="store_true", help="fields are like 'AVG Magnitude'")
 
 
 def _forest_arguments(parser: ArgumentParser) -> None:
@@ -141,7 +147,8 @@ def _setting(text: str) -> tuple[str, str]:
 
 
 def _store(spark: SparkSession, args: Namespace) -> TableStore:
-    return TableStore(spark, args.store, args.format, dict(args.option), args.table_option)
+    kind = documents.DocumentStore if args.titles else TableStore
+    return kind(spark, args.store, args.format, dict(args.option), args.table_option)
 
 
 def _forest(args: Namespace) -> learning.Forest:
@@ -186,7 +193,7 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
-    """Overwrite the rejected records, the parsed downloads, the event versions or the map tiles."""
+    """Overwrite one of the tables that are derived from the raw ones."""
     store = _store(spark, args)
     if args.table == "quarantine":
         records.quarantine_records(tables.read_history(spark, args.data), store)
@@ -194,6 +201,9 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
         downloads.ingest_downloads(tables.read_download_lines(spark, args.data), store)
     elif args.table == "versions":
         events.store_version_periods(tables.read_feed(spark, args.data), store)
+    elif args.table in ("scales", "triggering"):
+        job = scales.convert_magnitudes if args.table == "scales" else rate_model.store_triggering
+        job(history.timed_quakes(tables.read_history(spark, args.data)), store)
     else:
         quakes = history.located_quakes(tables.read_history(spark, args.data))
         tiles.store_tile_pyramid(quakes, store)
@@ -228,6 +238,14 @@ def _train(spark: SparkSession, args: Namespace) -> None:
         learning.save_model(learning.train_forest(quakes, _forest(args)), args.model)
 
 
+def _retrain(spark: SparkSession, args: Namespace) -> None:
+    """Train a forest for each new quarter of the feed, and promote those that do better."""
+    registry = promotion.ModelRegistry(VersionedStore(spark, args.location))
+    quakes = history.finite_quakes(tables.read_history(spark, args.data))
+    registry.retrain(quakes, tables.read_feed(spark, args.data), _forest(args))
+    registry.scores().orderBy("version").show()
+
+
 def _fill(spark: SparkSession, args: Namespace) -> None:
     """Estimate the history's missing magnitudes with a saved forest."""
     raw = tables.read_history(spark, args.data)

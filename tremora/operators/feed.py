@@ -53,7 +53,7 @@ def net_name() -> Column:
     return F.expr("if(net <> '', lower(net), 'unknown') AS net")
 
 
-def typed_reports(feed: DataFrame) -> DataFrame:
+def typed_reports(feed: DataFrame, *keep: str) -> DataFrame:
     """Every report, typed. Empty ids, invalid instants and non-finite measures become null."""
     return feed.select(
         "report_no",
@@ -64,12 +64,13 @@ def typed_reports(feed: DataFrame) -> DataFrame:
         parsing.iso_instant("updated").alias("updated"),
         parsing.has_label("status", "deleted").alias("withdrawn"),
         *(parsing.finite_number(text).alias(name) for name, text in MEASURE_COLUMNS.items()),
+        *keep,
     )
 
 
-def event_reports(feed: DataFrame) -> DataFrame:
-    """The :func:`typed_reports` that name an event."""
-    return typed_reports(feed.where("id <> ''"))
+def event_reports(feed: DataFrame, *keep: str) -> DataFrame:
+    """The :func:`typed_reports` that name an event, with the raw columns to ``keep``."""
+    return typed_reports(feed.where("id <> ''"), *keep)
 
 
 def newest(*columns: str) -> Column:

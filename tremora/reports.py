@@ -20,11 +20,20 @@ from tremora.plans.models import (
     features,
     forecast,
     neighbors,
+    promotion,
     validation,
 )
 from tremora.plans.quality import downloads, duplicates, profile, records
 from tremora.plans.revisions import catalog, events, reporting, yearly
-from tremora.plans.seismicity import aftershocks, cells, magnitudes, rate_model, regions
+from tremora.plans.seismicity import (
+    aftershocks,
+    cells,
+    magnitudes,
+    places,
+    rate_model,
+    regions,
+    scales,
+)
 from tremora.streaming import alerts, cleaning, scoring, sequences, totals
 
 Report = Callable[[SparkSession, str], DataFrame]
@@ -34,8 +43,17 @@ SUBJECTS = {
     "charts": (points, tiles, activity, trends, depth),
     "quality": (records, profile, duplicates, downloads),
     "revisions": (events, catalog, yearly, reporting),
-    "seismicity": (cells, magnitudes, regions, aftershocks, rate_model),
-    "models": (baselines, features, validation, diagnostics, estimates, neighbors, forecast),
+    "seismicity": (cells, magnitudes, scales, regions, places, aftershocks, rate_model),
+    "models": (
+        baselines,
+        features,
+        validation,
+        diagnostics,
+        estimates,
+        promotion,
+        neighbors,
+        forecast,
+    ),
     "streaming": (cleaning, totals, alerts, sequences, scoring),
 }
 
