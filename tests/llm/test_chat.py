@@ -73,18 +73,23 @@ def test_nulls_ties_and_repeats(spark):
         (None, 1, None, None),
         (None, None, "assistant", None),
     ]
-    assert corpora.in_any_order(row[:3] for row in records(spark, turns).collect()) == [
-        (None, 0, "<s>[INST]a[/INST][INST]a[/INST][INST]b[/INST][ROLE][SAYS][/ROLE]"),
-        (None, None, "<s>[REPLY]</s>"),
+    (found,) = records(spark, turns).select("conv_id", "formatted").collect()
+    ties = "[INST]a[/INST][INST]a[/INST][INST]b[/INST]"
+    assert found == (None, f"<s>{ties}[ROLE][SAYS][/ROLE][REPLY]</s>")
+
+
+def test_a_long_conversation_goes_on_in_further_parts_whatever_its_turn_numbers(spark):
+    turns = [(None, 7, "user", text) for text in "aaaab"] + [(2, n, "user", "c") for n in (0, 999)]
+    found = records(spark, turns, turns_per_record=2).orderBy("conv_id", "part")
+    texts = chat.INSTRUCT.parse(F.col("formatted"))["text"]
+    assert found.select("conv_id", "part", "n_parts", texts).collect() == [
+        (None, 0, 3, ["a", "a"]),
+        (None, 1, 3, ["a", "a"]),
+        (None, 2, 3, ["b"]),
+        (2, 0, 1, ["c", "c"]),
     ]
 
 
-def test_a_long_conversation_goes_on_in_further_parts(spark):
-    found = records(spark, [(1, n, "user", str(n)) for n in range(5)], turns_per_record=2)
-    parsed = found.select("part", chat.INSTRUCT.parse(F.col("formatted"))["text"])
-    assert sorted(parsed.collect()) == [(0, ["0", "1"]), (1, ["2", "3"]), (2, ["4"])]
-
-
 def test_an_empty_table_has_no_records(spark):
     assert records(spark, []).collect() == []
 

@@ -19,6 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremora.llm.expressions import let, or_empty
+from tremora.operators import ordered
+from tremora.operators.joins import join_lookup
+from tremora.sources.scratch import materialize
 
 TURNS_PER_RECORD = 256
 
@@ -127,24 +130,29 @@ def format_conversations(
     loss_role: str = "assistant",
     turns_per_record: int = TURNS_PER_RECORD,
 ) -> DataFrame:
-    """Records of ``conv_id``, ``part``, the ``formatted`` text and its ``loss_spans``.
+    """Records of ``conv_id``, ``part``, ``n_parts``, the ``formatted`` text and its ``loss_spans``.
 
     The input has a row of ``conv_id``, ``turn``, ``role`` and ``text`` per turn; other columns are
     ignored. A span (``start`` from 0 and ``length``, in code points) covers one text of the
-    ``loss_role`` and no marker. A conversation is one record unless its turn numbers pass a
-    multiple of ``turns_per_record``; then it goes on in the next ``part``, which bounds a group.
+    ``loss_role`` and no marker. A conversation of more than ``turns_per_record`` rows goes on in
+    further parts, so no group is larger than that.
 
     A null role or text is empty. Rows with a null ``conv_id`` are one conversation. Null turns come
-    last, in a null part, and ties go by role and text. Repeated rows are all rendered.
+    last, and ties go by role and text. Repeated rows are all rendered.
     """
-    role, text = or_empty("role"), or_empty("text")
-    entry = F.struct("turn", role.alias("role"), template.render(role, text).alias("rendered"))
-    part = F.expr(f"turn div {turns_per_record}").alias("part")
-    records = (
-        turns.select("conv_id", part, entry.alias("entry"))
-        .groupBy("conv_id", "part")
-        .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
+    said = F.struct(
+        F.isnull("turn"), "turn", or_empty("role").alias("role"), or_empty("text").alias("text")
     )
+    rows = turns.select(F.struct("conv_id").alias("chat"), said.alias("said"))
+    gathered = (
+        _in_parts(rows, turns_per_record)
+        .groupBy("chat", "part", "n_parts")
+        .agg(F.sort_array(F.collect_list("said")).alias("turns"))
+    )
+
+    def entry(said: Column) -> Column:
+        rendered = template.render(said["role"], said["text"])
+        return F.struct(said["role"].alias("role"), rendered.alias("rendered"))
 
     def add_span(so_far: Column, entry: Column) -> Column:
         turn = entry["rendered"]
@@ -157,9 +165,10 @@ def format_conversations(
     no_spans = F.array().cast("array<struct<start: int, length: int>>")
     at_begin = F.struct(F.lit(len(template.begin)).alias("end"), no_spans.alias("spans"))
     formatted = F.concat_ws("", F.lit(template.begin), F.transform("entries.rendered", _joined))
-    return records.select(
-        "conv_id",
+    return gathered.withColumn("entries", F.transform("turns", entry)).select(
+        "chat.conv_id",
         "part",
+        "n_parts",
         formatted.alias("formatted"),
         F.aggregate("entries", at_begin, add_span)["spans"].alias("loss_spans"),
     )
@@ -172,6 +181,20 @@ def loss_texts(formatted: Column, spans: Column, template: Template = INSTRUCT)
     )
 
 
+def _in_parts(rows: DataFrame, limit: int) -> DataFrame:
+    """Add ``part`` and ``n_parts``. Only the rows of long conversations have to be numbered."""
+    whole = {"part": F.expr("0L"), "n_parts": F.expr("1L")}
+    lengthy = materialize(rows.groupBy("chat").count().where(F.col("count") > limit))
+    if lengthy.isEmpty():
+        return rows.withColumns(whole)
+    marked = join_lookup(rows, lengthy, ["chat"], "left")
+    with_numbers = marked.withColumn("row_no", F.monotonically_increasing_id())
+    stored = materialize(with_numbers.where("count IS NOT NULL"))
+    numbered = ordered.scan(stored, ["chat"], ["said", "row_no"], number=ordered.row_number())
+    cut = numbered.selectExpr(*rows.columns, f"(number - 1) div {limit}", f"ceil(count / {limit})")
+    return marked.where("count IS NULL").drop("count").withColumns(whole).union(cut)
+
+
 def _joined(turn: Column) -> Column:
     return F.concat(turn["before"], turn["body"], turn["after"])
 
