@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from functools import cache
+from io import StringIO
 from random import Random
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,6 +73,13 @@ def in_any_order(rows: Iterable) -> list[tuple]:
     return sorted(map(tuple, rows), key=repr)
 
 
+def python_passes(rows: DataFrame) -> int:
+    """How many steps of the plan run in Python workers."""
+    with redirect_stdout(StringIO()) as plan:
+        rows.explain()
+    return len(re.findall("EvalPython|InArrow|InPandas", plan.getvalue()))
+
+
 def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
     return str(folder_named_by("TOKENIZER_DIR") / name)
 

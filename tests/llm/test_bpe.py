@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm import corpora
 from tests.llm.corpora import ODD_TEXTS, documents, in_any_order, library_ids, prose
@@ -77,6 +78,7 @@ def test_other_columns_and_empty_tables_pass_through(spark):
     rows = corpora.with_clashing_columns(documents(spark, [(1, "Hello")], 1), "ids")
     ids = bpe.encode("text", bpe.load_vocabulary())
     assert rows.select("*", ids).collect() == [(*rows.first(), [15496])]
+    assert rows.agg(F.sum(F.size(ids))).first() == (1,)
     assert documents(spark, []).select(ids).collect() == []
 
 

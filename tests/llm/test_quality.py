@@ -76,7 +76,7 @@ def test_the_filter_keeps_whole_rows(spark, planted):
     rows = corpora.with_clashing_columns(documents(spark, some), "kept", "n_words", "group")
     wanted = {row[0] for row in some if row[-1]}
     kept = quality.keep_ordinary(rows)
-    assert kept.columns == rows.columns
+    assert kept.columns == rows.columns and corpora.python_passes(kept) == 1
     assert in_any_order(kept.collect()) == in_any_order(r for r in rows.collect() if r[0] in wanted)
 
 

@@ -107,5 +107,4 @@ def per_block(
             for rows in text_slices(texts, block_bytes):
                 yield compute(texts[rows])
 
-    # The mark keeps the optimizer from running the function once for a filter and once more after.
-    return F.arrow_udf(in_blocks, returns).asNondeterministic()(F.make_valid_utf8(text))
+    return F.arrow_udf(in_blocks, returns)(F.make_valid_utf8(text))

@@ -76,9 +76,10 @@ def keep_ordinary(documents: DataFrame, max_distance: float = MAX_DISTANCE) -> D
 
 def _measure(documents: DataFrame, *carried: Column) -> DataFrame:
     group = F.to_json(F.struct("lang", "source")).alias("group")
+    # A filter is not pushed below a generator, where it would measure the texts a second time.
     return (
         documents.select(*carried, group, text_statistics("text").alias("statistics"))
-        .select("*", "statistics.*")
+        .selectExpr("*", "inline(array(statistics))")
         .drop("statistics")
         .withColumn("base_failed", F.expr(BASE_FAILED))
         .withColumn("vector", F.expr(f"if(base_failed, NULL, array({', '.join(FEATURES)}))"))
