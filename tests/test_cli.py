@@ -37,6 +37,13 @@ def test_loading_and_then_the_dashboard(spark, run, tmp_path):
     assert sorted(row.year for row in markers.collect()) == [1965, 1966, 1968, 2030, 2030]
 
 
+def test_the_cleaned_table_can_be_kept_by_year(run, tmp_path):
+    history, recent = write_inputs(tmp_path)
+    assert run(f"etl --history {history} --recent {recent} --store {tmp_path} --by-year") == 0
+    years = sorted(folder.name for folder in tmp_path.glob("quakes/year=*"))
+    assert years == ["year=1965", "year=1966", "year=1968"]
+
+
 def test_bad_input_gives_a_message_and_a_failing_status(run, tmp_path, caplog):
     history, _ = write_inputs(tmp_path)
     assert run(f"etl --history {history} --recent {history} --store {tmp_path}/store") == 1

@@ -75,6 +75,7 @@ def build_parser() -> ArgumentParser:
     load.add_argument("--date-pattern", default=defaults.date_pattern)
     load.add_argument("--prediction-year", type=int, default=defaults.prediction_year)
     load.add_argument("--multiline", action="store_true", help="fields do hold line breaks")
+    load.add_argument("--by-year", action="store_true", help="keep quakes in a folder per year")
 
     charts = command("dashboard", _dashboard, _store_arguments)
     charts.add_argument("--output", required=True, help="where the datasets go")
@@ -169,6 +170,7 @@ def _etl(spark: SparkSession, args: Namespace) -> None:
         multiline=args.multiline,
         forest=_forest(args),
         prediction_year=args.prediction_year,
+        quake_partitions=("year",) if args.by_year else (),
     )
     etl.run_etl(args.history, args.recent, _store(spark, args), settings)
 

@@ -28,13 +28,14 @@ PREDICTIONS = "prediction_results"
 
 @dataclass(frozen=True)
 class EtlSettings:
-    """How the inputs are read and the predictions are made."""
+    """How the inputs are read, the predictions are made and the cleaned table is partitioned."""
 
     date_pattern: str = parsing.DAY_FIRST
     unused_columns: tuple[str, ...] = history.UNUSED_COLUMNS
     multiline: bool = False
     forest: learning.Forest = learning.Forest()
     prediction_year: int = 2024
+    quake_partitions: tuple[str, ...] = ()
 
 
 def run_etl(
@@ -81,15 +82,16 @@ def load_store(
         dated = materialize(_dated(records, settings))
         quakes = history.drop_incomplete(dated)
         predictions = predict_recent(quakes, recent, settings)
-        frequency = frequency_by_year(dated)
-        store.overwrite_all({QUAKES: quakes, FREQUENCY: frequency, PREDICTIONS: predictions})
+        results = {QUAKES: quakes, FREQUENCY: frequency_by_year(dated), PREDICTIONS: predictions}
+        store.overwrite_all(results, **{QUAKES: settings.quake_partitions})
 
 
 def load_quakes(
     records: DataFrame, store: TableStore, settings: EtlSettings = EtlSettings()
 ) -> DataFrame:
     """Overwrite only the cleaned table, and return it as read back."""
-    return store.overwrite(QUAKES, history.drop_incomplete(_dated(records, settings)))
+    quakes = history.drop_incomplete(_dated(records, settings))
+    return store.overwrite(QUAKES, quakes, settings.quake_partitions)
 
 
 def load_frequency(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremora.operators.history import MEASURES
-from tremora.operators.joins import join_lookup
+from tremora.operators.joins import fits_broadcast, spread_join
 from tremora.operators.ordered import group_sum, scan, sum_so_far, value_ranks
 from tremora.plans.models.inputs import recent_reports, training_quakes
 from tremora.sources.scratch import materialize
@@ -59,9 +59,14 @@ def correlate_measures(quakes: DataFrame) -> DataFrame:
             "feature", "value", "(first_rank + last_rank) / 2 AS rank"
         )
     )
+    is_small = fits_broadcast(ranks)
     for name in MEASURES:
         lookup = ranks.where(f"feature = '{name}'").selectExpr(f"value {name}", f"rank {name}_rank")
-        rows = join_lookup(rows, lookup, [name])
+        if is_small:
+            rows = rows.join(F.broadcast(lookup), name)
+        else:
+            # Stored, because the next join samples its input and would otherwise run this again.
+            rows = materialize(spread_join(rows, lookup, [name]))
 
     def correlation(a: str, b: str) -> str:
         varies = f"min({a}) < max({a}) AND min({b}) < max({b})"

@@ -49,10 +49,15 @@ class TableStore:
         self._save(name, rows, partition_by)
         return self.read(name, rows.drop(SURROGATE_KEY).schema)
 
-    def overwrite_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    def overwrite_all(
+        self, tables: Mapping[str, DataFrame], **partition_by: Sequence[str]
+    ) -> dict[str, DataFrame]:
         """:meth:`overwrite` several tables side by side. None may be computed from another."""
-        written = concurrently(self.spark, lambda name: self.overwrite(name, tables[name]), tables)
-        return dict(zip(tables, written))
+
+        def write(name: str) -> DataFrame:
+            return self.overwrite(name, tables[name], partition_by.get(name, ()))
+
+        return dict(zip(tables, concurrently(self.spark, write, tables)))
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """The whole table, without the store's surrogate key.
