@@ -77,10 +77,10 @@ def test_a_rerun_after_a_stop_leaves_the_tables_of_one_clean_run(
 ):
     overwrite = TableStore.overwrite
 
-    def stop_at_predictions(self, name, rows):
+    def stop_at_predictions(self, name, rows, *more):
         if name == etl.PREDICTIONS:
             raise InterruptedError
-        return overwrite(self, name, rows)
+        return overwrite(self, name, rows, *more)
 
     caplog.set_level(logging.INFO, "tremora")
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):

@@ -62,7 +62,7 @@ def test_the_forest_learns_the_rule(past, recent):
     assert recent.prediction.between(past.magnitude.min(), past.magnitude.max()).all()
 
 
-@pytest.mark.parametrize("count", [1, 3, None])
+@pytest.mark.parametrize("count", [30, None])
 def test_the_forest_is_a_plain_pipeline_on_the_rows_at_any_size(quakes, reports, count):
     rows = materialize(quakes.limit(count)) if count else quakes
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
@@ -82,8 +82,9 @@ def test_a_catalog_inside_a_hundredth_of_a_degree_is_learned(spark):
     assert rms(scored.prediction - scored.magnitude) < 0.8 * scored.magnitude.std()
 
 
-def test_copies_of_one_event_predict_its_magnitude(spark, reports):
-    records = catalogs.as_history(spark, *map(catalogs.record, range(500)))
+@pytest.mark.parametrize("copies", [1, 3, 500])
+def test_copies_of_one_event_predict_its_magnitude(spark, reports, copies):
+    records = catalogs.as_history(spark, *map(catalogs.record, range(copies)))
     model = learning.train_forest(history.finite_quakes(records))
     assert sorted_rows(learning.score(model, reports).select("prediction").distinct()) == [(5.0,)]
 

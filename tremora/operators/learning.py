@@ -7,7 +7,8 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,9 +44,11 @@ class TrainingSet:
     mean: float
 
     def fit(self, estimator: Estimator) -> PipelineModel:
-        """Fit to all rows. The model's first stage records the features and their order."""
+        """Fit to all rows. The model's first stage records the features; the learner is next."""
         assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-        return Pipeline(stages=[assembler, estimator]).fit(self.rows)
+        model = Pipeline(stages=[assembler, estimator]).fit(self.rows)
+        is_forest = isinstance(estimator, RandomForestRegressor)
+        return _without_empty_trees(model) if is_forest else model
 
 
 @contextmanager
@@ -83,3 +86,17 @@ def save_model(model: PipelineModel, path: str) -> None:
 def load_model(path: str) -> PipelineModel:
     """Load a model written by :func:`save_model`."""
     return PipelineModel.load(path)
+
+
+def _without_empty_trees(model: PipelineModel) -> PipelineModel:
+    """Leave out of the mean any tree whose sample happened to hold no event.
+
+    Such a tree predicts 0, which would pull the forest below every magnitude that it has seen.
+    """
+    trees, anywhere = model.stages[-1].trees, Vectors.zeros(len(FEATURES))
+    grown = sum(tree.numNodes > 1 or tree.predict(anywhere) != 0 for tree in trees)
+    if grown in (0, len(trees)):
+        return model
+    mean = f"prediction * {len(trees)} / {grown} AS prediction"
+    rescale = SQLTransformer(statement=f"SELECT * EXCEPT (prediction), {mean} FROM __THIS__")
+    return PipelineModel([*model.stages, rescale])

@@ -28,7 +28,7 @@ def feature_reliance(quakes: DataFrame, reports: DataFrame, forest: Forest = For
     quakes = materialize(quakes.select(*FEATURES, LABEL))
     model = learning.train_forest(quakes, forest)
     means = quakes.agg(*map(F.avg, FEATURES)).collect()[0]
-    shares = model.stages[-1].featureImportances.toArray().tolist()
+    shares = model.stages[1].featureImportances.toArray().tolist()
     if not any(shares):
         shares = [1 / len(FEATURES)] * len(FEATURES)
 
