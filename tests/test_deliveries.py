@@ -133,3 +133,13 @@ def test_a_small_delivery_leaves_the_earlier_files_alone(spark, versions, tmp_pa
     before, small = files(), as_feed(spark, *map(report, range(500, 510)))
     _, written = rows_read_and_written(spark, partial(apply, versions, "small", small))
     assert before < files() and written <= 13
+
+
+def test_a_small_delivery_reads_little_of_a_large_history(spark, versions):
+    measures = (f"{n}D AS {name}" for n, name in enumerate(history.MEASURES))
+    columns = ("id AS record_no", "string(id) AS id", "2000 AS year", "date('2000') AS day")
+    yearly.start_yearly_table(versions, spark.range(200_000).selectExpr(*columns, *measures))
+    small = as_feed(spark, *(report(n, id=n, status="deleted") for n in range(10)))
+    deliver = partial(yearly.refresh_yearly_table, versions, "small", small)
+    assert rows_read_and_written(spark, deliver)[0] < 20_000
+    assert sorted_rows(yearly.stored_yearly_table(versions)) == [(2000, 199_990, 3, 3)]

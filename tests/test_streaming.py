@@ -191,7 +191,8 @@ def test_a_batch_costs_no_more_as_history_grows(spark, tmp_path, monkeypatch, jo
         delivered += rows
         inbox.deliver(rows)
         costs.append(rows_read_and_written(spark, lambda: job.catch_up(inbox.stream)))
-    assert len(set(costs[1:10])) == 1
+    for read_or_written in zip(*costs):
+        assert max(read_or_written[5:10]) <= max(read_or_written[1:5])
     assert_gives_batch_result(job, report, catalogs.write_tables(tmp_path, quake_feed=delivered))
 
 

@@ -26,13 +26,14 @@ from tremora.sources.versions import VersionedStore
 
 log = logging.getLogger(__name__)
 
-HISTORICAL_EVENTS = "historical_events"
 TALLY = "tally_changes"
 
-_HISTORICAL_SCHEMA = "event_id string, year int, magnitude double"
-_EFFECTS_SCHEMA = """
-    event_id string, now struct<updated: timestamp, report_no: bigint, overrides: boolean,
-                                adds: struct<year: int, magnitude: double>>
+# Events are filed under buckets of ids, so that a small delivery reads only a few of them.
+_BUCKET = "pmod(xxhash64(event_id), 65536) AS bucket"
+_ENTRY = "struct<year: int, magnitude: double>"
+_EVENTS_SCHEMA = f"""
+    event_id string, bucket bigint, recorded {_ENTRY},
+    now struct<updated: timestamp, report_no: bigint, overrides: boolean, adds: {_ENTRY}>
 """
 
 
@@ -41,9 +42,10 @@ def start_yearly_table(store: VersionedStore, quakes: DataFrame) -> None:
     if BASELINE in store.deliveries():
         return
     with store.commit(BASELINE) as version:
-        entries = history.latest_entries(quakes).select("event_id", "year", "magnitude")
-        events = version.overwrite(HISTORICAL_EVENTS, entries)
-        counts = events.groupBy("year", "magnitude").agg(F.expr("count(*) AS events"))
+        recorded = "struct(year, magnitude) AS recorded"
+        entries = history.latest_entries(quakes).selectExpr("event_id", _BUCKET, recorded)
+        stored = _events(store).append(version, entries)
+        counts = _add_up(stored.selectExpr("recorded.*", "1L AS events"))
         version.overwrite(FREQUENCY, _yearly_figures(_tally(store).append(version, counts)))
 
 
@@ -58,11 +60,10 @@ def refresh_yearly_table(store: VersionedStore, delivery: str, reports: DataFram
     if delivery in versions:
         log.info("Delivery %s has already been counted", delivery)
         return
-    effects, tally = _effects(store), _tally(store)
-    historical = versions[BASELINE].read(HISTORICAL_EVENTS, _HISTORICAL_SCHEMA)
+    events, tally = _events(store), _tally(store)
     with scratch_scope(store.spark), store.commit(delivery) as version:
-        arrivals = effects.append(version, _newest(_effects_of(feed.event_reports(reports))))
-        changes = tally.append(version, _tally_changes(arrivals, effects.changes(), historical))
+        arrivals = events.append(version, _per_event(_effects_of(feed.event_reports(reports))))
+        changes = tally.append(version, _tally_changes(arrivals, events.changes_at(arrivals)))
         touched_years = changes.select("year").distinct().collect()
         is_touched = F.col("year").isin([row.year for row in touched_years])
         recounted = _yearly_figures(_add_up(tally.changes().where(is_touched).union(changes)))
@@ -83,8 +84,9 @@ def yearly_frequency_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_yearly_table(store)
 
 
-def _effects(store: VersionedStore) -> ChangeLog:
-    return ChangeLog(store, EVENTS, _EFFECTS_SCHEMA, _newest)
+def _events(store: VersionedStore) -> ChangeLog:
+    """Each event's entry as ``recorded`` in the history, and its newest report's effect ``now``."""
+    return ChangeLog(store, EVENTS, _EVENTS_SCHEMA, _per_event, index="bucket")
 
 
 def _tally(store: VersionedStore) -> ChangeLog:
@@ -97,27 +99,24 @@ def _effects_of(reports: DataFrame) -> DataFrame:
         withdrawn OR {is_usable()} AS overrides,
         if(NOT withdrawn AND {is_usable()}, struct(year(day) AS year, magnitude), NULL) AS adds)"""
     dated = reports.withColumn("day", parsing.utc_day("origin_time"))
-    return dated.selectExpr("event_id", f"{effect} AS now")
+    unrecorded = f"CAST(NULL AS {_ENTRY}) AS recorded"
+    return dated.selectExpr("event_id", _BUCKET, unrecorded, f"{effect} AS now")
 
 
-def _newest(effects: DataFrame) -> DataFrame:
-    return effects.groupBy("event_id").agg(F.max("now").alias("now"))
+def _per_event(rows: DataFrame) -> DataFrame:
+    keys = ("event_id", "bucket")
+    return rows.groupBy(*keys).agg(*(F.max(name).alias(name) for name in rows.drop(*keys).columns))
 
 
-def _tally_changes(arrivals: DataFrame, known: DataFrame, historical: DataFrame) -> DataFrame:
+def _tally_changes(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
     """For each arriving event, take out the entry that stood for it and put in the one that does.
 
     If the arriving ids are few enough to broadcast, no other event is shuffled.
     """
-    stored = known.withColumn("was", F.col("now")).unionByName(
-        historical.selectExpr("event_id", "struct(year, magnitude) AS recorded"), True
-    )
+    known = stored.join(broadcast_if_small(arrivals.select("event_id")), "event_id", "left_semi")
     after, before = (f"if({at}.overrides, {at}.adds, recorded)" for at in ("now", "was"))
     return _add_up(
-        stored.join(broadcast_if_small(arrivals.select("event_id")), "event_id", "left_semi")
-        .unionByName(arrivals, allowMissingColumns=True)
-        .groupBy("event_id")
-        .agg(*(F.max(name).alias(name) for name in ("now", "was", "recorded")))
+        _per_event(known.withColumn("was", F.col("now")).unionByName(arrivals, True))
         .selectExpr(f"stack(2, {after}, 1L, {before}, -1L) AS (entry, events)")
         .where("entry IS NOT NULL")
         .select("entry.*", "events")

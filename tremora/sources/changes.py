@@ -20,14 +20,8 @@ from tremora.sources.tables import small_table
 from tremora.sources.versions import VersionedStore
 
 FAN_IN = 16
-# Small row groups with Bloom filters let a scan skip exactly the days that it does not want, even
-# in a file that one late report has stretched over decades. A folder per day would do the same, but
-# would scatter each delivery over thousands of tiny files.
-_SKIP_BY_DAY = {
-    "parquet.block.size": str(8 * 2**20),
-    "parquet.bloom.filter.enabled#day": "true",
-    "parquet.bloom.filter.expected.ndv#day": "10000",
-}
+# A longer list of values would cost more to plan than it lets a scan skip.
+_MOST_LOOKUPS = 4096
 
 
 @dataclass(frozen=True)
@@ -35,14 +29,14 @@ class ChangeLog:
     """The table ``name``, of which every version after the first must :meth:`append` a part.
 
     ``combine`` turns any set of changes into the rows that they amount to, and those rows must
-    serve as changes again. A log ``by_day`` has a whole-number ``day`` to look rows up by.
+    serve as changes again. ``index`` names a whole-number column to look rows up by.
     """
 
     store: VersionedStore
     name: str
     schema: str
     combine: Callable[[DataFrame], DataFrame]
-    by_day: bool = False
+    index: str | None = None
 
     def rows(self) -> DataFrame:
         """The table as the last finished delivery left it."""
@@ -53,12 +47,16 @@ class ChangeLog:
         """The changes of all finished deliveries, not combined."""
         return self._read(list(self._parts().values()))
 
-    def changes_on(self, days: DataFrame) -> DataFrame:
-        """The :meth:`changes` of each ``day`` in ``days``; the calendar bounds their number."""
+    def changes_at(self, wanted: DataFrame) -> DataFrame:
+        """At least those :meth:`changes` whose ``index`` value occurs in ``wanted``."""
         stored = self.changes()
-        wanted = days.select("day").distinct().collect() if stored.inputFiles() else []
-        listed = ", ".join(str(day) for (day,) in wanted)
-        return stored.where(f"day IN ({listed})") if wanted else stored.limit(0)
+        if not stored.inputFiles():
+            return stored
+        values = wanted.select(self.index).distinct().take(_MOST_LOOKUPS + 1)
+        if len(values) > _MOST_LOOKUPS:
+            return stored
+        listed = ", ".join(str(value) for (value,) in values)
+        return stored.where(f"{self.index} IN ({listed})") if values else stored.limit(0)
 
     def append(self, version: TableStore, changes: DataFrame) -> DataFrame:
         """Write a delivery's combined ``changes`` into its ``version``; return them as stored."""
@@ -71,9 +69,9 @@ class ChangeLog:
         return changes
 
     def _write(self, version: TableStore, rows: DataFrame) -> DataFrame:
-        if self.by_day:
-            version = replace(version, options=_SKIP_BY_DAY)
-            rows = rows.hint("rebalance", "day").sortWithinPartitions("day")
+        if self.index:
+            version = replace(version, options=_skipping_by(self.index))
+            rows = rows.hint("rebalance", self.index).sortWithinPartitions(self.index)
         return version.overwrite(self.name, rows)
 
     def _read(self, paths: list[str]) -> DataFrame:
@@ -93,6 +91,20 @@ class ChangeLog:
         return parts
 
 
+def _skipping_by(column: str) -> dict[str, str]:
+    """Small pages and row groups with Bloom filters, so that a scan skips the unwanted values.
+
+    Minima and maxima alone fail on a file that one late report has stretched over decades, and a
+    folder per value would scatter each delivery over thousands of tiny files.
+    """
+    return {
+        "parquet.block.size": str(8 * 2**20),
+        "parquet.page.row.count.limit": "1000",
+        f"parquet.bloom.filter.enabled#{column}": "true",
+        f"parquet.bloom.filter.expected.ndv#{column}": "10000",
+    }
+
+
 def _span(serial: int) -> int:
     """How many versions' changes the version with this number holds."""
     return FAN_IN * _span(serial // FAN_IN) if serial and serial % FAN_IN == 0 else 1

@@ -48,14 +48,14 @@ class SwarmSessions(VersionedJob):
             "sightings",
             f"{self._span_schema}, slot bigint, event_id string",
             self._one_per_slot_and_event,
-            by_day=True,
+            index="day",
         )
         self._sessions = ChangeLog(
             self.versions,
             "sessions",
             f"{self._span_schema}, event_count bigint, batch bigint",
             lambda sessions: self._under_each_day(self._merge(sessions)),
-            by_day=True,
+            index="day",
         )
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
@@ -78,7 +78,7 @@ class SwarmSessions(VersionedJob):
         spans = new.groupBy(*_CELL, "slot").agg(*_span(), F.expr(f"{batch_id}L AS batch"))
         adjoining = f"explode(sequence({self._day('slot - 1')}, {self._day('slot + 1')})) AS day"
         near = spans.selectExpr(*_CELL, adjoining)
-        known = self._sessions.changes_on(near).join(near, [*_CELL, "day"], "left_semi")
+        known = self._sessions.changes_at(near).join(near, [*_CELL, "day"], "left_semi")
         merged = self._merge(known.unionByName(spans, allowMissingColumns=True))
         touched = materialize(merged.where(f"batch = {batch_id}"))
         self._sessions.append(version, self._under_each_day(self._count_events(touched, new)))
@@ -125,7 +125,7 @@ class SwarmSessions(VersionedJob):
         session = [*_CELL, "first", "last", "batch"]
         each_slot = f"explode(sequence({self._slot('first')}, {self._slot('last')})) AS slot"
         slots = sessions.selectExpr(*session, each_slot)
-        sightings = self._sightings.changes_on(self._under_each_day(sessions)).unionByName(new)
+        sightings = self._sightings.changes_at(self._under_each_day(sessions)).unionByName(new)
         return (
             join_lookup(sightings.drop("first", "last"), slots, [*_CELL, "slot"])
             .groupBy(*session)
@@ -149,9 +149,9 @@ class AftershockWatch(VersionedJob):
     def __init__(self, spark: SparkSession, location: str | None = None) -> None:
         super().__init__(spark, location)
         counted = f"{self._report_schema}, follower_events bigint, max_follower_magnitude double"
-        self._watches = ChangeLog(self.versions, "watches", counted, _highest_counts, by_day=True)
+        self._watches = ChangeLog(self.versions, "watches", counted, _highest_counts, index="day")
         self._reports = ChangeLog(
-            self.versions, "reports", self._report_schema, lambda rows: rows.distinct(), by_day=True
+            self.versions, "reports", self._report_schema, lambda rows: rows.distinct(), index="day"
         )
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
@@ -162,12 +162,12 @@ class AftershockWatch(VersionedJob):
     def apply(self, batch: DataFrame, batch_id: int, version: TableStore) -> None:
         new = self._reports.append(version, batch.distinct())
         active_cells = spacetime.in_own_cell(new, self.window).select("cell").distinct()
-        watches = self._watches.changes_on(_days_around(new, before=self.window.after))
+        watches = self._watches.changes_at(_days_around(new, before=self.window.after))
         watching = spacetime.in_cells_within_reach(watches, self.window)
         followed = watching.join(active_cells, "cell", "left_semi").select(*new.columns)
         strong = new.where(F.col("magnitude") >= STRONG_MAGNITUDE)
         touched = materialize(strong.union(followed).distinct())
-        stored = self._reports.changes_on(_days_around(touched, after=self.window.after))
+        stored = self._reports.changes_at(_days_around(touched, after=self.window.after))
         self._watches.append(version, count_followers(touched, stored.union(new), self.window))
 
     def result(self) -> DataFrame:
