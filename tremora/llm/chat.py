@@ -94,12 +94,14 @@ class Template:
     def _parse_turns(self, formatted: Column) -> Column:
         """Reads left to right; any marker ends a text, and an unknown frame has a null role."""
         marker = "|".join(map(re.escape, self.markers))
-        grammar = f"(?s)({re.escape(self.named[0])}(.*?))?({marker})(.*?)({marker})"
+        text = f"(?:[^{re.escape(''.join(self._escaped))}]++|(?!{marker}).)*+"
+        head = f"(?s)(?:({re.escape(self.named[0])})({text}))?({marker})"
+        longest_marker = F.lit(max(map(len, self.markers)))
 
         def parse_turn(turn: Column) -> Column:
-            heading, name, opener, body, closer = (
-                F.regexp_extract(turn, grammar, group) for group in range(1, 6)
-            )
+            before, heading, name, opener = (F.regexp_extract(turn, head, n) for n in range(4))
+            closer = F.regexp_extract(F.right(turn, longest_marker), rf"(?:{marker})\z", 0)
+            body = F.substr(F.left(turn, F.length(turn) - F.length(closer)), F.length(before) + 1)
 
             def role_of(frame: Column) -> Column:
                 role = F.when(frame == "".join(self.named), self.unescape(name))
@@ -107,10 +109,11 @@ class Template:
                     role = role.when(frame == "".join(markers), known)
                 return role
 
-            role = let(F.concat(heading.substr(1, len(self.named[0])), opener, closer), role_of)
+            role = let(F.concat(heading, opener, closer), role_of)
             return F.struct(role.alias("role"), self.unescape(body).alias("text"))
 
-        return F.transform(F.regexp_extract_all(formatted, F.lit(grammar), 0), parse_turn)
+        turns = F.regexp_extract_all(formatted, F.lit(f"{head}{text}(?:{marker})"), 0)
+        return F.transform(turns, parse_turn)
 
 
 INSTRUCT = Template(
