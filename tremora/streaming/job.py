@@ -7,7 +7,6 @@ from collections.abc import Callable
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tremora.sources import filesystem
