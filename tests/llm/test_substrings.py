@@ -19,18 +19,28 @@ def chunks_of(*texts):
 
 
 def repeats_by_brute_force(rows):
+    """Per document, the numbers of the words inside a window of fifty that occurred earlier."""
     seen, repeats = set(), {}
     for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0])):
-        runs, end = [], 0
-        for chunk in chunks_of(text):
-            start, end = end, end + len(chunk)
-            if chunk in seen:
-                runs.append((runs.pop()[0] if runs and runs[-1][1] == start else start, end))
-            seen.add(chunk)
-        repeats[doc_id] = [(a, b) for a, b in runs if b - a >= substrings.MIN_BYTES]
+        words, repeats[doc_id] = tuple(corpora.words_of(text)), set()
+        for n in range(len(words) - 49):
+            if words[n : n + 50] in seen:
+                repeats[doc_id].update(range(n, n + 50))
+            seen.add(words[n : n + 50])
     return repeats
 
 
+def words_under(text, spans):
+    data = (text or "").encode()
+    return {n for a, b in spans for n in range(len(data[:a].split()), len(data[:b].split()))}
+
+
+def cleaned_texts(spark, texts, partitions=3):
+    cleaned = substrings.remove_repeats(documents(spark, enumerate(texts), partitions))
+    assert corpora.python_passes(cleaned) == 1
+    return [row.text for row in sorted(cleaned.collect())]
+
+
 def test_chunks_do_not_depend_on_the_neighboring_texts():
     random = Random(0)
     texts = [*ODD_TEXTS, *(prose(random, random.randint(1, 60), "zh") for _ in range(300))]
@@ -62,7 +72,10 @@ def rows(passages):
     """Ids below 200 hold a passage, the first of them very often; from 200 to 299 are clean."""
     random = Random(99)
     planted = [*passages, *passages, *passages[:1] * 120]
-    texts = [f"{prose(random, random.randint(1, 90))} {p} {prose(random, 30)}" for p in planted]
+    texts = [
+        f"{prose(random, random.randint(1, 90))} <{n}> {passage} <{n}> {prose(random, 30)}"
+        for n, passage in enumerate(planted)
+    ]
     texts += [f"A short line that all share.\n{prose(random, 150)}" for _ in range(100)]
     long_text = prose(random, 30_000, "zh")
     texts += [*ODD_TEXTS, long_text + " " + long_text, texts[250]]
@@ -72,10 +85,24 @@ def rows(passages):
 
 def test_repeats_are_those_of_a_scan_in_id_order_without_broadcasts(spark, rows, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
-    found = substrings.mark_repeats(documents(spark, rows)).select("doc_id", "repeats").collect()
+    found = substrings.mark_repeats(documents(spark, rows)).collect()
     expected = repeats_by_brute_force(rows)
     assert len(found) == len(rows)
-    assert all(repeats == expected[doc_id] for doc_id, repeats in found)
+    for row in found:
+        assert words_under(row.text, row.repeats) == expected[row.doc_id]
+
+
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_passages_go_to_their_ends_and_shorter_ones_stay(spark, partitions):
+    random = Random(5)
+    fifty, fewer, chant = prose(random, 50), prose(random, 49), " ".join(["la di"] * 40)
+    unspaced = "".join(random.choices("東京都に行く😀é", k=400))
+    firsts = [f"A {passage} B" for passage in (fifty, fewer, chant)] + [f"一{unspaced}丁"]
+    seconds = [f"C {passage} D" for passage in (fifty, fewer, chant)] + [f"亀{unspaced}七"]
+    assert cleaned_texts(spark, firsts + seconds, partitions) == [
+        *(firsts[0], firsts[1], "A la di B", firsts[3]),
+        *("C D", seconds[1], "C D", "亀七"),
+    ]
 
 
 def test_passages_stay_once_and_clean_texts_whole(spark, rows, passages, tmp_path):
@@ -94,8 +121,8 @@ def test_removal_keeps_other_columns_and_drops_emptied_rows(spark, passages):
     table = corpora.with_clashing_columns(documents(spark, rows), "repeats", "id", "text_hash")
     before, after = sorted(table.collect()), sorted(substrings.remove_repeats(table).collect())
     assert [after[0], *after[2:]] == [before[0], *before[3:]]
-    assert after[1].n_chars == len(after[1].text) < before[2].n_chars - substrings.MIN_BYTES
-    assert after[1].text.endswith(passages[1]) and after[1][5:] == before[2][5:]
+    assert after[1].n_chars == len(after[1].text)
+    assert after[1].text == f" {passages[1]}" and after[1][5:] == before[2][5:]
 
 
 def test_an_empty_table_has_no_repeats(spark):

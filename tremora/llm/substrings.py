@@ -3,19 +3,21 @@
 A gear hash rolls over the bytes, and a text is cut wherever that hash is lower than all others
 nearby (Xia et al., 2014; Bjørner et al., 2010). A cut depends on a few dozen bytes around it and on
 nothing else, so a passage is cut alike wherever it stands, and an insertion disturbs only the
-chunks beside it. A chunk whose digest occurred earlier is a duplicate, and a long enough run of
-duplicates is a repeated passage.
+chunks beside it. A chunk whose digest occurred earlier is a duplicate. The chunks that straddle a
+passage's ends differ between its occurrences, so each run of duplicates is then compared, byte by
+byte, with the surroundings of its first occurrence. That gives the passage's true ends and length.
 
 "Earlier" goes by ``doc_id``, null last, and then by position, so a text can also repeat itself. The
-first occurrence stays. The chunks that straddle a passage's ends differ between its occurrences, so
-a few words at either end may stay too. Rows equal in id and text are one document and get the same
-result. Null and empty texts have no repeats, and an empty table gives an empty result.
+first occurrence stays. Rows equal in id and text are one document and get the same result. Null and
+empty texts have no repeats, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
+from itertools import batched
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -27,20 +29,29 @@ from tremora.llm.expressions import document_key, let
 from tremora.operators.joins import join_lookup
 from tremora.sources.scratch import materialize
 
-# What is left of fifty short words when the chunks at both ends are lost.
-MIN_BYTES = 160
+MIN_WORDS = 50
+# In scripts without spaces, this many bytes count as a word.
+_BYTES_PER_WORD = 12
+# How far beyond a run of duplicates its passage's end is sought; about six chunks.
+_REACH = 192
 
 # One arbitrary 16-bit number per byte value; a byte is shifted out of the hash after 16 more.
 _GEAR = np.frombuffer(hashlib.shake_128(b"gear").digest(512), "<u2")
 _DOUBLINGS = (1, 2, 4, 8)
 _HORIZON = 16
-_CHUNKS = "id bigint, text_hash bigint, start int, chunk binary, seen boolean"
+_DOCUMENT = ["id", "text_hash"]
+_PLACE = [*_DOCUMENT, "start"]
+_CHUNKS = """
+    id bigint, text_hash bigint, start int, chunk binary,
+    seen_at struct<id: bigint, text_hash: bigint, start: int>
+"""
 
 
 def chunk_borders(block: Texts) -> np.ndarray:
     """Where the chunks of the texts begin and end; they hold about 33 bytes on average.
 
-    A cut moves back to the start of its word or, in a long word, of its character.
+    A cut moves back to the start of its word or, in a long word, of its character. In a text that
+    repeats every few bytes no hash is lower than all others, so a tie cuts too, between words only.
     """
     hashes = _GEAR[block.data]
     for shift in _DOUBLINGS:
@@ -48,8 +59,8 @@ def chunk_borders(block: Texts) -> np.ndarray:
     lowest_ahead = hashes
     for shift in _DOUBLINGS:
         lowest_ahead = np.minimum(lowest_ahead[:-shift], lowest_ahead[shift:])
-    middle = hashes[_HORIZON:-_HORIZON]
-    is_lowest = (middle < lowest_ahead[: -_HORIZON - 1]) & (middle <= lowest_ahead[_HORIZON + 1 :])
+    middle, lowest_behind = hashes[_HORIZON:-_HORIZON], lowest_ahead[: -_HORIZON - 1]
+    is_lowest = (middle <= lowest_behind) & (middle <= lowest_ahead[_HORIZON + 1 :])
     cuts = np.flatnonzero(is_lowest) + _HORIZON
 
     owners, behind = block.owners(cuts), 2 * _HORIZON
@@ -57,9 +68,12 @@ def chunk_borders(block: Texts) -> np.ndarray:
         cuts + _HORIZON < block.offsets[owners + 1]
     )
     cuts = cuts[sees_own_text_only]
-    after_space = np.append(0, np.flatnonzero(~block.in_word()) + 1)
-    word_starts = after_space[np.searchsorted(after_space, cuts, "right") - 1]
-    cuts = np.where(cuts - word_starts < behind, word_starts, cuts)
+    in_word = block.in_word()
+    word_starts = np.append(0, np.flatnonzero(in_word[1:] > in_word[:-1]) + 1)
+    word_starts = word_starts[np.searchsorted(word_starts, cuts, "right") - 1]
+    between_words = cuts - word_starts < behind
+    is_tie = hashes[cuts] == lowest_behind[cuts - _HORIZON]
+    cuts = np.where(between_words, word_starts, cuts)[between_words | ~is_tie]
     for _ in range(3):
         cuts -= block.data[cuts] & 0xC0 == 0x80
     flags = np.zeros(len(block.data), bool)
@@ -67,13 +81,14 @@ def chunk_borders(block: Texts) -> np.ndarray:
     return block.borders(flags)
 
 
-def mark_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
+def mark_repeats(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Add (or replace) ``repeats``: the ascending spans of the text that repeat an earlier passage.
 
-    A span is a ``start`` and an exclusive ``end`` in UTF-8 bytes, at least ``min_bytes`` apart.
+    A span is a ``start`` and an exclusive ``end`` in UTF-8 bytes. Its passage has at least
+    ``min_words`` words; a word at either end that is repeated only in part counts, but stays.
     """
     marked = F.col("row").withField("repeats", F.col("repeats")).alias("row")
-    return _with_repeats(documents, min_bytes).select(marked).select("row.*")
+    return _with_repeats(documents, min_words).select(marked).select("row.*")
 
 
 def without_spans(text: Column, spans: Column) -> Column:
@@ -88,12 +103,12 @@ def without_spans(text: Column, spans: Column) -> Column:
     return F.when(F.size(spans) > 0, let(text.cast("binary"), kept)).otherwise(text)
 
 
-def remove_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
+def remove_repeats(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """The rows with their repeats cut out, but for those of which nothing is left.
 
     All other columns stay as they are, except that an ``n_chars`` follows a changed text.
     """
-    rows = _with_repeats(documents, min_bytes).where(
+    rows = _with_repeats(documents, min_words).where(
         "size(repeats) = 0 OR get(repeats, 0).end - get(repeats, 0).start < octet_length(row.text)"
     )
     rows = rows.withColumn("text", without_spans(F.col("row.text"), F.col("repeats")))
@@ -105,67 +120,165 @@ def remove_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFram
     return rows.select(cleaned.alias("row")).select("row.*")
 
 
-def _with_repeats(documents: DataFrame, min_bytes: int) -> DataFrame:
-    passages = materialize(_passages(_duplicate_chunks(documents), min_bytes))
+def _with_repeats(documents: DataFrame, min_words: int) -> DataFrame:
     rows = documents.select(document_key().alias("key"), F.struct("*").alias("row"))
-    joined = join_lookup(rows.select("key.*", "row"), passages, ["id", "text_hash"], "left")
-    return joined.selectExpr("row", "coalesce(repeats, array()) AS repeats")
+    texts = rows.select("key.*", "row.text")
+    # Even of the shortest words, a byte each is left when the chunks at both ends are lost.
+    ends = materialize(_run_ends(materialize(_duplicate_chunks(texts)), min_bytes=min_words))
+    compared = materialize(
+        join_lookup(ends, _read_surroundings(texts, ends), ["original"])
+        .groupBy(*_DOCUMENT)
+        .agg(F.sort_array(F.collect_list(F.struct("at", "beyond"))).alias("ends"))
+    )
+
+    @F.arrow_udf("array<struct<start: int, end: int>>")
+    def find_passages(texts: pa.Array, ends: pa.Array) -> pa.Array:
+        spans = [_passages(t.as_py(), e.as_py() or [], min_words) for t, e in zip(texts, ends)]
+        return pa.array(spans, pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()})))
 
+    repeats = find_passages(F.expr("if(ends IS NULL, NULL, binary(row.text))"), "ends")
+    joined = join_lookup(rows.select("key.*", "row"), compared, _DOCUMENT, "left")
+    # A filter is not pushed below a generator, where it would compare the texts a second time.
+    return joined.select("row", F.explode(F.array(repeats)).alias("repeats"))
 
-def _duplicate_chunks(documents: DataFrame) -> DataFrame:
-    """The chunks that occurred earlier, found with one shuffle of digests.
 
-    A chunk already seen in its own block needs no comparison and is dealt out by its place. So a
-    passage that is everywhere sends just one row in a hundred thousand to its digest's task.
+def _duplicate_chunks(texts: DataFrame) -> DataFrame:
+    """The chunks that occurred earlier, each with that ``source``, from one shuffle of digests.
+
+    A chunk already ``seen`` in its own block needs no comparison and is dealt out by its place. So
+    a passage that is everywhere sends just one row in a hundred thousand to its digest's task.
     """
-    texts = documents.select(document_key().alias("key"), "text").select("key.*", "text")
-    place = ["id", "text_hash", "start"]
+    seen = F.col("seen_at").isNotNull()
+    digest = F.when(seen, F.xxhash64(*_PLACE, "chunk")).otherwise(F.xxhash64("chunk"))
     chunks = texts.mapInArrow(_cut_into_chunks, _CHUNKS).select(
-        *place,
-        "seen",
-        F.octet_length("chunk").alias("size"),
-        F.when(F.col("seen"), F.xxhash64(*place)).otherwise(F.xxhash64("chunk")).alias("digest"),
+        *_PLACE, "seen_at", F.octet_length("chunk").alias("size"), digest.alias("digest")
     )
-    occurrences = Window.partitionBy("digest").orderBy(*place)
+    so_far = Window.partitionBy("digest").orderBy(*_PLACE).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        chunks.withColumn("rank", F.rank().over(occurrences))
-        .withColumn("number", F.row_number().over(occurrences))
+        chunks.select(
+            "*",
+            seen.alias("seen"),
+            F.rank().over(so_far).alias("rank"),
+            F.row_number().over(so_far).alias("number"),
+            F.struct(*(F.first(name).over(so_far).alias(name) for name in _PLACE)).alias("first"),
+        )
         .where("number = rank AND (seen OR rank > 1)")
-        .selectExpr(*place, "start + size AS end")
+        .selectExpr(*_PLACE, "size", "seen", "coalesce(seen_at, first) AS source")
     )
 
 
-def _passages(duplicates: DataFrame, min_bytes: int) -> DataFrame:
-    """Each document's runs of adjoining duplicates; a group is no larger than one text's chunks."""
-    in_text = Window.partitionBy("id", "text_hash").orderBy("start")
-    after_gap = F.col("start") > F.lag("end", 1, -1).over(in_text)
+def _run_ends(duplicates: DataFrame, min_bytes: int) -> DataFrame:
+    """Both ends of each run of adjoining duplicates; a group is no larger than one text's chunks.
+
+    An end lies ``at`` a byte, and ``original`` is the span beyond it in its first occurrence.
+    """
+    end = F.expr("start + size")
+    in_text = Window.partitionBy(*_DOCUMENT).orderBy("start")
+    reached = F.max(end).over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    ends = (
+        duplicates.withColumn("reached", reached)
+        .withColumn("run", F.max(F.expr("if(start <= reached, NULL, start)")).over(in_text))
+        .groupBy(*_DOCUMENT, "run")
+        .agg(
+            F.max(end).alias("end"),
+            F.min_by("source", "start").alias("head"),
+            F.max_by(F.struct("source", "size"), end).alias("tail"),
+        )
+        .where(f"end - run >= {min_bytes}")
+        .selectExpr(
+            *_DOCUMENT,
+            f"stack(2, run, head, {-_REACH}, end, tail.source, tail.size) AS (at, source, shift)",
+        )
+    )
+    # The first occurrence within a block may be a duplicate itself. No key of this join is hot:
+    # only a chunk's own block and one row of each other block name it as their source.
+    firsts = duplicates.where("NOT seen").select(
+        F.struct(*_PLACE).alias("source"), F.col("source").alias("first")
+    )
+    start = F.expr("greatest(first.start + shift, 0) AS start")
+    stop = F.expr(f"first.start + shift + {_REACH} AS end")
+    original = F.struct("first.id", "first.text_hash", start, stop)
     return (
-        duplicates.withColumn("opens", F.when(after_gap, F.col("start")))
-        .withColumn("start", F.max("opens").over(in_text))
-        .groupBy("id", "text_hash", "start")
-        .agg(F.max("end").alias("end"))
-        .where(F.col("end") - F.col("start") >= min_bytes)
-        .groupBy("id", "text_hash")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("repeats"))
+        ends.join(firsts, "source", "left")
+        .withColumn("first", F.coalesce("first", "source"))
+        .select(*_DOCUMENT, "at", original.alias("original"))
+    )
+
+
+def _read_surroundings(texts: DataFrame, ends: DataFrame) -> DataFrame:
+    """Each distinct ``original`` with its bytes as ``beyond``, however many ends ask for it."""
+    wanted = (
+        ends.select("original.id", "original.text_hash", "original")
+        .groupBy(*_DOCUMENT)
+        .agg(F.collect_set("original").alias("spans"))
     )
 
+    def read(data: Column, span: Column) -> Column:
+        beyond = data.substr(span["start"] + 1, span["end"] - span["start"])
+        return F.struct(span.alias("original"), beyond.alias("beyond"))
+
+    found = let(F.expr("binary(text)"), lambda data: F.transform("spans", lambda s: read(data, s)))
+    sources = join_lookup(texts, wanted, _DOCUMENT, no_larger_than=ends)
+    return materialize(sources.select(F.inline(found)).distinct())
+
+
+def _passages(text: bytes, ends: list[dict], min_words: int) -> list[tuple[int, int]]:
+    """Widen a text's runs as far as they agree with their originals, and keep the long ones."""
+    widened = []
+    for head, tail in batched(ends, 2):
+        start, end = head["at"], tail["at"]
+        before, after = text[max(start - _REACH, 0) : start], text[end : end + _REACH]
+        start -= len(commonprefix([before[::-1], head["beyond"][::-1]]))
+        end += len(commonprefix([after, tail["beyond"]]))
+        widened.append([start, end])
+    merged = []
+    for start, end in sorted(widened):
+        if merged and start <= merged[-1][1]:
+            merged[-1][1] = max(merged[-1][1], end)
+        else:
+            merged.append([start, end])
+    spans = (
+        (_border(text, start, 1), _border(text, end, -1))
+        for start, end in merged
+        if end - start >= min_words * _BYTES_PER_WORD or len(text[start:end].split()) >= min_words
+    )
+    return [(start, end) for start, end in spans if start < end]
+
+
+def _border(text: bytes, at: int, inward: int) -> int:
+    """The nearest place from ``at`` inward that splits no word or, in a long word, no character.
+
+    The space before a passage stays, so that its neighbors do not run together.
+    """
+    places = [n for n in range(at, at + inward * 2 * _HORIZON, inward) if 0 <= n <= len(text)]
+    for n in places:
+        if n in (0, len(text)) or text[n - 1 : n].isspace():
+            return n
+        if inward < 0 and text[n : n + 1].isspace():
+            return n
+    return next((n for n in places if text[n] & 0xC0 != 0x80), at)
+
 
 def _cut_into_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in text_slices(batch["text"], LARGE_BLOCK_BYTES):
-            keys = np.column_stack([batch[name][rows] for name in ("id", "text_hash")])
+            keys = np.column_stack([batch[name][rows] for name in _DOCUMENT])
             keys, in_order = np.unique(keys, axis=0, return_index=True)
-            block = Texts(batch["text"][rows].take(in_order))
-            borders = chunk_borders(block)
-            starts, chunks = borders[:-1], block.cut_at(borders)
-            owners = block.owners(starts)
-            distinct_so_far = np.maximum.accumulate(codes(chunks)[0])
-            yield pa.record_batch(
-                {
-                    "id": keys[owners, 0],
-                    "text_hash": keys[owners, 1],
-                    "start": (starts - block.offsets[owners]).astype(np.int32),
-                    "chunk": chunks.cast(pa.binary()),
-                    "seen": np.diff(distinct_so_far, prepend=-1) == 0,
-                }
-            )
+            yield _chunks_of(Texts(batch["text"][rows].take(in_order)), keys)
+
+
+def _chunks_of(block: Texts, keys: np.ndarray) -> pa.RecordBatch:
+    """A block's chunks. A run of those seen in it before is two rows: the last, and all others."""
+    borders = chunk_borders(block)
+    owners = block.owners(borders[:-1])
+    starts = (borders[:-1] - block.offsets[owners]).astype(np.int32)
+    places = pa.StructArray.from_arrays([keys[owners, 0], keys[owners, 1], starts], _PLACE)
+    numbers, _ = codes(block.cut_at(borders))
+    seen = np.diff(np.maximum.accumulate(numbers), prepend=-1) == 0
+    inside_run = np.zeros(len(seen), bool)
+    inside_run[1:-1] = seen[:-2] & seen[1:-1] & seen[2:] & (owners[:-2] == owners[2:])
+    kept = np.flatnonzero(~inside_run)
+    chunks = block.cut_at(np.append(borders[kept], borders[-1]))
+    seen_at = places.take(pa.array(np.flatnonzero(~seen)[numbers[kept]], mask=~seen[kept]))
+    columns = [*places.take(kept).flatten(), chunks.cast(pa.binary()), seen_at]
+    return pa.record_batch(columns, [*_PLACE, "chunk", "seen_at"])
