@@ -44,13 +44,54 @@ def test_the_solver_explains_a_histogram_that_packs_perfectly():
     assert left.sum() < 0.01 * histogram.sum()
 
 
-def test_pieces_cover_documents_and_fill_sequences(spark, tmp_path):
+@pytest.fixture(scope="module")
+def rows():
     random = Random(0)
     texts = [prose(random, int(random.lognormvariate(5, 1)) + 1) for _ in range(300)]
     rows = [*enumerate([*ODD_TEXTS, *texts, " a" * 2047, " a" * 2048]), (None, "no id")]
-    rows += [(7, texts[0])] * 150
+    return rows + [(7, texts[0])] * 150
+
+
+def test_every_id_is_packed_once_and_only_the_last_sequence_has_room(spark, rows, tmp_path):
+    rows = [*rows, *((n, " b c" * 550) for n in range(1000, 1400))]
     found = reports.packed_pieces(spark, corpora.as_data_dir(tmp_path, documents(spark, rows)))
-    found = found.orderBy("sequence_id", "offset").collect()
+    ids = [(doc_id, np.array([*library_ids(text), 1], "<u4")) for doc_id, text in rows]
+    copies = Counter((doc_id, len(own)) for doc_id, own in ids)
+    ids = {(doc_id, len(own)): own for doc_id, own in ids}
+    covered, filled = {key: np.zeros(len(own)) for key, own in ids.items()}, Counter()
+    for piece in found.orderBy("sequence_id", "offset").collect():
+        key, span = (piece.doc_id, piece.doc_tokens), slice(piece.start, piece.start + piece.length)
+        assert piece.ids_crc32 == zlib.crc32(ids[key][span]) and piece.length > 0
+        assert piece.offset == filled[piece.sequence_id]
+        covered[key][span] += 1
+        filled[piece.sequence_id] += piece.length
+    assert all((covered[key] == count).all() for key, count in copies.items())
+    assert list(filled) == list(range(len(filled))) and max(filled.values()) == 2048
+    assert min(list(filled.values())[:-1]) >= 2016
+
+
+def test_pieces_are_cut_only_where_that_saves_a_sequence(spark):
+    def packed(count):
+        rows = [(n, 0, 5, bytes(range(20))) for n in range(count)]
+        pieces = small_table(spark, rows, f"{PIECES}, ids binary")
+        found = packing.pack_pieces(corpora.with_clashing_columns(pieces, "size", "room"), 8)
+        names = ["sequence_id", "offset", "doc_id", "start", "length", "ids", "room"]
+        return sorted(found.select(*names).collect())
+
+    assert packed(0) == []
+    assert [piece[:5] for piece in packed(2)] == [(0, 0, 0, 0, 5), (1, 0, 1, 0, 5)]
+    assert packed(3) == [
+        (0, 0, 0, 0, 5, bytes(range(20)), "room"),
+        (0, 5, 1, 0, 3, bytes(range(12)), "room"),
+        (1, 0, 1, 3, 2, bytes(range(12, 20)), "room"),
+        (1, 2, 2, 0, 5, bytes(range(20)), "room"),
+    ]
+
+
+def test_whole_pieces_cover_documents_and_fill_sequences(spark, rows):
+    pieces = packing.cut_pieces(documents(spark, rows), bpe.load_vocabulary(), 1)
+    pieces = pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS crc", "doc_tokens")
+    found = packing.place_pieces(pieces).orderBy("sequence_id", "offset").collect()
 
     expected = []
     for doc_id, text in rows:

@@ -8,6 +8,7 @@ number tells it its seat in the plan.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +17,15 @@ from pyspark.sql import functions as F
 from tremora.errors import InputError
 from tremora.llm import bpe
 from tremora.operators import ordered
+from tremora.operators.joins import broadcast_if_small
 from tremora.sources.scratch import materialize
 from tremora.sources.tables import small_table
 
 WINDOW = 2048
 # The combinations of three lengths grow with the square of the window: 5.6 million at this one.
 LARGEST_WINDOW = 8192
+# A piece is cut in two rather than leave more than this share of a sequence empty.
+MAX_PADDING = 1 / 64
 _ID_BYTES = 4
 _SOLVER_PASSES = 40
 _STEPS_PER_PASS = 30
@@ -63,6 +67,36 @@ def place_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
     their seats in the order of ``doc_id`` and ``start``; repeated rows get a seat each. A length
     that is null, not positive or beyond the window is an :class:`InputError`.
     """
+    return _seat(pieces, window, plan_sequences)
+
+
+def pack_pieces(
+    pieces: DataFrame, window: int = WINDOW, max_padding: float = MAX_PADDING
+) -> DataFrame:
+    """Like :func:`place_pieces`, but with little padding whatever the lengths are.
+
+    The pieces of sequences that would have more than ``max_padding`` are laid end to end. One
+    that then crosses into the next sequence becomes two rows, each with its own ``start``,
+    ``length`` and ``ids``, and with all other columns as they were.
+    """
+    placed = _seat(pieces, window, lambda n: close_gaps(plan_sequences(n), window, max_padding))
+    parts = (
+        placed.selectExpr("struct(*) AS row", f"least(length, {window} - offset) AS room")
+        .selectExpr("row", "stack(2, 0L, room, room, row.length - room) AS (skipped, size)")
+        .where("size > 0")
+    )
+    changed = {
+        "start": "row.start + skipped",
+        "length": "size",
+        "ids": f"substring(row.ids, skipped * {_ID_BYTES} + 1, size * {_ID_BYTES})",
+        "sequence_id": f"row.sequence_id + (row.offset + skipped) div {window}",
+        "offset": f"(row.offset + skipped) % {window}",
+    }
+    return _with_fields(parts, changed)
+
+
+def _seat(pieces: DataFrame, window: int, plan: Callable[[np.ndarray], list[Recipe]]) -> DataFrame:
+    """Add the ``sequence_id`` and ``offset`` at which the histogram's plan begins each piece."""
     if not 0 < window <= LARGEST_WINDOW:
         raise ValueError(f"the window must hold between 1 and {LARGEST_WINDOW} tokens")
     order = ["doc_id", "start", "row_no"]
@@ -71,11 +105,11 @@ def place_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
             "struct(*) AS row", "length", "doc_id", "start", "monotonically_increasing_id() row_no"
         )
     )
-    seats = _seats(pieces.sparkSession, plan_sequences(_histogram(stored, window)))
+    seats = _seats(pieces.sparkSession, plan(_histogram(stored, window)))
     numbered = ordered.scan(
         stored.drop("row"), ["length"], order, number=ordered.row_number()
     ).select("row_no", "length", "number")
-    places = (
+    places = materialize(
         numbered.join(F.broadcast(seats), "length")
         .where("number BETWEEN first_number AND last_number")
         .selectExpr(
@@ -84,10 +118,18 @@ def place_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
             "first_offset + (number - first_number) % copies * length AS offset",
         )
     )
-    placed = F.col("row")
-    for name in ("sequence_id", "offset"):
-        placed = placed.withField(name, F.col(name))
-    return stored.join(places, "row_no").select(placed.alias("row")).select("row.*")
+    return _with_fields(
+        stored.join(broadcast_if_small(places), "row_no"),
+        {"sequence_id": f"sequence_id + offset div {window}", "offset": f"offset % {window}"},
+    )
+
+
+def _with_fields(rows: DataFrame, fields: dict[str, str]) -> DataFrame:
+    """The columns in the struct ``row``, with the SQL of ``fields`` added or in their place."""
+    row = F.col("row")
+    for name, value in fields.items():
+        row = row.withField(name, F.expr(value))
+    return rows.select(row.alias("row")).select("row.*")
 
 
 def assemble_sequences(placed: DataFrame, pad_id: int, window: int = WINDOW) -> DataFrame:
@@ -194,6 +236,22 @@ def pack_greedily(histogram: np.ndarray) -> list[Recipe]:
     return recipes
 
 
+def close_gaps(recipes: list[Recipe], window: int, max_padding: float) -> list[Recipe]:
+    """Pool the recipes with more than ``max_padding`` into a last one, if that saves a sequence.
+
+    It is longer than the window, and runs on over as many sequences as it fills.
+    """
+    tight, pooled, loose_sequences = [], Counter(), 0
+    for contents, count in recipes:
+        if sum(contents.elements()) >= (1 - max_padding) * window:
+            tight.append((contents, count))
+        else:
+            pooled.update({length: copies * count for length, copies in contents.items()})
+            loose_sequences += count
+    tokens = sum(length * copies for length, copies in pooled.items())
+    return [*tight, (pooled, 1)] if tokens <= (loose_sequences - 1) * window else recipes
+
+
 def _take(left: np.ndarray | list[int], contents: Counter, wanted: int) -> int:
     """Remove the pieces of up to ``wanted`` sequences from ``left``, and say of how many."""
     count = int(min(wanted, *(left[length] // copies for length, copies in contents.items())))

@@ -60,8 +60,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed sequences, with its ids' checksum."""
     pieces = packing.cut_pieces(read_documents(spark, data_dir), bpe.load_vocabulary(), END_ID)
-    return packing.place_pieces(
-        pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens")
+    return packing.pack_pieces(pieces).selectExpr(
+        "doc_id", "start", "length", "crc32(ids) ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
 
 
