@@ -40,7 +40,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     :func:`tremora.llm.packing.assemble_sequences` turns the pieces into one row per sequence.
     """
-    placed = packing.place_pieces(packing.cut_pieces(docs, bpe.load_vocabulary(), END_ID))
+    placed = packing.pack_pieces(packing.cut_pieces(docs, bpe.load_vocabulary(), END_ID))
     return placed.selectExpr(
         "doc_id",
         "start",
