@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tremora.llm.blocks import LARGE_BLOCK_BYTES, Texts, codes, text_slices
 from tremora.llm.expressions import document_key, let
-from tremora.operators.joins import join_lookup
+from tremora.operators.joins import join_lookup, spread_join
 from tremora.sources.scratch import materialize
 
 MIN_WORDS = 50
@@ -42,7 +42,7 @@ _HORIZON = 16
 _DOCUMENT = ["id", "text_hash"]
 _PLACE = [*_DOCUMENT, "start"]
 _CHUNKS = """
-    id bigint, text_hash bigint, start int, chunk binary,
+    id bigint, text_hash bigint, start int, chunk binary, recurs boolean,
     seen_at struct<id: bigint, text_hash: bigint, start: int>
 """
 
@@ -125,8 +125,9 @@ def _with_repeats(documents: DataFrame, min_words: int) -> DataFrame:
     texts = rows.select("key.*", "row.text")
     # Even of the shortest words, a byte each is left when the chunks at both ends are lost.
     ends = materialize(_run_ends(materialize(_duplicate_chunks(texts)), min_bytes=min_words))
-    compared = materialize(
-        join_lookup(ends, _read_surroundings(texts, ends), ["original"])
+    # At hundreds of bytes a run this is no table to broadcast, and its grouping serves the join.
+    compared = (
+        spread_join(ends, _read_surroundings(texts, ends), ["original"])
         .groupBy(*_DOCUMENT)
         .agg(F.sort_array(F.collect_list(F.struct("at", "beyond"))).alias("ends"))
     )
@@ -137,7 +138,7 @@ def _with_repeats(documents: DataFrame, min_words: int) -> DataFrame:
         return pa.array(spans, pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()})))
 
     repeats = find_passages(F.expr("if(ends IS NULL, NULL, binary(row.text))"), "ends")
-    joined = join_lookup(rows.select("key.*", "row"), compared, _DOCUMENT, "left")
+    joined = spread_join(rows.select("key.*", "row"), compared, _DOCUMENT, "left")
     # A filter is not pushed below a generator, where it would compare the texts a second time.
     return joined.select("row", F.explode(F.array(repeats)).alias("repeats"))
 
@@ -151,7 +152,7 @@ def _duplicate_chunks(texts: DataFrame) -> DataFrame:
     seen = F.col("seen_at").isNotNull()
     digest = F.when(seen, F.xxhash64(*_PLACE, "chunk")).otherwise(F.xxhash64("chunk"))
     chunks = texts.mapInArrow(_cut_into_chunks, _CHUNKS).select(
-        *_PLACE, "seen_at", F.octet_length("chunk").alias("size"), digest.alias("digest")
+        *_PLACE, "recurs", "seen_at", F.octet_length("chunk").alias("size"), digest.alias("digest")
     )
     so_far = Window.partitionBy("digest").orderBy(*_PLACE).rowsBetween(Window.unboundedPreceding, 0)
     return (
@@ -163,7 +164,7 @@ def _duplicate_chunks(texts: DataFrame) -> DataFrame:
             F.struct(*(F.first(name).over(so_far).alias(name) for name in _PLACE)).alias("first"),
         )
         .where("number = rank AND (seen OR rank > 1)")
-        .selectExpr(*_PLACE, "size", "seen", "coalesce(seen_at, first) AS source")
+        .selectExpr(*_PLACE, "size", "recurs", "coalesce(seen_at, first) AS source")
     )
 
 
@@ -192,7 +193,7 @@ def _run_ends(duplicates: DataFrame, min_bytes: int) -> DataFrame:
     )
     # The first occurrence within a block may be a duplicate itself. No key of this join is hot:
     # only a chunk's own block and one row of each other block name it as their source.
-    firsts = duplicates.where("NOT seen").select(
+    firsts = duplicates.where("recurs").select(
         F.struct(*_PLACE).alias("source"), F.col("source").alias("first")
     )
     start = F.expr("greatest(first.start + shift, 0) AS start")
@@ -208,18 +209,18 @@ def _run_ends(duplicates: DataFrame, min_bytes: int) -> DataFrame:
 def _read_surroundings(texts: DataFrame, ends: DataFrame) -> DataFrame:
     """Each distinct ``original`` with its bytes as ``beyond``, however many ends ask for it."""
     wanted = (
-        ends.select("original.id", "original.text_hash", "original")
+        ends.select("original.*")
         .groupBy(*_DOCUMENT)
-        .agg(F.collect_set("original").alias("spans"))
+        .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     )
 
     def read(data: Column, span: Column) -> Column:
         beyond = data.substr(span["start"] + 1, span["end"] - span["start"])
-        return F.struct(span.alias("original"), beyond.alias("beyond"))
+        original = F.struct(*_DOCUMENT, span["start"].alias("start"), span["end"].alias("end"))
+        return F.struct(original.alias("original"), beyond.alias("beyond"))
 
     found = let(F.expr("binary(text)"), lambda data: F.transform("spans", lambda s: read(data, s)))
-    sources = join_lookup(texts, wanted, _DOCUMENT, no_larger_than=ends)
-    return materialize(sources.select(F.inline(found)).distinct())
+    return materialize(join_lookup(texts, wanted, _DOCUMENT).select(F.inline(found)).distinct())
 
 
 def _passages(text: bytes, ends: list[dict], min_words: int) -> list[tuple[int, int]]:
@@ -268,7 +269,10 @@ def _cut_into_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _chunks_of(block: Texts, keys: np.ndarray) -> pa.RecordBatch:
-    """A block's chunks. A run of those seen in it before is two rows: the last, and all others."""
+    """A block's chunks. The first of equal ones ``recurs``, and the others were ``seen_at`` it.
+
+    A run of seen chunks takes two rows: one for the last, and one for all before it.
+    """
     borders = chunk_borders(block)
     owners = block.owners(borders[:-1])
     starts = (borders[:-1] - block.offsets[owners]).astype(np.int32)
@@ -280,5 +284,6 @@ def _chunks_of(block: Texts, keys: np.ndarray) -> pa.RecordBatch:
     kept = np.flatnonzero(~inside_run)
     chunks = block.cut_at(np.append(borders[kept], borders[-1]))
     seen_at = places.take(pa.array(np.flatnonzero(~seen)[numbers[kept]], mask=~seen[kept]))
-    columns = [*places.take(kept).flatten(), chunks.cast(pa.binary()), seen_at]
-    return pa.record_batch(columns, [*_PLACE, "chunk", "seen_at"])
+    recurs = ~seen & (np.bincount(numbers)[numbers] > 1)
+    columns = [*places.take(kept).flatten(), chunks.cast(pa.binary()), recurs[kept], seen_at]
+    return pa.record_batch(columns, [*_PLACE, "chunk", "recurs", "seen_at"])
