@@ -38,6 +38,23 @@ def test_a_lookup_too_large_to_broadcast_is_joined_in_pieces(skewed, monkeypatch
     assert tasks.count() > 4
 
 
+def test_hot_keys_of_a_fan_out_are_found_without_copying_all_rows(spark, skewed, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_PIECE", 400)
+    sizes = []
+
+    def to_own_and_common_key(rows):
+        sizes.append(rows.count())
+        return rows.withColumn("key", F.expr("explode(array(key, -1))"))
+
+    lookup = spark.range(-1, 40).selectExpr("id AS key", "id AS partner")
+    joined = joins.join_lookup(skewed, lookup, ["key"], "left", fan_out=to_own_and_common_key)
+    assert len(sizes) == 2 and sizes[0] < 500 and sizes[1] == 3000
+    assert_same_rows(joined, to_own_and_common_key(skewed).join(lookup, "key", "left"))
+    tasks = joined.select("key", F.spark_partition_id()).where("key = -1").distinct()
+    assert tasks.count() > 2
+
+
 def test_the_broadcast_check_counts_nested_text(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 11_000)
     rows = spark.range(11).selectExpr("id", "array(struct(repeat('x', 1000) AS text), NULL) AS a")

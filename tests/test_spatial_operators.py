@@ -11,7 +11,7 @@ import pytest
 from tests.brute_force import components_of, distances_km
 from tests.comparing import sorted_rows
 from tremora.functions import geo
-from tremora.operators import boxes, linkage, nearest, partners, range_counts, spacetime
+from tremora.operators import boxes, joins, linkage, nearest, partners, range_counts, spacetime
 from tremora.operators.spacetime import AXES, Reach
 from tremora.plans.quality import duplicates
 from tremora.sources.scratch import materialize
@@ -58,6 +58,24 @@ def test_pairs_in_reach(spark, reach):
     assert sorted_rows(found) == node_pairs(points, in_reach(points, reach))
 
 
+def test_pairs_and_partners_in_salted_cells(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(joins, "ROWS_PER_PIECE", 60)
+    points, reach = scatter(400, seed=1), Reach(30, 20, 20)
+    rows, close = placed(spark, points), in_reach(points, reach)
+    found = spacetime.pairs_in_reach(rows, rows, reach).select("node", "other_node")
+    assert sorted_rows(found) == node_pairs(points, close)
+
+    labels = points.label.to_numpy()
+    found = spacetime.unlike_pairs_in_reach(rows, reach, "label").select("node", "other_node")
+    assert sorted_rows(found) == node_pairs(points, close & (labels[:, None] < labels))
+
+    probes = rows.selectExpr("node AS probe", "node AS bound", *AXES)
+    found = partners.best_in_reach(probes, rows.selectExpr("node AS rank", *AXES), reach)
+    lowest = {node: other for node, other in reversed(node_pairs(points, close)) if other < node}
+    assert sorted_rows(found) == sorted(lowest.items())
+
+
 @pytest.mark.parametrize("any_will_do", [False, True])
 def test_the_best_partner_is_found_beyond_the_shortlists(spark, monkeypatch, any_will_do):
     monkeypatch.setattr(partners, "SHORTLIST", 3)

@@ -6,7 +6,7 @@ partitioning, and it judges by bytes rather than by work. These joins do not dep
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -19,6 +19,9 @@ MAX_PIECES = 4096
 MAX_HOT_KEYS = 10_000
 _SAMPLED_ROWS_PER_PIECE = 50
 
+# Copies each row, whatever the other rows are, to the keys that it is to be joined on.
+FanOut = Callable[[DataFrame], DataFrame]
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` are small enough to broadcast.
@@ -47,15 +50,16 @@ def join_lookup(
     *,
     no_larger_than: DataFrame | None = None,
     split_lookup: bool = False,
+    fan_out: FanOut = lambda rows: rows,
 ) -> DataFrame:
     """Broadcast ``lookup`` if it is measured to be small, and use :func:`spread_join` if not.
 
     Measuring reads ``lookup`` once more. If it is costly to compute, materialize it first, or name
-    a stored table that it is ``no_larger_than``.
+    a stored table that it is ``no_larger_than``. What is joined to it is ``fan_out(rows)``.
     """
     if fits_broadcast(lookup if no_larger_than is None else no_larger_than):
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    return spread_join(rows, lookup, keys, how, split_right=split_lookup)
+        return fan_out(rows).join(F.broadcast(lookup), list(keys), how)
+    return spread_join(rows, lookup, keys, how, split_right=split_lookup, fan_out=fan_out)
 
 
 def spread_join(
@@ -65,6 +69,7 @@ def spread_join(
     how: str = "inner",
     *,
     split_right: bool = False,
+    fan_out: FanOut = lambda rows: rows,
 ) -> DataFrame:
     """An inner or left equi-join that salts its hot keys, and only those.
 
@@ -72,11 +77,15 @@ def spread_join(
     copied to each piece. With ``split_right``, an inner join does the same the other way too. The
     salt is deterministic, so a retried task deals the same way; rows should carry something that
     tells them apart, as exact copies share a piece. A sample finds the hot keys: it shapes the plan
-    and never the result.
+    and never the result. It is drawn before ``fan_out``, so all left rows are copied only once.
     """
     if how != "inner" and (how != "left" or split_right):
         raise ValueError("only an inner join, or a left join on its left side, can be spread")
-    pieces = _pieces_of_hot_keys([left, right] if split_right else [left], keys)
+    fraction = min(1.0, _SAMPLED_ROWS_PER_PIECE / ROWS_PER_PIECE)
+    samples = [fan_out(left.sample(fraction, 0))]
+    if split_right:
+        samples.append(right.sample(fraction, 0))
+    left, pieces = fan_out(left), _pieces_of_hot_keys(samples, fraction, keys)
     if pieces is None:
         return left.join(right.hint("merge"), list(keys), how)
     salted_left, salted_right = _salted(left, 0, pieces, keys), _salted(right, 1, pieces, keys)
@@ -106,22 +115,23 @@ def _width(value: str, kind: T.DataType) -> str:
     return "8L"
 
 
-def _pieces_of_hot_keys(sides: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame | None:
+def _pieces_of_hot_keys(
+    samples: Sequence[DataFrame], fraction: float, keys: Sequence[str]
+) -> DataFrame | None:
     """Per hash of a hot key, the number of pieces on each side; ``None`` if no key is hot.
 
     A key beyond the ``MAX_HOT_KEYS`` largest holds too small a share to need splitting.
     """
-    fraction = min(1.0, _SAMPLED_ROWS_PER_PIECE / ROWS_PER_PIECE)
-    samples = (
-        rows.select(F.xxhash64(*keys).alias("_key"), F.lit(side).alias("side")).sample(fraction, 0)
-        for side, rows in enumerate(sides)
+    hashes = (
+        rows.select(F.xxhash64(*keys).alias("_key"), F.lit(side).alias("side"))
+        for side, rows in enumerate(samples)
     )
     counts = (
         F.expr(f"ceil(count_if(side = {side}) / {fraction * ROWS_PER_PIECE}D) AS _pieces_{side}")
         for side in (0, 1)
     )
     hot = (
-        reduce(DataFrame.union, samples)
+        reduce(DataFrame.union, hashes)
         .groupBy("_key")
         .agg(*counts)
         .where("greatest(_pieces_0, _pieces_1) > 1")
@@ -129,7 +139,7 @@ def _pieces_of_hot_keys(sides: Sequence[DataFrame], keys: Sequence[str]) -> Data
         .limit(MAX_HOT_KEYS)
         .toArrow()
     )
-    return sides[0].sparkSession.createDataFrame(hot) if hot.num_rows else None
+    return samples[0].sparkSession.createDataFrame(hot) if hot.num_rows else None
 
 
 def _salted(rows: DataFrame, side: int, pieces: DataFrame, keys: Sequence[str]) -> DataFrame:

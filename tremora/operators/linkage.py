@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -77,9 +79,9 @@ def _missed_links(
         .groupBy("cell", *target.values())
         .agg(*(F.expr(f"{end}({a}) AS {end}_{a}") for a in AXES for end in ("min", "max")))
     )
-    nearby = spacetime.in_cells_within_reach(placed.select(*AXES, *target), reach)
+    to_cells = partial(spacetime.in_cells_within_reach, reach=reach)
     probes = materialize(
-        join_lookup(nearby, extents, ["cell"])
+        join_lookup(placed.select(*AXES, *target), extents, ["cell"], fan_out=to_cells)
         .where(" AND ".join(f"{own} <> {other}" for own, other in target.items()))
         .where(reach.touches("min_", "max_"))
         .select("component", *AXES, *target.values())

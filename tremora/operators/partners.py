@@ -8,7 +8,7 @@ open by many probes is split and tried again; one left open by few is searched t
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,7 +44,7 @@ def best_in_reach(
     finds = []
     for level in range(_DEEPEST_LEVEL + 1):
         points = in_own_cell(points, reach, level)
-        offers = _try_shortlists(fan_out(probes, reach, level), points, reach, cell)
+        offers = _try_shortlists(probes, points, reach, level, cell)
         offers = materialize(_worth_keeping(offers, asker, any_will_do))
         finds.append(offers.where("NOT is_open").select(*asker, "rank"))
         probes = offers.where("is_open").drop("is_open", "rank")
@@ -66,7 +66,7 @@ def best_in_reach(
 
 
 def _try_shortlists(
-    probes: DataFrame, points: DataFrame, reach: Reach, cell: Sequence[str]
+    probes: DataFrame, points: DataFrame, reach: Reach, level: int, cell: Sequence[str]
 ) -> DataFrame:
     """Per probe and cell, the best ``rank`` in reach on the shortlist.
 
@@ -75,11 +75,12 @@ def _try_shortlists(
     """
     shortlists = as_others(top_per_group(points, cell, ["rank"], SHORTLIST), cell)
     in_reach = F.expr(reach.holds("other_"))
+    to_cells = partial(fan_out, reach=reach, level=level)
     return (
-        join_lookup(probes, shortlists, cell, no_larger_than=points)
+        join_lookup(probes, shortlists, cell, no_larger_than=points, fan_out=to_cells)
         .where(in_reach | (F.col("other_position") == SHORTLIST))
         .where("other_rank < bound")
-        .groupBy(*probes.columns)
+        .groupBy(*to_cells(probes).columns)
         .agg(
             _first_listed("other_rank", points.schema["rank"].dataType).alias("rank"),
             F.bool_and(~in_reach).alias("is_open"),

@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -120,7 +121,8 @@ def pairs_in_reach(probes: DataFrame, points: DataFrame, reach: Reach) -> DataFr
     or one side is known to be sparse, and :mod:`tremora.operators.partners` where one is enough.
     """
     others = as_others(in_own_cell(points, reach), ["cell"])
-    pairs = join_lookup(in_cells_within_reach(probes, reach), others, ["cell"], split_lookup=True)
+    to_cells = partial(in_cells_within_reach, reach=reach)
+    pairs = join_lookup(probes, others, ["cell"], split_lookup=True, fan_out=to_cells)
     return pairs.where(reach.holds("other_")).drop("cell")
 
 
@@ -133,8 +135,10 @@ def unlike_pairs_in_reach(points: DataFrame, reach: Reach, label: str) -> DataFr
     others = as_others(in_own_cell(points, reach), ["cell"])
     address = ["cell", f"other_{label}"]
     addresses = others.select(*address)
-    probes = in_cells_within_reach(points, reach)
-    probes = join_lookup(probes, addresses.distinct(), ["cell"], no_larger_than=addresses)
+    to_cells = partial(in_cells_within_reach, reach=reach)
+    probes = join_lookup(
+        points, addresses.distinct(), ["cell"], no_larger_than=addresses, fan_out=to_cells
+    )
     addressed = materialize(probes.where(f"{label} < other_{label}"))
     pairs = join_lookup(others, addressed, address, split_lookup=True)
     return pairs.where(reach.holds("other_")).drop("cell")
