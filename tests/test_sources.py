@@ -115,6 +115,20 @@ def test_a_scope_removes_its_own_scratch_tables_only(spark):
     assert outside.count() == scratch.materialize(outside).count() == 3
 
 
+def test_a_chain_of_steps_leaves_its_input_and_its_last_table_only(spark):
+    files = []
+
+    def add_one(rows):
+        added = scratch.materialize(rows.selectExpr("id + 1 AS id"))
+        files.extend([*rows.inputFiles(), *added.inputFiles()])
+        return added
+
+    given = scratch.materialize(spark.range(3))
+    assert sorted_rows(scratch.materialize_in_turn(given, [add_one] * 3)) == [(3,), (4,), (5,)]
+    assert {file for file in files if filesystem.exists(spark, file)} == set(given.inputFiles())
+    assert scratch.materialize_in_turn(given, []) is given
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     cluster = Mock(conf={}, sparkContext=Mock(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

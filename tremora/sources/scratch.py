@@ -9,7 +9,7 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -55,11 +55,32 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a scratch table, and return that table."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, "table")
+    return _store(rows, scratch_path(rows.sparkSession, "table"))
+
+
+def materialize_in_turn(
+    rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]
+) -> DataFrame:
+    """Apply each step to the stored result of the one before it, and return the last table.
+
+    Once a step's result is written, its own scratch tables and the result before it are removed.
+    So a chain of any length needs the space of its largest step. ``rows`` are left as they are.
+    """
+    spark, written = rows.sparkSession, []
+    for step in steps:
+        written.append(scratch_path(spark, "table"))
+        with scratch_scope(spark):
+            rows = _store(step(rows), written[-1])
+        if len(written) > 1:
+            system, target = filesystem.locate(spark, written.pop(0))
+            system.delete(target, True)
+    return rows
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
     # Intermediate rows are mostly keys and coordinates, for which dictionaries only cost time.
     rows.write.option("parquet.enable.dictionary", "false").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def _application_folder(spark: SparkSession) -> str:
