@@ -7,12 +7,14 @@ operator describes, and a stage that gets no rows returns none.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tremora.llm import bpe, language_id, packing, quality, simhash, substrings
 from tremora.llm.corpus import read_documents
 from tremora.llm.reports import END_ID
-from tremora.sources.scratch import materialize
+from tremora.sources.scratch import materialize_in_turn
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,8 +65,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a data folder's documents, writing each result to scratch space."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to a data folder's documents.
+
+    Each result is written to scratch space as Parquet, and kept until the next has been written.
+    """
+    steps = (partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES)
+    return materialize_in_turn(read_documents(spark, sf_dir), steps)
