@@ -9,6 +9,7 @@ import pytest
 import corpus_pipeline
 from tests.llm import corpora
 from tests.llm.corpora import ODD_TEXTS, documents, library_ids, prose
+from tremora.sources import scratch
 from tremora.sources.scratch import materialize
 
 pytestmark = pytest.mark.usefixtures("tokenizer_file")
@@ -45,6 +46,18 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
     assert packed == {row.doc_id: [*library_ids(row.text), 1] for row in kept}
 
 
+def test_a_run_leaves_only_its_result_in_scratch_space(spark, tmp_path, monkeypatch):
+    random = Random(1)
+    rows = [(n, prose(random, 200), "ka", "web") for n in range(30)]
+    data_dir = corpora.as_data_dir(tmp_path, documents(spark, rows))
+    monkeypatch.setattr(scratch, "checkpoint_root", lambda _: (tmp_path / "shared").as_uri())
+    packed = corpus_pipeline.run(spark, data_dir)
+    assert {piece.doc_id for piece in packed.collect()} == set(range(30))
+    left = {file.as_uri() for file in (tmp_path / "shared").rglob("*.parquet")}
+    assert left == set(packed.inputFiles())
+    assert spark.read.parquet(f"{data_dir}/documents.parquet").count() == 30
+
+
 def test_an_empty_corpus_passes_all_stages(spark, tmp_path):
     packed = corpus_pipeline.run(spark, corpora.as_data_dir(tmp_path, documents(spark, [])))
     assert packed.collect() == [] and {"doc_id", "sequence_id", "ids"} <= set(packed.columns)
