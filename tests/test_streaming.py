@@ -196,6 +196,29 @@ def test_a_batch_costs_no_more_as_history_grows(spark, tmp_path, monkeypatch, jo
     assert_gives_batch_result(job, report, catalogs.write_tables(tmp_path, quake_feed=delivered))
 
 
+def test_a_swarm_that_never_pauses_is_not_counted_again(spark, tmp_path):
+    def report(number, minutes, event, mag=3):
+        at = datetime(2024, 1, 1) + timedelta(minutes=minutes)
+        return catalogs.report(number, time=at, id=f"e{event}", mag=mag)
+
+    inbox = Inbox(spark, tmp_path, "quake_feed")
+    job = sequences.SwarmSessions(spark, str(tmp_path / "job"))
+    # Two long swarms, ten hours apart, that share fifty events.
+    swarms = [report(n, n, n) for n in range(20_000)]
+    swarms += [report(20_000 + n, 20_600 + 50 * n, 19_950 + n) for n in range(100)]
+    new_events = [report(30_000 + n, 7000 * n - 60, 30_000 + n) for n in range(3)]
+    revision_alone = [report(31_000, 9000, 5, mag=7)]
+    bridge_and_revision = [report(32_000, 20_300, 32_000), report(32_001, 10, 20_040)]
+    deliveries, rows_read = [swarms, new_events, revision_alone, bridge_and_revision], []
+    for rows in deliveries:
+        inbox.deliver(rows)
+        rows_read.append(rows_read_and_written(spark, lambda: job.catch_up(inbox.stream))[0])
+    assert rows_read[1] < 2000
+    assert [swarm.event_count for swarm in job.result().collect()] == [20_054]
+    delivered = catalogs.write_tables(tmp_path, quake_feed=sum(deliveries, []))
+    assert_gives_batch_result(job, sequences.stream_swarm_sessions, delivered)
+
+
 def test_a_backlog_is_paced_and_each_report_is_one_row_on_disk(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "_BATCH_BYTES_PER_CORE", 1)
     inbox, job = Inbox(spark, tmp_path, "quake_feed"), cleaning.RecentEventsCleaner(spark)

@@ -26,6 +26,9 @@ from tremora.streaming.job import VersionedJob
 _HOUR_MS = 3_600_000
 _DAY_MS = 24 * _HOUR_MS
 _CELL = ("cell_lat", "cell_lon")
+_EVENT_KEY = "xxhash64(cell_lat, cell_lon, event_id) AS event_key"
+# Sorts the largest session, in its newest state, last.
+_CORE = "struct(event_count, batch, first, last)"
 
 
 class SwarmSessions(VersionedJob):
@@ -34,10 +37,14 @@ class SwarmSessions(VersionedJob):
     Time is cut into slots as long as that pause, so a slot's reports are always in one session.
     Sessions are merged from slots, not reports: a cell has four a day however busy it is. A session
     is stored under each of its days, and supersedes the earlier ones that it has swallowed.
+
+    A busy cell may never pause, so a long session is not counted again when it grows. It becomes
+    the ``core`` of its successor, and only the events that join it are looked up among its members.
     """
 
     max_pause_ms = 6 * _HOUR_MS
     min_events = 3
+    long_session_ms = 2 * _DAY_MS
     _span_schema = """cell_lat int, cell_lon int, day bigint, first bigint, last bigint,
                       max_magnitude double"""
 
@@ -50,6 +57,13 @@ class SwarmSessions(VersionedJob):
             self._one_per_slot_and_event,
             index="day",
         )
+        self._members = ChangeLog(
+            self.versions,
+            "members",
+            "cell_lat int, cell_lon int, slot bigint, event_id string, event_key bigint",
+            lambda members: members.distinct(),
+            index="event_key",
+        )
         self._sessions = ChangeLog(
             self.versions,
             "sessions",
@@ -75,11 +89,15 @@ class SwarmSessions(VersionedJob):
 
     def apply(self, batch: DataFrame, batch_id: int, version: TableStore) -> None:
         new = self._sightings.append(version, self._one_per_slot_and_event(batch))
-        spans = new.groupBy(*_CELL, "slot").agg(*_span(), F.expr(f"{batch_id}L AS batch"))
+        self._members.append(version, new.selectExpr(*_CELL, "slot", "event_id", _EVENT_KEY))
+        batch_no = F.expr(f"{batch_id}L AS batch")
+        spans = new.groupBy(*_CELL, "slot").agg(*_span(), _strongest(), batch_no)
         adjoining = f"explode(sequence({self._day('slot - 1')}, {self._day('slot + 1')})) AS day"
         near = spans.selectExpr(*_CELL, adjoining)
         known = self._sessions.changes_at(near).join(near, [*_CELL, "day"], "left_semi")
-        merged = self._merge(known.unionByName(spans, allowMissingColumns=True))
+        core = f"if(last - first > {self.long_session_ms}, {_CORE}, NULL) AS core"
+        parts = known.selectExpr("*", core).unionByName(spans, allowMissingColumns=True)
+        merged = self._merge(parts, "core")
         touched = materialize(merged.where(f"batch = {batch_id}"))
         self._sessions.append(version, self._under_each_day(self._count_events(touched, new)))
 
@@ -101,18 +119,18 @@ class SwarmSessions(VersionedJob):
         return f"floor(({slot}) * {self.max_pause_ms} / {_DAY_MS})"
 
     def _one_per_slot_and_event(self, sightings: DataFrame) -> DataFrame:
-        strongest = F.max("max_magnitude").alias("max_magnitude")
-        return sightings.groupBy(*_CELL, "day", "slot", "event_id").agg(*_span(), strongest)
+        return sightings.groupBy(*_CELL, "day", "slot", "event_id").agg(*_span(), _strongest())
 
     def _under_each_day(self, sessions: DataFrame) -> DataFrame:
         ends = ", ".join(self._day(self._slot(end)) for end in ("first", "last"))
         return sessions.selectExpr("*", f"explode(sequence({ends})) AS day")
 
-    def _merge(self, spans: DataFrame) -> DataFrame:
+    def _merge(self, spans: DataFrame, *more_figures: str) -> DataFrame:
         """Join the spans that lie close. Sessions only grow, so the highest figures hold."""
         in_order = "PARTITION BY cell_lat, cell_lon ORDER BY first, last"
         reached = f"max(last) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-        figures = (F.max(name).alias(name) for name in ("event_count", "max_magnitude", "batch"))
+        names = ("event_count", "max_magnitude", "batch", *more_figures)
+        figures = (F.max(name).alias(name) for name in names)
         return (
             spans.selectExpr("*", f"first - {reached} > {self.max_pause_ms} AS after_pause")
             .selectExpr("*", f"count_if(after_pause) OVER ({in_order}) AS session")
@@ -122,17 +140,30 @@ class SwarmSessions(VersionedJob):
         )
 
     def _count_events(self, sessions: DataFrame, new: DataFrame) -> DataFrame:
-        session = [*_CELL, "first", "last", "batch"]
+        """Each session with the count of its core, if it has one, and of the events not in that."""
+        session = [*_CELL, "first", "last", "batch", "max_magnitude", "core"]
         each_slot = f"explode(sequence({self._slot('first')}, {self._slot('last')})) AS slot"
+        in_core = f"slot BETWEEN {self._slot('core.first')} AND {self._slot('core.last')}"
         slots = sessions.selectExpr(*session, each_slot)
-        sightings = self._sightings.changes_at(self._under_each_day(sessions)).unionByName(new)
+        is_outside = f"({in_core}) IS NOT TRUE"
+        days = slots.where(is_outside).selectExpr(f"{self._day('slot')} AS day")
+        sighting = [*_CELL, "slot", "event_id", _EVENT_KEY]
+        stored = self._sightings.changes_at(days).selectExpr(*sighting, "false AS is_new")
+        events = materialize(
+            join_lookup(stored.union(new.selectExpr(*sighting, "true")), slots, [*_CELL, "slot"])
+            .where(f"is_new OR {is_outside}")
+            .select(*session, "event_id", "event_key")
+            .distinct()
+        )
+        joining = events.where("core IS NOT NULL")
+        event = [*_CELL, "event_id", "event_key"]
+        counted = join_lookup(self._members.changes_at(joining), joining, event).where(in_core)
         return (
-            join_lookup(sightings.drop("first", "last"), slots, [*_CELL, "slot"])
+            events.join(counted, [*event, "first"], "left_anti")
+            .unionByName(sessions.select(*session), allowMissingColumns=True)
             .groupBy(*session)
-            .agg(
-                F.countDistinct("event_id").alias("event_count"),
-                F.max("max_magnitude").alias("max_magnitude"),
-            )
+            .agg(F.expr("nvl(core.event_count, 0) + count(event_id) AS event_count"))
+            .drop("core")
         )
 
 
@@ -202,6 +233,10 @@ def _placed_reports(arrivals: DataFrame) -> DataFrame:
     return reports.withColumn("t", F.unix_millis("origin_time"))
 
 
+def _strongest() -> Column:
+    return F.max("max_magnitude").alias("max_magnitude")
+
+
 def _span() -> list[Column]:
     return [F.min("first").alias("first"), F.max("last").alias("last")]
 
