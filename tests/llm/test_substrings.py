@@ -105,6 +105,22 @@ def test_passages_go_to_their_ends_and_shorter_ones_stay(spark, partitions):
     ]
 
 
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_a_passage_goes_although_its_ends_first_occur_in_other_texts(spark, passages, partitions):
+    decoys = []
+    for passage in passages:
+        words = passage.split(" ")
+        decoys += [f"E {' '.join(part)} F" for part in (words[1:30], words[-30:-1])]
+    firsts = decoys + [f"A {passage} B" for passage in passages]
+    seconds = [f"C {passage} D" for passage in passages]
+    assert cleaned_texts(spark, firsts + seconds, partitions) == firsts + ["C D"] * len(passages)
+
+
+def test_a_copy_goes_with_the_white_space_around_it(spark, passages):
+    text = f" \n{passages[0]}\n\n"
+    assert cleaned_texts(spark, [text, text]) == [text]
+
+
 def test_passages_stay_once_and_clean_texts_whole(spark, rows, passages, tmp_path):
     data_dir = corpora.as_data_dir(tmp_path, documents(spark, rows))
     found = {row.doc_id: row for row in reports.texts_without_repeats(spark, data_dir).collect()}

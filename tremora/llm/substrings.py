@@ -3,9 +3,11 @@
 A gear hash rolls over the bytes, and a text is cut wherever that hash is lower than all others
 nearby (Xia et al., 2014; Bjørner et al., 2010). A cut depends on a few dozen bytes around it and on
 nothing else, so a passage is cut alike wherever it stands, and an insertion disturbs only the
-chunks beside it. A chunk whose digest occurred earlier is a duplicate. The chunks that straddle a
-passage's ends differ between its occurrences, so each run of duplicates is then compared, byte by
-byte, with the surroundings of its first occurrence. That gives the passage's true ends and length.
+chunks beside it.
+
+A passage is made of windows, the shortest spans that count as one. Equal windows hold equal chunks,
+so a window is unique if the longest chunk inside it is. That rules out most of the corpus. All other
+windows are compared with each other by a 64-bit digest, and those that occurred earlier are cut out.
 
 "Earlier" goes by ``doc_id``, null last, and then by position, so a text can also repeat itself. The
 first occurrence stays. Rows equal in id and text are one document and get the same result. Null and
@@ -16,11 +18,11 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
-from itertools import batched
-from os.path import commonprefix
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,19 +34,20 @@ from tremora.sources.scratch import materialize
 MIN_WORDS = 50
 # In scripts without spaces, this many bytes count as a word.
 _BYTES_PER_WORD = 12
-# How far beyond a run of duplicates its passage's end is sought; about six chunks.
-_REACH = 192
+# Only a word that has this many bytes inside a passage is split at its end.
+_LONG_WORD = 32
 
 # One arbitrary 16-bit number per byte value; a byte is shifted out of the hash after 16 more.
 _GEAR = np.frombuffer(hashlib.shake_128(b"gear").digest(512), "<u2")
 _DOUBLINGS = (1, 2, 4, 8)
 _HORIZON = 16
+# Whether a chunk ends at a place depends on so many bytes before and after it.
+_SEEN_BEHIND, _SEEN_AHEAD = 2 * _HORIZON, 3 * _HORIZON
 _DOCUMENT = ["id", "text_hash"]
 _PLACE = [*_DOCUMENT, "start"]
-_CHUNKS = """
-    id bigint, text_hash bigint, start int, chunk binary, recurs boolean,
-    seen_at struct<id: bigint, text_hash: bigint, start: int>
-"""
+_SPANS = "id bigint, text_hash bigint, start int, end int, digest bigint"
+_CHUNKS = f"{_SPANS}, recurs boolean"
+_WINDOWS = f"{_SPANS}, space binary"
 
 
 def chunk_borders(block: Texts) -> np.ndarray:
@@ -85,7 +88,8 @@ def mark_repeats(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Add (or replace) ``repeats``: the ascending spans of the text that repeat an earlier passage.
 
     A span is a ``start`` and an exclusive ``end`` in UTF-8 bytes. Its passage has at least
-    ``min_words`` words; a word at either end that is repeated only in part counts, but stays.
+    ``min_words`` words, or twelve bytes for each of them. The space before it stays, so that its
+    neighbors do not run together, and the space after it goes if that is repeated too.
     """
     marked = F.col("row").withField("repeats", F.col("repeats")).alias("row")
     return _with_repeats(documents, min_words).select(marked).select("row.*")
@@ -123,167 +127,196 @@ def remove_repeats(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFram
 def _with_repeats(documents: DataFrame, min_words: int) -> DataFrame:
     rows = documents.select(document_key().alias("key"), F.struct("*").alias("row"))
     texts = rows.select("key.*", "row.text")
-    # Even of the shortest words, a byte each is left when the chunks at both ends are lost.
-    ends = materialize(_run_ends(materialize(_duplicate_chunks(texts)), min_bytes=min_words))
-    # At hundreds of bytes a run this is no table to broadcast, and its grouping serves the join.
-    compared = (
-        spread_join(ends, _read_surroundings(texts, ends), ["original"])
-        .groupBy(*_DOCUMENT)
-        .agg(F.sort_array(F.collect_list(F.struct("at", "beyond"))).alias("ends"))
-    )
+    suspects = join_lookup(texts, materialize(_suspect_spans(texts, min_words)), _DOCUMENT)
+    repeats = _repeated_spans(suspects, min_words)
+    joined = spread_join(rows.select("key.*", "row"), repeats, _DOCUMENT, "left")
+    return joined.selectExpr("row", "coalesce(spans, array()) AS repeats")
 
-    @F.arrow_udf("array<struct<start: int, end: int>>")
-    def find_passages(texts: pa.Array, ends: pa.Array) -> pa.Array:
-        spans = [_passages(t.as_py(), e.as_py() or [], min_words) for t, e in zip(texts, ends)]
-        return pa.array(spans, pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()})))
 
-    repeats = find_passages(F.expr("if(ends IS NULL, NULL, binary(row.text))"), "ends")
-    joined = spread_join(rows.select("key.*", "row"), compared, _DOCUMENT, "left")
-    # A filter is not pushed below a generator, where it would compare the texts a second time.
-    return joined.select("row", F.explode(F.array(repeats)).alias("repeats"))
+def _suspect_spans(texts: DataFrame, min_words: int) -> DataFrame:
+    """Per text, ``spans`` that hold every occurrence of a repeated window, the first one too."""
+    chunks = texts.mapInArrow(partial(_longest_chunks, min_words), _CHUNKS)
+    counted = _dealt(chunks).withColumn("n", F.count("*").over(Window.partitionBy("lot")))
+    return _spans_per_text(counted.where("digest IS NULL OR recurs OR n > 1"))
 
 
-def _duplicate_chunks(texts: DataFrame) -> DataFrame:
-    """The chunks that occurred earlier, each with that ``source``, from one shuffle of digests.
+def _repeated_spans(suspects: DataFrame, min_words: int) -> DataFrame:
+    """Per text, the ``spans`` covered by windows that occurred earlier."""
+    windows = _dealt(suspects.mapInArrow(partial(_suspect_windows, min_words), _WINDOWS))
 
-    A chunk already ``seen`` in its own block needs no comparison and is dealt out by its place. So
-    a passage that is everywhere sends just one row in a hundred thousand to its digest's task.
-    """
-    seen = F.col("seen_at").isNotNull()
-    digest = F.when(seen, F.xxhash64(*_PLACE, "chunk")).otherwise(F.xxhash64("chunk"))
-    chunks = texts.mapInArrow(_cut_into_chunks, _CHUNKS).select(
-        *_PLACE, "recurs", "seen_at", F.octet_length("chunk").alias("size"), digest.alias("digest")
-    )
-    so_far = Window.partitionBy("digest").orderBy(*_PLACE).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        chunks.select(
-            "*",
-            seen.alias("seen"),
-            F.rank().over(so_far).alias("rank"),
-            F.row_number().over(so_far).alias("number"),
-            F.struct(*(F.first(name).over(so_far).alias(name) for name in _PLACE)).alias("first"),
-        )
-        .where("number = rank AND (seen OR rank > 1)")
-        .selectExpr(*_PLACE, "size", "recurs", "coalesce(seen_at, first) AS source")
+    def is_later(*same: str) -> Column:
+        return F.rank().over(Window.partitionBy(*same).orderBy(*_PLACE)) > 1
+
+    return _spans_per_text(
+        windows.withColumns({"later": is_later("lot"), "with_space": is_later("lot", "space")})
+        .where("digest IS NULL OR later")
+        .withColumn("end", F.expr("end + if(with_space, octet_length(space), 0)"))
     )
 
 
-def _run_ends(duplicates: DataFrame, min_bytes: int) -> DataFrame:
-    """Both ends of each run of adjoining duplicates; a group is no larger than one text's chunks.
+def _dealt(spans: DataFrame) -> DataFrame:
+    """Add the ``lot`` in which equal digests meet.
 
-    An end lies ``at`` a byte, and ``original`` is the span beyond it in its first occurrence.
+    A span that its own block has settled has no digest and is dealt out by its place. So a passage
+    that is everywhere sends just one row per block to its digest's task.
     """
-    end = F.expr("start + size")
+    return spans.withColumn("lot", F.coalesce("digest", F.xxhash64(*_PLACE)))
+
+
+def _spans_per_text(spans: DataFrame) -> DataFrame:
+    """Join the spans that overlap or adjoin, and list those of each text in ascending order."""
     in_text = Window.partitionBy(*_DOCUMENT).orderBy("start")
-    reached = F.max(end).over(in_text.rowsBetween(Window.unboundedPreceding, -1))
-    ends = (
-        duplicates.withColumn("reached", reached)
+    reached = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.withColumn("reached", reached)
         .withColumn("run", F.max(F.expr("if(start <= reached, NULL, start)")).over(in_text))
         .groupBy(*_DOCUMENT, "run")
-        .agg(
-            F.max(end).alias("end"),
-            F.min_by("source", "start").alias("head"),
-            F.max_by(F.struct("source", "size"), end).alias("tail"),
-        )
-        .where(f"end - run >= {min_bytes}")
-        .selectExpr(
-            *_DOCUMENT,
-            f"stack(2, run, head, {-_REACH}, end, tail.source, tail.size) AS (at, source, shift)",
-        )
-    )
-    # The first occurrence within a block may be a duplicate itself. No key of this join is hot:
-    # only a chunk's own block and one row of each other block name it as their source.
-    firsts = duplicates.where("recurs").select(
-        F.struct(*_PLACE).alias("source"), F.col("source").alias("first")
-    )
-    start = F.expr("greatest(first.start + shift, 0) AS start")
-    stop = F.expr(f"first.start + shift + {_REACH} AS end")
-    original = F.struct("first.id", "first.text_hash", start, stop)
-    return (
-        ends.join(firsts, "source", "left")
-        .withColumn("first", F.coalesce("first", "source"))
-        .select(*_DOCUMENT, "at", original.alias("original"))
+        .agg(F.max("end").alias("end"))
+        .groupBy(*_DOCUMENT)
+        .agg(F.expr("sort_array(collect_list(struct(run AS start, end))) AS spans"))
     )
 
 
-def _read_surroundings(texts: DataFrame, ends: DataFrame) -> DataFrame:
-    """Each distinct ``original`` with its bytes as ``beyond``, however many ends ask for it."""
-    wanted = (
-        ends.select("original.*")
-        .groupBy(*_DOCUMENT)
-        .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    )
+def _longest_chunks(min_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The digest of each window's longest chunk, with the span of the windows that it stands for.
 
-    def read(data: Column, span: Column) -> Column:
-        beyond = data.substr(span["start"] + 1, span["end"] - span["start"])
-        original = F.struct(*_DOCUMENT, span["start"].alias("start"), span["end"].alias("end"))
-        return F.struct(original.alias("original"), beyond.alias("beyond"))
-
-    found = let(F.expr("binary(text)"), lambda data: F.transform("spans", lambda s: read(data, s)))
-    return materialize(join_lookup(texts, wanted, _DOCUMENT).select(F.inline(found)).distinct())
-
-
-def _passages(text: bytes, ends: list[dict], min_words: int) -> list[tuple[int, int]]:
-    """Widen a text's runs as far as they agree with their originals, and keep the long ones."""
-    widened = []
-    for head, tail in batched(ends, 2):
-        start, end = head["at"], tail["at"]
-        before, after = text[max(start - _REACH, 0) : start], text[end : end + _REACH]
-        start -= len(commonprefix([before[::-1], head["beyond"][::-1]]))
-        end += len(commonprefix([after, tail["beyond"]]))
-        widened.append([start, end])
-    merged = []
-    for start, end in sorted(widened):
-        if merged and start <= merged[-1][1]:
-            merged[-1][1] = max(merged[-1][1], end)
-        else:
-            merged.append([start, end])
-    spans = (
-        (_border(text, start, 1), _border(text, end, -1))
-        for start, end in merged
-        if end - start >= min_words * _BYTES_PER_WORD or len(text[start:end].split()) >= min_words
+    Only chunks that are cut alike wherever the window stands are eligible. A window without one
+    cannot be ruled out, nor can one whose chunk ``recurs`` in the block.
+    """
+    for _, block, keys in _blocks(batches):
+        starts, ends = _windows(block, min_words)
+        borders = chunk_borders(block)
+        low = np.searchsorted(borders, starts + _SEEN_BEHIND)
+        high = np.searchsorted(borders, ends - _SEEN_AHEAD, "right") - 1
+        bare = low >= high
+        yield _settled(block, keys, starts[bare], ends[bare], recurs=pa.bool_())
+
+        by_size = np.diff(borders, append=0) << 32 | np.arange(len(borders))
+        ranges = np.column_stack([low[~bare], high[~bare]]).ravel()
+        longest = np.maximum.reduceat(by_size, ranges)[::2] & 0xFFFFFFFF
+        firsts = np.flatnonzero(np.diff(longest, prepend=-1))
+        starts, ends = starts[~bare][firsts], np.maximum.reduceat(ends[~bare], firsts)
+        digests = _digests(block, borders[longest[firsts]], borders[longest[firsts] + 1])
+        numbers, _ = codes(digests)
+        new, recurs = _is_new(numbers), np.bincount(numbers)[numbers] > 1
+        yield _settled(block, keys, starts[~new], ends[~new], recurs=pa.bool_())
+        yield _placed(block, keys, starts[new], ends[new], digest=digests[new], recurs=recurs[new])
+
+
+def _suspect_windows(min_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The digest of each window inside its text's ``spans``, and the white ``space`` after it."""
+    for rows, block, keys in _blocks(batches):
+        spans = rows["spans"].flatten()
+        origins = np.repeat(block.offsets[:-1], rows["spans"].value_lengths().to_numpy())
+        lows, highs = (origins + spans.field(side).to_numpy() for side in ("start", "end"))
+        starts, ends = _windows(block, min_words)
+        inside = ends <= np.append(0, highs)[np.searchsorted(lows, starts, "right")]
+        starts, ends = starts[inside], ends[inside]
+
+        stops = block.borders(block.in_word())
+        stops = stops[np.searchsorted(stops, ends)]
+        space = pa.array(_slices(block, ends, stops), pa.binary())
+        digests = _digests(block, starts, ends)
+        new = _is_new(codes(codes(digests)[0] << 32 | codes(space)[0])[0])
+        yield _settled(block, keys, starts[~new], stops[~new], space=pa.binary())
+        space = space.filter(new)
+        yield _placed(block, keys, starts[new], ends[new], digest=digests[new], space=space)
+
+
+def _windows(block: Texts, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shortest passage from each possible start and to each possible end, ordered by start."""
+    word_starts, word_ends = block.runs(block.in_word())
+    starts, ends = _possible_ends(block, word_starts, word_ends)
+    min_bytes, beyond = min_words * _BYTES_PER_WORD, len(block.data) + 1
+
+    last_words = np.searchsorted(word_ends, starts, "right") + min_words - 1
+    enough = np.minimum(np.append(word_ends, [beyond] * min_words)[last_words], starts + min_bytes)
+    to = np.append(ends, beyond)[np.searchsorted(ends, enough)]
+    ahead = to <= block.offsets[block.owners(starts) + 1]
+
+    first_words = np.searchsorted(word_starts, ends)
+    enough = np.maximum(np.append([-1] * min_words, word_starts)[first_words], ends - min_bytes)
+    nearest = np.searchsorted(starts, enough, "right")
+    since = np.append(-1, starts)[nearest]
+    back = (since >= block.offsets[block.owners(ends - 1)]) & (np.append(-1, to)[nearest] != ends)
+
+    starts, ends = np.append(starts[ahead], since[back]), np.append(to[ahead], ends[back])
+    order = np.argsort(starts, kind="stable")
+    starts, ends = starts[order], ends[order]
+    in_one_word = np.flatnonzero(ends <= word_ends[np.searchsorted(word_ends, starts, "right")])
+    rulers = in_one_word[_is_ruler(block, starts[in_one_word], ends[in_one_word])]
+    return np.delete(starts, rulers), np.delete(ends, rulers)
+
+
+def _possible_ends(
+    block: Texts, word_starts: np.ndarray, word_ends: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Where passages may start and end: with a word or, deep in a long word, with a character."""
+    is_long = word_ends - word_starts > _LONG_WORD
+    sizes = (word_ends - word_starts)[is_long]
+    depth = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    places = np.repeat(word_starts[is_long], sizes) + depth
+    splits = (depth > 0) & (block.data[places] & 0xC0 != 0x80)
+    inner_starts = places[splits & (np.repeat(sizes, sizes) - depth >= _LONG_WORD)]
+    inner_ends = places[splits & (depth >= _LONG_WORD)]
+    text_starts = np.unique(block.offsets)[:-1]
+    indents = text_starts[~block.in_word()[text_starts]]
+    return (
+        np.sort(np.concatenate([word_starts, inner_starts, indents]), kind="stable"),
+        np.sort(np.append(word_ends, inner_ends), kind="stable"),
     )
-    return [(start, end) for start, end in spans if start < end]
 
 
-def _border(text: bytes, at: int, inward: int) -> int:
-    """The nearest place from ``at`` inward that splits no word or, in a long word, no character.
-
-    The space before a passage stays, so that its neighbors do not run together.
-    """
-    places = [n for n in range(at, at + inward * 2 * _HORIZON, inward) if 0 <= n <= len(text)]
-    for n in places:
-        if n in (0, len(text)) or text[n - 1 : n].isspace():
-            return n
-        if inward < 0 and text[n : n + 1].isspace():
-            return n
-    return next((n for n in places if text[n] & 0xC0 != 0x80), at)
+def _is_ruler(block: Texts, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Flags the spans that repeat every few bytes, like a ruled line: one word, however long."""
+    flags = np.zeros(len(starts), bool)
+    if len(starts):
+        for period in range(1, min(_HORIZON, (ends - starts).min() // 2) + 1):
+            breaks = np.append(0, np.cumsum(block.data[period:] != block.data[:-period]))
+            flags |= breaks[ends - period] == breaks[starts]
+    return flags
 
 
-def _cut_into_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """The distinct rows of each block in the order of their keys, their texts, and those keys."""
     for batch in batches:
-        for rows in text_slices(batch["text"], LARGE_BLOCK_BYTES):
-            keys = np.column_stack([batch[name][rows] for name in _DOCUMENT])
+        for some in text_slices(batch["text"], LARGE_BLOCK_BYTES):
+            keys = np.column_stack([batch[name][some] for name in _DOCUMENT])
             keys, in_order = np.unique(keys, axis=0, return_index=True)
-            yield _chunks_of(Texts(batch["text"][rows].take(in_order)), keys)
+            rows = batch[some].take(in_order)
+            yield rows, Texts(rows["text"]), keys
 
 
-def _chunks_of(block: Texts, keys: np.ndarray) -> pa.RecordBatch:
-    """A block's chunks. The first of equal ones ``recurs``, and the others were ``seen_at`` it.
+def _slices(block: Texts, starts: np.ndarray, ends: np.ndarray) -> Iterator[bytes]:
+    data = block.data.tobytes()
+    return (data[start:end] for start, end in zip(memoryview(starts), memoryview(ends)))
 
-    A run of seen chunks takes two rows: one for the last, and one for all before it.
-    """
-    borders = chunk_borders(block)
-    owners = block.owners(borders[:-1])
-    starts = (borders[:-1] - block.offsets[owners]).astype(np.int32)
-    places = pa.StructArray.from_arrays([keys[owners, 0], keys[owners, 1], starts], _PLACE)
-    numbers, _ = codes(block.cut_at(borders))
-    seen = np.diff(np.maximum.accumulate(numbers), prepend=-1) == 0
-    inside_run = np.zeros(len(seen), bool)
-    inside_run[1:-1] = seen[:-2] & seen[1:-1] & seen[2:] & (owners[:-2] == owners[2:])
-    kept = np.flatnonzero(~inside_run)
-    chunks = block.cut_at(np.append(borders[kept], borders[-1]))
-    seen_at = places.take(pa.array(np.flatnonzero(~seen)[numbers[kept]], mask=~seen[kept]))
-    recurs = ~seen & (np.bincount(numbers)[numbers] > 1)
-    columns = [*places.take(kept).flatten(), chunks.cast(pa.binary()), recurs[kept], seen_at]
-    return pa.record_batch(columns, [*_PLACE, "chunk", "recurs", "seen_at"])
+
+def _digests(block: Texts, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    digests = map(xxhash.xxh3_64_intdigest, _slices(block, starts, ends))
+    return np.fromiter(digests, np.uint64, len(starts)).view(np.int64)
+
+
+def _is_new(numbers: np.ndarray) -> np.ndarray:
+    """Flags the first occurrence of each of the :func:`codes`."""
+    return np.diff(np.maximum.accumulate(numbers), prepend=-1) > 0
+
+
+def _settled(
+    block: Texts, keys: np.ndarray, starts: np.ndarray, ends: np.ndarray, **types: pa.DataType
+) -> pa.RecordBatch:
+    """Rows for spans that need no comparison: those that overlap are joined, and the rest null."""
+    firsts = np.flatnonzero(starts >= np.append(0, np.maximum.accumulate(ends))[:-1])
+    types = {"digest": pa.int64(), **types}
+    nulls = {name: pa.nulls(len(firsts), kind) for name, kind in types.items()}
+    return _placed(block, keys, starts[firsts], np.maximum.reduceat(ends, firsts), **nulls)
+
+
+def _placed(
+    block: Texts, keys: np.ndarray, starts: np.ndarray, ends: np.ndarray, **columns: pa.Array
+) -> pa.RecordBatch:
+    """Rows for spans of a block, each by its document and its place in that text."""
+    owners = block.owners(starts)
+    start, end = ((side - block.offsets[owners]).astype(np.int32) for side in (starts, ends))
+    document = {name: keys[owners, n] for n, name in enumerate(_DOCUMENT)}
+    return pa.record_batch({**document, "start": start, "end": end, **columns})
