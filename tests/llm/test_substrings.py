@@ -116,6 +116,12 @@ def test_a_passage_goes_although_its_ends_first_occur_in_other_texts(spark, pass
     assert cleaned_texts(spark, firsts + seconds, partitions) == firsts + ["C D"] * len(passages)
 
 
+def test_passages_of_one_character_words_go(spark):
+    tables = [" ".join(Random(n).choices("0123456789", k=51)) for n in range(40)]
+    firsts, seconds = ([f"{a} {table} {b}" for table in tables] for a, b in ("AB", "CD"))
+    assert cleaned_texts(spark, firsts + seconds) == firsts + ["C D"] * len(tables)
+
+
 def test_a_copy_goes_with_the_white_space_around_it(spark, passages):
     text = f" \n{passages[0]}\n\n"
     assert cleaned_texts(spark, [text, text]) == [text]
