@@ -5,14 +5,16 @@ import zlib
 from collections import Counter
 from dataclasses import replace
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
 from tests.llm import corpora
 from tests.llm.corpora import ODD_TEXTS, documents, prose, words_of
-from tremora.llm import language_model, reports
+from tremora.llm import language_model, reports, shards
 from tremora.llm.maxent import ClassSoftmax
+from tremora.operators import joins
 
 
 def chained(random, n_words):
@@ -86,6 +88,30 @@ def test_training_does_not_depend_on_partitioning(spark, rows, model):
     assert np.allclose(again.softmax.weights, model.softmax.weights, atol=1e-4)
 
 
+def test_slots_and_updates_grow_with_the_corpus(spark, rows, model, monkeypatch):
+    assert model.softmax.weights.size >= 4 * 16 * model.n_tokens
+    monkeypatch.setattr(language_model, "_TOKENS_FOR_MORE_UPDATES", model.n_tokens)
+    monkeypatch.setattr(shards.ShardedWeights, "fit", fit := Mock(wraps=shards.ShardedWeights.fit))
+    larger = language_model.train(documents(spark, rows * 2))
+    assert larger.softmax.slot_bits == model.softmax.slot_bits + 1
+    assert len(fit.call_args.args[1]) == 6
+    assert larger.sharded and larger.softmax.weights is None
+
+
+def test_sharded_weights_score_like_broadcast_ones(spark, rows, model, monkeypatch):
+    table = documents(spark, rows * 3)
+    expected = {row.doc_id: row.score for row in language_model.score(table, model).collect()}
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(shards, "TOKENS_PER_BLOCK", 9000)
+    monkeypatch.setattr(shards, "TOKENS_PER_SHARD", 14_000)
+    sharded = language_model.train(documents(spark, rows), updates=2, min_share=0.001)
+    found = language_model.score(table, sharded).collect()
+    assert sharded.sharded.n_shards > 1 and len(found) == 3 * len(rows)
+    for row in found:
+        assert row.score == pytest.approx(expected[row.doc_id], rel=1e-5)
+    assert language_model.score(documents(spark, []), sharded).collect() == []
+
+
 def test_the_probabilities_of_all_next_tokens_add_up_to_one():
     random = np.random.default_rng(0)
     mass = random.zipf(1.7, 500).clip(max=400)

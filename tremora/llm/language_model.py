@@ -2,12 +2,13 @@
 
 A token's probability is factored into its class, its subclass, and its share of that subclass
 (Goodman, 2001). The first two are softmaxes over n-gram and skip features of the history, hashed
-into a table of fixed size (Mikolov et al., 2011); the last is its add-one count. With all weights
-at zero the model is the add-one unigram model, so whatever it gains is due to context.
+into a table that grows with the corpus (Mikolov et al., 2011); the last is its add-one count. With
+all weights at zero the model is the add-one unigram model, so whatever it gains is due to context.
 
 Tokens are the words that ASCII white space separates, with A to Z lower-cased, and one end per
 text; they are told apart by a 64-bit hash. Every token of the corpus is counted. The frequent ones,
 whose number is bounded, travel with the model, and the rest stay in a table that scoring joins.
+The rare ones share a class, but in a history every token counts by its own hash.
 """
 
 from __future__ import annotations
@@ -26,36 +27,47 @@ from pyspark.sql import functions as F
 
 from tremora.llm.blocks import LARGE_BLOCK_BYTES, Texts, codes, per_block, text_slices
 from tremora.llm.maxent import ClassSoftmax
-from tremora.operators.joins import join_lookup
-from tremora.sources.scratch import materialize, scratch_path, scratch_scope
+from tremora.llm.shards import TOKEN, ShardedWeights, packed
+from tremora.operators import joins
+from tremora.sources import filesystem
+from tremora.sources.scratch import materialize, scratch_path
 
-_SLOTS_PER_MESSAGE = 512
-_SUMS = "part int, slots binary, sums binary"
-_SCORES = """
-    struct<n_tokens: bigint, log_counts: double, context_gain: double, rare: array<bigint>>
-"""
+_MIN_SLOT_BITS = 15
+_MIN_UPDATES = 4
+# From so many tokens on, each doubling of the corpus adds an update.
+_TOKENS_FOR_MORE_UPDATES = 2**22
+_SCORES = "struct<n_tokens: bigint, log_counts: double, rare: array<bigint>, {context}>"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The ``frequent`` tokens with their counts ``n``, the ``rare`` ones, and the softmaxes."""
+    """The ``frequent`` tokens with their counts ``n``, the ``rare`` ones, and the softmaxes.
+
+    Weights that are too many to broadcast are in ``sharded`` instead of in ``softmax``.
+    """
 
     frequent: pa.Table
     rare: DataFrame
     n_tokens: int
     n_distinct: int
     softmax: ClassSoftmax
+    sharded: ShardedWeights | None = None
 
 
 def train(
-    documents: DataFrame, updates: int = 4, slot_bits: int = 15, min_share: float = 2**-22
+    documents: DataFrame,
+    updates: int | None = None,
+    slot_bits: int | None = None,
+    min_share: float = 2**-22,
 ) -> LanguageModel:
     """Learn from the whole ``text`` of every row; a null text is empty, and repeated rows count.
 
     The texts are dealt into ``updates`` batches by hash. For each, all tasks sum their gradients,
     and the weights take one step, so the model does not depend on how the rows are partitioned.
-    Each kind of feature has ``2**slot_bits`` slots. A token is frequent from ``min_share`` of all
-    on, so at most ``1 / min_share`` are. Without rows, every token has the probability 1.
+    Each kind of feature has ``2**slot_bits`` slots. By default both follow the corpus: there is a
+    slot for every token at least, and four updates, plus one for each doubling from four million
+    tokens on. A token is frequent from ``min_share`` of all on, so at most ``1 / min_share`` are.
+    Without rows, every token has the probability 1.
     """
     spark = documents.sparkSession
     counts = materialize(
@@ -65,6 +77,10 @@ def train(
         .agg(F.sum("n").alias("n"), F.sum("company").alias("company"))
     )
     n_tokens, n_distinct = counts.selectExpr("nvl(sum(n), 0)", "count(*)").first()
+    if slot_bits is None:
+        slot_bits = max(_MIN_SLOT_BITS, n_tokens.bit_length())
+    if updates is None:
+        updates = _MIN_UPDATES + (n_tokens // _TOKENS_FOR_MORE_UPDATES).bit_length()
     is_frequent = F.col("n") >= math.ceil(min_share * n_tokens)
     frequent = counts.where(is_frequent).selectExpr("token", "n", "company / n AS company")
     frequent = frequent.toArrow().sort_by([("company", "ascending"), ("token", "ascending")])
@@ -73,18 +89,22 @@ def train(
         np.append(mass, n_tokens + n_distinct + 1 - mass.sum()), slot_bits
     )
     frequent = frequent.select(["token", "n"])
-
-    with scratch_scope(spark):
-        path = scratch_path(spark, "batches")
-        ids = per_block(partial(_packed_ids, frequent), "text", "binary", LARGE_BLOCK_BYTES)
-        batch = F.pmod(F.xxhash64("text"), F.lit(updates))
-        encoded = documents.select(ids.alias("ids"), batch.alias("batch"))
-        encoded.write.parquet(path, partitionBy="batch", compression="zstd")
-        stored = spark.read.schema(encoded.schema).parquet(path)
-        for update in range(updates):
-            softmax = _update(softmax, stored.where(f"batch = {update}").select("ids"), update)
+    is_small = softmax.weights.nbytes <= joins.BROADCAST_BYTES
+    softmax = replace(softmax, weights=None)
+
+    with filesystem.temporary_folder(spark, scratch_path(spark, "training")) as folder:
+        tokens = per_block(partial(_packed_tokens, frequent), "text", "binary", LARGE_BLOCK_BYTES)
+        encoded = documents.select(
+            tokens.alias("tokens"), F.pmod(F.xxhash64("text"), F.lit(updates)).alias("batch")
+        ).withColumn("row_no", F.monotonically_increasing_id())
+        encoded.write.parquet(f"{folder}/batches", partitionBy="batch", compression="zstd")
+        stored = spark.read.schema(encoded.schema).parquet(f"{folder}/batches")
+        batches = [stored.where(f"batch = {update}") for update in range(updates)]
+        sharded = ShardedWeights.fit(softmax, batches, n_tokens)
+    if is_small:
+        softmax, sharded = sharded.collected(softmax), None
     rare = counts.where(~is_frequent).select("token", "n")
-    return LanguageModel(frequent, rare, n_tokens, n_distinct, softmax)
+    return LanguageModel(frequent, rare, n_tokens, n_distinct, softmax, sharded)
 
 
 def score(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -95,7 +115,8 @@ def score(documents: DataFrame, model: LanguageModel) -> DataFrame:
     ``base_score`` that of the add-one unigram model. Repeated rows stay, with equal results.
     """
     in_context = partial(_score_texts, model.frequent, model.softmax)
-    scores = per_block(in_context, "row.text", _SCORES, LARGE_BLOCK_BYTES)
+    context = "tokens: binary" if model.sharded else "context_gain: double"
+    scores = per_block(in_context, "row.text", _SCORES.format(context=context), LARGE_BLOCK_BYTES)
     row = F.col("row").withField("n_tokens", F.col("scores.n_tokens")).dropFields("text")
     scored = materialize(
         documents.select(F.struct("*").alias("row"))
@@ -104,10 +125,14 @@ def score(documents: DataFrame, model: LanguageModel) -> DataFrame:
     )
     rare_tokens = scored.select("row_no", F.explode("rare").alias("token"))
     rare_counts = (
-        join_lookup(rare_tokens, model.rare, ["token"])
+        joins.join_lookup(rare_tokens, model.rare, ["token"])
         .groupBy("row_no")
         .agg(F.count("*").alias("rare_known"), F.expr("sum(log10(n + 1)) AS rare_log_counts"))
     )
+    if model.sharded:
+        (n_tokens,) = scored.selectExpr("nvl(sum(n_tokens), 0)").first()
+        gains = model.sharded.context_gains(model.softmax, scored, n_tokens)
+        scored = scored.drop("tokens").join(gains, "row_no")
     log_total = math.log10(model.n_tokens + model.n_distinct + 1)
     base_score = F.expr("log_counts + nvl(rare_log_counts, 0)") - F.col("n_tokens") * log_total
     result = (
@@ -119,17 +144,6 @@ def score(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return scored.join(rare_counts, "row_no", "left").select(result.alias("row")).select("row.*")
 
 
-def _update(softmax: ClassSoftmax, encoded: DataFrame, update: int) -> ClassSoftmax:
-    """One step on a batch. Parts of the table are summed by different tasks before they meet."""
-    parts = (
-        encoded.mapInArrow(partial(_gradient_sums, softmax), _SUMS)
-        .repartition("part")
-        .mapInArrow(partial(_add_sums, softmax.empty_sums().shape), _SUMS)
-    )
-    sums = _received(softmax.empty_sums().shape, parts.toArrow().to_batches())
-    return replace(softmax, weights=softmax.stepped(sums, update))
-
-
 def _tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each token's code, the hash of each code, and the offsets of the texts among the tokens."""
     block = Texts(pc.ascii_lower(texts))
@@ -163,55 +177,32 @@ def _ids(frequent: pa.Table, hashes: np.ndarray) -> np.ndarray:
     return pc.index_in(pa.array(hashes), frequent["token"]).fill_null(len(frequent)).to_numpy()
 
 
-def _packed_ids(frequent: pa.Table, texts: pa.Array) -> pa.Array:
+def _encode(frequent: pa.Table, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each token's hash and id, and the offsets of the texts among the tokens."""
     token_codes, hashes, offsets = _tokenize(texts)
-    parts = (4 * offsets).astype(np.int32), _ids(frequent, hashes)[token_codes]
-    return pa.Array.from_buffers(pa.binary(), len(texts), [None, *map(pa.py_buffer, parts)])
+    distinct = np.empty(len(hashes), TOKEN)
+    distinct["hash"], distinct["id"] = hashes, _ids(frequent, hashes)
+    return distinct.take(token_codes), offsets
+
+
+def _packed_tokens(frequent: pa.Table, texts: pa.Array) -> pa.Array:
+    return packed(*_encode(frequent, texts))
 
 
 def _score_texts(frequent: pa.Table, softmax: ClassSoftmax, texts: pa.Array) -> pa.Array:
-    token_codes, hashes, offsets = _tokenize(texts)
-    ids = _ids(frequent, hashes)[token_codes]
+    """Each text's figures; if the weights are not at hand, its tokens stand in for its gain."""
+    tokens, offsets = _encode(frequent, texts)
+    ids, hashes = tokens["id"], tokens["hash"]
     log_counts = np.log10(np.append(frequent["n"].to_numpy(), 0) + 1)
     rare = np.flatnonzero(ids == len(frequent))
     fields = {
         "n_tokens": np.diff(offsets),
         "log_counts": np.add.reduceat(log_counts[ids], offsets[:-1]),
-        "context_gain": np.add.reduceat(softmax.log_gains(ids, offsets), offsets[:-1]),
-        "rare": pa.ListArray.from_arrays(np.searchsorted(rare, offsets), hashes[token_codes[rare]]),
+        "rare": pa.ListArray.from_arrays(np.searchsorted(rare, offsets), hashes[rare]),
     }
+    if softmax.weights is None:
+        fields["tokens"] = packed(tokens, offsets)
+    else:
+        gains = softmax.log_gains(ids, offsets, hashes)
+        fields["context_gain"] = np.add.reduceat(gains, offsets[:-1])
     return pa.StructArray.from_arrays(fields.values(), fields)
-
-
-def _gradient_sums(
-    softmax: ClassSoftmax, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    sums = softmax.empty_sums()
-    for batch in batches:
-        for rows in text_slices(batch["ids"]):
-            block = Texts(batch["ids"][rows])
-            softmax.add_counts(sums, block.data.view(np.int32), block.offsets // 4)
-    return _messages(sums)
-
-
-def _add_sums(shape: tuple, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _messages(_received(shape, batches))
-
-
-def _messages(sums: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The slots that were touched, one row for each part of the table."""
-    touched = np.flatnonzero(sums.any(axis=(0, 1))).astype(np.int32)
-    parts, firsts = np.unique(touched // _SLOTS_PER_MESSAGE, return_index=True)
-    if len(parts):
-        slots = np.split(touched, firsts[1:])
-        values = [sums[..., some].astype(np.float32).tobytes() for some in slots]
-        yield pa.record_batch({"part": parts, "slots": list(map(bytes, slots)), "sums": values})
-
-
-def _received(shape: tuple, batches: Iterable[pa.RecordBatch]) -> np.ndarray:
-    sums = np.zeros(shape)
-    for batch in batches:
-        for slots, values in zip(batch["slots"], batch["sums"]):
-            values = np.frombuffer(values.as_buffer(), np.float32).reshape(*shape[:-1], -1)
-            sums[..., np.frombuffer(slots.as_buffer(), np.int32)] += values
-    return sums

@@ -22,12 +22,14 @@ class ClassSoftmax:
 
     ``leaf[token]`` is ``BRANCHES * class + subclass``. Row 0 of ``priors`` holds the shares of the
     classes, and row ``1 + class`` those of its subclasses. A feature and such a row number are
-    hashed to a row of ``weights``, which has a weight for each branch.
+    hashed to a slot, which has a weight for each branch. ``weights`` has a row for every slot, or
+    for those of one block of texts, or is ``None`` where they are kept elsewhere.
     """
 
     leaf: np.ndarray
     priors: np.ndarray
-    weights: np.ndarray
+    slot_bits: int
+    weights: np.ndarray | None
 
     @classmethod
     def untrained(cls, mass: np.ndarray, slot_bits: int) -> ClassSoftmax:
@@ -36,58 +38,74 @@ class ClassSoftmax:
         by_class = np.bincount(leaf, mass, BRANCHES**2).reshape(BRANCHES, BRANCHES)
         totals = np.vstack([by_class.sum(axis=1), by_class])
         priors = totals / np.maximum(totals.sum(axis=1, keepdims=True), 1)
-        weights = np.zeros((_FEATURES, 2**slot_bits, BRANCHES), np.float32)
-        return cls(leaf, priors.astype(np.float32), weights)
+        weights = np.broadcast_to(np.float32(0), (_FEATURES << slot_bits, BRANCHES))
+        return cls(leaf, priors.astype(np.float32), slot_bits, weights)
 
-    def log_gains(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """For each token, log10 of how much likelier its history makes it."""
+    @property
+    def n_slots(self) -> int:
+        return _FEATURES << self.slot_bits
+
+    def log_gains(
+        self, ids: np.ndarray, offsets: np.ndarray, hashes: np.ndarray | None = None
+    ) -> np.ndarray:
+        """For each token, log10 of how much likelier its history makes it.
+
+        In a history, ``hashes`` tell apart the tokens that share an id.
+        """
+        return self.gains_at(ids, self.slots(ids, offsets, ids if hashes is None else hashes))
+
+    def slots(self, ids: np.ndarray, offsets: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """The slot for each of both factors, each kind of feature and each token."""
+        nodes, _ = self._paths(ids)
+        keys = self._features(ids, offsets, hashes) * (BRANCHES + 1) + nodes[:, None]
+        slots = (keys.view(np.uint64) * _MIXER >> 64 - self.slot_bits).view(np.int64)
+        return slots + (np.arange(_FEATURES)[:, None] << self.slot_bits)
+
+    def gains_at(self, ids: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """:meth:`log_gains`, given the ``places`` of the tokens' :meth:`slots` in ``weights``."""
         gains = np.zeros(len(ids))
-        for tokens, _, node, branch, chances in self._decisions(ids, offsets):
+        for _, tokens, node, branch, chances in self._decisions(ids, places):
             taken = chances[np.arange(len(branch)), branch]
             gains[tokens] += np.log10(taken / self.priors[node, branch])
         return gains
 
-    def empty_sums(self) -> np.ndarray:
-        """Room for the observed and the expected count of each branch in each slot."""
-        return np.zeros((2, BRANCHES, self.weights.size // BRANCHES))
-
-    def add_counts(self, sums: np.ndarray, ids: np.ndarray, offsets: np.ndarray) -> None:
-        """Add the texts' counts, whose difference is the gradient of the log-likelihood."""
-        size = self.weights.shape[1]
-        observed, expected = sums.reshape(2, BRANCHES, _FEATURES, size)
-        for _, slots, _, branch, chances in self._decisions(ids, offsets):
-            by_branch = chances.T.astype(float, order="C")
-            for feature, slot in enumerate(slots):
-                np.add.at(observed.reshape(-1), (branch * _FEATURES + feature) * size + slot, 1.0)
-                for totals, chance in zip(expected[:, feature], by_branch):
-                    np.add.at(totals, slot, chance)
-
-    def stepped(self, sums: np.ndarray, update: int) -> np.ndarray:
-        """The weights after a gradient step, scaled by the counts, which gauge the curvature."""
-        observed, expected = sums
-        direction = (observed - expected) / ((observed + expected) / 2 + _DAMPING)
-        step = _STEP_SIZE / (1 + update / 8) * direction.T.reshape(self.weights.shape)
-        return (self.weights + step).astype(np.float32)
-
-    def _decisions(self, ids: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
-        """For runs of tokens, and both factors: slots, prior row, true branch and all chances."""
-        features = self._features(ids, offsets)
-        shift = 65 - self.weights.shape[1].bit_length()
+    def counts_at(self, ids: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each weight's observed and expected count, whose difference is the gradient."""
+        observed, expected = np.zeros((2, self.weights.size))
+        for rows, _, _, branch, chances in self._decisions(ids, places):
+            for firsts in rows * BRANCHES:
+                np.add.at(observed, firsts + branch, 1.0)
+                cells = firsts[:, None] + np.arange(BRANCHES)
+                np.add.at(expected, cells.ravel(), chances.ravel().astype(float))
+        return tuple(sums.astype(np.float32).reshape(-1, BRANCHES) for sums in (observed, expected))
+
+    def _decisions(self, ids: np.ndarray, places: np.ndarray) -> Iterator[tuple]:
+        """For both factors: rows of weights, run of tokens, prior row, true branch and chances."""
         for first in range(0, len(ids), _TOKENS_AT_ONCE):
             tokens = slice(first, first + _TOKENS_AT_ONCE)
-            group, subgroup = np.divmod(self.leaf[ids[tokens]], BRANCHES)
-            for node, branch in ((np.zeros_like(group), group), (group + 1, subgroup)):
-                keys = (features[:, tokens] * (BRANCHES + 1) + node).view(np.uint64)
-                slots = (keys * _MIXER >> shift).view(np.int64)
-                logits = sum(table.take(slot, axis=0) for table, slot in zip(self.weights, slots))
+            for rows, node, branch in zip(places[..., tokens], *self._paths(ids[tokens])):
+                logits = sum(self.weights.take(row, axis=0) for row in rows)
                 odds = np.exp(logits) * self.priors.take(node, axis=0)
-                yield tokens, slots, node, branch, odds / np.einsum("ij->i", odds)[:, None]
+                yield rows, tokens, node, branch, odds / np.einsum("ij->i", odds)[:, None]
 
-    def _features(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    def _paths(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For both factors, each token's row of priors and its branch there."""
+        group, subgroup = np.divmod(self.leaf[ids], BRANCHES)
+        return np.stack([np.zeros_like(group), group + 1]), np.stack([group, subgroup])
+
+    def _features(self, ids: np.ndarray, offsets: np.ndarray, hashes: np.ndarray) -> np.ndarray:
         """The last token, the last two, the one before the last, and the last three classes."""
         place = np.arange(len(ids)) - np.repeat(offsets[:-1], np.diff(offsets))
-        start, radix = np.int64(len(self.leaf)), BRANCHES + 1
-        one, two, three = (np.where(place >= n, np.roll(ids, n), start) for n in (1, 2, 3))
-        group = np.append(self.leaf // BRANCHES, BRANCHES)
-        classes = (group[three] * radix + group[two]) * radix + group[one]
-        return np.stack([one, two * (start + 1) + one, two, classes])
+
+        def earlier(values: np.ndarray, n: int) -> np.ndarray:
+            return np.where(place >= n, np.roll(values, n), np.int64(-1))
+
+        one, two, group = earlier(hashes, 1), earlier(hashes, 2), self.leaf[ids] // BRANCHES
+        classes = sum(earlier(group, n + 1) * (BRANCHES + 1) ** n for n in range(3))
+        return np.stack([one, two * _MIXER.view(np.int64) + one, two, classes])
+
+
+def step(observed: np.ndarray, expected: np.ndarray, update: int) -> np.ndarray:
+    """A gradient step for the weights, scaled by the counts, which gauge the curvature."""
+    direction = (observed - expected) / ((observed + expected) / 2 + _DAMPING)
+    return _STEP_SIZE / (1 + update / 8) * direction
