@@ -112,6 +112,16 @@ def test_sharded_weights_score_like_broadcast_ones(spark, rows, model, monkeypat
     assert language_model.score(documents(spark, []), sharded).collect() == []
 
 
+def test_a_rare_word_predicts_its_own_successor(spark):
+    texts = ["ash left", "elm right"] * 30 + ["left", "right"] * 200
+    model = language_model.train(documents(spark, enumerate(texts)), updates=1, min_share=0.1)
+    assert model.rare.count() == 2
+    scored = language_model.score(documents(spark, enumerate(["ash left", "elm left"])), model)
+    seen, unseen = sorted(scored.collect())
+    assert seen.base_score == pytest.approx(unseen.base_score)
+    assert seen.score > unseen.score + 0.1
+
+
 def test_the_probabilities_of_all_next_tokens_add_up_to_one():
     random = np.random.default_rng(0)
     mass = random.zipf(1.7, 500).clip(max=400)
