@@ -6,8 +6,9 @@ nothing else, so a passage is cut alike wherever it stands, and an insertion dis
 chunks beside it.
 
 A passage is made of windows, the shortest spans that count as one. Equal windows hold equal chunks,
-so a window is unique if the longest chunk inside it is. That rules out most of the corpus. All other
-windows are compared with each other by a 64-bit digest, and those that occurred earlier are cut out.
+so a window is unique if the longest chunk inside it is. That rules out most of the corpus. All
+other windows are compared with each other by a 64-bit digest, and those that occurred earlier are
+cut out.
 
 "Earlier" goes by ``doc_id``, null last, and then by position, so a text can also repeat itself. The
 first occurrence stays. Rows equal in id and text are one document and get the same result. Null and
