@@ -13,8 +13,10 @@ import pytest
 from tests.llm import corpora
 from tests.llm.corpora import ODD_TEXTS, documents, prose, words_of
 from tremora.llm import language_model, reports, shards
-from tremora.llm.maxent import ClassSoftmax
+from tremora.llm.maxent import ClassSoftmax, step
 from tremora.operators import joins
+from tremora.sources.scratch import materialize
+from tremora.sources.tables import small_table
 
 
 def chained(random, n_words):
@@ -112,6 +114,33 @@ def test_sharded_weights_score_like_broadcast_ones(spark, rows, model, monkeypat
     assert language_model.score(documents(spark, []), sharded).collect() == []
 
 
+def test_an_update_moves_only_the_weights_of_its_own_batch(spark, monkeypatch):
+    softmax = ClassSoftmax.untrained(np.ones(300), slot_bits=14)
+    random, batches, touched = np.random.default_rng(0), [], []
+    weights = np.zeros(softmax.weights.shape, np.float32)
+    for update, size in enumerate([3000, 10, 500]):
+        tokens, offsets = np.zeros(size, shards.TOKEN), np.array([0, size])
+        tokens["id"] = tokens["hash"] = ids = random.integers(300, size=size)
+        batches.append(small_table(spark, [(0, tokens.tobytes())], "row_no long, tokens binary"))
+        slots, observed = softmax.slots(ids, offsets, ids), np.zeros(weights.shape)
+        np.add.at(observed, (slots, np.stack(np.divmod(softmax.leaf[ids], 16))[:, None]), 1)
+        weights += step(observed, replace(softmax, weights=weights).expected_at(ids, slots), update)
+        touched.append(len(np.unique(slots)))
+    written, file = [], shards._file
+
+    def counting(table, folder):
+        if "weights" in table.columns:
+            table = materialize(table)
+            written.append(table.selectExpr("sum(length(slots)) / 8").first()[0])
+        file(table, folder)
+
+    monkeypatch.setattr(shards, "_file", counting)
+    monkeypatch.setattr(shards, "TOKENS_PER_SHARD", 1500)
+    fitted = shards.ShardedWeights.fit(replace(softmax, weights=None), batches, 3510)
+    assert np.allclose(fitted.collected(softmax).weights, weights, atol=1e-6)
+    assert written == touched
+
+
 def test_a_rare_word_predicts_its_own_successor(spark):
     texts = ["ash left", "elm right"] * 30 + ["left", "right"] * 200
     model = language_model.train(documents(spark, enumerate(texts)), updates=1, min_share=0.1)
