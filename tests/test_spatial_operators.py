@@ -3,6 +3,8 @@
 The operators' thresholds are lowered, so that a few hundred points take the paths meant for crowds.
 """
 
+from unittest.mock import Mock
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -97,6 +99,35 @@ def test_the_best_partner_is_found_beyond_the_shortlists(spark, monkeypatch, any
         assert found == lowest
 
 
+@pytest.mark.parametrize(
+    ("per_tile", "tries"), [(10**6, 10**6), (150, 3)], ids=["in tiles", "with crowds"]
+)
+def test_the_lowest_neighbor_is_found_across_tiles(spark, monkeypatch, per_tile, tries):
+    monkeypatch.setattr(partners, "POINTS_PER_TILE", per_tile)
+    monkeypatch.setattr(partners, "TRIES_PER_POINT", tries)
+    monkeypatch.setattr(partners, "best_in_reach", by_cells := Mock(wraps=partners.best_in_reach))
+    points, reach = scatter(600, seed=2).sort_values(["value", "t", "node"]), Reach(20, 100, 0)
+    nodes, values = points.node.to_numpy(), points.value.to_numpy()
+    eligible = in_reach(points, reach) & (values < values[:, None])
+    expected = [(node, nodes[row][0]) for node, row in zip(nodes, eligible) if row.any()]
+    rows = placed(spark, points).withColumnRenamed("value", "key")
+    assert sorted_rows(partners.lowest_neighbors(rows, reach)) == sorted(expected)
+    assert by_cells.called == (per_tile == 150)
+
+
+def test_only_records_near_another_network_are_searched_for_links(spark, monkeypatch):
+    monkeypatch.setattr(duplicates, "link_nodes", link := Mock(wraps=duplicates.link_nodes))
+    points, reach = scatter(400, seed=9), Reach(20, 10, 10)
+    linked = in_reach(points, reach) & (points.label.to_numpy() != points.label.to_numpy()[:, None])
+    timed = placed(spark, points).selectExpr(
+        "*", "node AS record_no", "string(node) AS id", "label AS source", "'' AS status"
+    )
+    found = duplicates.group_duplicates(timed, reach).select("record_no", "group_id")
+    groups = components_of(node_pairs(points, linked))
+    assert sorted_rows(found) == [(node, groups.get(node, node)) for node in range(400)]
+    assert link.call_args.args[0].count() == linked.any(axis=1).sum() < 300
+
+
 @pytest.mark.parametrize("unlike", [None, "label"])
 def test_links_that_the_scouts_miss_are_found(spark, monkeypatch, unlike):
     monkeypatch.setattr(linkage, "SCOUTS", 1)

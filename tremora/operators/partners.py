@@ -3,6 +3,9 @@
 Probes are tried against each cell's shortlist of best points only. That settles the cell if one of
 them is within reach, or if the last of them cannot beat what the probe has already. A cell left
 open by many probes is split and tried again; one left open by few is searched through.
+
+Where points search among themselves, they first meet in tiles, each many times as wide as the
+reach. That moves a point little more than once, and settles all but the crowds.
 """
 
 from __future__ import annotations
@@ -14,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from tremora.functions.geo import chord_km
+from tremora.kernels.tiles import find_partners
 from tremora.operators.joins import join_lookup
 from tremora.operators.ordered import top_per_group
 from tremora.operators.spacetime import AXES, Reach, as_others, fan_out, in_own_cell
@@ -25,6 +30,42 @@ SHORTLIST = 32
 FEW_PROBES = 1024
 # Cells this many halvings down are centimeters wide, and are always searched through.
 _DEEPEST_LEVEL = 24
+# A task takes a tile of up to so many points, and makes up to so many comparisons for each.
+POINTS_PER_TILE = 500_000
+TRIES_PER_POINT = 500
+# A tile is so many cells wide. It is longer where the reach is brief, so that tiles are few.
+_TILE_CELLS = 8
+_SHORTEST_TILE = 2**22
+
+
+def lowest_neighbors(points: DataFrame, reach: Reach, *, any_will_do: bool = False) -> DataFrame:
+    """Each ``node`` that has points with a lower ``key`` within reach, and its ``partner``.
+
+    That is the first of them by key, time and node; with ``any_will_do`` it may be any of them.
+    ``points`` has the ``AXES``, a unique whole-number ``node`` and a finite ``key``.
+    """
+    # Adding zero makes -0.0 and 0.0 one key.
+    points = points.selectExpr("node", "key + 0D AS key", *AXES)
+    unsettled = F.when(F.isnull("partner"), F.struct("key", *AXES)).alias("open")
+    found = materialize(_search_tiles(points, reach, False).select("node", "partner", unsettled))
+    settled = found.where("partner IS NOT NULL").select("node", "partner")
+    rest = found.where("partner IS NULL").select("node", "open.*")
+    if rest.isEmpty():
+        return settled
+
+    # The bound comes before every point of the same key, so only lower keys are below it.
+    bound = f"struct(key, {-(2**63)}L AS t, {-(2**63)}L AS node) AS bound"
+    probes = rest.selectExpr("node AS probe", *AXES, bound)
+    cells = materialize(fan_out(probes, reach, 0).select("cell").distinct())
+    near = join_lookup(in_own_cell(points, reach), cells, ["cell"])
+    near = materialize(near.selectExpr(*AXES, "struct(key, t, node) AS rank"))
+    best = best_in_reach(probes, near, reach, any_will_do=any_will_do)
+    return settled.union(best.select("probe", "rank.node"))
+
+
+def without_loners(points: DataFrame, reach: Reach) -> DataFrame:
+    """The ``points`` less those that are proven to have none with another ``key`` within reach."""
+    return _search_tiles(points.select("node", "key", *AXES), reach, True).drop("partner")
 
 
 def best_in_reach(
@@ -65,6 +106,40 @@ def best_in_reach(
     return reduce(DataFrame.union, finds).groupBy(*asker).agg(F.min("rank").alias("rank"))
 
 
+def _search_tiles(points: DataFrame, reach: Reach, unlike: bool) -> DataFrame:
+    """The points that have a ``partner``, and with null those of crowds, which are not settled."""
+    copies = _in_tiles(points, reach)
+    crowded = materialize(copies.groupBy("tile").count().where(f"count > {POINTS_PER_TILE}"))
+    copies = join_lookup(copies, crowded, ["tile"], "left")
+    crowds = copies.where("count IS NOT NULL AND is_own").select(
+        *points.columns, F.lit(None).cast(points.schema["node"].dataType).alias("partner")
+    )
+    search = partial(
+        find_partners,
+        reach=(chord_km(reach.km), reach.before, reach.after),
+        unlike=unlike,
+        tries_per_point=TRIES_PER_POINT,
+    )
+    tiles = copies.where("count IS NULL").drop("count").repartition("tile")
+    return tiles.sortWithinPartitions("tile").mapInArrow(search, crowds.schema).union(crowds)
+
+
+def _in_tiles(points: DataFrame, reach: Reach) -> DataFrame:
+    """Copy each point to its own ``tile``, where it ``is_own``, and to those that may reach it."""
+    copies, at_home = points, []
+    for axis in AXES:
+        side = _TILE_CELLS * reach.cell_side(axis, 0)
+        if axis == "t":
+            side, back, ahead = max(side, _SHORTEST_TILE), max(reach.after, 0), max(reach.before, 0)
+        else:
+            back, ahead = reach.extent(axis)
+        first, last = f"floor(({axis} - {back}) / {side}D)", f"floor(({axis} + {ahead}) / {side}D)"
+        copies = copies.withColumn(f"tile_{axis}", F.expr(f"explode(sequence({first}, {last}))"))
+        at_home.append(f"tile_{axis} = floor({axis} / {side}D)")
+    tile = F.xxhash64(*(f"tile_{axis}" for axis in AXES)).alias("tile")
+    return copies.select(*points.columns, tile, F.expr(" AND ".join(at_home)).alias("is_own"))
+
+
 def _try_shortlists(
     probes: DataFrame, points: DataFrame, reach: Reach, level: int, cell: Sequence[str]
 ) -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tremora.functions import geo, parsing
 from tremora.operators import history, spacetime
-from tremora.operators.graph import relabel
-from tremora.operators.joins import join_lookup
+from tremora.operators.joins import broadcast_if_small, join_lookup
 from tremora.operators.linkage import link_nodes
+from tremora.operators.partners import without_loners
 from tremora.operators.spacetime import AXES, CLIQUE, Reach
 from tremora.sources.scratch import materialize
 from tremora.sources.tables import read_history
@@ -63,18 +63,18 @@ def group_duplicates(timed: DataFrame, reach: Reach = SAME_EVENT) -> DataFrame:
             parsing.has_label("status", "reviewed").alias("reviewed"),
         )
     )
-    members = relabel(
-        records.selectExpr("record_no", "reviewed", "record_no AS component"),
-        _linked_records(records, reach),
+    linked = materialize(_linked_records(records, reach).withColumnRenamed("node", "record_no"))
+    members = materialize(
+        records.select("record_no", "reviewed").join(broadcast_if_small(linked), "record_no")
     )
     groups = members.groupBy("component").agg(
         F.expr("count(*) AS size"),
         F.expr("nvl(max(if(reviewed, record_no, NULL)), max(record_no)) AS choice"),
     )
-    larger = materialize(groups.where("size > 1"))
-    return join_lookup(members, larger, ["component"], "left").selectExpr(
+    members = materialize(join_lookup(members, groups, ["component"], no_larger_than=members))
+    return records.join(broadcast_if_small(members), "record_no", "left").selectExpr(
         "record_no",
-        "component AS group_id",
+        "nvl(component, record_no) AS group_id",
         "nvl(size, 1) AS group_size",
         "nvl(record_no = choice, true) AS preferred",
     )
@@ -103,25 +103,29 @@ def _linked_records(records: DataFrame, reach: Reach) -> DataFrame:
     """``node`` (a record number) and ``component`` of the records that are linked to another.
 
     Two kinds of sets hang together without any pair being compared: the records of one id, and
-    those of a clique cell in which two networks report. Each is tied to its first record.
+    those of a clique cell in which two networks report. Each is tied to its first record. Most
+    records have no other network's report near them, and stay out of the search for links.
     """
-    records = records.withColumns(spacetime.clique_cell(reach))
     repeated_ids = materialize(
         records.groupBy("event_id")
         .agg(F.min("record_no").alias("first_of_id"), F.count("*").alias("entries"))
         .where("entries > 1")
     )
+    by_id = join_lookup(records.select("record_no", "event_id"), repeated_ids, ["event_id"])
+    by_id = materialize(by_id.select("record_no", "first_of_id"))
+    sourced = records.selectExpr("record_no AS node", "source AS key", *AXES).na.drop(subset="key")
+    sourced = materialize(without_loners(sourced, reach).toDF("record_no", "source", *AXES))
+    sourced = sourced.withColumns(spacetime.clique_cell(reach))
     # Hashes keep this a hash aggregation. If two were equal, the search would find the links.
     has_two_sources = F.min(F.xxhash64("source")) < F.max(F.xxhash64("source"))
     shared_cells = materialize(
-        records.where("source IS NOT NULL")
-        .groupBy(*CLIQUE)
+        sourced.groupBy(*CLIQUE)
         .agg(F.min("record_no").alias("first_of_cell"), has_two_sources.alias("is_shared"))
         .where("is_shared")
     )
-    records = join_lookup(records, repeated_ids, ["event_id"], "left")
-    sourced = join_lookup(records.where("source IS NOT NULL"), shared_cells, CLIQUE, "left")
-    by_id = records.select("record_no", "first_of_id")
-    by_cell = sourced.select("record_no", "first_of_cell")
-    points = sourced.withColumn("node", F.coalesce("first_of_cell", "first_of_id", "record_no"))
-    return link_nodes(points, reach, unlike="source", known=by_id.union(by_cell).na.drop())
+    sourced = join_lookup(sourced, shared_cells, CLIQUE, "left")
+    by_cell = sourced.select("record_no", "first_of_cell").na.drop()
+    points = sourced.join(broadcast_if_small(by_id), "record_no", "left").withColumn(
+        "node", F.coalesce("first_of_cell", "first_of_id", "record_no")
+    )
+    return link_nodes(points, reach, unlike="source", known=by_id.union(by_cell))

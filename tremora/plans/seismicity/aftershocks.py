@@ -9,9 +9,9 @@ from tremora.functions import geo
 from tremora.functions.parsing import SECONDS_PER_DAY
 from tremora.operators import history
 from tremora.operators.graph import follow_to_roots
-from tremora.operators.joins import join_lookup
+from tremora.operators.joins import broadcast_if_small, join_lookup
 from tremora.operators.linkage import density_clusters
-from tremora.operators.partners import best_in_reach
+from tremora.operators.partners import lowest_neighbors
 from tremora.operators.spacetime import AXES, Reach
 from tremora.plans.quality.duplicates import group_duplicates
 from tremora.sources.scratch import materialize
@@ -83,8 +83,9 @@ def summarize_sequences(timed: DataFrame, window: Reach = TRIGGER_WINDOW) -> Dat
     another network's report of it passes for an aftershock. ``magnitude_gap`` is the mainshock's
     lead over its strongest aftershock, which Båth's law puts near 1.2.
     """
-    preferred = group_duplicates(timed).where("preferred").select("record_no")
-    events = _as_points(timed.join(preferred, "record_no"))
+    groups = group_duplicates(timed).select("record_no", "preferred")
+    superseded = broadcast_if_small(materialize(groups.where("NOT preferred").drop("preferred")))
+    events = _as_points(timed.join(superseded, "record_no", "left_anti"))
     descent = follow_to_roots(materialize(_triggers(events, window, any_will_do=False)))
     sequences = (
         descent.join(events.withColumnRenamed("record_no", "node"), "node")
@@ -147,14 +148,6 @@ def _as_points(timed: DataFrame) -> DataFrame:
 
 def _triggers(events: DataFrame, window: Reach, any_will_do: bool) -> DataFrame:
     """``record_no`` and ``parent_record_no`` of the events that have a trigger."""
-
-    def rank(origin: str, record_no: str) -> str:
-        return f"struct(-magnitude AS weakness, {origin} AS origin, {record_no} AS record_no)"
-
-    # The bound comes before every event of the same magnitude, so only stronger ones are below it.
-    lowest = f"{-(2**63)}L"
-    probes = events.selectExpr("record_no AS probe", *AXES, f"{rank(lowest, lowest)} AS bound")
-    points = events.selectExpr(*AXES, f"{rank('t', 'record_no')} AS rank")
-    return best_in_reach(probes, points, window, any_will_do=any_will_do).selectExpr(
-        "probe AS record_no", "rank.record_no AS parent_record_no"
-    )
+    points = events.selectExpr("record_no AS node", "-magnitude AS key", *AXES)
+    found = lowest_neighbors(points, window, any_will_do=any_will_do)
+    return found.toDF("record_no", "parent_record_no")
