@@ -43,6 +43,25 @@ def test_predecessors_are_counted_across_blocks_and_the_180th_meridian(spark):
         assert np.array_equal(np.frombuffer(row.counts, "f4"), expected.ravel())
 
 
+def test_crowded_regions_give_the_same_counts_and_counts_are_not_shuffled(
+    spark, monkeypatch, capsys
+):
+    timed = spark.range(3000, numPartitions=2).selectExpr(
+        "id AS record_no",
+        "if(id % 3 = 0, 40, 6) * (rand(1) - 0.5) + 10 AS latitude",
+        "pmod(if(id % 3 = 0, 60, 6) * (rand(20) - 0.5), 360) - 180 AS longitude",
+        "bigint(8e7 * (rand(300) - 0.5)) AS t",
+        "3 + 6 * rand(4000) AS magnitude",
+    )
+    whole = rate_model.count_predecessors(rate_model.in_bins(timed))
+    whole.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("MapInArrow") == 1 and plan.index("MapInArrow") < plan.index("Exchange")
+    monkeypatch.setattr(rate_model, "ENTRIES_PER_BLOCK", 900)
+    split = rate_model.count_predecessors(rate_model.in_bins(timed))
+    assert sorted(split.collect()) == sorted(whole.collect())
+
+
 def test_the_fit_tells_aftershocks_from_background_events(spark, tmp_path):
     random, events = Random(1), []
     for latitude, per_year in [(10.2, 10), (-30.2, 40)]:

@@ -7,47 +7,73 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tremora.kernels.chunks import in_whole_groups
 
-_ROWS_AT_ONCE = 16_384
+# An entry packs a number of events, their magnitude class and their minute of the period.
+COUNT_SHIFT, CLASS_SHIFT = 21, 18
+
+_TIME_BITS = CLASS_SHIFT + 2
+_ROWS_AT_ONCE = 4096
 
 
 def count_by_lag(
     batches: Iterable[pa.RecordBatch],
-    classes: Sequence[str],
+    grid: tuple[int, int],
+    sides: Sequence[int],
+    classes: int,
     lag_limits: Sequence[int],
-    strides: tuple[int, int],
 ) -> Iterator[pa.RecordBatch]:
-    """For each ``is_own`` row, the sums of ``classes`` over earlier rows, as packed ``counts``.
+    """For each minute of the ``is_own`` runs, its ``events`` and packed ``counts`` of earlier ones.
 
-    They are floats indexed by box (the cell alone, then with its neighbors), class and lag; the
-    last lag class is open-ended. Rows are sorted by ``block`` and ``place``. A place grows by one a
-    minute and by the ``strides`` from a cell to its northern and eastern neighbor, so each sum is a
-    difference of running totals.
+    They are floats indexed by box (the cell alone, then three by three squares of each side), class
+    and lag. The last lag class is open-ended, and begins a period back. Runs are sorted by
+    ``block``; their ``age`` is 0 in its period, 1 in the one before, and 2 for all earlier ones.
+    Entries are laid out by square and time, so each count is a difference of running totals.
     """
-    for rows in in_whole_groups(batches, "block"):
-        _, block = np.unique(rows["block"].to_numpy(), return_inverse=True)
-        in_block = rows["place"].to_numpy()
-        place = (block << 32) + in_block
-        counts = np.stack([rows[name].to_numpy() for name in classes], axis=1)
-        totals = np.vstack([np.zeros_like(counts[0]), counts.cumsum(axis=0)])
-        own_rows = np.flatnonzero(rows["is_own"].to_numpy())
-        for start in range(0, len(own_rows), _ROWS_AT_ONCE):
-            own = own_rows[start : start + _ROWS_AT_ONCE]
-            back_to_start = in_block[own] % strides[1]
-            limits = np.stack([place[own] - lag for lag in (*lag_limits, back_to_start)])
-            older = np.zeros((2, *limits.shape, len(classes)), np.int64)
-            for north, east in product((-1, 0, 1), repeat=2):
-                ends = np.searchsorted(place, limits + north * strides[0] + east * strides[1])
-                older[max(abs(north), abs(east)) :] += totals.take(ends, axis=0)
+    period, (n_rows, n_columns) = lag_limits[-1], grid
+
+    def start(block: np.ndarray, side: np.ndarray | int, square: np.ndarray) -> np.ndarray:
+        # The spare row of squares, always empty, is what lies beyond the poles.
+        return ((block * (max(sides) + 1) + side) * (n_rows + 1) * n_columns + square) << _TIME_BITS
+
+    for runs in in_whole_groups(batches, "block"):
+        run = np.repeat(np.arange(len(runs)), pc.list_value_length(runs["entries"]).to_numpy())
+        n, rest = np.divmod(pc.list_flatten(runs["entries"]).to_numpy(), 1 << COUNT_SHIFT)
+        size, minute = np.divmod(rest, 1 << CLASS_SHIFT)
+        numbers, blocks = np.unique(runs["block"].to_numpy(), return_inverse=True)
+        squares, age = runs["square"].to_numpy(), runs["age"].to_numpy().astype(np.int64)[run]
+        time = np.where(age < 2, (1 - age) * period + minute + 1, 0)
+        places = start(blocks, runs["side"].to_numpy(), squares)[run] + time
+        places, entry, place = np.unique(places, return_index=True, return_inverse=True)
+        totals = np.zeros((len(places) + 1, classes), np.int64)
+        totals[place + 1, size] = n
+        events = totals[1:].sum(axis=1)
+        np.cumsum(totals, axis=0, out=totals)
+
+        own_places = np.flatnonzero(runs["is_own"].to_numpy()[run[entry]])
+        for first in range(0, len(own_places), _ROWS_AT_ONCE):
+            chosen = own_places[first : first + _ROWS_AT_ONCE]
+            own = entry[chosen]
+            block, cell = blocks[run[own]], squares[run[own]]
+            limits = np.stack([time[own] - lag for lag in (*lag_limits, time[own])])
+            older = np.zeros((1 + len(sides), *limits.shape, classes), np.int64)
+            for (box, side), north, east in product(enumerate(sides, 1), (-1, 0, 1), (-1, 0, 1)):
+                row = cell // n_columns // side + north
+                column = (cell % n_columns // side + east) % (n_columns // side)
+                starts = start(block, side, row * n_columns + column)
+                found = totals.take(np.searchsorted(places, starts + limits), axis=0)
+                older[box] += found
+                if (side, north, east) == (1, 0, 0):
+                    older[0] = found
             sums = (older[:, :-1] - older[:, 1:]).transpose(2, 0, 3, 1).astype("f4", order="C")
             packed = pa.Array.from_buffers(
                 pa.binary(sums[0].nbytes), len(own), [None, pa.py_buffer(sums)]
             )
-            found = rows.select(["cell", "minute"]).take(own)
-            found = found.append_column("events", [counts[own].sum(axis=1)])
-            yield from found.append_column("counts", packed.cast(pa.binary())).to_batches()
+            minutes = numbers[block] // (n_rows * n_columns) * period + minute[own]
+            columns = [cell, minutes, events[chosen], packed.cast(pa.binary())]
+            yield pa.record_batch(columns, ["cell", "minute", "events", "counts"])
 
 
 def ring_counts(packed: pa.Array, rings: int) -> np.ndarray:

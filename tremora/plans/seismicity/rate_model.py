@@ -19,11 +19,11 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tremora.errors import ConvergenceError, EmptyInputError
@@ -48,19 +48,20 @@ SQUARE_SIDES = (1, 4, 20)
 
 _BOX_SIDES = (1, *(3 * side for side in SQUARE_SIDES))
 _SHAPE = (len(_BOX_SIDES), len(MAGNITUDE_STEPS) + 1, len(LAG_LIMITS))
-_CLASSES = [f"class_{n}" for n in range(_SHAPE[1])]
 _ROWS, _COLUMNS = 360, 720
+_AXES = ("north", "east")
 _MINUTES_PER_YEAR = 525_960
 _KERNEL_SCHEMA = """
     box_degrees double, min_magnitude double, min_lag_minutes int, max_lag_minutes int,
     rate_per_cell_year double
 """
 
-# Counting goes by blocks of 3 x 3 squares and 180 days. With the squares around it and the 180 days
-# before it, a block has 13 million square-minutes, and so no more rows however many its events.
-_BLOCK_SQUARES, _BLOCK_MINUTES = 3, LAG_LIMITS[-1]
-_EAST_STRIDE = 2 * _BLOCK_MINUTES + 1
-_NORTH_STRIDE = (_BLOCK_SQUARES + 2) * _EAST_STRIDE
+# Counting goes by periods of 180 days, in blocks of 40 x 40 cells. Where such a region and its
+# surroundings hold more entries than a task should, its blocks are 4 x 4 cells instead: those need
+# the runs of 54 squares, which the minutes of two periods bound however many the events are.
+ENTRIES_PER_BLOCK = 2_000_000
+_PERIOD = LAG_LIMITS[-1]
+_REGION_CELLS, _SMALL_BLOCK_CELLS = 40, 4
 
 
 @dataclass(frozen=True)
@@ -116,18 +117,34 @@ def count_predecessors(events: DataFrame) -> DataFrame:
 
     The counts are packed floats, indexed by box, magnitude class and lag class.
     """
-    bins = _count_on_grid(events, SQUARE_SIDES[0])
-    box_bytes = 4 * _SHAPE[1] * _SHAPE[2]
-    for side in SQUARE_SIDES[1:]:
-        wider = _count_on_grid(events, side).selectExpr(
-            "cell AS square", "minute", f"substring(counts, {box_bytes + 1}) AS around"
+    runs = materialize(reduce(DataFrame.union, (_runs(events, side) for side in SQUARE_SIDES)))
+    recent = _in_regions(runs.withColumns({"until": F.col("period") + 1, "is_past": F.lit(False)}))
+    sources = recent.drop("length").unionByName(_in_regions(_distant_past(runs)))
+    near = (f"{a} - side < block_{a} + width AND {a} + 2 * side > block_{a}" for a in _AXES)
+    inside = " AND ".join(f"{a} >= block_{a} AND {a} < block_{a} + width" for a in _AXES)
+    copies = (
+        join_lookup(sources, materialize(_blocks(recent)), ["region"])
+        .where(f"block_period BETWEEN period AND until AND {' AND '.join(near)}")
+        .selectExpr(
+            "block",
+            "side",
+            "square",
+            "tinyint(if(is_past, 2, block_period - period)) AS age",
+            f"side = 1 AND NOT is_past AND block_period = period AND {inside} AS is_own",
+            "entries",
         )
-        bins = (
-            bins.withColumn("square", F.expr(_square(side)))
-            .join(wider.hint("merge"), ["square", "minute"])
-            .selectExpr("cell", "minute", "events", "concat(counts, around) AS counts")
-        )
-    return bins
+    )
+    count = partial(
+        lags.count_by_lag,
+        grid=(_ROWS, _COLUMNS),
+        sides=SQUARE_SIDES,
+        classes=_SHAPE[1],
+        lag_limits=LAG_LIMITS,
+    )
+    # Packed runs are so small for the work in them that Spark would merge them into too few tasks.
+    tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = copies.repartition(tasks, "block").sortWithinPartitions("block")
+    return blocks.mapInArrow(count, "cell int, minute bigint, events bigint, counts binary")
 
 
 def fit_rate_model(
@@ -144,7 +161,7 @@ def fit_rate_model(
     duration = last - first + 1
     years = max(1, round(duration / _MINUTES_PER_YEAR))
     year = F.expr(f"(minute - {first}) * {years} div {duration}")
-    bins = materialize(count_predecessors(events).withColumn("year", year))
+    bins = materialize(count_predecessors(events).withColumn("year", year), compression="zstd")
     exposure = _exposure(events, last)
     sizes = _as_vector(events.groupBy("cell").count(), _ROWS * _COLUMNS)
 
@@ -196,66 +213,77 @@ def _square(side: int) -> str:
     return f"int(cell div {_COLUMNS * side} * {_COLUMNS} + cell % {_COLUMNS} div {side})"
 
 
-def _count_on_grid(events: DataFrame, side: int) -> DataFrame:
-    """Per occupied square (as ``cell``) and minute, the earlier events in it and around it."""
-    by_class = (F.count_if(F.col("class") == n).alias(name) for n, name in enumerate(_CLASSES))
-    bins = events.groupBy(F.expr(_square(side)).alias("cell"), "minute").agg(*by_class)
-    copies = _in_blocks(bins, _COLUMNS // side)
-    rows = copies.unionByName(_distant_past(copies), allowMissingColumns=True).selectExpr(
-        *bins.columns,
-        "is_own",
-        f"block_time * {_ROWS * _COLUMNS} + region AS block",
-        "strip + time AS place",
+def _runs(events: DataFrame, side: int) -> DataFrame:
+    """Per ``square`` and ``period``, its ``entries``: a packed count for each minute and class."""
+    entry = f"shiftleft(count, {lags.COUNT_SHIFT}) + shiftleft(class, {lags.CLASS_SHIFT})"
+    return (
+        events.groupBy(F.expr(_square(side)).alias("square"), "minute", "class")
+        .count()
+        .groupBy("square", F.expr(f"floor(minute / {_PERIOD}) AS period"))
+        .agg(F.expr(f"sort_array(collect_list({entry} + pmod(minute, {_PERIOD}))) AS entries"))
+        .withColumns({"side": F.lit(side), "length": F.size("entries")})
     )
-    strides = (_NORTH_STRIDE, _EAST_STRIDE)
-    count = partial(lags.count_by_lag, classes=_CLASSES, lag_limits=LAG_LIMITS, strides=strides)
-    blocks = rows.repartition("block").sortWithinPartitions("block", "place")
-    return blocks.mapInArrow(count, "cell int, minute bigint, events bigint, counts binary")
 
 
-def _in_blocks(bins: DataFrame, columns: int) -> DataFrame:
-    """Copy each square-minute to every block (``region`` and ``block_time``) that it is near.
+def _distant_past(runs: DataFrame) -> DataFrame:
+    """Each square's running totals as ``entries``, for the blocks from ``period`` to ``until``.
 
-    There its square has a ``strip`` of places, in which it lies at ``time``, from 1. ``is_own``
-    marks the copy in the block that it lies in.
+    A block needs the minutes of its own period and the one before; of older events, just this.
     """
-    # Per axis: the coordinate, the side of a block, and how far back and ahead a copy goes.
-    axes = {
-        "north": (f"(cell div {_COLUMNS})", _BLOCK_SQUARES, 1, 1),
-        "east": (f"(cell % {_COLUMNS})", _BLOCK_SQUARES, 1, 1),
-        "time": ("minute", _BLOCK_MINUTES, 0, _BLOCK_MINUTES),
-    }
-    copies, inside = bins, []
-    for axis, (at, side, back, ahead) in axes.items():
-        blocks = f"sequence(floor(({at} - {back}) / {side}), floor(({at} + {ahead}) / {side}))"
-        copies = copies.selectExpr("*", f"explode({blocks}) AS block_{axis}")
-        copies = copies.selectExpr("*", f"{at} - block_{axis} * {side} AS {axis}")
-        inside.append(f"{axis} >= 0 AND {axis} < {side}")
-    return copies.selectExpr(
-        *bins.columns,
-        "block_time",
-        f"{' AND '.join(inside)} AS is_own",
-        f"block_north * {_COLUMNS} + pmod(block_east, {columns // _BLOCK_SQUARES}) AS region",
-        f"(north + 1) * {_NORTH_STRIDE} + (east + 1) * {_EAST_STRIDE} AS strip",
-        f"time + {_BLOCK_MINUTES + 1} AS time",
+    in_order = Window.partitionBy("side", "square").orderBy("period")
+    entry_class = f"shiftright(entry % {2**lags.COUNT_SHIFT}, {lags.CLASS_SHIFT})"
+    sums, entries = {}, []
+    for n in range(_SHAPE[1]):
+        count = f"if({entry_class} = {n}, shiftright(entry, {lags.COUNT_SHIFT}), 0)"
+        sums[f"class_{n}"] = F.expr(f"aggregate(entries, 0L, (total, entry) -> total + {count})")
+        total = F.sum(f"class_{n}").over(in_order)
+        entries.append(F.shiftleft(total, lags.COUNT_SHIFT) + (n << lags.CLASS_SHIFT))
+    return runs.withColumns(sums).select(
+        "side",
+        "square",
+        F.filter(F.array(*entries), lambda entry: entry >= 2**lags.COUNT_SHIFT).alias("entries"),
+        F.coalesce(F.lead("period").over(in_order) + 1, F.lit(2**62)).alias("until"),
+        (F.col("period") + 2).alias("period"),
+        F.lit(True).alias("is_past"),
     )
 
 
-def _distant_past(copies: DataFrame) -> DataFrame:
-    """For each block that has events, one row per strip with the totals of all older events.
+def _in_regions(runs: DataFrame) -> DataFrame:
+    """Copy each run to every ``region`` that its square is in or next to.
 
-    Only totals by block are joined, so the calendar bounds the rows of a region.
+    ``north`` and ``east`` are the cells from the region's corner to the square's.
     """
-    totals = [F.sum(name).alias(name) for name in _CLASSES]
-    is_first_copy = F.col("time") > _BLOCK_MINUTES
-    earlier = copies.where(is_first_copy).withColumnRenamed("block_time", "then")
-    occupied = copies.where("is_own").select("region", "block_time").distinct()
+    corners = (f"square div {_COLUMNS} * side", f"square % {_COLUMNS} * side")
+    for axis, at in zip(_AXES, corners):
+        ends = (f"floor(({at} {shift}) / {_REGION_CELLS})" for shift in ("- side", "+ side"))
+        runs = runs.selectExpr("*", f"explode(sequence({', '.join(ends)})) AS region_{axis}")
+        runs = runs.selectExpr("*", f"{at} - region_{axis} * {_REGION_CELLS} AS {axis}")
+    region = F.expr(f"region_north * {_COLUMNS} + pmod(region_east, {_COLUMNS // _REGION_CELLS})")
+    return runs.withColumn("region", region).drop("region_north", "region_east")
+
+
+def _blocks(recent: DataFrame) -> DataFrame:
+    """The blocks that have events. A ``block`` is numbered by its period and its first cell."""
+    loads = (
+        recent.selectExpr("region", "explode(array(period, until)) AS period", "length")
+        .groupBy("region", "period")
+        .agg(F.expr(f"sum(length) > {ENTRIES_PER_BLOCK} AS is_crowded"))
+    )
+    corners = (f"{a} - {a} % {_SMALL_BLOCK_CELLS} AS {a}" for a in _AXES)
+    first_cell = f"region * {_REGION_CELLS} + block_north * {_COLUMNS} + block_east"
     return (
-        occupied.join(earlier.groupBy("region", "strip", "then").agg(*totals), "region")
-        .where(F.col("then") < F.col("block_time") - 1)
-        .groupBy("region", "block_time", "strip")
-        .agg(*totals)
-        .withColumns({"time": F.lit(0), "is_own": F.lit(False)})
+        recent.where(" AND ".join(f"{a} >= 0 AND {a} < {_REGION_CELLS}" for a in _AXES))
+        .where("side = 1")
+        .selectExpr("region", "period", *corners)
+        .join(loads, ["region", "period"])
+        .selectExpr(
+            "region",
+            "period AS block_period",
+            f"if(is_crowded, {_SMALL_BLOCK_CELLS}, {_REGION_CELLS}) AS width",
+            *(f"if(is_crowded, {a}, 0) AS block_{a}" for a in _AXES),
+        )
+        .distinct()
+        .withColumn("block", F.expr(f"block_period * {_ROWS * _COLUMNS} + {first_cell}"))
     )
 
 
