@@ -18,6 +18,8 @@ from tremora.errors import EmptyInputError
 FEATURES = ("latitude", "longitude", "depth")
 LABEL = "magnitude"
 SEED = 42
+# Tree learners cache some 200 bytes for each row, and hold a task's rows as one block.
+ROWS_PER_TASK = 400_000
 
 
 @dataclass(frozen=True)

@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from itertools import product
 from statistics import fmean
 from typing import NamedTuple
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremora.concurrency import concurrently
+from tremora.concurrency import Outcome, concurrently
 from tremora.functions import aggregates
-from tremora.operators import history, learning
+from tremora.operators import history, learning, pruning
 from tremora.operators.learning import FEATURES, LABEL, Forest
 from tremora.plans.models.inputs import training_quakes
 from tremora.sources.scratch import materialize, scratch_path
@@ -38,8 +39,7 @@ _TRIAL_SCHEMA = "train_rows bigint, test_rows bigint, baseline_rmse double, rmse
 def run_trials(training: DataFrame, testing: DataFrame, forests: Sequence[Forest]) -> list[Trial]:
     """Train each forest on one set of events and measure it, in one pass, on the other."""
     with learning.training_set(training) as learned:
-        estimators = [forest.estimator() for forest in forests]
-        models = concurrently(training.sparkSession, learned.fit, estimators)
+        models = _fit_all(learned, forests)
     scored = testing.withColumn("baseline", F.lit(learned.mean))
     predictions = [f"prediction_{i}" for i in range(len(models))]
     for model, name in zip(models, predictions):
@@ -73,7 +73,7 @@ def tune_depth(
         training, testing = events.where(f"part <> {fold}"), events.where(f"part = {fold}")
         return dict(zip(forests, run_trials(training, testing, list(forests.values()))))
 
-    trials = dict(zip(present, concurrently(spark, validate, present)))
+    trials = dict(zip(present, _for_each_part(events, validate, present)))
     best = min(forests, key=lambda depth: fmean(trials[fold][depth].rmse for fold in present))
     learning.save_model(learning.train_forest(events, forests[best]), model_path)
     results = [
@@ -92,7 +92,7 @@ def backtest_by_decade(quakes: DataFrame, forest: Forest = Forest()) -> DataFram
         past, present = events.where(f"part < {decade}"), events.where(f"part = {decade}")
         return decade, *run_trials(past, present, [forest])[0]
 
-    results = concurrently(spark, backtest, decades[1:])
+    results = _for_each_part(events, backtest, decades[1:])
     return small_table(spark, results, f"decade int, {_TRIAL_SCHEMA}")
 
 
@@ -106,6 +106,32 @@ def forest_decade_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest_by_decade(training_quakes(spark, data_dir))
 
 
+def _fit_all(learned: learning.TrainingSet, forests: Sequence[Forest]) -> list[PipelineModel]:
+    """A model for each of the ``forests``. Levels that several have in common are grown once."""
+
+    def grown_as(forest: Forest) -> Forest:
+        alike = (other for other in forests if replace(other, max_depth=forest.max_depth) == forest)
+        deepest = max(alike, key=lambda other: other.max_depth)
+        return deepest if pruning.can_be_cut(forest) else forest
+
+    sources = list(map(grown_as, forests))
+    grown = {source: learned.fit(source.estimator()) for source in dict.fromkeys(sources)}
+    return [
+        grown[source] if source == forest else pruning.cut_at(grown[source], forest.max_depth)
+        for forest, source in zip(forests, sources)
+    ]
+
+
+def _for_each_part(
+    events: DataFrame, run: Callable[[int], Outcome], parts: Sequence[int]
+) -> list[Outcome]:
+    """Side by side; but in turn once one trial fills the cores, or they only vie for memory."""
+    spark = events.sparkSession
+    if events.count() > learning.ROWS_PER_TASK * spark.sparkContext.defaultParallelism:
+        return list(map(run, parts))
+    return concurrently(spark, run, parts)
+
+
 def _in_parts(quakes: DataFrame, part: Column) -> tuple[DataFrame, list[int]]:
     """The events with their ``part``, parsed once for all trials, and the parts that occur."""
     events = materialize(quakes.select(*FEATURES, LABEL, part.alias("part")))
