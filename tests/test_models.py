@@ -71,6 +71,16 @@ def test_the_forest_is_a_plain_pipeline_on_the_rows_at_any_size(quakes, reports,
     assert_same_rows(learning.score(learning.train_forest(rows), reports), plain)
 
 
+def test_no_task_trains_on_more_than_its_share_of_rows(quakes, past, monkeypatch):
+    monkeypatch.setattr(learning, "ROWS_PER_TASK", len(past) // 20)
+    with learning.training_set(quakes.coalesce(1)) as training:
+        sizes = training.rows.rdd.glom().map(len).collect()
+        assert training.rows.storageLevel.useMemory
+        assert_same_rows(training.rows, quakes.select(training.rows.columns))
+    assert max(sizes) <= learning.ROWS_PER_TASK
+    assert not training.rows.storageLevel.useMemory
+
+
 def test_a_catalog_inside_a_hundredth_of_a_degree_is_learned(spark):
     rows = spark.range(20_000).selectExpr(
         "10 + 0.008 * rand(1) AS latitude",

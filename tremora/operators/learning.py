@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -58,12 +59,22 @@ def training_set(quakes: DataFrame, *labels: str) -> Iterator[TrainingSet]:
     """The finite ``quakes`` with any further ``labels``, cached for the block.
 
     A learner passes over its rows several times, which should not mean parsing them each time.
+    Where a partition has more than ``ROWS_PER_TASK`` of them, they are dealt out anew.
     """
     rows = quakes.select(*FEATURES, LABEL, *labels).persist()
     try:
         size, mean = rows.agg(F.count("*"), F.avg(LABEL)).collect()[0]
         if not size:
             raise EmptyInputError("nothing to train on: no record is complete and finite")
+        if size > ROWS_PER_TASK and _largest_partition(rows) > ROWS_PER_TASK:
+            cores = rows.sparkSession.sparkContext.defaultParallelism
+            tasks = cores * math.ceil(size / ROWS_PER_TASK / cores)
+            # Sorting gives a retried task the same order, and so the same bootstrap samples.
+            parsed, rows = rows, rows.repartition(tasks).sortWithinPartitions(*rows.columns)
+            try:
+                rows.persist().count()
+            finally:
+                parsed.unpersist()
         yield TrainingSet(rows, size, mean)
     finally:
         rows.unpersist()
@@ -90,6 +101,10 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
+def _largest_partition(rows: DataFrame) -> int:
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
 def _without_empty_trees(model: PipelineModel) -> PipelineModel:
     """Leave out of the mean any tree whose sample happened to hold no event.
 
