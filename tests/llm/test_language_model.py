@@ -1,6 +1,8 @@
 """The language model: counts by brute force, proper probabilities, and gains on held-out text."""
 
 import math
+import os
+import time
 import zlib
 from collections import Counter
 from dataclasses import replace
@@ -52,6 +54,12 @@ def unigram_figures(training_texts):
     return figures, counts.total()
 
 
+def shuffle_files(spark):
+    folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    names = (name for folder in folders for _, _, files in os.walk(folder) for name in files)
+    return {name for name in names if name.startswith("shuffle_")}
+
+
 def test_counts_are_exact_and_context_helps_on_held_out_text(spark, rows, tmp_path):
     data_dir = corpora.as_data_dir(tmp_path, documents(spark, rows))
     found = reports.language_model_scores(spark, data_dir).collect()
@@ -141,6 +149,39 @@ def test_an_update_moves_only_the_weights_of_its_own_batch(spark, monkeypatch):
     assert written == touched
 
 
+def test_training_and_scoring_leave_no_shuffle_files(spark):
+    softmax = replace(ClassSoftmax.untrained(np.ones(300), slot_bits=14), weights=None)
+    tokens = np.zeros(300, shards.TOKEN)
+    tokens["id"] = tokens["hash"] = np.arange(300)
+    texts = small_table(spark, [(0, tokens.tobytes())], "row_no long, tokens binary")
+    files, settings = shuffle_files(spark), spark.conf.getAll
+    gains = shards.ShardedWeights.fit(softmax, [texts] * 2, 600).context_gains(softmax, texts, 300)
+    assert gains.collect()[0].context_gain > 0
+    # Spark removes the files in the background.
+    deadline = time.monotonic() + 10
+    while shuffle_files(spark) - files and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files(spark) - files
+    assert spark.conf.getAll == settings
+
+
+def test_many_texts_fetch_their_weights_a_share_at_a_time(spark, rows, model, monkeypatch):
+    table = documents(spark, rows)
+    expected = {row.doc_id: row.score for row in language_model.score(table, model).collect()}
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    sharded = language_model.train(table, updates=2, min_share=0.001)
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(shards, "TOKENS_PER_BLOCK", model.n_tokens // (4 * cores))
+    monkeypatch.setattr(shards, "TOKENS_PER_SHARD", model.n_tokens // 16)
+    monkeypatch.setattr(shards, "_in_blocks", in_blocks := Mock(wraps=shards._in_blocks))
+    found = language_model.score(table, sharded).collect()
+    shares = [call.args[0].count() for call in in_blocks.call_args_list]
+    assert max(shares) < len(rows) / 2
+    assert sum(shares) == len(found) == len(rows)
+    for row in found:
+        assert row.score == pytest.approx(expected[row.doc_id], rel=1e-5)
+
+
 def test_a_rare_word_predicts_its_own_successor(spark):
     texts = ["ash left", "elm right"] * 30 + ["left", "right"] * 200
     model = language_model.train(documents(spark, enumerate(texts)), updates=1, min_share=0.1)
