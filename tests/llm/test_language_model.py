@@ -5,7 +5,9 @@ import os
 import time
 import zlib
 from collections import Counter
+from contextlib import nullcontext
 from dataclasses import replace
+from pathlib import Path
 from random import Random
 from unittest.mock import Mock
 
@@ -60,6 +62,12 @@ def shuffle_files(spark):
     return {name for name in names if name.startswith("shuffle_")}
 
 
+def shuffle_bytes(spark, names):
+    folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    files = (file for folder in folders for file in Path(folder).rglob("shuffle_*"))
+    return sum(spark._jvm.java.io.File(str(file)).length() for file in files if file.name in names)
+
+
 def test_counts_are_exact_and_context_helps_on_held_out_text(spark, rows, tmp_path):
     data_dir = corpora.as_data_dir(tmp_path, documents(spark, rows))
     found = reports.language_model_scores(spark, data_dir).collect()
@@ -165,6 +173,27 @@ def test_training_and_scoring_leave_no_shuffle_files(spark):
     assert spark.conf.getAll == settings
 
 
+def test_scoring_shuffles_no_copy_of_the_stored_weights(spark, monkeypatch):
+    softmax = replace(ClassSoftmax.untrained(np.ones(300), slot_bits=16), weights=None)
+    tokens = np.zeros((2, 20_000), shards.TOKEN)
+    tokens["id"] = tokens["hash"] = np.random.default_rng(0).integers(300, size=tokens.shape)
+    *batches, short = (
+        small_table(spark, [(0, text.tobytes())], "row_no long, tokens binary")
+        for text in (*tokens, tokens[0, :10])
+    )
+    tables = spark.catalog.listTables()
+    monkeypatch.setattr(shards, "TOKENS_PER_SHARD", 2000)
+    fitted = shards.ShardedWeights.fit(softmax, batches, tokens.size)
+    (stored_bytes,) = fitted.rows.selectExpr("sum(length(weights))").first()
+    expected = fitted.collected(softmax).log_gains(tokens["hash"][0, :10], np.array([0, 10])).sum()
+    monkeypatch.setattr(shards, "_releasing_shuffles", nullcontext)
+    files = shuffle_files(spark)
+    gains = fitted.context_gains(softmax, short, 10)
+    assert shuffle_bytes(spark, shuffle_files(spark) - files) < stored_bytes / 100
+    assert gains.first().context_gain == pytest.approx(expected)
+    assert spark.catalog.listTables() == tables
+
+
 def test_many_texts_fetch_their_weights_a_share_at_a_time(spark, rows, model, monkeypatch):
     table = documents(spark, rows)
     expected = {row.doc_id: row.score for row in language_model.score(table, model).collect()}
