@@ -3,6 +3,8 @@
 import math
 import re
 from collections import Counter, defaultdict
+from functools import reduce
+from itertools import groupby
 from random import Random
 
 import pytest
@@ -89,6 +91,46 @@ def test_repeated_rows_come_once_with_their_columns_without_broadcasts(
     )
 
 
+def test_only_the_terms_outside_the_lexicon_are_gathered(spark, texts):
+    rows = documents(spark, enumerate(texts))
+    lexicon = imatch.build_lexicon(rows)
+    known = {row.term for row in lexicon.collect()}
+    found = imatch.fingerprints(rows, lexicon)
+    found.collect()
+
+    node = found._jdf.queryExecution().executedPlan().executedPlan()
+    while node.nodeName() != "Filter":
+        node = node.plan() if node.nodeName().endswith("QueryStage") else node.children().head()
+    gathered = node.metrics().apply("numOutputRows").value()
+    assert gathered <= sum(1 + len(terms_of(text) - known) for text in texts)
+    assert gathered < sum(len(terms_of(text) & known) for text in texts) / 2
+
+
+def plain_fingerprint(text, known):
+    def digest(terms):
+        return reduce(lambda seed, t: xxh64_intdigest(t.to_bytes(8, "little"), seed), terms, 42)
+
+    kept = sorted(terms_of(text) & known)
+    signature = digest(kept) if kept else xxh64_intdigest((text or "").encode(), 42)
+    runs = groupby(kept, lambda term: min(int(-6 * math.log2((term + 1) / 2**63)), 71))
+    return "-".join([f"{signature:016x}", *(f"{n:02x}{digest(r) % 2**32:08x}" for n, r in runs)])
+
+
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, -1])
+def test_odd_rows_are_signed_by_their_lexicon_terms(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    known = terms_of("fault rift trench")
+    lexicon = small_table(spark, zip([*known, *known, None]), "term bigint")
+    # Made up for the test: the first term, all terms or none are in the lexicon.
+    cases = [None, "", " ?! ", "the", "rift", "rift of the fault", "the fault, the RIFT", "of the"]
+    rows = [(doc_id, text) for doc_id in (None, 1, 1) for text in [*cases, "trench rift fault"]]
+    found = imatch.fingerprints(documents(spark, rows), lexicon).select("doc_id", "fingerprint")
+    assert Counter(found.collect()) == Counter(
+        (doc_id, plain_fingerprint(text, known))
+        for doc_id, text in {(doc_id, text or "") for doc_id, text in rows}
+    )
+
+
 def test_an_empty_table_has_no_lexicon_and_no_fingerprints(spark):
     empty = documents(spark, [])
     assert imatch.fingerprints(empty, imatch.build_lexicon(empty)).collect() == []

Stop I-Match fingerprints from spilling to disk

Symptom: The imatch_fingerprints query spilled 673 MB on 0.51 GB of documents and 144 MB on 0.10 GB.
Evidence: All spill was in the stage that regroups terms by text, where collect_set falls back to sorting a row per lexicon term, 91% of all terms on 0.10 GB; its largest task held 554 MB on 0.51 GB.
Fix: Carry each text's term list on one row, regroup only the terms that the lexicon lacks, and subtract them with array_except; fingerprints are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 864 -> 687 s, shuffle 0.78 -> 0.78 GB, spill 2.03 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 50 -> 35 s, peak JVM execution memory of a task 153 -> 153 MB; at 6 GB of input CPU 5970 -> 4825 s, shuffle 7.45 -> 7.45 GB, spill 17.37 -> 0.00 GB, read 12.12 -> 12.12 GB, longest task 47 -> 37 s, peak JVM execution memory of a task 220 -> 220 MB; with hot keys, at 0.6 GB of input CPU 450 -> 466 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 83 -> 83 MB.

@@ -63,15 +63,19 @@ def fingerprints(
         terms("text").alias("terms"),
     )
     group = rows.columns[:-2]
-    # The other columns ride on a text's first term only.
-    occurrences = rows.selectExpr(*group, "row", "posexplode_outer(terms) AS (n, term)").selectExpr(
-        *group, "term", "if(n > 0, NULL, row) AS row"
+    # The other columns and the list of all terms ride on a text's first term only.
+    occurrences = rows.selectExpr("*", "posexplode_outer(terms) AS (n, term)").selectExpr(
+        *group, "term", "if(n > 0, NULL, row) AS row", "if(n > 0, NULL, terms) AS terms"
     )
+    # Gathering sorts all of a task's rows. Most of a text's distinct terms are in the lexicon, so
+    # the others, its stop words and rarities, are gathered and then taken off the list.
+    in_lexicon = F.array_except(F.first("terms", True), F.collect_set("dropped"))
     gathered = (
         join_lookup(occurrences, lexicon.selectExpr("term", "term AS kept"), ["term"], "left")
-        .where("kept IS NOT NULL OR row IS NOT NULL")
+        .where("kept IS NULL OR row IS NOT NULL")
+        .withColumn("dropped", F.expr("if(kept IS NULL, term, NULL)"))
         .groupBy(*group)
-        .agg(F.first("row", True).alias("row"), F.sort_array(F.collect_set("kept")).alias("terms"))
+        .agg(F.first("row", True).alias("row"), F.sort_array(in_lexicon).alias("terms"))
     )
     signature = F.when(F.size("terms") > 0, F.xxhash64("terms")).otherwise(F.col("content"))
     fingerprint = F.concat_ws("-", hex_digits(signature), _subset_hashes(F.col("terms")))
