@@ -5,7 +5,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from tests.comparing import assert_same_rows, settings, sorted_rows
+from tests.comparing import assert_same_rows, rows_read_and_written, settings, sorted_rows
 from tremora.errors import MissingColumnsError
 from tremora.sources import changes, csv_files, filesystem, scratch
 from tremora.sources.store import TableStore
@@ -115,6 +115,15 @@ def test_a_scope_removes_its_own_scratch_tables_only(spark):
     assert outside.count() == scratch.materialize(outside).count() == 3
 
 
+def test_tables_stored_apart_are_read_alone(spark):
+    rows = spark.range(100).selectExpr("if(id % 50 = 0, 'rare', 'usual') AS kind", "id")
+    with settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": "1"}):
+        rare, usual, absent = scratch.materialize_apart(rows, "kind", ["rare", "usual", "absent"])
+        assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "1"
+    assert (sorted_rows(rare), usual.count(), absent.count()) == ([(0,), (50,)], 98, 0)
+    assert rows_read_and_written(spark, rare.collect) == (2, 0)
+
+
 def test_a_chain_of_steps_leaves_its_input_and_its_last_table_only(spark):
     files = []
 

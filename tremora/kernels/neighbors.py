@@ -37,23 +37,16 @@ def search_home_blocks(
 ) -> Iterator[pa.RecordBatch]:
     """Cut sorted points and queries into blocks, and search each block for its own queries.
 
-    What is known of a block's labels is put on its first point alone, and its ends on its queries.
+    A block gives its queries, which carry its ends, then its :func:`_outline`, then its points.
     """
     for number, block in enumerate(in_chunks(batches, block_rows)):
         points = block.filter(block["is_point"])
         queries = block.filter(pc.invert(block["is_point"]))
         unbounded = queries.append_column("radius", pa.repeat(np.inf, len(queries)))
         found = _search(points, unbounded, k, globe_km)
-        labels = pc.value_counts(points["label"].drop_null())
-        assured = len(points) - labels.field("counts").to_numpy().max(initial=0)
-        one_label = points.num_rows > 0 and assured == 0
-        summary = {
-            "assured": pa.scalar(assured),
-            "only_label": points["label"][0] if one_label else pa.scalar(None, pa.string()),
-        }
         ends = {"first_key": block["key"][0], "last_key": block["key"][-1]}
         answers = _with_constants(queries.append_column("neighbors", found), ends)
-        parts = [answers, _with_constants(points[:1], summary), points[1:]]
+        parts = [answers, _outline(points), points]
         rows = pa.concat_tables(parts, promote_options="default")
         rows = _with_constants(rows, {"number": pa.scalar(number)})
         yield from rows.to_batches()
@@ -65,6 +58,22 @@ def search_visited_block(points: pa.Table, queries: pa.Table, k: int, globe_km:
     return pa.table({"id": queries["id"], "neighbors": found})
 
 
+def _outline(points: pa.Table) -> pa.Table:
+    """The outermost points along each axis, with the count of all and what labels they have."""
+    labels = pc.value_counts(points["label"].drop_null())
+    assured = len(points) - labels.field("counts").to_numpy().max(initial=0)
+    one_label = points.num_rows > 0 and assured == 0
+    summary = {
+        "held": pa.scalar(len(points)),
+        "assured": pa.scalar(assured),
+        "only_label": points["label"][0] if one_label else pa.scalar(None, pa.string()),
+    }
+    if points.num_rows > 0:
+        axes = (points[axis].to_numpy() for axis in "xyz")
+        points = points.take([end(axis) for axis in axes for end in (np.argmin, np.argmax)])
+    return _with_constants(points, summary)
+
+
 def _with_constants(rows: pa.Table, constants: dict[str, pa.Scalar]) -> pa.Table:
     for name, constant in constants.items():
         rows = rows.append_column(name, pa.repeat(constant, len(rows)))

@@ -20,7 +20,7 @@ from tremora.kernels.neighbors import TIE_SLACK_KM, search_home_blocks, search_v
 from tremora.operators.joins import join_lookup
 from tremora.operators.ordered import top_per_group
 from tremora.operators.spacetime import squared_gap, squared_span
-from tremora.sources.scratch import materialize
+from tremora.sources.scratch import materialize, materialize_apart
 
 BLOCK_ROWS = 131_072
 FAN_OUT = 64
@@ -28,6 +28,7 @@ PARTY_SIZE = 16_384
 
 _NEIGHBORS = "neighbors array<struct<distance_m: bigint, point_id: bigint, value: double>>"
 _ROW = ("id", "label", "value", "x", "y", "z", "key")
+_KINDS = ("outline", "point", "settled", "unsettled")
 _BOUNDS = tuple((end, axis) for end in ("min", "max") for axis in "xyz")
 
 
@@ -40,15 +41,14 @@ def nearest_neighbors(queries: DataFrame, points: DataFrame, k: int) -> DataFram
     ``value``, nearest first, ties going to the lower id.
     """
     placed = _without_surplus_copies(materialize(_on_curve(queries, points)), k)
-    searched = materialize(_search_at_home(placed, k))
-    blocks = materialize(_describe_blocks(searched.where("is_point")))
+    searched = _search_at_home(placed, k)
+    outlines, residents, settled, unsettled = materialize_apart(searched, "kind", _KINDS)
+    blocks = materialize(_describe_blocks(outlines))
     parts, stride = blocks.selectExpr("max(part) + 1", "max(number) + 1").collect()[0]
-    answers = searched.where("NOT is_point")
     if parts is None:
-        return answers.select("id", "value", "neighbors")
+        return settled.union(unsettled).select("id", "value", "neighbors")
 
     box = F.expr(f"if(number < {stride}, part * {stride} + number, -1)")
-    unsettled = answers.where("NOT is_settled")
     frontier = unsettled.select(*_ROW, "radius", box.alias("home"), F.expr("0L AS box"))
     spans = [1]
     while spans[-1] * FAN_OUT < parts * stride:
@@ -56,7 +56,7 @@ def nearest_neighbors(queries: DataFrame, points: DataFrame, k: int) -> DataFram
     for span in reversed(spans):
         frontier = materialize(_descend(frontier, _level(blocks.withColumn("box", box), span), k))
 
-    hosts = searched.where("is_point").select(*_ROW, box.alias("box"))
+    hosts = residents.select(*_ROW, box.alias("box"))
     found = _search_abroad(frontier.where("box <> home"), hosts, k)
     merged = (
         unsettled.select("id", "value", "neighbors")
@@ -64,7 +64,7 @@ def nearest_neighbors(queries: DataFrame, points: DataFrame, k: int) -> DataFram
         .groupBy("id")
         .agg(F.max("value"), F.expr(f"slice(sort_array(flatten(collect_list(neighbors))), 1, {k})"))
     )
-    return answers.where("is_settled").select("id", "value", "neighbors").union(merged)
+    return settled.select("id", "value", "neighbors").union(merged)
 
 
 def _z_order(shift: str = "0") -> str:
@@ -108,31 +108,31 @@ def _without_surplus_copies(rows: DataFrame, k: int) -> DataFrame:
 
 
 def _search_at_home(rows: DataFrame, k: int) -> DataFrame:
-    """All rows with their block, and the queries with what that block holds for them.
+    """All rows with their block and ``kind``, and the queries with what that block holds for them.
 
-    ``assured`` is how many of the block's points are eligible whatever label a query has, and
-    ``only_label`` is set if they all share one.
+    A few more rows outline each block. There, ``assured`` is how many of the ``held`` points are
+    eligible whatever label a query has, and ``only_label`` is set if they all share one.
     """
     search = partial(search_home_blocks, block_rows=BLOCK_ROWS, k=k, globe_km=geo.EARTH_RADIUS_KM)
     schema = f"""{rows.schema.toDDL()}, {_NEIGHBORS}, first_key bigint, last_key bigint,
-                 assured bigint, only_label string, number bigint"""
+                 held bigint, assured bigint, only_label string, number bigint"""
     radius = f"nvl(get(neighbors, {k - 1}).distance_m / 1000 + {TIE_SLACK_KM}D, double('inf'))"
     inside = f"first_key < {_z_order('-radius')} AND {_z_order('radius')} < last_key"
+    kind = f"""CASE WHEN held IS NOT NULL THEN 'outline' WHEN is_point THEN 'point'
+                    WHEN {inside} THEN 'settled' ELSE 'unsettled' END"""
     return (
         rows.repartitionByRange("key", "id")
         .sortWithinPartitions("key")
         .mapInArrow(search, schema)
         .selectExpr("*", "spark_partition_id() AS part", f"{radius} AS radius")
-        .selectExpr("*", f"NOT is_point AND {inside} AS is_settled")
-        .drop("first_key", "last_key")
+        .selectExpr("*", f"{kind} AS kind")
+        .drop("is_point", "first_key", "last_key")
     )
 
 
-def _describe_blocks(points: DataFrame) -> DataFrame:
+def _describe_blocks(outlines: DataFrame) -> DataFrame:
     bounds = (F.expr(f"{end}({axis}) AS {end}_{axis}") for end, axis in _BOUNDS)
-    block = ["part", "number"]
-    summaries = points.where("assured IS NOT NULL").select(*block, "assured", "only_label")
-    return points.groupBy(*block).agg(F.expr("count(*) AS held"), *bounds).join(summaries, block)
+    return outlines.groupBy("part", "number", "held", "assured", "only_label").agg(*bounds)
 
 
 def _level(blocks: DataFrame, span: int) -> DataFrame:
