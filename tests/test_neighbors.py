@@ -1,8 +1,11 @@
 """The history nearest to each report: how much the search reads, and what odd rows give."""
 
+from unittest.mock import Mock
+
 import pytest
 
 from tests.comparing import rows_read_and_written, sorted_rows
+from tremora.operators import joins, nearest
 from tremora.plans.models import neighbors
 from tremora.sources.scratch import materialize
 from tremora.sources.tables import small_table
@@ -10,20 +13,36 @@ from tremora.sources.tables import small_table
 MEASURES = "latitude double, longitude double, magnitude double"
 
 
-def rows_read_per_input_row(spark, search):
-    def scattered(count, seed, *columns):
+@pytest.fixture(scope="module")
+def scattered(spark):
+    """8,000 records and 2,000 reports in one region."""
+
+    def table(count, seed, *columns):
         place = (f"60 * rand({seed}) AS latitude", f"60 * rand({seed + 50}) AS longitude")
         rows = spark.range(count, numPartitions=2)
         return materialize(rows.selectExpr(*columns, *place, "5D AS magnitude"))
 
-    located = scattered(8000, 0, "id AS record_no", "string(id) AS id")
-    reports = scattered(2000, 100, "id AS report_no", "string(id) AS event_id")
-    read, _ = rows_read_and_written(spark, lambda: search(located, reports).collect())
-    return read / 10_000
+    return (
+        table(8000, 0, "id AS record_no", "string(id) AS id"),
+        table(2000, 100, "id AS report_no", "string(id) AS event_id"),
+    )
+
 
+@pytest.mark.parametrize("search", [neighbors.estimate_from_neighbors, neighbors.closest_records])
+def test_the_steps_after_the_search_read_their_own_rows_only(spark, scattered, search):
+    read, _ = rows_read_and_written(spark, lambda: search(*scattered).collect())
+    assert read < 6 * 10_000
 
-def test_the_steps_after_the_search_read_their_own_rows_only(spark):
-    assert rows_read_per_input_row(spark, neighbors.estimate_from_neighbors) < 6
+
+def test_visitors_and_hosts_share_one_lookup(scattered, monkeypatch):
+    monkeypatch.setattr(nearest, "BLOCK_ROWS", 1000)
+    monkeypatch.setattr(joins, "fits_broadcast", measure := Mock(wraps=joins.fits_broadcast))
+    found = neighbors.closest_records(*scattered)
+    assert len(found.collect()) == 2000
+    # Once for the tree's only level, and once for the visits.
+    assert measure.call_count == 2
+    plan = found._jdf.queryExecution().executedPlan().executedPlan().toString()
+    assert plan.count("partial_count") == 1
 
 
 @pytest.fixture(scope="module")
@@ -48,3 +67,16 @@ def test_estimates_for_odd_rows(located, reports):
     assert estimates(located, reports) == [(-1, 3, 4, 222639), (1, 4, 6, 222639), (2, 4, 4, 111319)]
     assert estimates(located.limit(0), reports) == [(-1, 3, -1, -1), (1, 4, -1, -1), (2, 4, -1, -1)]
     assert estimates(located, reports.limit(0)) == []
+
+
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
+def test_closest_records_for_odd_rows(located, reports, monkeypatch, broadcast_bytes):
+    def closest(history, feed):
+        return sorted_rows(neighbors.closest_records(history, feed).fillna(-1))
+
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(nearest, "BLOCK_ROWS", 1)
+    monkeypatch.setattr(nearest, "PARTY_SIZE", 1)
+    assert closest(located, reports) == [(-1, 3, 0, 7), (1, 1, 0, 2), (2, 2, 0, 5), (3, 3, 0, 7)]
+    assert closest(located.limit(0), reports) == [(n, -1, -1, -1) for n in (-1, 1, 2, 3)]
+    assert closest(located, reports.limit(0)) == []

@@ -57,7 +57,7 @@ def nearest_neighbors(queries: DataFrame, points: DataFrame, k: int) -> DataFram
         frontier = materialize(_descend(frontier, _level(blocks.withColumn("box", box), span), k))
 
     hosts = residents.select(*_ROW, box.alias("box"))
-    found = _search_abroad(frontier.where("box <> home"), hosts, k)
+    found = _search_abroad(frontier.where("box <> home"), hosts, blocks, k)
     merged = (
         unsettled.select("id", "value", "neighbors")
         .unionByName(found, allowMissingColumns=True)
@@ -167,15 +167,22 @@ def _descend(frontier: DataFrame, boxes: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _search_abroad(visitors: DataFrame, points: DataFrame, k: int) -> DataFrame:
+def _search_abroad(visitors: DataFrame, points: DataFrame, blocks: DataFrame, k: int) -> DataFrame:
     """Search the visited blocks. A block with many visitors is copied to several parties."""
-    party_count = F.ceil(F.count("*") / PARTY_SIZE).alias("parties")
-    demand = materialize(visitors.groupBy("box").agg(party_count))
-    parties = join_lookup(visitors, demand, ["box"]).selectExpr(
+    demand = visitors.groupBy("box").agg(F.ceil(F.count("*") / PARTY_SIZE).alias("parties"))
+    # One lookup serves both sides, so its size is checked once. Each side still scans only itself.
+    both = points.selectExpr("*", "true AS is_point").unionByName(
+        visitors.selectExpr("*", "false AS is_point"), allowMissingColumns=True
+    )
+    wanted = join_lookup(both, demand, ["box"], no_larger_than=blocks)
+    parties = wanted.where("NOT is_point").selectExpr(
         *_ROW, "radius", "box", "pmod(xxhash64(id), parties) AS party"
     )
-    hosts = join_lookup(points, demand, ["box"]).selectExpr(
-        *_ROW, "box", "explode(sequence(0L, parties - 1)) AS party"
+    # The sides of a cogroup must not share columns, so these are made anew.
+    hosts = (
+        wanted.toDF(*wanted.columns)
+        .where("is_point")
+        .selectExpr(*_ROW, "box", "explode(sequence(0L, parties - 1)) AS party")
     )
     globe_km = geo.EARTH_RADIUS_KM
 
